@@ -44,7 +44,8 @@ def day_completeness(readings: DataFrame, zone: str = times.LOCAL_ZONE) -> DataF
 
     present = (
         regular_readings(readings)
-        .groupBy("meter_id", times.local_date(F.col("start_utc"), zone).alias("usage_date"))
+        .withColumn("usage_date", times.utc_to_local(F.col("start_utc"), zone).cast("date"))
+        .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("slots"))
     )
     number = F.unix_date("usage_date")

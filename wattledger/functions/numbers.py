@@ -31,6 +31,11 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def dot_product(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of equal length."""
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
 def euclidean_distance(left: Column, right: Column) -> Column:
     """The distance between two arrays of equal length."""
     return F.sqrt(array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))

@@ -105,13 +105,10 @@ def month_label(moment: Column) -> Column:
 
 def utc_to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
     """The wall clock that `zone` shows at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-
-
-def local_date(utc: Column, zone: str = LOCAL_ZONE) -> Column:
-    """The date in `zone` at a UTC time. Looks the zone up once, not per row like `utc_to_local`."""
-    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(utc)), zone))
-    return F.date_from_unix_date(F.floor(shifted / DAY_SECONDS).cast("int"))
+    # Unlike `convert_timezone`, this looks the zone up once and not for every row.
+    instant = F.timestamp_seconds(epoch_seconds(utc))
+    offset = F.unix_seconds(F.from_utc_timestamp(instant, zone)) - F.unix_seconds(instant)
+    return utc + duration(seconds=1) * offset
 
 
 def local_to_utc(wall_clock: Column, zone: str = LOCAL_ZONE) -> Column:
