@@ -7,6 +7,7 @@ from wattledger.functions import times
 from wattledger.operators.readings import regular_readings, with_bands
 
 WINDOW_HOURS = 4
+LOAD_MEASURES = ["reading_count", "total_kwh"]
 
 
 def load_curve(readings: DataFrame) -> DataFrame:
@@ -24,26 +25,28 @@ def load_curve(readings: DataFrame) -> DataFrame:
     )
 
 
-def start_hour() -> Column:
-    """The number of the UTC hour in which a reading starts, counted from 1970."""
-    return F.floor(times.epoch_seconds(F.col("start_utc")) / 3600)
+def hourly_load(readings: DataFrame, counted: Column | None = None) -> DataFrame:
+    """The use of all meters by the UTC hour of its start, counting all readings or the `counted`."""
+    hour = F.floor(times.epoch_seconds(F.col("start_utc")) / 3600)
+    count = F.count("*") if counted is None else F.count_if(counted)
+    return (
+        readings.groupBy(hour.alias("start_utc"))
+        .agg(count.alias("reading_count"), F.sum("consumption").alias("total_kwh"))
+        .withColumn("start_utc", times.from_epoch_seconds(F.col("start_utc") * 3600))
+    )
 
 
-def sliding_load(readings: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """The use of all meters in windows that begin on every UTC hour.
+def sliding_load(hourly: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """`hourly_load` added up over windows that begin on every hour.
 
-    Readings are summed per hour first, so only hours are repeated for each window that holds them.
+    Only hours are repeated for each window that holds them, never readings.
     """
-    opening = F.explode(F.sequence(F.col("hour") - (hours - 1), "hour"))
+    openings = [F.col("start_utc") - times.duration(hours=back) for back in range(hours)]
+    closing = F.col("window_start") + times.duration(hours=hours)
     return (
-        readings.groupBy(start_hour().alias("hour"))
-        .agg(F.count("*").alias("readings"), F.sum("consumption").alias("kwh"))
-        .withColumn("opening", opening)
-        .groupBy(
-            times.from_epoch_seconds(F.col("opening") * 3600).alias("window_start"),
-            times.from_epoch_seconds((F.col("opening") + hours) * 3600).alias("window_end"),
-        )
-        .agg(F.sum("readings").alias("reading_count"), F.sum("kwh").alias("total_kwh"))
+        hourly.withColumn("window_start", F.explode(F.array(*openings)))
+        .groupBy("window_start", closing.alias("window_end"))
+        .agg(*[F.sum(name).alias(name) for name in LOAD_MEASURES])
     )
 
 

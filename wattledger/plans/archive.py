@@ -6,7 +6,8 @@ archive is therefore its own change log: a derived table remembers the last revi
 recomputes only the days changed since, whichever job changed them and wherever that job stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,22 @@ from wattledger.operators.readings import (
     invalid_readings,
     valid_readings,
 )
-from wattledger.session import run_together
-from wattledger.sources.folders import materialize
+from wattledger.session import cached, run_together
 from wattledger.sources.store import Store
 from wattledger.sources.table import Step, Table
 
 IMPORT, UPDATE, CORRECT, STREAM = "import", "update", "correct", "stream"
 REFRESH = "refresh"
 
+# Turns whole days of readings into the rows of a table of meter-days.
+Derive = Callable[[DataFrame], DataFrame]
+
 # Versions compare in this order, nulls first, so a fetched result outranks any imported row.
 _VERSION = {"page_id": "bigint", "item_no": "int", "reading_id": "bigint"}
 
 
-def changes_to(archive: Table, versions: DataFrame, job: str) -> DataFrame:
+@contextmanager
+def changes_to(archive: Table, versions: DataFrame, job: str) -> Iterator[DataFrame]:
     """The rows to append so that the archive holds the newest of its own versions and these.
 
     `versions` are typed readings with a `reading_id`, or with `page_id` and `item_no`.
@@ -48,25 +52,26 @@ def changes_to(archive: Table, versions: DataFrame, job: str) -> DataFrame:
         cursor_utc=F.max("end_utc"),
     ).withColumns({**absent, "changed_by": F.lit(job)})
 
-    months = []
-    if not archive.is_blank():
-        newest = materialize(newest)
-        months = archive.partitions_of(newest)
-    rivals = archive.read(months).join(newest.select(*READING_KEY), READING_KEY, "left_semi")
-    held = latest_per_key(rivals, READING_KEY, "revision").select(
-        *READING_KEY,
-        F.struct(*_VERSION).alias("held_version"),
-        F.col("consumption").alias("replaced_kwh"),
-        F.col("start_wall").cast("date").alias("replaced_date"),
-    )
-    is_newer = F.col("held_version").isNull() | (F.struct(*_VERSION) > F.col("held_version"))
-    return newest.join(held, READING_KEY, "left").where(is_newer).drop("held_version")
+    if archive.is_blank():
+        yield newest.withColumn("replaced_kwh", F.lit(None).cast("double"))
+        return
+    with cached(newest):
+        rivals = archive.read_near(newest).join(newest, READING_KEY, "left_semi")
+        held = latest_per_key(rivals, READING_KEY, "revision").select(
+            *READING_KEY,
+            F.struct(*_VERSION).alias("held_version"),
+            F.col("consumption").alias("replaced_kwh"),
+            F.col("start_wall").cast("date").alias("replaced_date"),
+        )
+        is_newer = F.col("held_version").isNull() | (F.struct(*_VERSION) > F.col("held_version"))
+        yield newest.join(held, READING_KEY, "left").where(is_newer).drop("held_version")
 
 
 def upsert_readings(store: Store, versions: DataFrame, job: str, step: Step | None = None) -> None:
     """Add new readings and newer versions to the archive. Repeating an upsert adds nothing."""
     if not store.archive.has_taken(step):
-        store.archive.append(changes_to(store.archive, versions, job), step)
+        with changes_to(store.archive, versions, job) as changes:
+            store.archive.append(changes, step)
 
 
 def compact_archive(store: Store, raw: DataFrame) -> None:
@@ -114,30 +119,39 @@ def resummarise(store: Store) -> None:
     store.daily.rewrite(days, lambda stored: replace_rows(stored, days, DAY_KEY))
 
 
-def refresh_days(store: Store, table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring a table of meter-days up to date. `derive` turns whole days of readings into its rows."""
+def must_start_over(store: Store, table: Table) -> bool:
+    """Whether a derived table is new, or the archive was rewritten since it was last refreshed."""
+    return table.position(REFRESH) < max(1, store.archive.last_replaced())
+
+
+def refresh_days(store: Store, table: Table, derive: Derive) -> None:
+    """Bring a table of meter-days up to date with all readings in the archive."""
     changes, step = unseen_changes(store, table)
-    _recompute(store, table, _by_day(changes), derive, step)
+    if must_start_over(store, table):
+        table.replace(derive(_current_by_day(_by_day(store.archive.read()))), step)
+    else:
+        _recompute(store, table, _by_day(changes), derive, step)
 
 
-def _recompute(
-    store: Store, table: Table, changes: DataFrame, derive: Callable[[DataFrame], DataFrame], step: Step
-) -> None:
+def _recompute(store: Store, table: Table, changes: DataFrame, derive: Derive, step: Step) -> None:
     if table.has_taken(step):
         return
-    days = materialize(changes.select(*DAY_KEY).distinct())
-    fresh = derive(_readings_of(store.archive, days))
-    table.rewrite(days, lambda rows: insert_rows(rows.join(days, DAY_KEY, "left_anti"), fresh), step)
+    with cached(changes.select(*DAY_KEY).distinct()) as days:
+        # A wall clock is less than a day away from UTC.
+        in_utc = F.explode(F.array(F.date_sub("usage_date", 1), F.date_add("usage_date", 1)))
+        nearby = store.archive.read_near(days.select(in_utc.alias("start_utc")))
+        fresh = derive(_current_by_day(_by_day(nearby).join(days, DAY_KEY, "left_semi")))
+
+        def renew(rows: DataFrame) -> DataFrame:
+            return insert_rows(rows.join(days, DAY_KEY, "left_anti"), fresh)
+
+        table.rewrite(days, renew, step)
 
 
-def _readings_of(archive: Table, days: DataFrame) -> DataFrame:
-    """The current readings of some meter-days, from the months that can hold them."""
-    nearby = F.explode(F.array(F.date_sub("usage_date", 1), F.date_add("usage_date", 1)))
-    months = archive.partitions_of(days.select(nearby.alias("start_utc")))
+def _current_by_day(versions: DataFrame) -> DataFrame:
     # A meter-day holds at most one version per reading and write, so it can be gathered safely. That
-    # one shuffle then serves the join, the choice of versions and whatever is derived per day.
-    versions = _by_day(archive.read(months)).join(days, DAY_KEY, "left_semi").repartition(*DAY_KEY)
-    latest = latest_per_key(versions, [*DAY_KEY, "start_utc"], "revision")
+    # one shuffle then serves the choice of versions and whatever is derived per day.
+    latest = latest_per_key(versions.repartition(*DAY_KEY), [*DAY_KEY, "start_utc"], "revision")
     return latest.where(F.col("start_wall").cast("date") == F.col("usage_date"))
 
 

@@ -21,11 +21,12 @@ from wattledger.sources.store import Store
 def check_in(store: Store, pages: DataFrame) -> None:
     """File the pages that the store has not seen: good results apart from the quarantine.
 
-    Results, quarantine and the record of seen pages are partitions of one write, so they cannot
-    disagree after a stop.
+    A page delivered twice counts once. Results, quarantine and the record of seen pages are
+    partitions of one write, so they cannot disagree after a stop.
     """
     seen = store.inbox.read([GOOD_PAGE, BAD_PAGE]).select("page_id")
-    store.inbox.append(flatten_pages(pages.join(seen, "page_id", "left_anti")))
+    unseen = pages.dropDuplicates(["page_id"]).join(seen, "page_id", "left_anti")
+    store.inbox.append(flatten_pages(unseen))
 
 
 def load_pages(store: Store, pages: DataFrame) -> None:

@@ -21,7 +21,7 @@ RECOVERED_ARCHIVE = TableSpec(
     """archive_id bigint, meter_id bigint not null, consumption double not null,
     start_utc timestamp_ntz, end_utc timestamp_ntz, start_wall timestamp_ntz,
     end_wall timestamp_ntz not null, status string not null""",
-    lambda: F.col("status"),
+    split_by="status",
 )
 RECOVERED, AMBIGUOUS, NONEXISTENT = "ok", "ambiguous", "nonexistent"
 

@@ -9,7 +9,7 @@ from wattledger.operators.keyed import insert_rows, update_rows
 from wattledger.operators.readings import READING_KEY, starting_from, valid_readings
 from wattledger.plans.archive import CORRECT, UPDATE, changes_to, refresh_summary, upsert_readings
 from wattledger.plans.ingest import check_in
-from wattledger.sources.folders import materialize
+from wattledger.session import cached
 from wattledger.sources.pages import OK
 from wattledger.sources.store import Store
 
@@ -50,8 +50,8 @@ def apply_late_corrections(store: Store, pages: DataFrame) -> DataFrame:
     results, step = store.inbox.unread_by(CORRECT, store.archive, [OK])
     late = before_cursor(valid_readings(results), latest_ends(store.archive.read(), "cursor_utc"))
     differs = ~F.col("consumption").eqNullSafe(F.col("replaced_kwh"))
-    changes = changes_to(store.archive, late, CORRECT).where(differs)
-    store.archive.append(changes.drop("cursor_utc"), step)
+    with changes_to(store.archive, late, CORRECT) as changes:
+        store.archive.append(changes.where(differs).drop("cursor_utc"), step)
     refresh_summary(store)
     return store.archive.read(after=before).select(
         *READING_KEY,
@@ -87,11 +87,12 @@ def _absorb_staging_utc(store: Store) -> None:
     store.raw_archive.append(*store.staging.unread_by(UPDATE_UTC, store.raw_archive))
 
     staged, step = store.staging.unread_by(UPDATE_UTC, store.daily)
-    sums = materialize(summarise_days(valid_readings(staged), clock="utc", empty_band=None))
+    sums = summarise_days(valid_readings(staged), clock="utc", empty_band=None)
 
     def fold(days: DataFrame) -> DataFrame:
         updated = update_rows(days, sums.drop("offpeak_kwh"), DAY_KEY)
         return insert_rows(updated, sums.where(F.col("offpeak_kwh").isNotNull()))
 
-    store.daily.rewrite(sums, fold, step)
+    with cached(sums):
+        store.daily.rewrite(sums, fold, step)
     store.staging.clear()

@@ -49,19 +49,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row for each page, with `item_no` 0, and one for each of its results, from 1.
 
-    A page delivered twice counts once. `status` is 'good_page' or 'bad_page' for the page itself,
-    and 'ok', 'bad_consumption' or 'bad_time' for a result. What is bad keeps its JSON in `text`.
+    `status` is 'good_page' or 'bad_page' for the page itself, and 'ok', 'bad_consumption' or
+    'bad_time' for a result. What is bad keeps its JSON in `text`.
     """
-    distinct = pages.select("page_id", "meter_id", "fetched_at", "body").dropDuplicates(["page_id"])
     own_row = F.array(F.lit(None).cast("variant"))
-    items = parse_pages(distinct).select(
+    own_and_results = F.coalesce(F.concat(own_row, "results"), own_row)
+    items = parse_pages(pages).select(
         "page_id",
         "meter_id",
         "fetched_at",
         "is_good",
         F.when(~F.col("is_good"), F.col("body")).alias("bad_body"),
-        F.coalesce(F.concat(own_row, "results"), own_row).alias("items"),
-    ).select("*", F.posexplode_outer("items").alias("item_no", "item"))
+        F.posexplode_outer(own_and_results).alias("item_no", "item"),
+    )
 
     start, end = F.col("result.interval_start"), F.col("result.interval_end")
     status = (

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY
+from wattledger.session import run_together
 from wattledger.sources import dataset, pages
 from wattledger.sources.folders import Folder, scratch_folder
-from wattledger.sources.table import Table, TableSpec, by_month
+from wattledger.sources.table import Table, TableSpec
 
 # Where a reading came from: an imported archive row, or a position in a fetched page.
 _ORIGIN = "reading_id bigint, page_id bigint, item_no int"
@@ -21,26 +22,25 @@ ARCHIVE = TableSpec(
     start_wall timestamp_ntz not null, end_wall timestamp_ntz not null, consumption double not null,
     {_ORIGIN}, copy_count bigint not null, cursor_utc timestamp_ntz, replaced_kwh double,
     replaced_date date, changed_by string not null, revision int not null""",
-    by_month("start_utc"),
-    sort_by=("meter_id", "start_utc"),
+    dated_by="start_utc",
 )
 STAGING = TableSpec("staging", _AS_RECEIVED)
 DAILY = TableSpec(
     "daily",
     f"""row_id bigint, meter_id bigint not null, usage_date date, {dataset.MEASURES},
     origin string, revision int not null""",
-    by_month("usage_date"),
-    sort_by=("meter_id", "usage_date"),
+    dated_by="usage_date",
 )
 TARIFF = TableSpec("tariff", dataset.SCHEMAS["tariffs"])
 
+METERS = TableSpec("meters", dataset.SCHEMAS["meters"])
 RESPONSES = TableSpec("responses", dataset.SCHEMAS["api_pages"])
 INBOX = TableSpec(
     "inbox",
     """page_id bigint not null, item_no int not null, meter_id bigint not null, consumption double,
     start_time string, end_time string, loaded_at timestamp_ntz, status string not null,
     text string""",
-    lambda: F.col("status"),
+    split_by="status",
 )
 FAILED_WALKS = TableSpec(
     "failed_walks",
@@ -76,7 +76,8 @@ class Store:
         daily              peak, off-peak and total use per meter and day
         tariff             price versions
 
-    Fetching and checking leave a record in:
+    Fetching and checking use:
+        meters             the meters to ask for, with their supply points and serial numbers
         responses          the service's answers, unchanged
         inbox              every page and result with its status; the bad ones are the quarantine
         failed_walks       walks of the last load that did not reach their last page
@@ -97,6 +98,7 @@ class Store:
         self.staging = self.table(STAGING)
         self.daily = self.table(DAILY)
         self.tariff = self.table(TARIFF)
+        self.meters = self.table(METERS)
         self.responses = self.table(RESPONSES)
         self.inbox = self.table(INBOX)
         self.failed_walks = self.table(FAILED_WALKS)
@@ -111,8 +113,7 @@ class Store:
     def init(cls, spark: SparkSession, location: str) -> "Store":
         """Create the four core tables. Tables that exist already keep their rows."""
         store = cls(spark, location)
-        for table in store.core_tables:
-            table.create()
+        run_together(spark, [table.create for table in store.core_tables])
         return store
 
     @classmethod
@@ -132,14 +133,15 @@ class Store:
         """The table of this store with the given name and layout."""
         return self.tables.setdefault(spec.name, Table(self.location, spec))
 
-    def readings(self, months: list[str] | None = None) -> DataFrame:
-        """The latest version of each archived reading, optionally of some UTC months (`yyyyMM`)."""
-        return latest_per_key(self.archive.read(months), READING_KEY, "revision")
+    def readings(self, near: DataFrame | None = None) -> DataFrame:
+        """The latest version of each reading, optionally only around the dates of some rows."""
+        versions = self.archive.read() if near is None else self.archive.read_near(near)
+        return latest_per_key(versions, READING_KEY, "revision")
 
-    def days(self, months: list[str] | None = None) -> DataFrame:
-        """The last written summary row of each meter and date, optionally of some months."""
-        days = current_days(self.daily.read(months), F.struct("revision", "row_id"))
-        return days.select(*DAY_KEY, *MEASURES)
+    def days(self, near: DataFrame | None = None) -> DataFrame:
+        """The last written row of each meter-day, optionally only around the dates of some rows."""
+        stored = self.daily.read() if near is None else self.daily.read_near(near)
+        return current_days(stored, F.struct("revision", "row_id")).select(*DAY_KEY, *MEASURES)
 
     def quarantine(self) -> DataFrame:
         """The pages and results that failed their checks, each with its text."""

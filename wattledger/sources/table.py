@@ -18,38 +18,32 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from wattledger.sources.folders import Folder
 
 APPEND, PATCH, REPLACE = "append", "patch", "replace"
 
+# Dated tables also store each row's date, because Spark skips Parquet row groups by a date but not
+# by a timestamp without a zone.
+_DATE = "_date"
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """The name, columns and layout of a table.
 
-    `partition` gives the label of a row's partition. With `sort_by`, the rows of a partition are
-    gathered into few, sorted files. A column named `revision` is filled with the number of the
-    write that first stored the row.
+    A table is partitioned by the month of the column `dated_by` and sorted by date and meter, or
+    partitioned by the values of `split_by`, or not at all. A column named `revision` is filled with
+    the number of the write that first stored the row.
     """
 
     name: str
     schema: str
-    partition: Callable[[], Column] | None = None
-    sort_by: tuple[str, ...] = ()
-
-
-def by_month(column: str) -> Callable[[], Column]:
-    """Partition by the month of a date or timestamp, as `yyyyMM`; nulls go to partition 0."""
-
-    def label() -> Column:
-        day = F.col(column).cast("date")
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
-
-    return label
+    dated_by: str | None = None
+    split_by: str | None = None
 
 
 class Step(NamedTuple):
@@ -91,6 +85,10 @@ class Table:
         """The number of the last finished write; 0 if the table was never written."""
         return max((write.number for write in self._finished()), default=0)
 
+    def last_replaced(self) -> int:
+        """The number of the last finished write that replaced all rows; 0 if none did."""
+        return max((write.number for write in self._finished() if write.mode == REPLACE), default=0)
+
     def position(self, job: str) -> int:
         """How far `job` had read its input when it last wrote here; 0 if it never did."""
         steps = [write.step for write in self._finished() if write.step]
@@ -106,10 +104,14 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
         """The current rows; only those in `partitions`, or written after a version, if given."""
-        paths = self._paths(partitions, after)
-        if not paths:
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._scan(self._paths(partitions, after), self.schema)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the months of these rows, from their first date to their last."""
+        months, first, last = self._span(rows)
+        dated = StructType([*self.schema, StructField(_DATE, DateType())])
+        bounds = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
+        return self._scan(self._paths(months), dated).where(F.col(_DATE).between(*bounds)).drop(_DATE)
 
     def unread_by(
         self, job: str, target: "Table", partitions: Collection[str] | None = None
@@ -117,15 +119,10 @@ class Table:
         """The rows that `job` has yet to bring to `target`, and the step that will record them."""
         return self.read(partitions, after=target.position(job)), Step(job, self.version())
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that these rows belong to."""
-        labels = rows.select(self.spec.partition()).distinct()
-        return sorted(str(label) for (label,) in labels.collect())
-
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version():
-            self._save(self._no_rows().write, self._next_write(REPLACE, None))
+            self._save(self.read().write, self._next_write(REPLACE, None))
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -143,13 +140,13 @@ class Table:
     def rewrite(
         self, near: DataFrame, change: Callable[[DataFrame], DataFrame], step: Step | None = None
     ) -> None:
-        """Pass the partitions that the rows of `near` belong to through `change`.
+        """Pass the months that the rows of `near` belong to through `change`.
 
-        Other partitions are neither read nor written, so `change` must return no rows for them.
+        Other months are neither read nor written, so `change` must return no rows for them.
         """
         if not self.has_taken(step):
-            partitions = self.partitions_of(near)
-            self._write(PATCH, change(self.read(partitions)), step, partitions)
+            months, _, _ = self._span(near)
+            self._write(PATCH, change(self.read(months)), step, months)
 
     def skip_past(self, number: int) -> None:
         """Number later writes above `number`, to outrank revisions brought from another store."""
@@ -163,24 +160,26 @@ class Table:
         paths = []
         for (name,) in self.folder.glob("[0-9]*"):
             write = _Write.parse(name)
-            if write not in live and write not in keeps_progress:
+            if write in live or write in keeps_progress:
+                needed = live.get(write, ())
+                paths += [f"{name}/{part}" for part in self._parts(write) if part not in needed]
+            else:
                 paths.append(name)
-                continue
-            parts = [part for (part,) in (self.folder / name).glob("part=*")]
-            paths += [f"{name}/{part}" for part in parts if part not in live.get(write, ())]
         return [(self.folder / path).path for path in paths]
 
     def _finished(self) -> list[_Write]:
         return [_Write.parse(name) for name, _ in self.folder.glob("[0-9]*/_SUCCESS")]
 
-    def _live(self) -> dict[_Write, list[str]]:
+    def _parts(self, write: _Write) -> list[str]:
+        return [part for (part,) in (self.folder / write.name).glob("part=*")]
+
+    def _live(self, after: int = 0) -> dict[_Write, list[str]]:
         """The writes since the last 'replace', each with the partition folders that still count."""
-        stored: dict[str, list[str]] = {}
-        for name, part in self.folder.glob("[0-9]*/part=*"):
-            stored.setdefault(name, []).append(part)
         live, patched = {}, set()
         for write in reversed(self._finished()):
-            parts = stored.get(write.name, [])
+            if write.number <= after:
+                break
+            parts = self._parts(write)
             live[write] = [part for part in parts if part not in patched]
             if write.mode == REPLACE:
                 break
@@ -191,14 +190,28 @@ class Table:
     def _paths(self, partitions: Collection[str] | None = None, after: int = 0) -> list[str]:
         return [
             (self.folder / write.name / part).path
-            for write, parts in self._live().items()
+            for write, parts in self._live(after).items()
             for part in parts
-            if write.number > after and (partitions is None or part.split("=")[1] in partitions)
+            if partitions is None or part.removeprefix("part=") in partitions
         ]
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # Unlike an empty local DataFrame, this is known to be empty when joins are planned.
+        nulls = [f"cast(null as {field.dataType.simpleString()}) {field.name}" for field in schema]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
+    def _span(self, rows: DataFrame) -> tuple[list[str], int | None, int | None]:
+        """The months of these rows, and their first and last date in days since 1970."""
+        day = F.col(self.spec.dated_by).cast("date")
+        number = F.unix_date(day)
+        months = rows.groupBy(_month(day)).agg(F.min(number), F.max(number)).collect()
+        return (
+            [str(month) for month, _, _ in months],
+            min((first for _, first, _ in months), default=None),
+            max((last for _, _, last in months), default=None),
+        )
 
     def _next_write(self, mode: str, step: Step | None) -> _Write:
         """Numbers of unfinished writes are not used again, so their files can never reappear."""
@@ -212,15 +225,23 @@ class Table:
             return
         write = self._next_write(mode, step)
         rows = rows.select(*[self._column(rows, field, write) for field in self.schema])
-        rows = rows.withColumn("part", self.spec.partition() if self.spec.partition else F.lit("all"))
-        if self.spec.sort_by:
-            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.spec.sort_by)
         # A patched partition that ends up without rows still needs its folder, to hide the old one.
         for label in partitions:
             (self.folder / write.name / f"part={label}").create()
-        self._save(rows.write.partitionBy("part"), write)
-
-    def _save(self, writer, write: _Write) -> None:
+        self._save(self._laid_out(rows).write.partitionBy("part"), write)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        dated_by, split_by = self.spec.dated_by, self.spec.split_by
+        if not dated_by:
+            return rows.withColumn("part", F.col(split_by) if split_by else F.lit("all"))
+        day = F.col(dated_by).cast("date")
+        return (
+            rows.withColumns({_DATE: day, "part": _month(day)})
+            .hint("rebalance", _DATE)
+            .sortWithinPartitions("part", _DATE, "meter_id", dated_by)
+        )
+
+    def _save(self, writer: DataFrameWriter, write: _Write) -> None:
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.mode("append").parquet((self.folder / write.name).path)
 
@@ -231,3 +252,8 @@ class Table:
         elif not field.nullable:
             value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} is null"))
         return value.cast(field.dataType).alias(field.name)
+
+
+def _month(day: Column) -> Column:
+    """The partition of a date, as `yyyyMM`; 0 for a row without one."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

@@ -13,18 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import merge_rows, replace_rows
 from wattledger.operators.readings import valid_readings, wall_readings
+from wattledger.session import cached
 from wattledger.sources import dataset
-from wattledger.sources.folders import materialize
 from wattledger.sources.store import Store
-from wattledger.sources.table import Step, TableSpec, by_month
+from wattledger.sources.table import Step, TableSpec
 from wattledger.streaming.runner import start_stream
 
 RUNNING_SUMMARY = TableSpec(
     "running_summary",
     f"""meter_id bigint not null, usage_date date not null, {dataset.MEASURES},
     reading_count bigint not null""",
-    by_month("usage_date"),
-    sort_by=tuple(DAY_KEY),
+    dated_by="usage_date",
 )
 CURSORS = TableSpec(
     "cursors",
@@ -37,8 +36,8 @@ def keep_running_summary(store: Store, staged: DataFrame, every: str | None = No
     """Keep `running_summary` at the daily band totals of all staged rows so far."""
 
     def write(batch: DataFrame, _step: Step) -> None:
-        changed = materialize(batch, store.spark)
-        summary.rewrite(changed, lambda days: replace_rows(days, changed, DAY_KEY))
+        with cached(batch) as changed:
+            summary.rewrite(changed, lambda days: replace_rows(days, changed, DAY_KEY))
 
     summary = store.table(RUNNING_SUMMARY)
     totals = summarise_days(wall_readings(staged), with_count=True)

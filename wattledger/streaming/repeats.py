@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.readings import invalid_readings, valid_readings
-from wattledger.session import run_together
-from wattledger.sources.folders import materialize
+from wattledger.session import cached, run_together
 from wattledger.sources.store import Store
-from wattledger.sources.table import Step, TableSpec, by_month
+from wattledger.sources.table import Step, TableSpec
 from wattledger.streaming.runner import start_stream
 
 DISTINCT_READINGS = TableSpec(
     "distinct_readings",
     """meter_id bigint not null, start_utc timestamp_ntz not null, end_utc timestamp_ntz not null,
     consumption double not null""",
-    by_month("start_utc"),
-    sort_by=("meter_id", "start_utc"),
+    dated_by="start_utc",
 )
 
 
@@ -31,10 +29,13 @@ def drop_repeats(store: Store, raw: DataFrame, every: str | None = None) -> Stre
 
     def pass_on(batch: DataFrame, step: Step) -> None:
         new = valid_readings(batch).select(*columns).distinct()
-        if not output.is_blank():
-            new = materialize(new)
-            new = new.join(output.read(output.partitions_of(new)), columns, "left_anti")
-        output.append(new, step)
+        if output.is_blank():
+            output.append(new, step)
+            return
+        with cached(new):
+            # The semi-join first, so that a small batch never makes the large table shuffle.
+            passed = output.read_near(new).join(new, columns, "left_semi")
+            output.append(new.join(passed, columns, "left_anti"), step)
 
     def write(batch: DataFrame, step: Step) -> None:
         rejected = invalid_readings(batch)

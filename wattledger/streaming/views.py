@@ -1,7 +1,7 @@
 """Tables that follow the archive while a stream brings new, late and corrected readings.
 
 A correction takes back an earlier value, which a streaming aggregate cannot do. So each batch is
-upserted into the archive, and each view recomputes just the days or hours that have changed. One
+upserted into the archive, and each view revises just the days or hours that have changed. One
 stream can serve several views.
 """
 
@@ -12,24 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.analytics.demand import limit_crossings
-from wattledger.analytics.fleet import WINDOW_HOURS, sliding_load, start_hour
+from wattledger.analytics.fleet import LOAD_MEASURES, WINDOW_HOURS, hourly_load, sliding_load
 from wattledger.analytics.tariffs import cost_under_own_tariff
-from wattledger.functions.times import from_epoch_seconds
-from wattledger.operators.days import DAY_KEY
-from wattledger.operators.latest import latest_per_key
-from wattledger.operators.readings import READING_KEY, valid_readings
+from wattledger.operators.keyed import replace_rows
+from wattledger.operators.readings import valid_readings
 from wattledger.plans.archive import (
     STREAM,
+    must_start_over,
     refresh_days,
     refresh_summary,
     unseen_changes,
     upsert_readings,
 )
 from wattledger.plans.ingest import check_in
-from wattledger.sources.folders import materialize
 from wattledger.sources.pages import OK
 from wattledger.sources.store import Store
-from wattledger.sources.table import Step, TableSpec, by_month
+from wattledger.sources.table import Step, TableSpec
 from wattledger.streaming.runner import start_stream
 
 # Brings one table of the store up to date with the archive.
@@ -39,23 +37,26 @@ DAILY_COSTS = TableSpec(
     "daily_costs",
     """meter_id bigint not null, usage_date date not null, total_kwh double not null,
     tariff_id bigint, cost double""",
-    by_month("usage_date"),
-    sort_by=tuple(DAY_KEY),
+    dated_by="usage_date",
 )
 ALERTS = TableSpec(
     "alerts",
     """meter_id bigint not null, usage_date date not null, crossed_start_utc timestamp_ntz not null,
     running_kwh double not null""",
-    by_month("usage_date"),
-    sort_by=tuple(DAY_KEY),
+    dated_by="usage_date",
 )
-# One row per hour whatever the size of the fleet, so it needs no partitions.
+
+# These have one row per hour whatever the size of the fleet, so they need no partitions.
+_LOAD = "reading_count bigint not null, total_kwh double not null"
+HOURLY_LOAD = TableSpec("hourly_load", f"start_utc timestamp_ntz not null, {_LOAD}")
 SLIDING_LOAD = TableSpec(
     "sliding_load",
-    """window_start timestamp_ntz not null, window_end timestamp_ntz not null,
-    reading_count bigint not null, total_kwh double not null""",
+    f"window_start timestamp_ntz not null, window_end timestamp_ntz not null, {_LOAD}",
 )
 
+# A sum that once held a larger value has lost digits which subtracting it would not bring back.
+_SUBTRACTABLE_KWH = 1e4
+
 
 def follow_pages(
     store: Store, pages: DataFrame, views: Iterable[View] = (), every: str | None = None
@@ -104,23 +105,26 @@ def usage_alerts(limit_kwh: float = 30.0) -> View:
 def fleet_load(hours: int = WINDOW_HOURS) -> View:
     """The view `sliding_load`: the use of all meters in windows that begin on every hour."""
 
-    def widened(rows: DataFrame, by: int) -> DataFrame:
-        return rows.select(F.explode(F.sequence("hour", F.col("hour") + by)).alias("hour")).distinct()
-
     def refresh(store: Store) -> None:
-        table = store.table(SLIDING_LOAD)
-        changes, step = unseen_changes(store, table)
-        if table.has_taken(step):
-            return
-        moment = from_epoch_seconds(F.col("hour") * 3600)
-        openings = materialize(widened(changes.select(start_hour().alias("hour")).distinct(), 1 - hours))
-        needed = widened(openings, hours - 1)
-        months = store.archive.partitions_of(needed.select(moment.alias("start_utc")))
-        versions = store.archive.read(months).join(needed, start_hour() == F.col("hour"), "left_semi")
-        windows = sliding_load(latest_per_key(versions, READING_KEY, "revision"), hours)
-
-        touched = openings.select(moment.alias("window_start"))
-        kept = table.read().join(touched, "window_start", "left_anti")
-        table.replace(kept.unionByName(windows.join(touched, "window_start", "left_semi")), step)
+        hourly = store.table(HOURLY_LOAD)
+        changes, step = unseen_changes(store, hourly)
+        if must_start_over(store, hourly):
+            hourly.replace(hourly_load(store.readings()), step)
+        else:
+            hourly.replace(_revised_hours(store, hourly.read(), changes), step)
+        store.table(SLIDING_LOAD).replace(sliding_load(hourly.read(), hours), step)
 
     return refresh
+
+
+def _revised_hours(store: Store, hourly: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the difference that each change makes, so a late reading costs no pass over the fleet."""
+    old_kwh = F.col("replaced_kwh")
+    differences = changes.withColumn("consumption", F.col("consumption") - F.zeroifnull(old_kwh))
+    revised = (
+        hourly.unionByName(hourly_load(differences, counted=old_kwh.isNull()))
+        .groupBy("start_utc")
+        .agg(*[F.sum(name).alias(name) for name in LOAD_MEASURES])
+    )
+    near_spikes = store.readings(near=changes.where(F.abs(old_kwh) > _SUBTRACTABLE_KWH))
+    return replace_rows(revised, hourly_load(near_spikes), ["start_utc"])
