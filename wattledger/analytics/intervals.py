@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.functions.addresses import SERVICE_ROOT, request_path, request_url
 from wattledger.functions.times import DAY_SECONDS, SLOT_SECONDS, from_epoch_seconds, slot_start
 from wattledger.operators.readings import forward_readings, regular_readings
 from wattledger.operators.sequences import expand_range, uncovered_stretches, with_trailing
@@ -19,6 +20,29 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def gap_requests(readings: DataFrame, meters: DataFrame, root: str = SERVICE_ROOT) -> DataFrame:
+    """The requests that would fetch the gaps again, for the meters whose address is known.
+
+    The gaps that begin on one UTC day share a request, since a page holds more than a day.
+    """
+    period = {name: F.col(name) for name in ("period_from", "period_to")}
+    paths = meters.select(
+        "meter_id", request_path(F.col("meter_point"), F.col("meter_serial")).alias("path")
+    )
+    return (
+        reading_gaps(readings)
+        .groupBy("meter_id", F.col("gap_start").cast("date"))
+        .agg(
+            F.min("gap_start").alias("period_from"),
+            F.max("gap_end").alias("period_to"),
+            F.sum("gap_seconds").alias("missing_seconds"),
+        )
+        .join(paths.where(F.col("path").isNotNull()), "meter_id")
+        .withColumn("url", request_url(F.col("path"), root, **period))
+        .select("meter_id", *period, "missing_seconds", "url")
+    )
+
+
 def overlapping_pairs(readings: DataFrame) -> DataFrame:
     """The pairs of a meter's readings that share some time, and so count energy twice.
 

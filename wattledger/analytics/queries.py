@@ -16,17 +16,40 @@ from wattledger.analytics import (
     usage,
 )
 from wattledger.operators.cursors import latest_ends, next_requests
-from wattledger.operators.days import daily_totals, summarise_days
-from wattledger.operators.readings import calendar_period, within_range
+from wattledger.operators.days import daily_totals, staged_measure, summarise_days
+from wattledger.operators.readings import (
+    starting_from,
+    wall_readings,
+    within_band,
+    within_period,
+    within_range,
+)
 from wattledger.sources import walks
 from wattledger.sources.dataset import Dataset
 
+_STAGED = ["staged_id", "meter_id", "consumption", "start_wall", "end_wall"]
+
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's peak, off-peak and total use per local day, each reading counted once."""
     return summarise_days(Dataset(spark, data_dir).readings())
 
 
+def daily_offpeak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The off-peak use of each staged day that has off-peak readings."""
+    return staged_measure(Dataset(spark, data_dir)["staged_readings"], "offpeak_kwh")
+
+
+def daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak use of each staged day that has peak readings."""
+    return staged_measure(Dataset(spark, data_dir)["staged_readings"], "peak_kwh")
+
+
+def daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole use of each staged day."""
+    return staged_measure(Dataset(spark, data_dir)["staged_readings"], "total_kwh")
+
+
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily measures summed by meter and month."""
     return usage.monthly_totals(Dataset(spark, data_dir)["stored_days"])
@@ -52,24 +75,24 @@ def month_daily_totals(
     spark: SparkSession, data_dir: str, year: int = 2022, month: int = 1
 ) -> DataFrame:
     """Each meter's archive rows summed per UTC day of one month."""
-    readings = calendar_period(Dataset(spark, data_dir)["raw_readings"], year, month)
+    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year, month)
     return usage.calendar_totals(readings).drop("year_text", "month_text")
 
 
 def year_daily_totals(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's archive rows summed per UTC day of one year."""
-    return usage.calendar_totals(calendar_period(Dataset(spark, data_dir)["raw_readings"], year))
+    return usage.calendar_totals(within_period(Dataset(spark, data_dir)["raw_readings"], year))
 
 
 def year_daily_offpeak(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's off-peak archive rows summed per UTC day of one year."""
-    readings = calendar_period(Dataset(spark, data_dir)["raw_readings"], year)
+    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year)
     return usage.calendar_totals(readings, "offpeak")
 
 
 def year_daily_peak(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's peak archive rows summed per UTC day of one year."""
-    readings = calendar_period(Dataset(spark, data_dir)["raw_readings"], year)
+    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year)
     return usage.calendar_totals(readings, "peak")
 
 
@@ -84,6 +107,40 @@ def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.describe_readings(Dataset(spark, data_dir)["raw_readings"])
 
 
+def since_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged readings that a summary counts: those from its first day on."""
+    return starting_from(_staged(spark, data_dir)).select(*_STAGED)
+
+
+def offpeak_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged readings in the off-peak band, for tracing a sum to its rows."""
+    return within_band(_staged(spark, data_dir), "offpeak").select(*_STAGED)
+
+
+def peak_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged readings in the peak band, for tracing a sum to its rows."""
+    return within_band(_staged(spark, data_dir), "peak").select(*_STAGED)
+
+
+def calendar_period(
+    spark: SparkSession, data_dir: str, year: int = 2021, month: int | None = None
+) -> DataFrame:
+    """The archive rows that start in one UTC year or month."""
+    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year, month)
+    return readings.select("reading_id", "meter_id", "consumption", "start_utc", "end_utc")
+
+
+def interval_filter(
+    spark: SparkSession,
+    data_dir: str,
+    low: datetime = datetime(2022, 1, 1),
+    high: datetime = datetime(2022, 1, 2),
+) -> DataFrame:
+    """The archive rows that `range_total` adds up."""
+    readings = within_range(Dataset(spark, data_dir)["raw_readings"], low, high, "left")
+    return readings.select("reading_id", "meter_id", "consumption", "start_wall", "end_wall")
+
+
 def fetch_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each meter, the path to ask for readings and the UTC time from which to ask."""
     data = Dataset(spark, data_dir)
@@ -182,6 +239,12 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.reading_gaps(Dataset(spark, data_dir).readings())
 
 
+def gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to the supplier's service that would fetch the missing stretches again."""
+    data = Dataset(spark, data_dir)
+    return intervals.gap_requests(data.readings(), data["meters"])
+
+
 def overlapping_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a meter's readings that cover the same time."""
     return intervals.overlapping_pairs(Dataset(spark, data_dir).readings())
@@ -258,5 +321,9 @@ def approx_heavy_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.heavy_meters(Dataset(spark, data_dir)["raw_readings"])
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wall_readings(Dataset(spark, data_dir)["staged_readings"])
+
+
 def _stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(Dataset(spark, data_dir).days())

@@ -1,7 +1,5 @@
 """How much was used: sums by day, week, month, range and account."""
 
-from typing import Literal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,14 @@ from wattledger.functions import times
 from wattledger.functions.bands import STANDARD_BANDS, Bands
 from wattledger.functions.numbers import share
 from wattledger.operators.days import DAY_KEY, MEASURES
-from wattledger.operators.readings import Clock, has_valid_times, with_bands, with_clocks
+from wattledger.operators.readings import (
+    Band,
+    Clock,
+    has_valid_times,
+    with_bands,
+    with_clocks,
+    within_band,
+)
 
 
 def describe_readings(raw: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
@@ -36,15 +41,14 @@ def describe_readings(raw: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFram
 
 def calendar_totals(
     readings: DataFrame,
-    band: Literal["total", "offpeak", "peak"] = "total",
+    band: Band = "total",
     clock: Clock = "utc",
     bands: Bands = STANDARD_BANDS,
 ) -> DataFrame:
     """`<band>_kwh` for each meter and day with readings in the band, the date as padded texts."""
-    banded = with_bands(readings, clock, bands)
-    selected = banded if band == "total" else banded.where(F.col(f"is_{band}"))
     return (
-        selected.groupBy(*DAY_KEY)
+        within_band(readings, band, clock, bands)
+        .groupBy(*DAY_KEY)
         .agg(F.sum("consumption").alias("kwh"))
         .select(
             "meter_id",

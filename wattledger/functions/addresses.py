@@ -19,9 +19,9 @@ def request_path(meter_point: Column, meter_serial: Column) -> Column:
     )
 
 
-def request_url(path: Column, root: str = SERVICE_ROOT, since_utc: Column | None = None) -> Column:
-    """The first page of a meter's whole history, or of its readings from `since_utc` on."""
+def request_url(path: Column, root: str = SERVICE_ROOT, **period: Column) -> Column:
+    """The first page of a meter's readings, all or within the UTC `period_from` and `period_to`."""
     url = F.concat(F.lit(root.rstrip("/")), path)
-    if since_utc is None:
-        return url
-    return F.concat(url, F.lit("?period_from="), F.url_encode(format_utc(since_utc)))
+    for separator, (name, utc) in zip("?&", period.items()):
+        url = F.concat(url, F.lit(f"{separator}{name}="), F.url_encode(format_utc(utc)))
+    return url

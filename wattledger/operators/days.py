@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.bands import STANDARD_BANDS, Bands
 from wattledger.operators.latest import latest_per_key
-from wattledger.operators.readings import FIRST_DAY, Clock, starting_from, with_bands
+from wattledger.operators.readings import FIRST_DAY, Clock, starting_from, wall_readings, with_bands
 
 DAY_KEY = ["meter_id", "usage_date"]
 YMD_KEY = ["meter_id", "year_no", "month_no", "day_no"]
@@ -46,6 +46,16 @@ def summarise_days(
     return days if empty_band is None else days.fillna(empty_band, ["peak_kwh", "offpeak_kwh"])
 
 
+def staged_sums(staged: DataFrame) -> DataFrame:
+    """The band sums of each day of wall-clock staging; null for a band without readings."""
+    return summarise_days(wall_readings(staged), empty_band=None)
+
+
+def staged_measure(staged: DataFrame, measure: str) -> DataFrame:
+    """One measure of the staged days that have readings for it."""
+    return staged_sums(staged).select(*DAY_KEY, measure).where(F.col(measure).isNotNull())
+
+
 def current_days(stored: DataFrame, version: Column | str = "row_id") -> DataFrame:
     """The last written summary row of each meter and date. Rows without a date are left out."""
     return latest_per_key(stored.where(F.col("usage_date").isNotNull()), DAY_KEY, version)

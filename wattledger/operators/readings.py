@@ -16,6 +16,7 @@ from wattledger.functions.bands import STANDARD_BANDS, Bands
 from wattledger.operators.latest import latest_per_key
 
 Clock = Literal["wall", "utc"]
+Band = Literal["total", "offpeak", "peak"]
 
 READING_KEY = ["meter_id", "start_utc"]
 READING_COLUMNS = [*READING_KEY, "end_utc", "start_wall", "end_wall", "consumption"]
@@ -104,12 +105,20 @@ def with_bands(
     )
 
 
+def within_band(
+    readings: DataFrame, band: Band, clock: Clock = "wall", bands: Bands = STANDARD_BANDS
+) -> DataFrame:
+    """The readings of one band, with the columns of `with_bands`; 'total' keeps all."""
+    banded = with_bands(readings, clock, bands)
+    return banded if band == "total" else banded.where(F.col(f"is_{band}"))
+
+
 def starting_from(readings: DataFrame, day: date = FIRST_DAY, clock: Clock = "wall") -> DataFrame:
     """The readings that start on or after a day."""
     return readings.where(F.col(f"start_{clock}") >= times.timestamp(day))
 
 
-def calendar_period(
+def within_period(
     raw: DataFrame, year: int, month: int | None = None, clock: Clock = "utc"
 ) -> DataFrame:
     """The valid archive rows that start in one year, or in one month of it, typed."""

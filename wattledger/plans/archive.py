@@ -115,8 +115,8 @@ def refresh_summary(store: Store) -> None:
 
 def resummarise(store: Store) -> None:
     """Recompute every day that has archived readings, for example after restoring the summary."""
-    days = materialize(summarise_days(store.readings()))
-    store.daily.rewrite(days, lambda stored: replace_rows(stored, days, DAY_KEY))
+    with cached(summarise_days(store.readings())) as days:
+        store.daily.rewrite(days, lambda stored: replace_rows(stored, days, DAY_KEY))
 
 
 def must_start_over(store: Store, table: Table) -> bool:

@@ -20,6 +20,12 @@ from wattledger.sources.store import Store
 NAME_FORMAT = "backup%d-%m-%Y_%H_%M_%S"
 FINISHED_MARKER = "_FINISHED"
 
+# The tables that a backup holds, as far as the store uses them.
+TABLES = [
+    *("archive", "staging", "daily", "tariff", "meters"),
+    *("raw_archive", "end_archive", "wall_staging", "daily_ymd"),
+]
+
 
 @dataclass(frozen=True)
 class Backup:
@@ -35,8 +41,7 @@ class Backup:
 
 def backup(store: Store, location: str | None = None, taken_at: datetime | None = None) -> Backup:
     """Copy the store's archives, staging, summaries and tariffs; by default to `<store>/backups`."""
-    older = [store.raw_archive, store.end_archive, store.wall_staging, store.daily_ymd]
-    tables = {table.spec.name: table.read() for table in store.core_tables + older if table.version()}
+    tables = {name: store.tables[name].read() for name in TABLES if store.tables[name].version()}
     return write_backup(tables, _location(store, location), taken_at or datetime.now(UTC))
 
 

@@ -5,23 +5,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.analytics.intervals import gap_requests
 from wattledger.functions.addresses import request_url
 from wattledger.operators.cursors import latest_ends, next_requests
+from wattledger.plans.ingest import list_failed_walks
+from wattledger.sources import walks
 from wattledger.sources.service import Service
 from wattledger.sources.store import Store
-from wattledger.sources.walks import walk_histories, walk_outcomes
 
 
 def fetch_new(
     store: Store, meters: DataFrame, service: Service, lookback: timedelta = timedelta()
 ) -> DataFrame:
-    """Fetch each meter's pages since its cursor in the archive, and return them.
+    """Fetch each meter's pages since its cursor in the archive, and return those of whole walks.
+
+    Pages come newest first, so loading part of a walk would move the cursor past readings that never
+    arrived. Such a meter is listed in `failed_walks` and is asked again by the next run.
 
     With a `lookback`, the fetch starts that much earlier, to bring late readings and corrections.
     """
     wanted = next_requests(meters, latest_ends(store.archive.read(), "cursor_utc"))
-    url = request_url(F.col("request_path"), service.root, F.col("period_from") - F.lit(lookback))
-    return fetch_urls(store, wanted.select("meter_id", url.alias("url")), service)
+    since = F.col("period_from") - F.lit(lookback)
+    url = request_url(F.col("request_path"), service.root, period_from=since)
+    pages = fetch_urls(store, wanted.select("meter_id", url.alias("url")), service)
+    list_failed_walks(store, walks.walk_fetches(pages), walks.FETCH_KEY)
+    return pages.join(store.failed_walks.read(), walks.FETCH_KEY, "left_anti")
 
 
 def fetch_histories(store: Store, meters: DataFrame, service: Service) -> DataFrame:
@@ -29,11 +37,16 @@ def fetch_histories(store: Store, meters: DataFrame, service: Service) -> DataFr
 
     A walk that broke off resumes at the page where it failed, and a complete one asks for nothing.
     """
-    visits = walk_histories(meters, store.responses.read(), service.root)
-    outcomes = walk_outcomes(visits, ["meter_id"])
+    visits = walks.walk_histories(meters, store.responses.read(), service.root)
+    outcomes = walks.walk_outcomes(visits, ["meter_id"])
     return fetch_urls(store, outcomes.select("meter_id", F.col("failed_url").alias("url")), service)
 
 
+def fetch_gaps(store: Store, meters: DataFrame, service: Service) -> DataFrame:
+    """Fetch the pages that cover the gaps in the archive, and return them."""
+    return fetch_urls(store, gap_requests(store.readings(), meters, service.root), service)
+
+
 def fetch_urls(store: Store, requests: DataFrame, service: Service) -> DataFrame:
     """Walk from each `meter_id` and `url`, record the responses and return the recorded copy."""
     before = store.responses.version()

@@ -47,7 +47,7 @@ def load_history(
         store.spark,
         [
             lambda: load_pages(store, _visited(responses, visits)),
-            lambda: _list_failures(store, visits, ["meter_id"]),
+            lambda: list_failed_walks(store, visits, ["meter_id"]),
         ],
     )
 
@@ -65,7 +65,7 @@ def stage_fetches(store: Store, responses: DataFrame) -> None:
         store.spark,
         [
             lambda: check_in(store, _visited(responses, visits)),
-            lambda: _list_failures(store, visits, walks.FETCH_KEY),
+            lambda: list_failed_walks(store, visits, walks.FETCH_KEY),
         ],
     )
 
@@ -93,10 +93,11 @@ def page_accounts(store: Store) -> DataFrame:
     )
 
 
-def _visited(responses: DataFrame, visits: DataFrame) -> DataFrame:
-    return responses.join(visits.select("page_id"), "page_id", "left_semi")
-
-
-def _list_failures(store: Store, visits: DataFrame, keys: list[str]) -> None:
+def list_failed_walks(store: Store, visits: DataFrame, keys: list[str]) -> None:
+    """Make `failed_walks` the walks among these visits that did not reach their last page."""
     outcomes = walks.walk_outcomes(visits, keys)
     store.failed_walks.replace(outcomes.where(F.col("outcome") != walks.COMPLETE))
+
+
+def _visited(responses: DataFrame, visits: DataFrame) -> DataFrame:
+    return responses.join(visits.select("page_id"), "page_id", "left_semi")

@@ -1,14 +1,19 @@
 """One-off moves from the older layouts to the current ones."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
+from wattledger.plans.archive import IMPORT, compact_archive, upsert_readings
 from wattledger.session import run_together
 from wattledger.sources import dataset
+from wattledger.sources.database import Database
+from wattledger.sources.single_meter import read_logged
 from wattledger.sources.store import Store
-from wattledger.sources.table import TableSpec
+from wattledger.sources.table import Step, TableSpec
 
 REJECTED_DAYS = TableSpec(
     "rejected_days",
@@ -26,6 +31,25 @@ RECOVERED_ARCHIVE = TableSpec(
 RECOVERED, AMBIGUOUS, NONEXISTENT = "ok", "ambiguous", "nonexistent"
 
 
+def import_logged(store: Store, database: Database, meter_id: int, tables: Iterable[str]) -> None:
+    """Add the rows of a single-meter logger's database to tables of a store, once per meter."""
+    for name in tables:
+        table = store.tables[name]
+        table.append(read_logged(database, table, meter_id), Step(f"logger{meter_id}", 1))
+
+
+def migrate_store(store: Store) -> None:
+    """Bring all that a store holds in older layouts into its archive and its daily summary."""
+    if not store.raw_archive.is_blank():
+        compact_archive(store, store.raw_archive.read())
+    if not store.end_archive.is_blank():
+        migrate_end_only_archive(store, store.end_archive.read())
+        recovered = store.table(RECOVERED_ARCHIVE).read([RECOVERED])
+        upsert_readings(store, recovered.withColumn("reading_id", F.zeroifnull("archive_id")), IMPORT)
+    if not store.daily_ymd.is_blank():
+        migrate_ymd_summary(store, store.daily_ymd.read(), store.daily.read())
+
+
 def with_repaired_date(stored_ymd: DataFrame) -> DataFrame:
     """Add `usage_date`, undoing a swap of year and day. It is null where no real date results."""
     year, day = F.col("year_no"), F.col("day_no")
@@ -45,8 +69,9 @@ def migrate_ymd_summary(store: Store, stored_ymd: DataFrame, stored_days: DataFr
         with_repaired_date(stored_ymd).withColumn("origin", F.lit("stored_ymd")),
         allowMissingColumns=True,
     )
-    precedence = F.struct(F.col("origin") == "stored_days", "row_id")
-    merged = current_days(rows.select(*DAY_KEY, *MEASURES, "origin", "row_id"), precedence)
+    written = [name for name in ("revision", "row_id") if name in rows.columns]
+    precedence = F.struct(F.col("origin") == "stored_days", *written)
+    merged = current_days(rows.select(*DAY_KEY, *MEASURES, "origin", *written), precedence)
     undated = rows.where(F.col("usage_date").isNull())
     rejected = store.table(REJECTED_DAYS)
     run_together(store.spark, [lambda: store.daily.replace(merged), lambda: rejected.replace(undated)])

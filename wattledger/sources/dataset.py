@@ -29,6 +29,11 @@ SCHEMAS = {
 }
 
 
+def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A Parquet file or folder, read with the declared schema of an input table."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 class Dataset:
     """Reads input tables with their declared schemas: `Dataset(spark, folder)["meters"]`."""
 
@@ -37,7 +42,7 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return read_input(self.spark, table, self.path(table))
 
     def path(self, table: str) -> str:
         """Where a table is stored."""

@@ -2,6 +2,11 @@
 
 A walk is sequential, because each page names the next, so the parallelism comes from meters. Tasks
 only download. Checking and loading are done by Spark from the recorded responses.
+
+The service comes from the session's settings:
+
+    spark.wattledger.service.root         for example https://api.supplier.example
+    spark.wattledger.service.connections  how many requests may be open at once (16)
 """
 
 import json
@@ -14,11 +19,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.addresses import SERVICE_ROOT
 
+SETTINGS = "spark.wattledger.service"
 API_KEY_VARIABLE = "WATTLEDGER_API_KEY"
 
 # Takes an address and returns the response's body, or None if there was no response.
@@ -77,6 +83,14 @@ class Service:
     connections: int = 16
     connect: Callable[[], Transport] = https_transport
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Service":
+        """The service that the session's settings name."""
+        root = spark.conf.get(f"{SETTINGS}.root", None)
+        if not root or not root.startswith("https://"):
+            raise ValueError(f"set {SETTINGS}.root to the https:// address of the service")
+        return cls(root, int(spark.conf.get(f"{SETTINGS}.connections", str(cls.connections))))
+
     def fetch(self, requests: DataFrame, first_id: int = 1) -> DataFrame:
         """Walk from each (`meter_id`, `url`) to its last page, and return one row per response.
 

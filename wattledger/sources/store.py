@@ -9,7 +9,7 @@ from wattledger.operators.readings import READING_KEY
 from wattledger.session import run_together
 from wattledger.sources import dataset, pages
 from wattledger.sources.folders import Folder, scratch_folder
-from wattledger.sources.table import Table, TableSpec
+from wattledger.sources.table import WRITE_PATTERN, Table, TableSpec
 
 # Where a reading came from: an imported archive row, or a position in a fetched page.
 _ORIGIN = "reading_id bigint, page_id bigint, item_no int"
@@ -146,3 +146,9 @@ class Store:
     def quarantine(self) -> DataFrame:
         """The pages and results that failed their checks, each with its text."""
         return self.inbox.read(pages.QUARANTINED)
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables, those kept by streams included, that no new read needs."""
+        names = sorted({name for name, _ in self.location.glob(f"*/{WRITE_PATTERN}")})
+        tables = [Table(self.location, TableSpec(name, schema="")) for name in names]
+        return [path for table in tables for path in table.superseded()]

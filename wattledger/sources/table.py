@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wattledger.sources.folders import Folder
 
 APPEND, PATCH, REPLACE = "append", "patch", "replace"
+WRITE_PATTERN = "[0-9]*.{append,patch,replace}*"
 
 # Dated tables also store each row's date, because Spark skips Parquet row groups by a date but not
 # by a timestamp without a zone.
@@ -158,7 +159,7 @@ class Table:
         finished, live = self._finished(), self._live()
         keeps_progress = {write.step.job: write for write in finished if write.step}.values()
         paths = []
-        for (name,) in self.folder.glob("[0-9]*"):
+        for (name,) in self.folder.glob(WRITE_PATTERN):
             write = _Write.parse(name)
             if write in live or write in keeps_progress:
                 needed = live.get(write, ())
@@ -168,7 +169,7 @@ class Table:
         return [(self.folder / path).path for path in paths]
 
     def _finished(self) -> list[_Write]:
-        return [_Write.parse(name) for name, _ in self.folder.glob("[0-9]*/_SUCCESS")]
+        return [_Write.parse(name) for name, _ in self.folder.glob(f"{WRITE_PATTERN}/_SUCCESS")]
 
     def _parts(self, write: _Write) -> list[str]:
         return [part for (part,) in (self.folder / write.name).glob("part=*")]
@@ -215,7 +216,7 @@ class Table:
 
     def _next_write(self, mode: str, step: Step | None) -> _Write:
         """Numbers of unfinished writes are not used again, so their files can never reappear."""
-        numbers = [_Write.parse(name).number for (name,) in self.folder.glob("[0-9]*")]
+        numbers = [_Write.parse(name).number for (name,) in self.folder.glob(WRITE_PATTERN)]
         return _Write(max(numbers, default=0) + 1, mode, step)
 
     def _write(
