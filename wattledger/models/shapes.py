@@ -35,8 +35,9 @@ def segments(shapes: DataFrame, count: int = 6, seed: int = 1) -> DataFrame:
     shapes, measured = materialize_and_measure(shapes, meters=F.count("*"))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     if measured["meters"]:
-        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_no")
-        members = k_means.fit(vectors).transform(vectors)
+        # The default solver fails where there are fewer distinct shapes than clusters.
+        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, solver="row")
+        members = k_means.setPredictionCol("cluster_no").fit(vectors).transform(vectors)
     else:
         members = vectors.withColumn("cluster_no", F.lit(0))
 

@@ -47,12 +47,12 @@ def _follow_in_row(starts: DataFrame, links: DataFrame, keys: list[str]) -> Data
 
 def _follow_by_doubling(starts: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
     """After k passes, `reached` holds the first 2**k nodes and each jump spans 2**k links."""
-    reached, size = materialize_and_measure(starts, rows=F.count("*"))
+    reached, size = materialize_and_measure(starts, nodes=F.count("*"))
     jumps = links
     while True:
         further = reached.join(jumps, [*keys, "node"]).select(*keys, F.col("next").alias("node"))
         size_before = size
-        reached, size = materialize_and_measure(reached.union(further).distinct(), rows=F.count("*"))
+        reached, size = materialize_and_measure(reached.union(further).distinct(), nodes=F.count("*"))
         if size == size_before:
             return reached
         first_half = jumps.withColumnRenamed("next", "middle")

@@ -8,11 +8,16 @@ the input tables and the views in `shared_views.sql`.
 from importlib.resources import files
 
 
+def with_views(select: str) -> str:
+    """A complete statement from one that reads the shared views."""
+    views = (files("wattledger") / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{select})"
+
+
 def statements(package: str) -> dict[str, str]:
     """The complete statement for each query of a package, by the query's name."""
-    views = (files("wattledger") / "shared_views.sql").read_text(encoding="utf-8")
     return {
-        path.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.name.removesuffix(".sql"): with_views(path.read_text(encoding="utf-8"))
         for path in sorted((files(package) / "sql").iterdir(), key=lambda path: path.name)
         if path.name.endswith(".sql")
     }
