@@ -118,11 +118,12 @@ def test_components_of_a_long_path_and_a_star(spark, random):
     assert rows_of(found) == [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 260), 300]]
 
 
-def test_revisions_of_one_reading_spread_over_many_tasks(spark, random):
+@pytest.mark.parametrize("crowded_from", [2, 400, 401])
+def test_revisions_of_a_reading_that_is_fetched_endlessly(spark, random, crowded_from):
     values = [random.choice([1.0, 1.0, 1.0, 2.0]) for _ in range(400)]
     raw = frame(spark, "raw_readings", raw_rows(reading(kwh, "2022-01-01T00:00:00Z") for kwh in values))
     changes = [(n, old, new) for n, (old, new) in enumerate(zip(values, values[1:]), 2) if old != new]
-    found = reading_revisions(valid_readings(raw), ranges=13)
+    found = reading_revisions(valid_readings(raw), crowded_from)
     assert rows_of(found, "reading_id", "old_kwh", "new_kwh", "revision_no") == [
         (*change, number) for number, change in enumerate(changes, 1)
     ]

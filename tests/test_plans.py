@@ -9,8 +9,9 @@ REPORTS = [name for name, query in all_queries().items() if query.__module__ ==
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(spark, sample_dir, capsys, monkeypatch):
     """The plan that Spark picks when no table is small enough to broadcast."""
+    monkeypatch.setattr("wattledger.operators.joins.MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -23,8 +24,9 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_python_no_product_and_no_broadcast(plan_of, name):
+def test_reports_scan_the_archive_once_without_python_product_or_broadcast(plan_of, name):
     plan = plan_of(name)
+    assert plan.count("start_time:string") <= 1
     for operator in ("Python", "InPandas", "CartesianProduct", "Broadcast"):
         assert operator not in plan
 

@@ -3,33 +3,44 @@
 All functions take every valid version of the readings, with `reading_id` and `loaded_at`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
+from wattledger.operators.joins import broadcast_if_few
 from wattledger.operators.readings import READING_KEY
 from wattledger.sources.folders import materialize
 
 
-def reading_revisions(versions: DataFrame, ranges: int | None = None) -> DataFrame:
-    """The versions whose consumption differs from that of the version before, numbered per reading.
+def reading_revisions(versions: DataFrame, crowded_from: int = 256) -> DataFrame:
+    """The versions whose consumption differs from that of the one before, numbered per reading.
 
-    Most readings never change and are dropped by an aggregation. The versions of the others are cut
-    into ranges of equal size, so a reading fetched endlessly is still compared in many tasks, and
-    only one row per reading and range is needed to link them. `ranges` defaults to Spark's choice.
+    A reading's versions are compared in one window. Spark cuts them off at `crowded_from` before
+    the shuffle, and a reading that reaches this number is done afresh, spread over many tasks.
     """
-    changed = (
-        versions.groupBy(*READING_KEY)
-        .agg((F.min("consumption") != F.max("consumption")).alias("changed"))
-        .where("changed")
-    )
-    candidates = versions.select(*READING_KEY, "reading_id", "loaded_at", "consumption").join(
-        changed, READING_KEY, "left_semi"
-    )
-    order = [*([ranges] if ranges else []), *READING_KEY, "reading_id"]
-    ranged = materialize(
-        materialize(candidates).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    versions = versions.select("reading_id", *READING_KEY, "loaded_at", "consumption")
+    in_order = Window.partitionBy(*READING_KEY).orderBy("reading_id")
+    is_crowded = F.col("version_no") == crowded_from
+    notable = materialize(
+        versions.withColumn("version_no", F.row_number().over(in_order))
+        .where(F.col("version_no") <= crowded_from)
+        .withColumn("old_kwh", F.lag("consumption").over(in_order))
+        .where((F.col("consumption") != F.col("old_kwh")) | is_crowded)
     )
+    revisions = _revisions(notable, F.row_number().over(in_order))
+    crowded = notable.where(is_crowded).select(*READING_KEY)
+    if crowded.isEmpty():
+        return revisions
+    crowded = broadcast_if_few(crowded)
+    spread = _revisions_by_range(versions.join(crowded, READING_KEY, "left_semi"))
+    return spread.unionByName(revisions.join(crowded, READING_KEY, "left_anti"))
+
+
+def _revisions_by_range(versions: DataFrame) -> DataFrame:
+    """Compare within ranges of equal size, and link those through one row per reading and range."""
+    ranges = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(versions).repartitionByRange(ranges, *READING_KEY, "reading_id")
+    ranged = materialize(ordered.withColumn("range", F.spark_partition_id()))
 
     in_range = Window.partitionBy(*READING_KEY, "range").orderBy("reading_id")
     compared = ranged.withColumn("previous", F.lag("consumption").over(in_range))
@@ -45,18 +56,21 @@ def reading_revisions(versions: DataFrame, ranges: int | None = None) -> DataFra
         *READING_KEY, "range", "carried", (F.sum(changes).over(across) - changes).alias("earlier")
     )
 
-    return (
-        compared.join(links, [*READING_KEY, "range"])
-        .withColumn("old_kwh", F.coalesce("previous", "carried"))
-        .where(F.col("consumption") != F.col("old_kwh"))
-        .select(
-            "reading_id",
-            *READING_KEY,
-            "loaded_at",
-            "old_kwh",
-            F.col("consumption").alias("new_kwh"),
-            (F.col("earlier") + F.row_number().over(in_range)).cast("int").alias("revision_no"),
-        )
+    linked = compared.join(links, [*READING_KEY, "range"])
+    return _revisions(
+        linked.withColumn("old_kwh", F.coalesce("previous", "carried")),
+        F.col("earlier") + F.row_number().over(in_range),
+    )
+
+
+def _revisions(compared: DataFrame, number: Column) -> DataFrame:
+    return compared.where(F.col("consumption") != F.col("old_kwh")).select(
+        "reading_id",
+        *READING_KEY,
+        "loaded_at",
+        "old_kwh",
+        F.col("consumption").alias("new_kwh"),
+        number.cast("int").alias("revision_no"),
     )
 
 

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from wattledger.functions.addresses import SERVICE_ROOT, request_path, request_url
 from wattledger.functions.times import DAY_SECONDS, SLOT_SECONDS, from_epoch_seconds, slot_start
 from wattledger.operators.readings import forward_readings, regular_readings
-from wattledger.operators.sequences import expand_range, uncovered_stretches, with_trailing
+from wattledger.operators.sequences import (
+    by_covered_block,
+    overlapped,
+    uncovered_stretches,
+    with_trailing,
+)
+from wattledger.sources.folders import materialize
+
+_BLOCK_SECONDS = 32 * DAY_SECONDS
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """The stretches of each meter's history that no reading covers."""
-    gaps = uncovered_stretches(forward_readings(readings), ["meter_id"], 32 * DAY_SECONDS)
+    gaps = uncovered_stretches(forward_readings(readings), ["meter_id"], _BLOCK_SECONDS)
     return gaps.select(
         "meter_id",
         from_epoch_seconds(F.col("gap_start")).alias("gap_start"),
@@ -46,10 +54,11 @@ def gap_requests(readings: DataFrame, meters: DataFrame, root: str = SERVICE_ROO
 def overlapping_pairs(readings: DataFrame) -> DataFrame:
     """The pairs of a meter's readings that share some time, and so count energy twice.
 
-    A reading meets only those that start in a half hour it covers, so a regular reading is compared
-    with itself alone and the work follows the number of true overlaps.
+    One ordered pass finds the few readings that overlap at all. Each of these then meets only those
+    that start in a half hour it covers, so the work follows the number of true overlaps.
     """
     spans = forward_readings(readings).select("meter_id", "reading_id", "start", "end")
+    spans = materialize(overlapped(spans, ["meter_id"], _BLOCK_SECONDS))
     later = spans.select(
         "meter_id",
         F.floor(F.col("start") / SLOT_SECONDS).alias("slot"),
@@ -58,7 +67,7 @@ def overlapping_pairs(readings: DataFrame) -> DataFrame:
         F.col("end").alias("later_end"),
     )
     return (
-        _by_covered_slot(spans)
+        by_covered_block(spans, "slot", SLOT_SECONDS)
         .join(later, ["meter_id", "slot"])
         .where((F.col("start") < F.col("later_start")) & (F.col("later_start") < F.col("end")))
         .select(
@@ -76,7 +85,7 @@ def resample_half_hours(readings: DataFrame) -> DataFrame:
     shared = F.least("end", opens + SLOT_SECONDS) - F.greatest("start", opens)
     kwh = F.col("consumption") * (shared / (F.col("end") - F.col("start")))
     return (
-        _by_covered_slot(forward_readings(readings))
+        by_covered_block(forward_readings(readings), "slot", SLOT_SECONDS)
         .groupBy("meter_id", "slot")
         .agg(F.sum(kwh).alias("kwh"), F.sum(shared).alias("covered_seconds"))
         .select("meter_id", slot_start(F.col("slot")).alias("slot_start"), "kwh", "covered_seconds")
@@ -119,8 +128,3 @@ def fill_short_gaps(readings: DataFrame, longest: int = 4) -> DataFrame:
         "gap_slots",
         F.round(estimate, 9).alias("estimated_kwh"),
     )
-
-
-def _by_covered_slot(spans: DataFrame) -> DataFrame:
-    first, last = F.floor(F.col("start") / SLOT_SECONDS), F.floor((F.col("end") - 1) / SLOT_SECONDS)
-    return expand_range(spans, "slot", first, last)

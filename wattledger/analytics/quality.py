@@ -1,6 +1,6 @@
 """Whether the data can be trusted: faulty rows, incomplete days, stuck meters and wrong summaries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
@@ -48,19 +48,21 @@ def day_completeness(readings: DataFrame, zone: str = times.LOCAL_ZONE) -> DataF
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("slots"))
     )
-    number = F.unix_date("usage_date")
-    spans = present.groupBy("meter_id").agg(F.min(number).alias("first"), F.max(number).alias("last"))
-    calendar = expand_range(spans, "day", F.col("first"), F.col("last")).select(
-        "meter_id", F.date_from_unix_date("day").alias("usage_date")
-    )
-    day = F.col("usage_date")
+    # Each day with readings also stands for the empty days after it. By now a meter has only one
+    # row per calendar day, so it can be ordered as a whole.
+    own = F.unix_date("usage_date")
+    following = F.lead(own).over(Window.partitionBy("meter_id").orderBy("usage_date"))
+    spans = present.withColumn("last", F.coalesce(following - 1, own))
+    day = F.date_from_unix_date("day")
     day_length = times.seconds_between(midnight(day), midnight(F.date_add(day, 1)))
+    slots = F.when(F.col("day") == own, F.col("slots")).otherwise(0)
     return (
-        calendar.join(present, DAY_KEY, "left")
+        expand_range(spans, "day", own, F.col("last"))
         .select(
-            *DAY_KEY,
+            "meter_id",
+            day.alias("usage_date"),
             (day_length / times.SLOT_SECONDS).cast("int").alias("expected_slots"),
-            F.coalesce("slots", F.lit(0)).cast("int").alias("present_slots"),
+            slots.cast("int").alias("present_slots"),
         )
         .withColumn("is_complete", F.col("present_slots") == F.col("expected_slots"))
     )

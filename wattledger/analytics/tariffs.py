@@ -1,17 +1,20 @@
 """What the use costs: under every tariff, under a meter's own, and at best.
 
 Readings are packed into one row per meter and day before they meet the tariffs, so joins move days
-rather than readings and no shuffle is multiplied by the number of tariffs. The joins are equi-joins
-without hints: Spark broadcasts the tariffs while their size allows it, and shuffles beyond that.
+rather than readings and no shuffle is multiplied by the number of tariffs. The tariffs are counted,
+and broadcast if they are few. Beyond that they meet the days in a shuffled join on the year.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.functions.bands import STANDARD_BANDS, in_band, parse_clock_seconds
-from wattledger.functions.numbers import array_sum, comparable
+from wattledger.functions.numbers import array_sum, comparable, sum_where
 from wattledger.operators.days import DAY_KEY
+from wattledger.operators.joins import broadcast_if_few
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import FIRST_DAY, starting_from
 
@@ -47,20 +50,23 @@ def monthly_bills(daily_costs: DataFrame) -> DataFrame:
 
 def cheapest_products(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """For each meter, the cheapest of the products that have a price for all its days."""
-    days = _days(readings)
-    priced = _priced(days, tariffs, "inner").select(*DAY_KEY, "tariff_name", "tariff_id", "cost")
-    offers = (
+    # Having no product competes too. It covers every day, and wins only if nothing else does.
+    no_product = tariffs.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("tariff_id"),
+        F.lit(0.0).alias("high_rate"),
+        F.lit(math.inf).alias("standing_charge"),
+    )
+    choices = tariffs.unionByName(no_product, allowMissingColumns=True)
+    priced = _priced(_days(readings), choices, "inner")
+    best = F.min(F.struct(-F.col("day_count"), comparable(F.col("cost")), "tariff_name", "cost"))
+    return (
         latest_per_key(priced, [*DAY_KEY, "tariff_name"], "tariff_id")
         .groupBy("meter_id", "tariff_name")
         .agg(F.count("*").alias("day_count"), F.sum("cost").alias("cost"))
-    )
-    day_counts = days.groupBy("meter_id").agg(F.count("*").alias("day_count"))
-    best = F.min(F.struct(comparable(F.col("cost")), "tariff_name", "cost"))
-    return (
-        offers.join(day_counts, ["meter_id", "day_count"])
         .groupBy("meter_id")
         .agg(best.alias("best"))
         .select("meter_id", "best.tariff_name", "best.cost")
+        .where(F.col("tariff_name").isNotNull())
     )
 
 
@@ -108,27 +114,27 @@ def _days(readings: DataFrame) -> DataFrame:
         )
         .repartition(*DAY_KEY)
         .groupBy(*DAY_KEY)
-        .agg(F.sum("kwh").alias("total_kwh"), F.collect_list(F.struct("second", "kwh")).alias("items"))
+        .agg(F.collect_list(F.struct("second", "kwh")).alias("items"))
     )
 
 
 def _priced(days: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
-    """Join days to the versions that apply, adding `low_kwh`, `high_kwh` and `cost`."""
-    day = F.col("usage_date")
+    """Each day under each version that applies, with its use in and outside the band and its cost."""
+    day, kwh = F.col("usage_date"), F.col("kwh")
     applies = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
-
-    def kwh_where(inside: bool) -> Column:
-        def add(total: Column, item: Column) -> Column:
-            is_cheap = in_band(item["second"], F.col("cheap_from"), F.col("cheap_until"))
-            return F.when(is_cheap == inside, total + item["kwh"]).otherwise(total)
-
-        return F.aggregate("items", F.lit(0.0), add)
-
-    energy = F.col("low_kwh") * F.col("low_rate") + F.col("high_kwh") * F.col("high_rate")
+    matches = [_year_key(day) == F.col("year_key"), applies, *conditions]
+    is_cheap = in_band(F.col("second"), F.col("cheap_from"), F.col("cheap_until"))
+    rate = F.when(is_cheap, F.col("low_rate")).otherwise(F.col("high_rate"))
     return (
-        days.join(_rates(tariffs), [_year_key(day) == F.col("year_key"), applies, *conditions], how)
-        .withColumns({"low_kwh": kwh_where(True), "high_kwh": kwh_where(False)})
-        .withColumn("cost", energy + F.col("standing_charge"))
+        days.join(broadcast_if_few(_rates(tariffs)), matches, how)
+        .select("*", F.inline("items"))
+        .groupBy(*DAY_KEY, "tariff_id", "tariff_name")
+        .agg(
+            sum_where(is_cheap, kwh).alias("low_kwh"),
+            sum_where(~is_cheap, kwh).alias("high_kwh"),
+            F.sum(kwh).alias("total_kwh"),
+            (F.sum(kwh * rate) + F.max("standing_charge")).alias("cost"),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """Daily summaries: building them from readings and choosing among stored rows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -56,9 +57,9 @@ def staged_measure(staged: DataFrame, measure: str) -> DataFrame:
     return staged_sums(staged).select(*DAY_KEY, measure).where(F.col(measure).isNotNull())
 
 
-def current_days(stored: DataFrame, version: Column | str = "row_id") -> DataFrame:
+def current_days(stored: DataFrame, order: Sequence[Column | str] = ("row_id",)) -> DataFrame:
     """The last written summary row of each meter and date. Rows without a date are left out."""
-    return latest_per_key(stored.where(F.col("usage_date").isNotNull()), DAY_KEY, version)
+    return latest_per_key(stored.where(F.col("usage_date").isNotNull()), DAY_KEY, *order)
 
 
 def daily_totals(days: DataFrame) -> DataFrame:

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: Column | str, **extras: Column
+    rows: DataFrame, keys: Sequence[str], *version: Column | str, **extras: Column
 ) -> DataFrame:
     """The row with the highest version for each key, plus `extras` aggregated over all its rows.
 
-    Rows of one key with equal versions must be copies. This is an aggregation rather than a window
-    so that each task folds its copies of a key before the shuffle: a key that was written a billion
-    times sends one row per task. Taking each column on its own lets Spark prune the unused ones and
-    keep fixed-width values in a hash aggregate.
+    A version of several parts is compared part by part, nulls first. Rows of one key with equal
+    versions must be copies. This is an aggregation so that each task folds its copies of a key
+    before the shuffle: a key that was written a billion times sends one row per task.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *[value.alias(name) for name, value in extras.items()])
+    values = [name for name in rows.columns if name not in keys]
+    groups, further = rows.groupBy(*keys), [value.alias(name) for name, value in extras.items()]
+    if len(version) == 1:
+        # Column by column, Spark prunes the unused ones and keeps the rest in a hash aggregate.
+        return groups.agg(*[F.max_by(name, *version).alias(name) for name in values], *further)
+    latest = F.max_by(F.struct(*values), F.struct(*version)).alias("latest")
+    return groups.agg(latest, *further).select(*keys, "latest.*", *extras)

@@ -23,6 +23,12 @@ def expand_range(
     return chunks.withColumn(name, F.explode(members)).drop("_chunk")
 
 
+def by_covered_block(intervals: DataFrame, name: str, width: int) -> DataFrame:
+    """Repeat each interval [`start`, `end`) for every block it reaches, numbered in `name`."""
+    first, last = F.floor(F.col("start") / width), F.floor((F.col("end") - 1) / width)
+    return expand_range(intervals, name, first, last)
+
+
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
@@ -83,18 +89,23 @@ def consecutive_runs(
     )
 
 
+def overlapped(intervals: DataFrame, keys: Sequence[str], block_width: int) -> DataFrame:
+    """Those of a key's distinct intervals [`start`, `end`) that share some time with another."""
+    start, end = F.col("start"), F.col("end")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(start)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    shares = (F.max(end).over(earlier) > start) | (F.lead(start).over(in_block) < end)
+    pieces = by_covered_block(intervals, "_block", block_width).withColumn("_shares", shares)
+    return pieces.where("_shares").select(*intervals.columns).distinct()
+
+
 def uncovered_stretches(intervals: DataFrame, keys: Sequence[str], block_width: int) -> DataFrame:
     """The maximal stretches between a key's intervals [`start`, `end`) that none of them covers.
 
     Intervals may overlap or contain one another. Returns the keys, `gap_start` and `gap_end`.
     """
     start, end = F.col("start"), F.col("end")
-    pieces = expand_range(
-        intervals.select(*keys, start, end),
-        "_block",
-        F.floor(start / block_width),
-        F.floor((end - 1) / block_width),
-    )
+    pieces = by_covered_block(intervals.select(*keys, start, end), "_block", block_width)
     in_block = Window.partitionBy(*keys, "_block").orderBy(start)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

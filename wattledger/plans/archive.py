@@ -47,7 +47,7 @@ def changes_to(archive: Table, versions: DataFrame, job: str) -> Iterator[DataFr
     newest = latest_per_key(
         versions.select(*READING_COLUMNS, *given),
         READING_KEY,
-        F.struct(*given) if len(given) > 1 else given[0],
+        *given,
         copy_count=F.count("*"),
         cursor_utc=F.max("end_utc"),
     ).withColumns({**absent, "changed_by": F.lit(job)})

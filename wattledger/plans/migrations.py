@@ -70,7 +70,7 @@ def migrate_ymd_summary(store: Store, stored_ymd: DataFrame, stored_days: DataFr
         allowMissingColumns=True,
     )
     written = [name for name in ("revision", "row_id") if name in rows.columns]
-    precedence = F.struct(F.col("origin") == "stored_days", *written)
+    precedence = [F.col("origin") == "stored_days", *written]
     merged = current_days(rows.select(*DAY_KEY, *MEASURES, "origin", *written), precedence)
     undated = rows.where(F.col("usage_date").isNull())
     rejected = store.table(REJECTED_DAYS)

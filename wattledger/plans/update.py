@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.operators.cursors import before_cursor, from_cursor, latest_ends
 from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import insert_rows, update_rows
+from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY, starting_from, valid_readings
 from wattledger.plans.archive import CORRECT, UPDATE, changes_to, refresh_summary, upsert_readings
 from wattledger.plans.ingest import check_in
@@ -25,8 +26,7 @@ def update(store: Store, pages: DataFrame) -> None:
     _absorb_staging(store)
     check_in(store, pages)
     results, step = store.inbox.unread_by(UPDATE, store.staging, [OK])
-    cursors = latest_ends(store.archive.read(), "cursor_utc")
-    store.staging.append(from_cursor(valid_readings(results), cursors), step)
+    store.staging.append(from_cursor(_last_results(results), store.cursors()), step)
     _absorb_staging(store)
 
 
@@ -48,7 +48,7 @@ def apply_late_corrections(store: Store, pages: DataFrame) -> DataFrame:
     check_in(store, pages)
     before = store.archive.version()
     results, step = store.inbox.unread_by(CORRECT, store.archive, [OK])
-    late = before_cursor(valid_readings(results), latest_ends(store.archive.read(), "cursor_utc"))
+    late = before_cursor(_last_results(results), store.cursors())
     differs = ~F.col("consumption").eqNullSafe(F.col("replaced_kwh"))
     with changes_to(store.archive, late, CORRECT) as changes:
         store.archive.append(changes.where(differs).drop("cursor_utc"), step)
@@ -71,14 +71,14 @@ def update_utc(store: Store, pages: DataFrame) -> None:
     check_in(store, pages)
     results, step = store.inbox.unread_by(UPDATE_UTC, store.staging, [OK])
     cursors = latest_ends(valid_readings(store.raw_archive.read()), "end_utc")
-    new = from_cursor(starting_from(valid_readings(results), clock="utc"), cursors)
-    store.staging.append(_last_results(new), step)
+    new = from_cursor(starting_from(_last_results(results), clock="utc"), cursors)
+    store.staging.append(new, step)
     _absorb_staging_utc(store)
 
 
 def _last_results(results: DataFrame) -> DataFrame:
-    result = F.struct("page_id", "item_no", "consumption", "start_time", "end_time", "loaded_at")
-    return results.groupBy(*READING_KEY).agg(F.max(result).alias("last")).select("meter_id", "last.*")
+    """The last result for each reading. Folding the repeats first keeps the join to cursors even."""
+    return latest_per_key(valid_readings(results), READING_KEY, "page_id", "item_no")
 
 
 def _absorb_staging_utc(store: Store) -> None:

@@ -1,8 +1,8 @@
 """The store: the tables that the jobs keep, in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wattledger.operators.cursors import latest_ends
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY
@@ -138,10 +138,14 @@ class Store:
         versions = self.archive.read() if near is None else self.archive.read_near(near)
         return latest_per_key(versions, READING_KEY, "revision")
 
+    def cursors(self) -> DataFrame:
+        """How far the archive reaches for each meter. Late readings and corrections do not count."""
+        return latest_ends(self.archive.read(), "cursor_utc")
+
     def days(self, near: DataFrame | None = None) -> DataFrame:
         """The last written row of each meter-day, optionally only around the dates of some rows."""
         stored = self.daily.read() if near is None else self.daily.read_near(near)
-        return current_days(stored, F.struct("revision", "row_id")).select(*DAY_KEY, *MEASURES)
+        return current_days(stored, ["revision", "row_id"]).select(*DAY_KEY, *MEASURES)
 
     def quarantine(self) -> DataFrame:
         """The pages and results that failed their checks, each with its text."""
