@@ -20,3 +20,14 @@ def test_query_equals_its_statement(spark, request, name, tables):
     expected = run_statement(STATEMENTS[name], folder)
     assert expected.num_rows or tables != "awkward_dir"
     assert_same_rows(all_queries()[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["account_coincident_peak", "cheapest_tariff", "monthly_bill", "tariff_cost"]
+)
+def test_tables_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr("wattledger.operators.joins.MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = all_queries()[name](session, awkward_dir)
+    assert_same_rows(found, run_statement(STATEMENTS[name], awkward_dir))

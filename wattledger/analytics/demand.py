@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import times
 from wattledger.functions.numbers import comparable, median_of_sorted, share
 from wattledger.operators.days import DAY_KEY
+from wattledger.operators.joins import join_meters
 from wattledger.operators.readings import forward_readings, regular_readings, with_bands
 from wattledger.operators.sequences import consecutive_runs
 
@@ -65,9 +66,8 @@ def coincident_peaks(readings: DataFrame, meters: DataFrame) -> DataFrame:
     accounts = meters.where(F.col("account_id").isNotNull()).select("meter_id", "account_id")
     # One pass gives a row per half hour and a row per meter. Neither gathers a whole account.
     partials = (
-        regular_readings(readings)
+        join_meters(regular_readings(readings), accounts, "inner", spread_by="slot")
         .withColumn("month", times.month_start(F.col("start_utc")))
-        .join(accounts, "meter_id")
         .groupingSets([[*keys, "start_utc"], [*keys, "meter_id"]], *keys, "start_utc", "meter_id")
         .agg(
             F.sum("consumption").alias("kwh"),

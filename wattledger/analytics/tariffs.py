@@ -1,11 +1,12 @@
 """What the use costs: under every tariff, under a meter's own, and at best.
 
-Readings are packed into one row per meter and day before they meet the tariffs, so joins move days
-rather than readings and no shuffle is multiplied by the number of tariffs. The tariffs are counted,
-and broadcast if they are few. Beyond that they meet the days in a shuffled join on the year.
+The tariffs are counted, and broadcast if they are few; beyond that they meet the readings in a
+shuffled join. Either way a day's readings are together before they are repeated for each tariff, so
+no shuffle of readings is multiplied by the number of tariffs.
 """
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,27 @@ from wattledger.functions import times
 from wattledger.functions.bands import STANDARD_BANDS, in_band, parse_clock_seconds
 from wattledger.functions.numbers import array_sum, comparable, sum_where
 from wattledger.operators.days import DAY_KEY
-from wattledger.operators.joins import broadcast_if_few
+from wattledger.operators.joins import broadcast_if_few, join_meters
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import FIRST_DAY, starting_from
 
-# Days meet tariffs by year. All later years share this one's key, so open-ended tariffs stay short.
-_LAST_YEAR_KEY = 2060
+# Days meet tariffs in an equi-join on their period. All dates after the last period count as part
+# of it, which keeps the list of periods short for a tariff without an end.
+_PERIOD_DAYS = 32
+_LAST_PERIOD = date(2060, 1, 1)
 
 
 def cost_under_every_tariff(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each meter's day priced under every tariff version that is valid on it."""
-    priced = _priced(_days(readings), tariffs, "inner")
+    priced = _priced(_timed(readings).repartition(*DAY_KEY), tariffs, "inner")
     return priced.select(*DAY_KEY, "tariff_id", "low_kwh", "high_kwh", "cost")
 
 
 def cost_under_own_tariff(readings: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each meter's day priced under the newest valid version of its product; null without one."""
     products = meters.select("meter_id", F.col("tariff_name").alias("product"))
-    days = _days(readings).join(products, "meter_id", "left")
-    priced = _priced(days, tariffs, "left", F.col("product") == F.col("tariff_name"))
+    timed = join_meters(_timed(readings), products, "left", spread_by="usage_date")
+    priced = _priced(timed, tariffs, "left", F.col("product") == F.col("tariff_name"))
     newest = F.coalesce("tariff_id", F.lit(0))
     return latest_per_key(priced.select(*DAY_KEY, "total_kwh", "tariff_id", "cost"), DAY_KEY, newest)
 
@@ -57,7 +60,7 @@ def cheapest_products(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
         F.lit(math.inf).alias("standing_charge"),
     )
     choices = tariffs.unionByName(no_product, allowMissingColumns=True)
-    priced = _priced(_days(readings), choices, "inner")
+    priced = _priced(_timed(readings).repartition(*DAY_KEY), choices, "inner")
     best = F.min(F.struct(-F.col("day_count"), comparable(F.col("cost")), "tariff_name", "cost"))
     return (
         latest_per_key(priced, [*DAY_KEY, "tariff_name"], "tariff_id")
@@ -101,33 +104,26 @@ def best_offpeak_windows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _days(readings: DataFrame) -> DataFrame:
-    """One row per meter and wall-clock day. The day's distinct start times bound its `items`."""
+def _timed(readings: DataFrame) -> DataFrame:
+    """The readings that are billed, with the wall-clock date and second of their start."""
     start = F.col("start_wall")
-    return (
-        starting_from(readings)
-        .select(
-            "meter_id",
-            start.cast("date").alias("usage_date"),
-            times.second_of_day(start).alias("second"),
-            F.col("consumption").alias("kwh"),
-        )
-        .repartition(*DAY_KEY)
-        .groupBy(*DAY_KEY)
-        .agg(F.collect_list(F.struct("second", "kwh")).alias("items"))
+    return starting_from(readings).select(
+        "meter_id",
+        start.cast("date").alias("usage_date"),
+        times.second_of_day(start).alias("second"),
+        F.col("consumption").alias("kwh"),
     )
 
 
-def _priced(days: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
+def _priced(timed: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
     """Each day under each version that applies, with its use in and outside the band and its cost."""
     day, kwh = F.col("usage_date"), F.col("kwh")
     applies = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
-    matches = [_year_key(day) == F.col("year_key"), applies, *conditions]
+    matches = [_period(day) == F.col("period"), applies, *conditions]
     is_cheap = in_band(F.col("second"), F.col("cheap_from"), F.col("cheap_until"))
     rate = F.when(is_cheap, F.col("low_rate")).otherwise(F.col("high_rate"))
     return (
-        days.join(broadcast_if_few(_rates(tariffs)), matches, how)
-        .select("*", F.inline("items"))
+        timed.join(broadcast_if_few(_rates(tariffs)), matches, how)
         .groupBy(*DAY_KEY, "tariff_id", "tariff_name")
         .agg(
             sum_where(is_cheap, kwh).alias("low_kwh"),
@@ -139,11 +135,11 @@ def _priced(days: DataFrame, tariffs: DataFrame, how: str, *conditions: Column)
 
 
 def _rates(tariffs: DataFrame) -> DataFrame:
-    """The usable versions with their gaps filled, once for each year in which they may be valid."""
+    """The usable versions with their gaps filled, once for each period in which they may be valid."""
     start, end = (parse_clock_seconds(F.col(name)) for name in ("band_start", "band_end"))
     has_band = start.isNotNull() & end.isNotNull()
-    first_year = _year_key(F.greatest("valid_from", F.lit(FIRST_DAY)))
-    last_year = F.greatest(_year_key(F.col("valid_to")), first_year)
+    first = _period(F.greatest("valid_from", F.lit(FIRST_DAY)))
+    last = F.greatest(_period(F.col("valid_to")), first)
     return tariffs.where(F.col("high_rate").isNotNull()).select(
         "tariff_id",
         "tariff_name",
@@ -154,9 +150,9 @@ def _rates(tariffs: DataFrame) -> DataFrame:
         F.coalesce("standing_charge", F.lit(0.0)).alias("standing_charge"),
         F.when(has_band, start).otherwise(0).alias("cheap_from"),
         F.when(has_band, end).otherwise(0).alias("cheap_until"),
-        F.explode(F.sequence(first_year, last_year)).alias("year_key"),
+        F.explode(F.sequence(first, last)).alias("period"),
     )
 
 
-def _year_key(day: Column) -> Column:
-    return F.least(F.year(day), F.lit(_LAST_YEAR_KEY))
+def _period(day: Column) -> Column:
+    return F.floor(F.unix_date(F.least(day, F.lit(_LAST_PERIOD))) / _PERIOD_DAYS)

@@ -1,11 +1,30 @@
-"""Choosing how a join runs."""
+"""Joins to tables that are usually small, but are counted before they are trusted to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow rows, and mark them for broadcast if they are few. More are shuffled as usual."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Mark narrow rows for broadcast if they are few. More are shuffled as usual."""
+    return F.broadcast(rows) if _are_few(rows) else rows
+
+
+def join_meters(
+    rows: DataFrame, meters: DataFrame, how: str, spread_by: Column | str, salts: int = 32
+) -> DataFrame:
+    """Give each row the columns of its meter, by an 'inner' or a 'left' join.
+
+    A fleet too large to broadcast is joined on the meter and a salt taken from `spread_by`, so that
+    the rows of one meter go to many tasks.
+    """
+    if _are_few(meters):
+        return rows.join(F.broadcast(meters), "meter_id", how)
+    copies = meters.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    return salted.join(copies.hint("merge"), ["meter_id", "_salt"], how).drop("_salt")
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS
