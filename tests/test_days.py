@@ -100,7 +100,8 @@ def test_only_exact_times_are_valid(raw):
     ("inclusive", "total"), [("both", 1176), ("left", 1128), ("right", 1175), ("neither", 1127)]
 )
 def test_ends_of_a_range(raw, inclusive, total):
-    within = within_range(raw(ramp_day()), datetime(2022, 1, 1), datetime(2022, 1, 2), inclusive)
+    readings = valid_readings(raw(ramp_day()))
+    within = within_range(readings, datetime(2022, 1, 1), datetime(2022, 1, 2), inclusive)
     assert rows_of(within.agg(F.sum("consumption"))) == [(total,)]
 
 

@@ -62,7 +62,7 @@ def test_update_completes_a_day_that_was_split_inside_the_offpeak_band(spark, st
     archive.compact_archive(store, frame(spark, "raw_readings", raw_rows(RAMP[:4])))
     pages = pages_of(spark, body(RAMP[2:] + BAD_RESULTS), BAD_BODY)
 
-    assert stop_and_repeat(lambda: update.update(store, pages)) == 5
+    assert stop_and_repeat(lambda: update.update(store, pages)) == 6
     assert summary_rows(store) == [WHOLE_DAY, OTHER_METER]
     assert store.archive.read().count() == 48
     assert store.staging.read().isEmpty()
@@ -71,6 +71,18 @@ def test_update_completes_a_day_that_was_split_inside_the_offpeak_band(spark, st
     assert quarantine[1][1] == BAD_BODY and "yesterday" in quarantine[2][1]
 
 
+def test_cursors_follow_the_archive_forward_and_back(spark, store):
+    def cursors_after(rows):
+        archive.compact_archive(store, frame(spark, "raw_readings", rows))
+        return rows_of(archive.current_cursors(store))
+
+    one, two = datetime(2022, 1, 1, 1), datetime(2022, 1, 1, 2)
+    assert cursors_after(raw_rows(RAMP[:2], 1) + raw_rows(RAMP[:2], 2)) == [(1, one), (2, one)]
+    assert cursors_after(raw_rows(RAMP[2:4], 2)) == [(1, one), (2, two)]
+    store.archive.clear()
+    assert cursors_after(raw_rows(RAMP[:2], 2)) == [(2, one)]
+
+
 def test_late_readings_and_corrections_are_applied_once(spark, store):
     update.update(store, pages_of(spark, body(RAMP[1:])))
     late = pages_of(spark, body([RAMP[0], (12.0, *RAMP[1][1:]), RAMP[2]]), first_id=2)
@@ -90,7 +102,7 @@ def test_late_readings_and_corrections_are_applied_once(spark, store):
 def test_a_stop_does_not_keep_a_correction_from_the_summary(spark, store):
     archive.compact_archive(store, frame(spark, "raw_readings", raw_rows(RAMP[1:])))
     pages = pages_of(spark, body(RAMP[:1]))
-    assert run_with_stops(lambda: update.apply_late_corrections(store, pages)) == 3
+    assert run_with_stops(lambda: update.apply_late_corrections(store, pages)) == 4
     assert summary_rows(store) == [WHOLE_DAY]
 
 
@@ -188,11 +200,12 @@ def test_migration_sets_aside_what_it_cannot_place(spark, store, with_summary):
     dates = [(2022, 1, 1), (2, 1, 2022), (2021, 2, 29)]
     ymd = [(n, 1, *parts, 7.0, 7.0, 14.0) for n, parts in enumerate(dates, 10)]
     store.daily_ymd.replace(frame(spark, "stored_ymd", ymd))
+    store.daily.append(frame(spark, "stored_days", [(3, 1, None, 1.0, 1.0, 2.0)]))
 
     for _ in range(2):
         migrations.migrate_store(store)
     assert summary_rows(store) == [(1, NEW_YEAR, 5, 1, 6), (1, date(2022, 1, 2), 7, 7, 14), OTHER_METER]
-    assert rows_of(store.table(migrations.REJECTED_DAYS).read(), "row_id") == [(12,)]
+    assert rows_of(store.table(migrations.REJECTED_DAYS).read(), "row_id") == [(3,), (12,)]
     assert rows_of(store.archive.read(), "start_utc") == [(datetime(2021, 5, 31, 23, 30),)]
     waiting = store.table(migrations.RECOVERED_ARCHIVE).read(["ambiguous", "nonexistent"])
     assert rows_of(waiting, "archive_id", "status") == [(1, "ambiguous"), (2, "nonexistent")]

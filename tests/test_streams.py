@@ -1,5 +1,6 @@
 """The streams: each batch, each restart and each correction leaves their tables right."""
 
+import os
 from datetime import date, datetime
 from itertools import count
 
@@ -73,7 +74,7 @@ def test_a_reading_spelled_anew_leaves_its_former_day(store, landing):
     assert rows_of(store.days()) == [(1, date(2021, 6, 1), 0, 1, 1)]
 
 
-def test_running_totals_add_up_across_restarts(store, landing):
+def test_running_totals_add_up_across_restarts_and_from_backdated_files(store, landing):
     def catch_up():
         aggregates.keep_running_summary(store, staged.stream).awaitTermination()
 
@@ -82,6 +83,7 @@ def test_running_totals_add_up_across_restarts(store, landing):
     catch_up()
     assert rows_of(summary.read()) == [(1, NEW_YEAR, 1, 9, 10, 4)]
     staged.add(staged_rows(RAMP[4:], first_id=5))
+    os.utime(staged.folder / "1.parquet", (0, datetime(2020, 1, 1).timestamp()))
     assert run_with_stops(catch_up) == 1
     assert rows_of(summary.read()) == [(1, NEW_YEAR, 1132, 44, 1176, 48)]
 

@@ -92,25 +92,35 @@ def resample_half_hours(readings: DataFrame) -> DataFrame:
     )
 
 
-def missing_slots(regular: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """The half hours in gaps of `shortest` to `longest` between a meter's regular readings.
+def with_gap_before(readings: DataFrame, longest: int) -> DataFrame:
+    """The regular readings by `slot`, each with what lies just before it.
 
-    Each has its `slot`, the gap's length `gap_slots`, its own `place` in the gap from 1, and the
-    consumption on either side, `kwh_before` and `kwh_after`.
+    `gap_slots` is the number of missing half hours, and `kwh_before` the consumption of the reading
+    before those. Both are null unless 1 to `longest` half hours are missing.
     """
 
     def previous(slots: WindowSpec) -> dict[str, Column]:
-        return {"before": F.lag("slot").over(slots), "kwh_before": F.lag("consumption").over(slots)}
+        missing = (F.col("slot") - F.lag("slot").over(slots) - 1).cast("int")
+        is_gap = missing.between(1, longest)
+        return {
+            "gap_slots": F.when(is_gap, missing),
+            "kwh_before": F.when(is_gap, F.lag("consumption").over(slots)),
+        }
 
-    values = regular.select("meter_id", "slot", "consumption")
-    gaps = (
-        with_trailing(values, ["meter_id"], F.col("slot"), longest + 1, previous)
-        .withColumn("gap_slots", (F.col("slot") - F.col("before") - 1).cast("int"))
-        .where(F.col("gap_slots").between(shortest, longest))
-    )
+    values = regular_readings(readings).select("meter_id", "slot", "consumption")
+    return with_trailing(values, ["meter_id"], F.col("slot"), longest + 1, previous)
+
+
+def missing_slots(sequenced: DataFrame, shortest: int = 1) -> DataFrame:
+    """The half hours in the gaps of at least `shortest` that `with_gap_before` has found.
+
+    Each has its `slot`, the gap's length `gap_slots`, its own `place` in the gap from 1, and the
+    consumption on either side, `kwh_before` and `kwh_after`.
+    """
+    gaps = sequenced.where(F.col("gap_slots") >= shortest)
     return gaps.withColumn("place", F.explode(F.sequence(F.lit(1), "gap_slots"))).select(
         "meter_id",
-        (F.col("before") + F.col("place")).alias("slot"),
+        (F.col("slot") - F.col("gap_slots") - 1 + F.col("place")).alias("slot"),
         "gap_slots",
         "place",
         "kwh_before",
@@ -122,7 +132,7 @@ def fill_short_gaps(readings: DataFrame, longest: int = 4) -> DataFrame:
     """Estimate the half hours in short gaps on a straight line between the readings on either side."""
     rise = F.col("kwh_after") - F.col("kwh_before")
     estimate = F.col("kwh_before") + rise * F.col("place") / (F.col("gap_slots") + 1)
-    return missing_slots(regular_readings(readings), 1, longest).select(
+    return missing_slots(with_gap_before(readings, longest)).select(
         "meter_id",
         slot_start(F.col("slot")).alias("slot_start"),
         "gap_slots",

@@ -18,11 +18,14 @@ from wattledger.analytics import (
 from wattledger.operators.cursors import latest_ends, next_requests
 from wattledger.operators.days import daily_totals, staged_measure, summarise_days
 from wattledger.operators.readings import (
+    calendar_bounds,
+    starting_between,
     starting_from,
+    valid_readings,
     wall_readings,
     within_band,
-    within_period,
     within_range,
+    written_around,
 )
 from wattledger.sources import walks
 from wattledger.sources.dataset import Dataset
@@ -67,33 +70,31 @@ def range_total(
     high: datetime = datetime(2022, 1, 2),
 ) -> DataFrame:
     """Each meter's archive rows that start from `low` and end before `high` on the wall clock, summed."""
-    data = Dataset(spark, data_dir)
-    return usage.meter_totals(data["meters"], within_range(data["raw_readings"], low, high, "left"))
+    readings = interval_filter(spark, data_dir, low, high)
+    return usage.meter_totals(Dataset(spark, data_dir)["meters"], readings)
 
 
 def month_daily_totals(
     spark: SparkSession, data_dir: str, year: int = 2022, month: int = 1
 ) -> DataFrame:
     """Each meter's archive rows summed per UTC day of one month."""
-    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year, month)
+    readings = _in_period(spark, data_dir, year, month)
     return usage.calendar_totals(readings).drop("year_text", "month_text")
 
 
 def year_daily_totals(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's archive rows summed per UTC day of one year."""
-    return usage.calendar_totals(within_period(Dataset(spark, data_dir)["raw_readings"], year))
+    return usage.calendar_totals(_in_period(spark, data_dir, year))
 
 
 def year_daily_offpeak(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's off-peak archive rows summed per UTC day of one year."""
-    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year)
-    return usage.calendar_totals(readings, "offpeak")
+    return usage.calendar_totals(_in_period(spark, data_dir, year), "offpeak")
 
 
 def year_daily_peak(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Each meter's peak archive rows summed per UTC day of one year."""
-    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year)
-    return usage.calendar_totals(readings, "peak")
+    return usage.calendar_totals(_in_period(spark, data_dir, year), "peak")
 
 
 def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def calendar_period(
     spark: SparkSession, data_dir: str, year: int = 2021, month: int | None = None
 ) -> DataFrame:
     """The archive rows that start in one UTC year or month."""
-    readings = within_period(Dataset(spark, data_dir)["raw_readings"], year, month)
+    readings = _in_period(spark, data_dir, year, month)
     return readings.select("reading_id", "meter_id", "consumption", "start_utc", "end_utc")
 
 
@@ -137,7 +138,8 @@ def interval_filter(
     high: datetime = datetime(2022, 1, 2),
 ) -> DataFrame:
     """The archive rows that `range_total` adds up."""
-    readings = within_range(Dataset(spark, data_dir)["raw_readings"], low, high, "left")
+    nearby = written_around(Dataset(spark, data_dir)["raw_readings"], low, high, until="end_time")
+    readings = within_range(valid_readings(nearby), low, high, inclusive="left")
     return readings.select("reading_id", "meter_id", "consumption", "start_wall", "end_wall")
 
 
@@ -321,6 +323,12 @@ def approx_heavy_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.heavy_meters(Dataset(spark, data_dir)["raw_readings"])
 
 
+def _in_period(spark: SparkSession, data_dir: str, year: int, month: int | None = None) -> DataFrame:
+    first, after = calendar_bounds(year, month)
+    nearby = written_around(Dataset(spark, data_dir)["raw_readings"], first, after)
+    return starting_between(valid_readings(nearby), first, after, "utc")
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return wall_readings(Dataset(spark, data_dir)["staged_readings"])
 

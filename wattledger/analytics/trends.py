@@ -5,29 +5,29 @@ All functions take one row per meter and date, with a `total_kwh` that is not nu
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import array_sum, comparable, median_of_sorted, share
 from wattledger.functions.times import month_label, month_start
 from wattledger.operators.ranking import with_rank_counts
-from wattledger.operators.sequences import with_trailing
+from wattledger.operators.sequences import BLOCK, with_trailing
 
 
 def rolling_usage(totals: DataFrame) -> DataFrame:
     """Means over the last 7 and 28 calendar days, leaving out missing days, and the month so far."""
 
-    def means(days: WindowSpec) -> dict[str, Column]:
+    def figures(days: WindowSpec) -> dict[str, Column]:
         week, four_weeks = days.rangeBetween(-6, 0), days.rangeBetween(-27, 0)
+        month = days.partitionBy("meter_id", BLOCK, month_start(F.col("usage_date")))
         return {
             "mean_7d": F.avg("total_kwh").over(week),
             "mean_28d": F.avg("total_kwh").over(four_weeks),
             "days_28d": F.count("*").over(four_weeks),
+            "month_to_date_kwh": F.sum("total_kwh").over(month),
         }
 
-    month = Window.partitionBy("meter_id", month_start(F.col("usage_date"))).orderBy("usage_date")
-    rolling = with_trailing(totals, ["meter_id"], F.unix_date("usage_date"), 27, means)
-    return rolling.withColumn("month_to_date_kwh", F.sum("total_kwh").over(month))
+    return with_trailing(totals, ["meter_id"], F.unix_date("usage_date"), 30, figures)
 
 
 def month_over_month(totals: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ leans on a broader one where it rests on few readings, down to the fleet's for a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.analytics.intervals import missing_slots
+from wattledger.analytics.intervals import missing_slots, with_gap_before
 from wattledger.functions import times
-from wattledger.operators.readings import regular_readings
 from wattledger.sources.folders import materialize
 
 # Added before taking the logarithm, so that a zero reading is not an extreme value.
@@ -64,10 +63,11 @@ def fill_long_gaps(
     Readings on `test_day` of each UTC month are withheld from learning and estimated too. Only they
     have an `actual_kwh`.
     """
-    regular = materialize(regular_readings(readings).select("meter_id", "slot", "consumption"))
+    # This copy is ordered by meter and time, so sums over it shrink before their shuffles.
+    regular = materialize(with_gap_before(readings, longest))
     start = times.slot_start(F.col("slot"))
     withheld = F.dayofmonth(start.cast("date")) == test_day
-    missing = missing_slots(regular, shortest, longest).select("meter_id", "slot")
+    missing = missing_slots(regular, shortest).select("meter_id", "slot")
     wanted = regular.where(withheld).unionByName(missing, allowMissingColumns=True)
     return estimate_slots(regular.where(~withheld), wanted).select(
         "meter_id",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import broadcast_if_few
 from wattledger.sources.folders import materialize, materialize_and_measure
 
 
@@ -25,7 +26,7 @@ def follow_chains(
     if long_chains.isEmpty():
         return _follow_in_row(starts, links, keys)
 
-    long_chains = materialize(long_chains)
+    long_chains = broadcast_if_few(materialize(long_chains))
     short = [rows.join(long_chains, keys, "left_anti") for rows in (starts, links)]
     long = [rows.join(long_chains, keys, "left_semi") for rows in (starts, links)]
     return _follow_in_row(*short, keys).unionByName(_follow_by_doubling(*long, keys))

@@ -118,25 +118,26 @@ def starting_from(readings: DataFrame, day: date = FIRST_DAY, clock: Clock = "wa
     return readings.where(F.col(f"start_{clock}") >= times.timestamp(day))
 
 
-def within_period(
-    raw: DataFrame, year: int, month: int | None = None, clock: Clock = "utc"
-) -> DataFrame:
-    """The valid archive rows that start in one year, or in one month of it, typed."""
-    first = date(year, month or 1, 1)
+def calendar_bounds(year: int, month: int | None = None) -> tuple[date, date]:
+    """The first day of a year or of one of its months, and the first day after it."""
     after = date(year, month + 1, 1) if month and month < 12 else date(year + 1, 1, 1)
-    nearby = raw.where(_written_from("start_time", first) & _written_until("start_time", after))
-    readings = starting_from(valid_readings(nearby), first, clock)
-    return readings.where(F.col(f"start_{clock}") < times.timestamp(after))
+    return date(year, month or 1, 1), after
+
+
+def starting_between(readings: DataFrame, first: date, after: date, clock: Clock) -> DataFrame:
+    """The readings that start on or after one day and before another."""
+    is_before = F.col(f"start_{clock}") < times.timestamp(after)
+    return starting_from(readings, first, clock).where(is_before)
 
 
 def within_range(
-    raw: DataFrame,
+    readings: DataFrame,
     low: datetime,
     high: datetime,
     inclusive: Literal["both", "left", "right", "neither"] = "both",
     clock: Clock = "wall",
 ) -> DataFrame:
-    """The valid archive rows that start from `low` and end by `high`, typed.
+    """The readings that start from `low` and end by `high`.
 
     `inclusive` says which ends of the range a reading may touch.
     """
@@ -144,19 +145,17 @@ def within_range(
         raise ValueError(f"unknown value for inclusive: {inclusive!r}")
     start, end = F.col(f"start_{clock}"), F.col(f"end_{clock}")
     first, last = times.timestamp(low), times.timestamp(high)
-    nearby = raw.where(_written_from("start_time", low) & _written_until("end_time", high))
-    return (
-        valid_readings(nearby)
-        .where(start >= first if inclusive in ("both", "left") else start > first)
-        .where(end <= last if inclusive in ("both", "right") else end < last)
-    )
-
+    starts_within = start >= first if inclusive in ("both", "left") else start > first
+    ends_within = end <= last if inclusive in ("both", "right") else end < last
+    return readings.where(starts_within & ends_within)
 
-# Valid times sort as text by their wall clock, which is within a day of UTC. These looser text
-# comparisons reach the Parquet scan, so rows far outside a period are skipped without parsing.
-def _written_from(column: str, moment: date) -> Column:
-    return F.col(column) >= (moment - timedelta(days=1)).isoformat()[:10]
 
+def written_around(raw: DataFrame, low: date, high: date, until: str = "start_time") -> DataFrame:
+    """The archive rows that could start from `low` and have their time `until` by `high`.
 
-def _written_until(column: str, moment: date) -> Column:
-    return F.col(column) < (moment + timedelta(days=2)).isoformat()[:10]
+    Valid times sort as text by their wall clock, which is within a day of UTC. These loose text
+    comparisons reach the Parquet scan, so rows far outside a period are skipped without parsing.
+    """
+    earliest = (low - timedelta(days=1)).isoformat()[:10]
+    too_late = (high + timedelta(days=2)).isoformat()[:10]
+    return raw.where((F.col("start_time") >= earliest) & (F.col(until) < too_late))

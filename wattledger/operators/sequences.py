@@ -10,6 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The column that holds the number of a row's block while the work is under way.
+BLOCK = "_block"
+
 
 def expand_range(
     rows: DataFrame, name: str, first: Column, last: Column, chunk: int = 1024
@@ -44,9 +47,9 @@ def with_trailing(
     """
     width = block_width or max(1024, 16 * reach)
     home = F.floor(position / width)
-    copies = rows.withColumn("_block", F.explode(F.sequence(home, F.floor((position + reach) / width))))
-    window = Window.partitionBy(*keys, "_block").orderBy(position)
-    return copies.withColumns(dict(columns(window))).where(F.col("_block") == home).drop("_block")
+    copies = rows.withColumn(BLOCK, F.explode(F.sequence(home, F.floor((position + reach) / width))))
+    window = Window.partitionBy(*keys, BLOCK).orderBy(position)
+    return copies.withColumns(dict(columns(window))).where(F.col(BLOCK) == home).drop(BLOCK)
 
 
 def consecutive_runs(
@@ -67,11 +70,11 @@ def consecutive_runs(
     totals = [F.sum(name).alias(name) for name in sums]
     length = F.col("last") - F.col("first") + 1
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*same, position)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*same, position)
     pieces = (
-        rows.withColumn("_block", F.floor(F.col(position) / block_width))
+        rows.withColumn(BLOCK, F.floor(F.col(position) / block_width))
         .withColumn("_run", F.col(position) - F.row_number().over(in_block))
-        .groupBy(*keys, "_block", *same, "_run")
+        .groupBy(*keys, BLOCK, *same, "_run")
         .agg(F.min(position).alias("first"), F.max(position).alias("last"), *totals)
     )
 
@@ -80,7 +83,7 @@ def consecutive_runs(
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(*same, "first")
     return (
         pieces.where(at_edge | (length >= min_length))
-        .withColumn("_lane", F.when(~at_edge, F.col("_block")))
+        .withColumn("_lane", F.when(~at_edge, F.col(BLOCK)))
         .withColumn("_run", F.col("last") - F.sum(length).over(in_lane))
         .groupBy(*keys, "_lane", *same, "_run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), *totals)
@@ -92,10 +95,10 @@ def consecutive_runs(
 def overlapped(intervals: DataFrame, keys: Sequence[str], block_width: int) -> DataFrame:
     """Those of a key's distinct intervals [`start`, `end`) that share some time with another."""
     start, end = F.col("start"), F.col("end")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(start)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(start)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     shares = (F.max(end).over(earlier) > start) | (F.lead(start).over(in_block) < end)
-    pieces = by_covered_block(intervals, "_block", block_width).withColumn("_shares", shares)
+    pieces = by_covered_block(intervals, BLOCK, block_width).withColumn("_shares", shares)
     return pieces.where("_shares").select(*intervals.columns).distinct()
 
 
@@ -105,8 +108,8 @@ def uncovered_stretches(intervals: DataFrame, keys: Sequence[str], block_width:
     Intervals may overlap or contain one another. Returns the keys, `gap_start` and `gap_end`.
     """
     start, end = F.col("start"), F.col("end")
-    pieces = by_covered_block(intervals.select(*keys, start, end), "_block", block_width)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(start)
+    pieces = by_covered_block(intervals.select(*keys, start, end), BLOCK, block_width)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(start)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached = F.col("_reached")
@@ -115,8 +118,8 @@ def uncovered_stretches(intervals: DataFrame, keys: Sequence[str], block_width:
     ).where(reached.isNull() | (reached < start))
 
     # Only the first interval of each block has to meet the other blocks of its key.
-    lane = F.when(reached.isNotNull(), F.col("_block"))
-    previous_block_end = F.lag("_block_end").over(Window.partitionBy(*keys, lane).orderBy("_block"))
+    lane = F.when(reached.isNotNull(), F.col(BLOCK))
+    previous_block_end = F.lag("_block_end").over(Window.partitionBy(*keys, lane).orderBy(BLOCK))
     return openings.select(
         *keys, F.coalesce(reached, previous_block_end).alias("gap_start"), start.alias("gap_end")
     ).where(F.col("gap_start") < F.col("gap_end"))

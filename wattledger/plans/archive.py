@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.cursors import latest_ends
 from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import insert_rows, replace_rows
 from wattledger.operators.latest import latest_per_key
@@ -124,6 +125,18 @@ def must_start_over(store: Store, table: Table) -> bool:
     return table.position(REFRESH) < max(1, store.archive.last_replaced())
 
 
+def current_cursors(store: Store) -> DataFrame:
+    """How far the archive reaches for each meter, reading only what it gained since the last call."""
+    table = store.archive_cursors
+    changes, step = unseen_changes(store, table)
+    if must_start_over(store, table):
+        ends = store.archive.read()
+    else:
+        ends = changes.select("meter_id", "cursor_utc").union(table.read())
+    table.replace(latest_ends(ends, "cursor_utc"), step)
+    return table.read()
+
+
 def refresh_days(store: Store, table: Table, derive: Derive) -> None:
     """Bring a table of meter-days up to date with all readings in the archive."""
     changes, step = unseen_changes(store, table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.analytics.intervals import gap_requests
 from wattledger.functions.addresses import request_url
 from wattledger.operators.cursors import next_requests
+from wattledger.plans.archive import current_cursors
 from wattledger.plans.ingest import list_failed_walks
 from wattledger.sources import walks
 from wattledger.sources.service import Service
@@ -24,7 +25,7 @@ def fetch_new(
 
     With a `lookback`, the fetch starts that much earlier, to bring late readings and corrections.
     """
-    wanted = next_requests(meters, store.cursors())
+    wanted = next_requests(meters, current_cursors(store))
     since = F.col("period_from") - F.lit(lookback)
     url = request_url(F.col("request_path"), service.root, period_from=since)
     pages = fetch_urls(store, wanted.select("meter_id", url.alias("url")), service)

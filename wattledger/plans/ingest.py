@@ -24,7 +24,9 @@ def check_in(store: Store, pages: DataFrame) -> None:
     A page delivered twice counts once. Results, quarantine and the record of seen pages are
     partitions of one write, so they cannot disagree after a stop.
     """
-    seen = store.inbox.read([GOOD_PAGE, BAD_PAGE]).select("page_id")
+    # Page ids mostly rise, so this bound spares the join nearly all of the inbox's history.
+    lowest = pages.select(F.min("page_id")).scalar()
+    seen = store.inbox.read([GOOD_PAGE, BAD_PAGE]).where(F.col("page_id") >= lowest)
     unseen = pages.dropDuplicates(["page_id"]).join(seen, "page_id", "left_anti")
     store.inbox.append(flatten_pages(unseen))
 

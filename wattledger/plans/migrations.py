@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.plans.archive import IMPORT, compact_archive, upsert_readings
-from wattledger.session import run_together
 from wattledger.sources import dataset
 from wattledger.sources.database import Database
 from wattledger.sources.single_meter import read_logged
@@ -72,9 +71,11 @@ def migrate_ymd_summary(store: Store, stored_ymd: DataFrame, stored_days: DataFr
     written = [name for name in ("revision", "row_id") if name in rows.columns]
     precedence = [F.col("origin") == "stored_days", *written]
     merged = current_days(rows.select(*DAY_KEY, *MEASURES, "origin", *written), precedence)
-    undated = rows.where(F.col("usage_date").isNull())
     rejected = store.table(REJECTED_DAYS)
-    run_together(store.spark, [lambda: store.daily.replace(merged), lambda: rejected.replace(undated)])
+    undated = rows.where(F.col("usage_date").isNull()).select(*rejected.schema.names)
+    # In this order, because `stored_days` may be the very summary that is about to be replaced.
+    rejected.append(undated.subtract(rejected.read()))
+    store.daily.replace(merged)
 
 
 def recover_bounds(end_readings: DataFrame, zone: str = times.LOCAL_ZONE) -> DataFrame:

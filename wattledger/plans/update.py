@@ -8,7 +8,14 @@ from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import insert_rows, update_rows
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY, starting_from, valid_readings
-from wattledger.plans.archive import CORRECT, UPDATE, changes_to, refresh_summary, upsert_readings
+from wattledger.plans.archive import (
+    CORRECT,
+    UPDATE,
+    changes_to,
+    current_cursors,
+    refresh_summary,
+    upsert_readings,
+)
 from wattledger.plans.ingest import check_in
 from wattledger.session import cached
 from wattledger.sources.pages import OK
@@ -26,7 +33,7 @@ def update(store: Store, pages: DataFrame) -> None:
     _absorb_staging(store)
     check_in(store, pages)
     results, step = store.inbox.unread_by(UPDATE, store.staging, [OK])
-    store.staging.append(from_cursor(_last_results(results), store.cursors()), step)
+    store.staging.append(from_cursor(_last_results(results), current_cursors(store)), step)
     _absorb_staging(store)
 
 
@@ -48,7 +55,7 @@ def apply_late_corrections(store: Store, pages: DataFrame) -> DataFrame:
     check_in(store, pages)
     before = store.archive.version()
     results, step = store.inbox.unread_by(CORRECT, store.archive, [OK])
-    late = before_cursor(_last_results(results), store.cursors())
+    late = before_cursor(_last_results(results), current_cursors(store))
     differs = ~F.col("consumption").eqNullSafe(F.col("replaced_kwh"))
     with changes_to(store.archive, late, CORRECT) as changes:
         store.archive.append(changes.where(differs).drop("cursor_utc"), step)

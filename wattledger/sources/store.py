@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators.cursors import latest_ends
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY
@@ -34,6 +33,7 @@ DAILY = TableSpec(
 TARIFF = TableSpec("tariff", dataset.SCHEMAS["tariffs"])
 
 METERS = TableSpec("meters", dataset.SCHEMAS["meters"])
+ARCHIVE_CURSORS = TableSpec("archive_cursors", "meter_id bigint not null, cursor timestamp_ntz")
 RESPONSES = TableSpec("responses", dataset.SCHEMAS["api_pages"])
 INBOX = TableSpec(
     "inbox",
@@ -78,6 +78,7 @@ class Store:
 
     Fetching and checking use:
         meters             the meters to ask for, with their supply points and serial numbers
+        archive_cursors    how far the archive reaches for each meter
         responses          the service's answers, unchanged
         inbox              every page and result with its status; the bad ones are the quarantine
         failed_walks       walks of the last load that did not reach their last page
@@ -99,6 +100,7 @@ class Store:
         self.daily = self.table(DAILY)
         self.tariff = self.table(TARIFF)
         self.meters = self.table(METERS)
+        self.archive_cursors = self.table(ARCHIVE_CURSORS)
         self.responses = self.table(RESPONSES)
         self.inbox = self.table(INBOX)
         self.failed_walks = self.table(FAILED_WALKS)
@@ -138,10 +140,6 @@ class Store:
         versions = self.archive.read() if near is None else self.archive.read_near(near)
         return latest_per_key(versions, READING_KEY, "revision")
 
-    def cursors(self) -> DataFrame:
-        """How far the archive reaches for each meter. Late readings and corrections do not count."""
-        return latest_ends(self.archive.read(), "cursor_utc")
-
     def days(self, near: DataFrame | None = None) -> DataFrame:
         """The last written row of each meter-day, optionally only around the dates of some rows."""
         stored = self.daily.read() if near is None else self.daily.read_near(near)

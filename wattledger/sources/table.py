@@ -13,6 +13,7 @@ committed together. Nothing is deleted, so a DataFrame keeps seeing the rows tha
 from. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from wattledger.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 APPEND, PATCH, REPLACE = "append", "patch", "replace"
 WRITE_PATTERN = "[0-9]*.{append,patch,replace}*"
 
@@ -245,6 +248,7 @@ class Table:
     def _save(self, writer: DataFrameWriter, write: _Write) -> None:
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.mode("append").parquet((self.folder / write.name).path)
+        log.info("%s: finished write %s", self.folder.path, write.name)
 
     def _column(self, rows: DataFrame, field: StructField, write: _Write) -> Column:
         value = F.col(field.name) if field.name in rows.columns else F.lit(None)

@@ -18,7 +18,9 @@ def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would pass over a late file that is dated a week before the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def replay_table(data: Dataset, table: str, batches: int = 3) -> DataFrame:
