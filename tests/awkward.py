@@ -63,7 +63,9 @@ def _sometimes(random: Random, share: float, odd: list, usual: object) -> object
     return random.choice(odd) if random.random() < share else usual
 
 
-def _history(random: Random, start: datetime, length: int) -> list[tuple[float, datetime, datetime]]:
+def _history(
+    random: Random, start: datetime, length: int
+) -> list[tuple[float, datetime, datetime]]:
     """Half hours with gaps, repeats, corrections, stuck runs and odd bounds."""
     readings, kwh, stuck = [], 0.0, 0
     for _ in range(length):
@@ -74,7 +76,8 @@ def _history(random: Random, start: datetime, length: int) -> list[tuple[float,
             continue
         stuck = _sometimes(random, 0.02, [2, 10, 11, 12, 20], 0)
         start += HALF_HOUR * _sometimes(random, 0.12, [0, 0, 0, 0, 2, 5, 6], 1)
-        kwh = _sometimes(random, 0.15, [0.0, -0.0, -0.25, 1.5, 20.0, kwh], random.randrange(2500) / 1e3)
+        ordinary = random.randrange(2500) / 1e3
+        kwh = _sometimes(random, 0.15, [0.0, -0.0, -0.25, 1.5, 20.0, kwh], ordinary)
         opens = start + timedelta(seconds=_sometimes(random, 0.04, [1, 900, -900], 0))
         minutes = _sometimes(random, 0.06, [-30, 0, 15, 60, 1440, 30.5], 30)
         readings.append((kwh, opens, opens + timedelta(minutes=minutes)))
@@ -89,13 +92,15 @@ def _spelled(random: Random, moment: datetime) -> str:
 
 def _meters(random: Random) -> list[tuple]:
     def settings() -> tuple:
-        return random.choice(["Night", "Owl", "Flat", "night", None]), random.choice([True, False, None])
+        product = random.choice(["Night", "Owl", "Flat", "night", None])
+        return product, random.choice([True, False, None])
 
     def shared_value() -> str | None:
         value = random.choice(["a", "A", " a", "é", "É", "\ta"]) + str(random.randrange(14))
         return _sometimes(random, 0.2, [None, "", " "], value)
 
-    fetched = [(m, random.choice([7, 7, 8, None]), f"P{m}", f"S{m}", *settings()) for m in METERS[1:]]
+    accounts = [7, 7, 8, None]
+    fetched = [(m, random.choice(accounts), f"P{m}", f"S{m}", *settings()) for m in METERS[1:]]
     return fetched + [(m, 9, shared_value(), shared_value(), *settings()) for m in range(10, 60)]
 
 
@@ -106,7 +111,8 @@ def _raw_readings(random: Random) -> list[tuple]:
         for beginning in beginnings:
             for kwh, start, end in _history(random, beginning, random.randint(60, 200)):
                 delay = timedelta(hours=random.choice([-3, 5, 24, 30, 48, 2000]))
-                loaded = end.replace(tzinfo=None) + delay - timedelta(microseconds=random.randint(0, 1))
+                delay -= timedelta(microseconds=random.randint(0, 1))
+                loaded = end.replace(tzinfo=None) + delay
                 rows.append((meter, kwh, _spelled(random, start), _spelled(random, end), loaded))
     return rows
 
@@ -139,7 +145,8 @@ def _pages(random: Random) -> list[tuple]:
         def url(number: int) -> str:
             return history_url(meter, f"?page={number}" if number else "")
 
-        link = _sometimes(random, 0.1, [url(0), url(99), ""], url(number + 1) if number < last else None)
+        following = url(number + 1) if number < last else None
+        link = _sometimes(random, 0.1, [url(0), url(99), ""], following)
         history = _history(random, beginning + number * 30 * HALF_HOUR, random.choice([0, 25, 40]))
         document = {
             "count": random.choice([80, -1, 2.5, "80", None]),
@@ -164,7 +171,7 @@ def _pages(random: Random) -> list[tuple]:
 
 def _measures(random: Random) -> list[float | None]:
     odd = [None, 0.0, -4.0, 5.0, 20.0, 90.0, 400.0]
-    return [_sometimes(random, 0.15, odd, random.randrange(9000, 11000, 250) / 1e3) for _ in range(3)]
+    return [_sometimes(random, 0.15, odd, random.randrange(36, 44) / 4) for _ in range(3)]
 
 
 def _days(random: Random) -> list[tuple[int, date]]:

@@ -1,4 +1,4 @@
-"""Building small input tables. All meters, addresses and readings here are made up for the tests."""
+"""Building small input tables. All meters, addresses and readings are made up for the tests."""
 
 import json
 from collections.abc import Iterable
@@ -65,7 +65,7 @@ def reading(kwh: float, start: str, minutes: float = 30) -> Reading:
 def half_hours(start: str, values: Iterable[float]) -> list[Reading]:
     """Consecutive half hours with these consumptions."""
     first = datetime.fromisoformat(start)
-    return [reading(float(kwh), (first + n * HALF_HOUR).isoformat()) for n, kwh in enumerate(values)]
+    return [reading(kwh, (first + n * HALF_HOUR).isoformat()) for n, kwh in enumerate(values)]
 
 
 def ramp_day(day: str = "2022-01-01") -> list[Reading]:

@@ -26,7 +26,10 @@ def machine_in_london(spark):
 
 def test_ids_values_and_clock_change_hours_survive(spark, database, machine_in_london):
     skipped, doubled = datetime(2021, 3, 28, 1, 30), datetime(2021, 10, 31, 1, 30, 0, 1)
-    rows = [(-(2**63), 1, 0.1 + 0.2, skipped, doubled), (2**63 - 1, 2**53 + 1, -1e-300, doubled, skipped)]
+    rows = [
+        (-(2**63), 1, 0.1 + 0.2, skipped, doubled),
+        (2**63 - 1, 2**53 + 1, -1e-300, doubled, skipped),
+    ]
     readings = frame(spark, "staged_readings", rows)
     database.create_table("readings", readings, required=readings.columns)
     assert rows_of(database.read_table("readings", readings.schema, "staged_id")) == rows

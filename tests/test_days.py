@@ -76,7 +76,8 @@ def test_days_on_which_the_clocks_change(summary):
 def test_bands_without_readings(summary):
     readings = [reading(2.0, "2022-01-01T12:00:00Z"), reading(3.0, "2022-01-02T01:00:00Z")]
     assert summary(readings) == [(NEW_YEAR, 2, 0, 2), (date(2022, 1, 2), 0, 3, 3)]
-    assert summary(readings, empty_band=None, require_offpeak=True) == [(date(2022, 1, 2), None, 3, 3)]
+    older_style = summary(readings, empty_band=None, require_offpeak=True)
+    assert older_style == [(date(2022, 1, 2), None, 3, 3)]
 
 
 def test_summaries_begin_in_2021(summary):
@@ -108,7 +109,8 @@ def test_ends_of_a_range(raw, inclusive, total):
 def test_a_wall_clock_shows_once_twice_or_never(spark):
     clocks = [datetime(2021, 3, 28, 1, 30), datetime(2021, 6, 1, 1), datetime(2021, 10, 31, 1, 30)]
     shown = frame(spark, "wall timestamp_ntz", [(clock,) for clock in clocks])
-    assert [utc for _, utc in rows_of(shown.select("wall", times.instants_showing(F.col("wall"))))] == [
+    instants = rows_of(shown.select("wall", times.instants_showing(F.col("wall"))))
+    assert [utc for _, utc in instants] == [
         [],
         [datetime(2021, 6, 1, 0)],
         [datetime(2021, 10, 31, 0, 30), datetime(2021, 10, 31, 1, 30)],
@@ -118,7 +120,8 @@ def test_a_wall_clock_shows_once_twice_or_never(spark):
 def test_weeks_and_months(spark):
     dates = [date(2021, 1, 3), date(2021, 1, 4), date(2021, 1, 4), date(2021, 2, 1), None]
     days = frame(spark, "stored_days", [(n, 1, day, None, 1.0, 3.0) for n, day in enumerate(dates)])
-    assert rows_of(usage.monthly_totals(days)) == [(1, "2021-01", None, 3, 9), (1, "2021-02", None, 1, 3)]
+    months = rows_of(usage.monthly_totals(days))
+    assert months == [(1, "2021-01", None, 3, 9), (1, "2021-02", None, 1, 3)]
     assert rows_of(usage.weekly_totals(days), "week_start", "total_kwh", "day_count") == [
         (date(2020, 12, 28), 3, 1),
         (date(2021, 1, 4), 6, 1),

@@ -1,4 +1,4 @@
-"""The approximate and learned queries: their accuracy on the largest sample, against exact answers."""
+"""The accuracy of the approximate and learned queries on the largest sample."""
 
 import numpy as np
 import pandas as pd
@@ -54,10 +54,12 @@ def distances_between(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(result, exact):
     groups = exact(
-        """SELECT strftime(start_wall, '%Y-%m') AS month_label, if(is_offpeak, 'offpeak', 'peak') AS band,
+        """SELECT strftime(start_wall, '%Y-%m') AS month_label,
+        if(is_offpeak, 'offpeak', 'peak') AS band,
         list(consumption ORDER BY consumption) AS kwh FROM regular_readings GROUP BY ALL"""
     )
-    for row in matched(result("approx_consumption_quantiles"), groups, ["month_label", "band"]).itertuples():
+    found = matched(result("approx_consumption_quantiles"), groups, ["month_label", "band"])
+    for row in found.itertuples():
         assert row.reading_count == len(row.kwh)
         for share, value in [(0.5, row.p50_kwh), (0.9, row.p90_kwh), (0.99, row.p99_kwh)]:
             positions = np.flatnonzero(row.kwh == value) + 1
@@ -95,7 +97,8 @@ def test_segments_are_settled_and_explain_most_of_the_variation(result, shapes):
     assert list(members.index) == list(shapes.index)
     assert set(members["cluster_no"]) == set(range(6))
     distances = distances_between(shapes, shapes.groupby(members["cluster_no"]).mean())
-    np.testing.assert_allclose(members["distance"], distances[range(len(shapes)), members["cluster_no"]])
+    to_own_mean = distances[range(len(shapes)), members["cluster_no"]]
+    np.testing.assert_allclose(members["distance"], to_own_mean)
     assert np.mean(distances.argmin(axis=1) == members["cluster_no"]) >= 0.95
     assert (members["distance"] ** 2).mean() <= 0.35 * shapes.var(ddof=0).sum()
 
@@ -104,7 +107,10 @@ def test_daily_forecasts_beat_the_mean(result, exact):
     held_out = exact(
         """SELECT meter_id, usage_date, total_kwh AS true_kwh,
             avg(total_kwh) FILTER (age >= 7) OVER meter AS baseline_kwh
-        FROM (SELECT *, max(usage_date) OVER (PARTITION BY meter_id) - usage_date AS age FROM day_totals)
+        FROM (
+            SELECT *, max(usage_date) OVER (PARTITION BY meter_id) - usage_date AS age
+            FROM day_totals
+        )
         WINDOW meter AS (PARTITION BY meter_id)
         QUALIFY age < 7 AND count(*) FILTER (age >= 7) OVER meter >= 28"""
     )
@@ -154,7 +160,8 @@ def test_meters_with_a_charger_score_higher(result, exact):
 
 def test_uses_add_up_and_follow_chargers_and_seasons(result, exact):
     totals = exact(
-        """SELECT meter_id, usage_date, month(usage_date) AS month, has_charger, sum(consumption) AS kwh
+        """SELECT meter_id, usage_date, month(usage_date) AS month, has_charger,
+            sum(consumption) AS kwh
         FROM readings LEFT JOIN meters USING (meter_id) GROUP BY ALL"""
     )
     days = matched(result("split_load_by_use"), totals, ["meter_id", "usage_date"])

@@ -125,7 +125,8 @@ def test_a_broken_history_keeps_its_pages_and_is_listed(spark, store):
         page_row(5, body(RAMP[:1], history_url(3, "?page=2")), 3),
         page_row(6, BAD_BODY, 3, "?page=2"),
     ]
-    stop_and_repeat(lambda: ingest.load_history(store, meters, frame(spark, "api_pages", responses)))
+    pages = frame(spark, "api_pages", responses)
+    stop_and_repeat(lambda: ingest.load_history(store, meters, pages))
 
     loaded = rows_of(store.raw_archive.read(), "meter_id", "consumption")
     assert loaded == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)]
@@ -196,7 +197,8 @@ def test_compacting_sets_invalid_rows_aside_once(spark, store):
 
 def test_migration_sets_aside_what_it_cannot_place(spark, store, with_summary):
     ends = [datetime(2021, 6, 1, 1), datetime(2021, 10, 31, 1), datetime(2021, 3, 28, 1)]
-    store.end_archive.replace(frame(spark, "end_readings", [(n, 1, 1.0, e) for n, e in enumerate(ends)]))
+    archived = [(n, 1, 1.0, end) for n, end in enumerate(ends)]
+    store.end_archive.replace(frame(spark, "end_readings", archived))
     dates = [(2022, 1, 1), (2, 1, 2022), (2021, 2, 29)]
     ymd = [(n, 1, *parts, 7.0, 7.0, 14.0) for n, parts in enumerate(dates, 10)]
     store.daily_ymd.replace(frame(spark, "stored_ymd", ymd))
@@ -204,7 +206,8 @@ def test_migration_sets_aside_what_it_cannot_place(spark, store, with_summary):
 
     for _ in range(2):
         migrations.migrate_store(store)
-    assert summary_rows(store) == [(1, NEW_YEAR, 5, 1, 6), (1, date(2022, 1, 2), 7, 7, 14), OTHER_METER]
+    repaired = (1, date(2022, 1, 2), 7, 7, 14)
+    assert summary_rows(store) == [(1, NEW_YEAR, 5, 1, 6), repaired, OTHER_METER]
     assert rows_of(store.table(migrations.REJECTED_DAYS).read(), "row_id") == [(3,), (12,)]
     assert rows_of(store.archive.read(), "start_utc") == [(datetime(2021, 5, 31, 23, 30),)]
     waiting = store.table(migrations.RECOVERED_ARCHIVE).read(["ambiguous", "nonexistent"])

@@ -20,7 +20,7 @@ CHARGING_DAY = [0.1] * 36 + [3.6] * 4 + [0.1] * 8
 @pytest.fixture
 def readings_of(spark):
     def build(by_meter):
-        rows = [row for meter, values in by_meter.items() for row in raw_rows(values, meter, meter * 10**6)]
+        rows = [row for n, values in by_meter.items() for row in raw_rows(values, n, n * 10**6)]
         return current_readings(frame(spark, "raw_readings", rows))
 
     return build
@@ -29,7 +29,9 @@ def readings_of(spark):
 @pytest.mark.parametrize(
     "name", [name for name, query in all_queries().items() if ".models." in query.__module__]
 )
-def test_awkward_tables_give_finite_estimates_and_empty_ones_none(spark, name, awkward_dir, empty_dir):
+def test_awkward_tables_give_finite_estimates_and_empty_ones_none(
+    spark, name, awkward_dir, empty_dir
+):
     found, nothing = (all_queries()[name](spark, folder) for folder in (awkward_dir, empty_dir))
     estimates = found.drop("actual_kwh").toArrow().to_pandas().select_dtypes("float")
     assert len(estimates) and np.isfinite(estimates).all(axis=None)
@@ -39,8 +41,13 @@ def test_awkward_tables_give_finite_estimates_and_empty_ones_none(spark, name, a
 def test_daily_forecasts_know_weekends_but_not_the_held_out_week(spark):
     week = [10.0] * 5 + [4.0] * 2
     histories = {1: week * 4 + [999.0] * 7, 2: [1.0] * 34, 3: [-1.0] * 35}
-    rows = [(m, MONDAY + timedelta(n), kwh) for m, days in histories.items() for n, kwh in enumerate(days)]
-    found = forecasts.backtest_days(frame(spark, "meter_id bigint, usage_date date, total_kwh double", rows))
+    rows = [
+        (meter, MONDAY + timedelta(n), kwh)
+        for meter, days in histories.items()
+        for n, kwh in enumerate(days)
+    ]
+    totals = frame(spark, "meter_id bigint, usage_date date, total_kwh double", rows)
+    found = forecasts.backtest_days(totals)
     assert [(meter, forecast) for meter, _, _, forecast in rows_of(found)] == [
         *[(1, kwh) for kwh in week],
         *[(3, 0)] * 7,
@@ -50,7 +57,8 @@ def test_daily_forecasts_know_weekends_but_not_the_held_out_week(spark):
 def test_fleet_forecasts_follow_the_day_but_not_the_held_out_week(spark):
     means = [float(n % 48) for n in range(336)] + [999.0] * 336
     rows = [(datetime(2021, 11, 1) + n * HALF_HOUR, kwh) for n, kwh in enumerate(means)]
-    found = forecasts.backtest_slots(frame(spark, "slot_start timestamp_ntz, mean_kwh double", rows))
+    curve = frame(spark, "slot_start timestamp_ntz, mean_kwh double", rows)
+    found = forecasts.backtest_slots(curve)
     assert [forecast for _, _, forecast in rows_of(found)] == means[:336]
 
 
@@ -58,18 +66,20 @@ def test_gap_estimates_follow_habits_but_not_withheld_readings(readings_of):
     day = [0.1] * 24 + [1.0] * 24
     history = half_hours("2021-11-01T00:00:00Z", day * 14 + [99.0] * 48 + day)
     history = history[:22] + history[27:100] + history[104:]
-    found = habits.fill_long_gaps(readings_of({1: history, 2: [reading(99.0, "2021-11-15T20:00:00Z")]}))
+    only_withheld = [reading(99.0, "2021-11-15T20:00:00Z")]
+    found = habits.fill_long_gaps(readings_of({1: history, 2: only_withheld}))
     estimates = [estimate for *_, estimate in rows_of(found)]
     assert estimates == pytest.approx(day[22:27] + day + [1.0], rel=0.01)
 
 
 def test_a_meters_own_answer_does_not_move_its_score(spark, readings_of):
     def scores(answers):
-        meters = frame(spark, "meters", [meter_row(n, None, answer) for n, answer in answers.items()])
+        meters = frame(spark, "meters", [meter_row(n, None, answers[n]) for n in answers])
         return dict(rows_of(chargers.charger_scores(readings, meters), "meter_id", "charger_score"))
 
     truth = {n: n % 2 == 1 for n in range(20)}
-    days = {n: half_hours("2021-11-01T00:00:00Z", CHARGING_DAY if truth[n] else QUIET_DAY) for n in truth}
+    use = {True: CHARGING_DAY, False: QUIET_DAY}
+    days = {n: half_hours("2021-11-01T00:00:00Z", use[truth[n]]) for n in truth}
     readings = readings_of({**days, 20: [reading(9.0, "2021-11-01T00:00:00Z", minutes=1440)]})
 
     honest, mistaken = scores({**truth, 20: None}), scores({**truth, 1: False})
@@ -80,7 +90,8 @@ def test_a_meters_own_answer_does_not_move_its_score(spark, readings_of):
 
 def test_fewer_distinct_shapes_than_segments(spark):
     rows = [(1, [0.75, 0.25]), (2, [0.75, 0.25]), (3, [0.5, 0.5])]
-    first, second, third = rows_of(shapes.segments(frame(spark, "meter_id bigint, shape array<double>", rows)))
+    found = shapes.segments(frame(spark, "meter_id bigint, shape array<double>", rows))
+    first, second, third = rows_of(found)
     assert first[1] == second[1] != third[1]
     assert first[2] == second[2] == third[2] == 0
 
@@ -88,7 +99,8 @@ def test_fewer_distinct_shapes_than_segments(spark):
 def test_evening_charging_is_found_and_could_move(spark, readings_of):
     history = half_hours("2021-07-01T00:00:00+01:00", QUIET_DAY * 5 + CHARGING_DAY)
     split = end_uses.split_by_use(readings_of({1: history}), frame(spark, "meters", []))
-    *_, last = rows_of(split, "usage_date", "standby_kwh", "charging_kwh", "other_kwh", "shiftable_kwh")
+    parts = ["standby_kwh", "charging_kwh", "other_kwh", "shiftable_kwh"]
+    *_, last = rows_of(split, "usage_date", *parts)
     assert last[1:] == pytest.approx((4.8, 14, 0, 14), abs=1e-9)
 
 

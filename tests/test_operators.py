@@ -23,11 +23,14 @@ def random():
 
 
 def test_insert_update_replace_and_merge(spark):
-    target = frame(spark, "day int, peak double, offpeak double", [(1, 5, 1), (2, 7, 2), (4, None, 3)])
+    stored = [(1, 5, 1), (2, 7, 2), (4, None, 3)]
+    target = frame(spark, "day int, peak double, offpeak double", stored)
     source = frame(spark, "day int, offpeak double", [(2, 20), (3, 30), (4, 40)])
     unset = {"peak": 0.0}
-    assert rows_of(keyed.update_rows(target, source, ["day"])) == [(1, 5, 1), (2, 7, 20), (4, None, 40)]
-    assert rows_of(keyed.insert_rows(target, source, unset).where("day = 2")) == [(2, 0, 20), (2, 7, 2)]
+    updated = keyed.update_rows(target, source, ["day"])
+    assert rows_of(updated) == [(1, 5, 1), (2, 7, 20), (4, None, 40)]
+    inserted = keyed.insert_rows(target, source, unset)
+    assert rows_of(inserted.where("day = 2")) == [(2, 0, 20), (2, 7, 2)]
     replaced = keyed.replace_rows(target, source, ["day"], unset)
     assert rows_of(replaced) == [(1, 5, 1), (2, 0, 20), (3, 0, 30), (4, 0, 40)]
     assert rows_of(keyed.merge_rows(target, source, ["day"], unset)) == [
@@ -62,7 +65,8 @@ def test_trailing_windows_see_into_earlier_blocks(spark, random, width):
 
 @pytest.mark.parametrize("width", [1, 5, 1000])
 def test_runs_are_joined_across_blocks(spark, random, width):
-    rows = [(1, at, int(random.random() < 0.8)) for at in range(-150, 150) if random.random() < 0.95]
+    present = [at for at in range(-150, 150) if random.random() < 0.95]
+    rows = [(1, at, int(random.random() < 0.8)) for at in present]
     runs = [
         [row for _, row in members]
         for _, members in groupby(enumerate(rows), lambda item: (item[1][1] - item[0], item[1][2]))
@@ -75,7 +79,8 @@ def test_runs_are_joined_across_blocks(spark, random, width):
         same=["value"],
         block_width=width,
     )
-    assert rows_of(found, "first", "last") == [(run[0][1], run[-1][1]) for run in runs if len(run) >= 3]
+    expected = [(run[0][1], run[-1][1]) for run in runs if len(run) >= 3]
+    assert rows_of(found, "first", "last") == expected
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
@@ -83,13 +88,16 @@ def test_gaps_between_nested_intervals(spark, random, width):
     starts = random.sample(range(-200, 200), 70)
     rows = [(1, start, start + random.choice([1, 1, 2, 3, 25])) for start in starts]
     covered = sorted({at for _, start, end in rows for at in range(start, end)})
-    found = sequences.uncovered_stretches(frame(spark, "key int, start int, end int", rows), ["key"], width)
+    intervals = frame(spark, "key int, start int, end int", rows)
+    found = sequences.uncovered_stretches(intervals, ["key"], width)
     assert rows_of(found) == [(1, a + 1, b) for a, b in zip(covered, covered[1:]) if b > a + 1]
 
 
 def test_ranks_with_a_large_tie(spark, random):
-    values = [random.choice([5.0, random.uniform(-9, 9), random.uniform(5, 5.001)]) for _ in range(300)]
-    ranked = with_rank_counts(frame(spark, "key int, value double", [(1, v) for v in values]), ["key"], "value")
+    spans = [(5, 5), (-9, 9), (5, 5.001)]
+    values = [random.uniform(*span) for span in spans * 100]
+    rows = frame(spark, "key int, value double", [(1, value) for value in values])
+    ranked = with_rank_counts(rows, ["key"], "value")
     assert rows_of(ranked, "value", "rows_below", "rows_above", "group_rows") == [
         (value, sum(other < value for other in values), sum(other > value for other in values), 300)
         for value in sorted(values)
@@ -115,14 +123,17 @@ def test_components_of_a_long_path_and_a_star(spark, random):
     path = random.sample(range(100), 100)
     edges = [*zip(path, path[1:]), *[(300, leaf) for leaf in range(200, 260)], (400, 400)]
     found = lowest_connected(frame(spark, "a bigint, b bigint", edges), "a", "b")
-    assert rows_of(found) == [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 260), 300]]
+    star = [*range(201, 260), 300]
+    assert rows_of(found) == [(n, 0) for n in range(1, 100)] + [(n, 200) for n in star]
 
 
 @pytest.mark.parametrize("crowded_from", [2, 400, 401])
 def test_revisions_of_a_reading_that_is_fetched_endlessly(spark, random, crowded_from):
     values = [random.choice([1.0, 1.0, 1.0, 2.0]) for _ in range(400)]
-    raw = frame(spark, "raw_readings", raw_rows(reading(kwh, "2022-01-01T00:00:00Z") for kwh in values))
-    changes = [(n, old, new) for n, (old, new) in enumerate(zip(values, values[1:]), 2) if old != new]
+    versions = [reading(kwh, "2022-01-01T00:00:00Z") for kwh in values]
+    raw = frame(spark, "raw_readings", raw_rows(versions))
+    steps = enumerate(zip(values, values[1:]), 2)
+    changes = [(n, old, new) for n, (old, new) in steps if old != new]
     found = reading_revisions(valid_readings(raw), crowded_from)
     assert rows_of(found, "reading_id", "old_kwh", "new_kwh", "revision_no") == [
         (*change, number) for number, change in enumerate(changes, 1)

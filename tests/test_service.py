@@ -78,7 +78,8 @@ def test_the_key_comes_from_the_environment(monkeypatch):
     # This key is made up for the test.
     monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
     client = Mock()
-    client.get.side_effect = [Mock(status_code=200, text="{}"), requests.Timeout(), Mock(status_code=401)]
+    answered, refused = Mock(status_code=200, text="{}"), Mock(status_code=401)
+    client.get.side_effect = [answered, requests.Timeout(), refused]
     monkeypatch.setattr(requests, "Session", lambda: client)
     get = https_transport()
     assert client.auth == ("made-up-key", "")

@@ -50,7 +50,8 @@ def landing(spark, tmp_path):
 def test_a_table_is_replayed_whole_in_several_batches(spark, store, sample_dir):
     data, sizes = Dataset(spark, sample_dir), []
     stream = replay_table(data, "raw_readings")
-    start_stream(stream, store, "sizes", lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    query = start_stream(stream, store, "sizes", lambda batch, _: sizes.append(batch.count()))
+    query.awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == data["raw_readings"].count()
 
 

@@ -35,7 +35,7 @@ def load_profiles(readings: DataFrame) -> DataFrame:
 
 
 def monthly_peaks(readings: DataFrame) -> DataFrame:
-    """Each meter's highest power in a wall-clock month, when it first occurred, and its load factor."""
+    """Each meter's highest power per wall-clock month, its first time, and the load factor."""
     hours = (F.col("end") - F.col("start")) / 3600
     power = F.col("consumption") / hours
     return (
@@ -94,7 +94,9 @@ def coincident_peaks(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def high_load_sessions(readings: DataFrame, min_kwh: float = 1.5, min_readings: int = 2) -> DataFrame:
+def high_load_sessions(
+    readings: DataFrame, min_kwh: float = 1.5, min_readings: int = 2
+) -> DataFrame:
     """Runs of heavy half hours, such as car charging, and how much of each was off-peak."""
     kwh = F.col("consumption")
     heavy = with_bands(regular_readings(readings.where(kwh >= min_kwh))).withColumns(
@@ -137,8 +139,10 @@ def standby_loads(readings: DataFrame) -> DataFrame:
 
 
 def limit_crossings(readings: DataFrame, limit_kwh: float = 30.0) -> DataFrame:
-    """For each wall-clock day on which a meter's running use reaches a limit, the first such reading."""
-    so_far = Window.partitionBy(*DAY_KEY).orderBy("start_utc").rowsBetween(Window.unboundedPreceding, 0)
+    """The first reading at which a meter's running use in a wall-clock day reaches a limit."""
+    in_order = Window.partitionBy(*DAY_KEY).orderBy("start_utc")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # An existing date column is kept, and with it any partitioning by day.
     if "usage_date" not in readings.columns:
         readings = readings.withColumn("usage_date", F.col("start_wall").cast("date"))
     return (

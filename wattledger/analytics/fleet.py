@@ -26,7 +26,7 @@ def load_curve(readings: DataFrame) -> DataFrame:
 
 
 def hourly_load(readings: DataFrame, counted: Column | None = None) -> DataFrame:
-    """The use of all meters by the UTC hour of its start, counting all readings or the `counted`."""
+    """The use of all meters by UTC hour, and the number of all readings or of the `counted`."""
     hour = F.floor(times.epoch_seconds(F.col("start_utc")) / 3600)
     count = F.count("*") if counted is None else F.count_if(counted)
     return (
@@ -80,10 +80,8 @@ def reporting_meters(versions: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -
         F.count("*").alias("rows"), F.hll_sketch_agg("meter_id", 14).alias("sketch")
     )
     age = F.col("age")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))).alias(f"meters_{span}d")
-        for span in spans
-    ]
+    merged = {span: F.hll_union_agg(F.when(age < span, F.col("sketch"))) for span in spans}
+    estimates = [F.hll_sketch_estimate(merged[span]).alias(f"meters_{span}d") for span in spans]
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("day", age).alias("usage_date"))

@@ -80,7 +80,7 @@ def overlapping_pairs(readings: DataFrame) -> DataFrame:
 
 
 def resample_half_hours(readings: DataFrame) -> DataFrame:
-    """Spread readings of any length evenly over the UTC half hours they cover, keeping their energy."""
+    """Spread readings of any length evenly over the UTC half hours that they cover."""
     opens = F.col("slot") * SLOT_SECONDS
     shared = F.least("end", opens + SLOT_SECONDS) - F.greatest("start", opens)
     kwh = F.col("consumption") * (shared / (F.col("end") - F.col("start")))
@@ -129,7 +129,7 @@ def missing_slots(sequenced: DataFrame, shortest: int = 1) -> DataFrame:
 
 
 def fill_short_gaps(readings: DataFrame, longest: int = 4) -> DataFrame:
-    """Estimate the half hours in short gaps on a straight line between the readings on either side."""
+    """Estimate the half hours in short gaps on a line between the readings on either side."""
     rise = F.col("kwh_after") - F.col("kwh_before")
     estimate = F.col("kwh_before") + rise * F.col("place") / (F.col("gap_slots") + 1)
     return missing_slots(with_gap_before(readings, longest)).select(

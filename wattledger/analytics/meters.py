@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.components import lowest_connected
@@ -15,10 +15,7 @@ def linked_groups(meters: DataFrame) -> DataFrame:
     meters makes as many edges, not their square.
     """
     identities = [
-        F.struct(
-            F.lit(name).alias("kind"),
-            F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase).alias("value"),
-        )
+        F.struct(F.lit(name).alias("kind"), _normalised(name).alias("value"))
         for name in ("meter_point", "meter_serial")
     ]
     values = meters.select("meter_id", F.inline(F.array(*identities))).where(F.col("value") != "")
@@ -35,3 +32,8 @@ def linked_groups(meters: DataFrame) -> DataFrame:
         .join(sizes, "group_id", "left")
         .select("meter_id", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
     )
+
+
+def _normalised(name: str) -> Column:
+    """A setting without surrounding spaces, and with a to z in capitals."""
+    return F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase)

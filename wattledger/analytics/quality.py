@@ -1,4 +1,4 @@
-"""Whether the data can be trusted: faulty rows, incomplete days, stuck meters and wrong summaries."""
+"""Whether the data can be trusted: faulty rows, incomplete days, stuck meters, wrong summaries."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +71,11 @@ def day_completeness(readings: DataFrame, zone: str = times.LOCAL_ZONE) -> DataF
 def stuck_runs(readings: DataFrame, min_readings: int = 12) -> DataFrame:
     """Runs of consecutive half hours in which a meter reported the same value."""
     runs = consecutive_runs(
-        regular_readings(readings), ["meter_id"], "slot", same=["consumption"], min_length=min_readings
+        regular_readings(readings),
+        ["meter_id"],
+        "slot",
+        same=["consumption"],
+        min_length=min_readings,
     )
     return runs.select(
         "meter_id",
@@ -85,6 +89,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 12) -> DataFrame:
 def clock_and_band_audit(readings: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     """Per meter, what the choice of clock moves, and what the band rules miss or count twice."""
     kwh, offpeak, peak = F.col("consumption"), F.col("is_offpeak"), F.col("is_peak")
+    changes_date = F.col("start_utc").cast("date") != F.col("usage_date")
     offpeak_in_utc = bands.is_offpeak(times.time_of_day(F.col("start_utc")))
     return (
         with_bands(readings, "wall", bands)
@@ -92,21 +97,25 @@ def clock_and_band_audit(readings: DataFrame, bands: Bands = STANDARD_BANDS) ->
         .agg(
             sum_where(offpeak, kwh).alias("offpeak_wall_kwh"),
             sum_where(offpeak_in_utc, kwh).alias("offpeak_utc_kwh"),
-            F.count_if(F.col("start_utc").cast("date") != F.col("usage_date")).alias("moved_readings"),
+            F.count_if(changes_date).alias("moved_readings"),
             sum_where(~offpeak & ~peak, kwh).alias("unbanded_kwh"),
             sum_where(offpeak & peak, kwh).alias("double_banded_kwh"),
         )
     )
 
 
-def reconcile_summary(stored: DataFrame, readings: DataFrame, tolerance: float = 0.0005) -> DataFrame:
+def reconcile_summary(
+    stored: DataFrame, readings: DataFrame, tolerance: float = 0.0005
+) -> DataFrame:
     """Stored daily totals beside the archive's, showing doubled, missing and wrong days."""
     stored_side = (
         stored.where(F.col("usage_date").isNotNull())
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("stored_rows"), F.max_by("total_kwh", "row_id").alias("stored_kwh"))
     )
-    archive_side = summarise_days(readings).select(*DAY_KEY, F.col("total_kwh").alias("archive_kwh"))
+    archive_side = summarise_days(readings).select(
+        *DAY_KEY, F.col("total_kwh").alias("archive_kwh")
+    )
     status = (
         F.when(F.col("stored_rows") == 0, "not_stored")
         .when(F.col("archive_kwh").isNull(), "no_readings")

@@ -69,7 +69,7 @@ def range_total(
     low: datetime = datetime(2022, 1, 1),
     high: datetime = datetime(2022, 1, 2),
 ) -> DataFrame:
-    """Each meter's archive rows that start from `low` and end before `high` on the wall clock, summed."""
+    """Each meter's use in rows that start from `low` and end before `high` on the wall clock."""
     readings = interval_filter(spark, data_dir, low, high)
     return usage.meter_totals(Dataset(spark, data_dir)["meters"], readings)
 
@@ -150,7 +150,7 @@ def fetch_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each fetch's walk over its pages ended, and what it collected beside what was announced."""
+    """How each fetch's walk ended, and what it collected beside what was announced."""
     visits = walks.walk_fetches(Dataset(spark, data_dir)["api_pages"])
     return walks.walk_outcomes(visits, walks.FETCH_KEY).drop("failed_url")
 
@@ -323,7 +323,9 @@ def approx_heavy_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.heavy_meters(Dataset(spark, data_dir)["raw_readings"])
 
 
-def _in_period(spark: SparkSession, data_dir: str, year: int, month: int | None = None) -> DataFrame:
+def _in_period(
+    spark: SparkSession, data_dir: str, year: int, month: int | None = None
+) -> DataFrame:
     first, after = calendar_bounds(year, month)
     nearby = written_around(Dataset(spark, data_dir)["raw_readings"], first, after)
     return starting_between(valid_readings(nearby), first, after, "utc")

@@ -36,8 +36,8 @@ def cost_under_own_tariff(readings: DataFrame, meters: DataFrame, tariffs: DataF
     products = meters.select("meter_id", F.col("tariff_name").alias("product"))
     timed = join_meters(_timed(readings), products, "left", spread_by="usage_date")
     priced = _priced(timed, tariffs, "left", F.col("product") == F.col("tariff_name"))
-    newest = F.coalesce("tariff_id", F.lit(0))
-    return latest_per_key(priced.select(*DAY_KEY, "total_kwh", "tariff_id", "cost"), DAY_KEY, newest)
+    costs = priced.select(*DAY_KEY, "total_kwh", "tariff_id", "cost")
+    return latest_per_key(costs, DAY_KEY, F.zeroifnull("tariff_id"))
 
 
 def monthly_bills(daily_costs: DataFrame) -> DataFrame:
@@ -81,11 +81,12 @@ def best_offpeak_windows(readings: DataFrame) -> DataFrame:
     present_start = STANDARD_BANDS.offpeak_start.seconds // times.SLOT_SECONDS
     width = STANDARD_BANDS.offpeak_end.seconds // times.SLOT_SECONDS - present_start
     slots = F.sequence(F.lit(0), F.lit(times.SLOTS_PER_DAY - 1))
-    by_slot = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("sums", slot), F.lit(0.0)))
+    by_slot = F.transform(slots, lambda slot: F.zeroifnull(F.try_element_at("sums", slot)))
     two_days = F.concat("by_slot", "by_slot")
     windows = F.transform(slots, lambda slot: array_sum(F.slice(two_days, slot + 1, width)))
     scores = F.transform("windows", comparable)
     best = F.col("best")
+    opening_time = F.format_string("%02d:%02d", (best / 2).cast("int"), best % 2 * 30)
     return (
         readings.groupBy("meter_id", times.slot_of_day(F.col("start_wall")).alias("slot"))
         .agg(F.sum("consumption").alias("kwh"))
@@ -96,7 +97,7 @@ def best_offpeak_windows(readings: DataFrame) -> DataFrame:
         .withColumn("best", (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
         .select(
             "meter_id",
-            F.format_string("%02d:%02d", (best / 2).cast("int"), best % 2 * 30).alias("window_start"),
+            opening_time.alias("window_start"),
             F.get("windows", best).alias("window_kwh"),
             F.get("windows", present_start).alias("offpeak_kwh"),
             array_sum(F.col("by_slot")).alias("total_kwh"),
@@ -116,7 +117,7 @@ def _timed(readings: DataFrame) -> DataFrame:
 
 
 def _priced(timed: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
-    """Each day under each version that applies, with its use in and outside the band and its cost."""
+    """Each day under each version that applies: its use in and outside the band, and its cost."""
     day, kwh = F.col("usage_date"), F.col("kwh")
     applies = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
     matches = [_period(day) == F.col("period"), applies, *conditions]
@@ -135,7 +136,7 @@ def _priced(timed: DataFrame, tariffs: DataFrame, how: str, *conditions: Column)
 
 
 def _rates(tariffs: DataFrame) -> DataFrame:
-    """The usable versions with their gaps filled, once for each period in which they may be valid."""
+    """The usable versions with their gaps filled, once for each period that they may reach."""
     start, end = (parse_clock_seconds(F.col(name)) for name in ("band_start", "band_end"))
     has_band = start.isNotNull() & end.isNotNull()
     first = _period(F.greatest("valid_from", F.lit(FIRST_DAY)))

@@ -15,7 +15,7 @@ from wattledger.operators.sequences import BLOCK, with_trailing
 
 
 def rolling_usage(totals: DataFrame) -> DataFrame:
-    """Means over the last 7 and 28 calendar days, leaving out missing days, and the month so far."""
+    """Means of the days present among the last 7 and 28, and the sum of the month so far."""
 
     def figures(days: WindowSpec) -> dict[str, Column]:
         week, four_weeks = days.rangeBetween(-6, 0), days.rangeBetween(-27, 0)
@@ -51,7 +51,7 @@ def month_over_month(totals: DataFrame) -> DataFrame:
 
 
 def monthly_ranking(totals: DataFrame) -> DataFrame:
-    """Every meter's rank by use in each month, 1 for the highest, and the share of meters below it."""
+    """Every meter's rank by use in each month, 1 for the highest, and the share below it."""
     months = totals.groupBy(month_label(F.col("usage_date")).alias("month_label"), "meter_id").agg(
         comparable(F.sum("total_kwh")).alias("total_kwh")
     )
@@ -109,7 +109,8 @@ def typical_usage(totals: DataFrame, deviations: float = 3.0) -> DataFrame:
             settled = F.size(kept) == F.size(state["kept"])
             return _clipping(kept, state["passes"] + (~settled).cast("int"), settled)
 
-        return F.when(state["settled"], state).otherwise(_let(without_outliers(state["kept"]), outcome))
+        clipped = _let(without_outliers(state["kept"]), outcome)
+        return F.when(state["settled"], state).otherwise(clipped)
 
     start = _clipping(F.col("totals"), F.lit(0), F.lit(False))
     return (

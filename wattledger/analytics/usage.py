@@ -23,7 +23,8 @@ def describe_readings(raw: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFram
     Apart from the two ids, everything is null unless both times are valid.
     """
     bounds = ["start_wall", "end_wall", "start_utc", "end_utc"]
-    clocks = with_clocks(raw).withColumns({name: F.when(has_valid_times(), F.col(name)) for name in bounds})
+    if_valid = {name: F.when(has_valid_times(), F.col(name)) for name in bounds}
+    clocks = with_clocks(raw).withColumns(if_valid)
     return with_bands(clocks, "wall", bands).select(
         "reading_id",
         "meter_id",
@@ -76,7 +77,7 @@ def monthly_totals(days: DataFrame) -> DataFrame:
 
 
 def weekly_totals(days: DataFrame) -> DataFrame:
-    """The three measures of summary rows and their distinct dates, by meter and week from Monday."""
+    """The three measures and the distinct dates of summary rows, by meter and week from Monday."""
     # One bit per weekday counts distinct dates without the second shuffle of a distinct count.
     weekdays = F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday("usage_date")))
     return (
@@ -87,7 +88,7 @@ def weekly_totals(days: DataFrame) -> DataFrame:
 
 
 def account_totals(days: DataFrame, meters: DataFrame) -> DataFrame:
-    """Use and off-peak share of each account by month ('yyyy-MM'), by year ('yyyy') and in 'all'."""
+    """Each account's use and off-peak share by month ('yyyy-MM'), year ('yyyy') and in 'all'."""
     month = times.month_label(F.col("usage_date"))
     periods = F.explode(F.array(month, F.substring_index(month, "-", 1), F.lit("all")))
     accounts = meters.where(F.col("account_id").isNotNull()).select("meter_id", "account_id")

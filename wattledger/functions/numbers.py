@@ -22,7 +22,7 @@ def sum_where(condition: Column, value: Column) -> Column:
 def median_of_sorted(values: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     size = F.size(values)
-    lower, upper = F.get(values, ((size - 1) / 2).cast("int")), F.get(values, (size / 2).cast("int"))
+    lower, upper = (F.get(values, (index / 2).cast("int")) for index in (size - 1, size))
     return (lower + upper) / 2
 
 

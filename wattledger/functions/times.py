@@ -119,7 +119,8 @@ def local_to_utc(wall_clock: Column, zone: str = LOCAL_ZONE) -> Column:
 def instants_showing(wall_clock: Column, zone: str = LOCAL_ZONE) -> Column:
     """All UTC times at which `zone` showed this wall clock: none if skipped, two if repeated."""
     day_before, day_after = wall_clock - duration(days=1), wall_clock + duration(days=1)
-    candidates = [wall_clock - (utc_to_local(near, zone) - near) for near in (day_before, day_after)]
+    offsets = [utc_to_local(near, zone) - near for near in (day_before, day_after)]
+    candidates = [wall_clock - offset for offset in offsets]
     return F.filter(
         F.array_distinct(F.array(*candidates)), lambda utc: utc_to_local(utc, zone) == wall_clock
     )

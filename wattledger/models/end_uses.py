@@ -123,8 +123,8 @@ def _day_and_peak(kwh: Column, is_peak: Column) -> Column:
 def _seasonal_slopes(days: DataFrame) -> DataFrame:
     """Each meter's `slope`: the rise in the logarithm of its variable use from summer to winter.
 
-    A history of a few weeks says little about seasons, so it leans on the pooled slope of the meters
-    that, like this one, do or do not heat at night.
+    A history of a few weeks says little about seasons, so it leans on the pooled slope of the
+    meters that, like this one, do or do not heat at night.
     """
     level = F.log(F.when(F.col("variable") > 0, F.col("variable")))
     night_share = 1 - share(F.sum("peak_variable"), F.sum("variable"))
@@ -139,7 +139,8 @@ def _seasonal_slopes(days: DataFrame) -> DataFrame:
     rise = F.col("rise") + _SLOPE_PRIOR_SPREAD * F.col("pooled")
     slope = F.greatest(rise / (F.col("spread") + _SLOPE_PRIOR_SPREAD), F.lit(0.0))
     # There are at most two pooled slopes.
-    return fits.join(F.broadcast(pooled), "is_night_heated").select("meter_id", slope.alias("slope"))
+    with_prior = fits.join(F.broadcast(pooled), "is_night_heated")
+    return with_prior.select("meter_id", slope.alias("slope"))
 
 
 def _coldness() -> Column:

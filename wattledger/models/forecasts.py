@@ -55,7 +55,8 @@ def _forecast(history: DataFrame, wanted: DataFrame, series: str) -> DataFrame:
     """Forecast each series from its `kwh` by `usage_date`; 0 for a series without history."""
     age = F.datediff("last_date", "usage_date")
     same_type = times.is_weekend(F.col("usage_date")) == F.col("is_weekend")
-    weight = F.pow(0.5, age / HALF_LIFE_DAYS) * F.when(same_type, 1).otherwise(OTHER_DAY_TYPE_WEIGHT)
+    relevance = F.when(same_type, 1).otherwise(OTHER_DAY_TYPE_WEIGHT)
+    weight = relevance * F.pow(0.5, age / HALF_LIFE_DAYS)
     ends = history.groupBy(series).agg(F.max("usage_date").alias("last_date"))
     medians = (
         history.join(ends, series)

@@ -2,7 +2,8 @@
 
 The estimate is the meter's usual use at that local time on that type of day, adjusted by how its
 month compares with its other months. Means are taken of logarithms, which damps spikes. Each mean
-leans on a broader one where it rests on few readings, down to the fleet's for a meter that has none.
+leans on a broader one where it rests on few readings, down to the fleet's for a meter that has
+none.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -35,9 +35,8 @@ def follow_chains(
 def _follow_in_row(starts: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
     def extend(path: Column, _link: Column) -> Column:
         following = F.try_element_at("links", F.element_at(path, -1))
-        return F.when(~F.array_contains(path, following), F.array_append(path, following)).otherwise(
-            path
-        )
+        is_new = ~F.array_contains(path, following)
+        return F.when(is_new, F.array_append(path, following)).otherwise(path)
 
     gathered = links.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("links")
@@ -53,7 +52,8 @@ def _follow_by_doubling(starts: DataFrame, links: DataFrame, keys: list[str]) ->
     while True:
         further = reached.join(jumps, [*keys, "node"]).select(*keys, F.col("next").alias("node"))
         size_before = size
-        reached, size = materialize_and_measure(reached.union(further).distinct(), nodes=F.count("*"))
+        grown = reached.union(further).distinct()
+        reached, size = materialize_and_measure(grown, nodes=F.count("*"))
         if size == size_before:
             return reached
         first_half = jumps.withColumnRenamed("next", "middle")

@@ -12,7 +12,7 @@ from wattledger.sources.folders import materialize_and_measure
 
 
 def lowest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """`node` and `root`, the lowest node of its component, for each node that isn't itself a root."""
+    """Each `node` with its `root`, the lowest node of its component. Roots have no row."""
     edges, state = _store(
         edges.where(F.col(left) != F.col(right)).select(
             F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
@@ -33,8 +33,9 @@ def _store(edges: DataFrame) -> tuple[DataFrame, dict]:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    linked = edges.join(lowest.withColumnRenamed("high", "low"), "low", "left")
+    return linked.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

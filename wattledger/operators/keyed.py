@@ -41,7 +41,8 @@ def merge_rows(
     is_inserted = F.col("_old").isNull()
     action = F.when(is_inserted, "inserted").when(F.col("_new"), "updated").otherwise("kept")
     filled = {
-        name: F.coalesce(name, F.when(is_inserted, value)) for name, value in (defaults or {}).items()
+        name: F.coalesce(name, F.when(is_inserted, value))
+        for name, value in (defaults or {}).items()
     }
     merged = joined.withColumns(updates).withColumns(filled)
     return merged.select(*target.columns, action.alias("merge_action"))

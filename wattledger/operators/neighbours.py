@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import dot_product
-from wattledger.sources.folders import materialize_and_measure
+from wattledger.sources.folders import materialize, materialize_and_measure
 
 # One pass over the points halves a cell up to this many times, judging by this many of its members.
 _CUTS_PER_PASS = 6
@@ -51,7 +51,7 @@ def _leaves(points: DataFrame, trees: int, smallest: int, largest: int) -> DataF
     )
     leaves = crowded.limit(0)
     while measured["size"] > largest:
-        cells = _without_slivers(_split(crowded, largest), smallest)
+        cells = _without_slivers(materialize(_split(crowded, largest)), smallest)
         cells, measured = materialize_and_measure(cells, size=F.max("size"))
         leaves = leaves.unionByName(cells.where(F.col("size") <= largest))
         crowded = cells.where(F.col("size") > largest)
@@ -77,16 +77,19 @@ def _split(points: DataFrame, largest: int) -> DataFrame:
         return F.get(F.sort_array(positions), (F.size("sample") / 2).cast("int"))
 
     point, draw = F.struct("id", "vector"), F.xxhash64("id", "cell")
+    # Parts come out uneven, so aim well below the limit to spare most of them another pass.
     halvings = F.least(F.ceil(F.log2(1.5 * F.col("size") / largest)), F.lit(_CUTS_PER_PASS))
+    cut_numbers = F.sequence(F.lit(1), halvings.cast("int"))
     cuts = (
         points.where(F.pmod(draw, "size") < _SAMPLE_SIZE)
         .groupBy("cell", "size")
         .agg(F.sort_array(F.collect_list(F.struct(draw, "id", "vector"))).alias("sample"))
-        .withColumn("directions", F.transform(F.sequence(F.lit(1), halvings.cast("int")), direction))
+        .withColumn("directions", F.transform(cut_numbers, direction))
         .select("cell", "directions", F.transform("directions", median).alias("medians"))
     )
     sides = F.transform(
-        "directions", lambda along, number: position(point, along, number) < F.get("medians", number)
+        "directions",
+        lambda along, number: position(point, along, number) < F.get("medians", number),
     )
     return points.join(cuts, "cell", "left").select(
         "id", "vector", "cell", F.xxhash64("cell", sides).alias("part")
@@ -94,7 +97,7 @@ def _split(points: DataFrame, largest: int) -> DataFrame:
 
 
 def _without_slivers(points: DataFrame, smallest: int) -> DataFrame:
-    """Make each part a cell. A part too small to supply the neighbours joins its largest sibling."""
+    """Make each part a cell. One too small to supply the neighbours joins its largest sibling."""
     largest_sibling = F.max(F.struct("count", "part")).over(Window.partitionBy("cell"))["part"]
     target = F.when(F.col("count") >= smallest, F.col("part")).otherwise(largest_sibling)
     parts = (

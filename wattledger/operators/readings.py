@@ -28,20 +28,26 @@ FIRST_DAY = date(2021, 1, 1)
 def with_clocks(rows: DataFrame) -> DataFrame:
     """Parse the texts `start_time` and `end_time`; a bound is null if its text is not valid."""
     start, end = F.col("start_time"), F.col("end_time")
-    parsed = F.struct(
-        times.parse_wall_clock(start).alias("start_wall"),
-        times.parse_wall_clock(end).alias("end_wall"),
+    parsed = _evaluated_once(
+        rows, start_wall=times.parse_wall_clock(start), end_wall=times.parse_wall_clock(end)
     )
-    # Behind a generator each text is parsed once. Through a plain projection, every later filter
-    # on a bound would be pushed down with its own copy of the parsing.
-    return rows.select("*", F.inline(F.array(parsed))).withColumns(
-        {
-            "start_utc": times.apply_offset(start, F.col("start_wall")),
-            "end_utc": times.apply_offset(end, F.col("end_wall")),
-        }
+    return _evaluated_once(
+        parsed,
+        start_utc=times.apply_offset(start, F.col("start_wall")),
+        end_utc=times.apply_offset(end, F.col("end_wall")),
     )
 
 
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, which no filter on them can pass.
+
+    Through a plain projection, each later filter would be pushed down with its own copy of the
+    parsing.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def has_valid_times() -> Column:
     """Whether `with_clocks` could parse both bounds."""
     return F.col("start_wall").isNotNull() & F.col("end_wall").isNotNull()

@@ -47,7 +47,8 @@ def with_trailing(
     """
     width = block_width or max(1024, 16 * reach)
     home = F.floor(position / width)
-    copies = rows.withColumn(BLOCK, F.explode(F.sequence(home, F.floor((position + reach) / width))))
+    last_reached = F.floor((position + reach) / width)
+    copies = rows.withColumn(BLOCK, F.explode(F.sequence(home, last_reached)))
     window = Window.partitionBy(*keys, BLOCK).orderBy(position)
     return copies.withColumns(dict(columns(window))).where(F.col(BLOCK) == home).drop(BLOCK)
 

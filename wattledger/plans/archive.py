@@ -85,14 +85,18 @@ def compact_archive(store: Store, raw: DataFrame) -> None:
     unseen = invalid_readings(raw).subtract(rejected.read().select(*raw.columns))
     run_together(
         store.spark,
-        [lambda: upsert_readings(store, valid_readings(raw), IMPORT), lambda: rejected.append(unseen)],
+        [
+            lambda: upsert_readings(store, valid_readings(raw), IMPORT),
+            lambda: rejected.append(unseen),
+        ],
     )
 
 
 def consolidate(store: Store) -> None:
-    """Rewrite the archive without replaced versions, in few large files. Run it between other jobs."""
+    """Rewrite the archive without replaced versions, in few large files."""
     refresh_summary(store)
-    latest = latest_per_key(store.archive.read(), READING_KEY, "revision", reach=F.max("cursor_utc"))
+    versions = store.archive.read()
+    latest = latest_per_key(versions, READING_KEY, "revision", reach=F.max("cursor_utc"))
     store.archive.replace(latest.withColumn("cursor_utc", F.col("reach")))
 
 
@@ -103,7 +107,7 @@ def unseen_changes(store: Store, table: Table) -> tuple[DataFrame, Step]:
 
 
 def refresh_summary(store: Store) -> None:
-    """Recompute the days of the summary that fetched readings have changed since the last refresh."""
+    """Recompute the summary's days that fetched readings have changed since the last refresh."""
     changes, step = unseen_changes(store, store.daily)
     job = F.col("changed_by")
     # The daily run answers only for the days that its new readings fall on.
@@ -126,7 +130,7 @@ def must_start_over(store: Store, table: Table) -> bool:
 
 
 def current_cursors(store: Store) -> DataFrame:
-    """How far the archive reaches for each meter, reading only what it gained since the last call."""
+    """How far the archive reaches for each meter. Reads only what it gained since the last call."""
     table = store.archive_cursors
     changes, step = unseen_changes(store, table)
     if must_start_over(store, table):
@@ -162,8 +166,8 @@ def _recompute(store: Store, table: Table, changes: DataFrame, derive: Derive, s
 
 
 def _current_by_day(versions: DataFrame) -> DataFrame:
-    # A meter-day holds at most one version per reading and write, so it can be gathered safely. That
-    # one shuffle then serves the choice of versions and whatever is derived per day.
+    # A meter-day holds at most one version per reading and write, so it can be gathered safely.
+    # That one shuffle then serves the choice of versions and whatever is derived per day.
     latest = latest_per_key(versions.repartition(*DAY_KEY), [*DAY_KEY, "start_utc"], "revision")
     return latest.where(F.col("start_wall").cast("date") == F.col("usage_date"))
 

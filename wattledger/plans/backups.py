@@ -40,7 +40,7 @@ class Backup:
 
 
 def backup(store: Store, location: str | None = None, taken_at: datetime | None = None) -> Backup:
-    """Copy the store's archives, staging, summaries and tariffs; by default to `<store>/backups`."""
+    """Copy the store's tables into a new backup, by default under `<store>/backups`."""
     tables = {name: store.tables[name].read() for name in TABLES if store.tables[name].version()}
     return write_backup(tables, _location(store, location), taken_at or datetime.now(UTC))
 
@@ -67,7 +67,9 @@ def finished_backups(location: Folder) -> list[Backup]:
     return sorted(backups, key=lambda found: found.taken_at)
 
 
-def restore(store: Store, location: str | None = None, tables: Iterable[str] = ("daily",)) -> Backup:
+def restore(
+    store: Store, location: str | None = None, tables: Iterable[str] = ("daily",)
+) -> Backup:
     """Replace tables by their copies in the latest finished backup, and return that backup."""
     folder = _location(store, location)
     backups = finished_backups(folder)

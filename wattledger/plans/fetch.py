@@ -20,8 +20,8 @@ def fetch_new(
 ) -> DataFrame:
     """Fetch each meter's pages since its cursor in the archive, and return those of whole walks.
 
-    Pages come newest first, so loading part of a walk would move the cursor past readings that never
-    arrived. Such a meter is listed in `failed_walks` and is asked again by the next run.
+    Pages come newest first, so loading part of a walk would move the cursor past readings that
+    never arrived. Such a meter is listed in `failed_walks` and is asked again by the next run.
 
     With a `lookback`, the fetch starts that much earlier, to bring late readings and corrections.
     """

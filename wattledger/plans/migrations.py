@@ -44,7 +44,8 @@ def migrate_store(store: Store) -> None:
     if not store.end_archive.is_blank():
         migrate_end_only_archive(store, store.end_archive.read())
         recovered = store.table(RECOVERED_ARCHIVE).read([RECOVERED])
-        upsert_readings(store, recovered.withColumn("reading_id", F.zeroifnull("archive_id")), IMPORT)
+        versions = recovered.withColumn("reading_id", F.zeroifnull("archive_id"))
+        upsert_readings(store, versions, IMPORT)
     if not store.daily_ymd.is_blank():
         migrate_ymd_summary(store, store.daily_ymd.read(), store.daily.read())
 
@@ -61,8 +62,8 @@ def with_repaired_date(stored_ymd: DataFrame) -> DataFrame:
 def migrate_ymd_summary(store: Store, stored_ymd: DataFrame, stored_days: DataFrame) -> None:
     """Make the store's summary one row per meter and date out of both older summaries.
 
-    A date-keyed row wins over one keyed by year, month and day, and a later row over an earlier one.
-    Rows without a real date go to `rejected_days`.
+    A date-keyed row wins over one keyed by year, month and day, and a later row over an earlier
+    one. Rows without a real date go to `rejected_days`.
     """
     rows = stored_days.withColumn("origin", F.lit("stored_days")).unionByName(
         with_repaired_date(stored_ymd).withColumn("origin", F.lit("stored_ymd")),

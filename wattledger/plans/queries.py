@@ -29,7 +29,9 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "store").path
     Store.init(spark, location).tariff.replace(Dataset(spark, data_dir)["tariffs"])
     counts = [
-        table.read().select(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count"))
+        table.read().select(
+            F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count")
+        )
         for table in Store.init(spark, location).core_tables
     ]
     return reduce(DataFrame.union, counts)
@@ -234,7 +236,8 @@ def _copies(data: Dataset, store: Store, sources: dict[str, str]) -> list[partia
 
 
 def _staged_store(spark: SparkSession, data_dir: str) -> Store:
-    return _store_with(Dataset(spark, data_dir), daily="stored_days", wall_staging="staged_readings")
+    data = Dataset(spark, data_dir)
+    return _store_with(data, daily="stored_days", wall_staging="staged_readings")
 
 
 def _summary_rows(store: Store) -> DataFrame:

@@ -27,8 +27,8 @@ UPDATE_UTC = "update_utc"
 def update(store: Store, pages: DataFrame) -> None:
     """Archive the results since each meter's cursor and recompute the days that they fall on.
 
-    Days are recomputed from the whole archive, so a day that arrives in several runs adds up. A batch
-    that a stopped run left in staging is finished first.
+    Days are recomputed from the whole archive, so a day that arrives in several runs adds up. A
+    batch that a stopped run left in staging is finished first.
     """
     _absorb_staging(store)
     check_in(store, pages)
@@ -71,8 +71,8 @@ def apply_late_corrections(store: Store, pages: DataFrame) -> DataFrame:
 def update_utc(store: Store, pages: DataFrame) -> None:
     """The daily run of the raw-archive layout: sum the new batch alone, by UTC day.
 
-    Each day of the batch with off-peak readings gets a new summary row, even if it has one. All rows
-    of the batch's days take its total and peak. A store uses either this run or `update`.
+    Each day of the batch with off-peak readings gets a new summary row, even if it has one. All
+    rows of the batch's days take its total and peak. A store uses either this run or `update`.
     """
     _absorb_staging_utc(store)
     check_in(store, pages)
@@ -84,7 +84,7 @@ def update_utc(store: Store, pages: DataFrame) -> None:
 
 
 def _last_results(results: DataFrame) -> DataFrame:
-    """The last result for each reading. Folding the repeats first keeps the join to cursors even."""
+    """The last result for each reading. Folding repeats first keeps the join to cursors even."""
     return latest_per_key(valid_readings(results), READING_KEY, "page_id", "item_no")
 
 

@@ -30,7 +30,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. No result of the library depends on these settings."""
-    builder = SparkSession.builder.appName("wattledger").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("wattledger").config(map=DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

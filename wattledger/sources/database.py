@@ -53,7 +53,7 @@ class Database:
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. Only a session that runs in one process can use it."""
         if not is_single_process(spark):
-            raise ConnectionError(f"executors cannot share an in-process database; set {SETTINGS}.url")
+            raise ConnectionError(f"executors need a database they can share; set {SETTINGS}.url")
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 

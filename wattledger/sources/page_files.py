@@ -2,8 +2,8 @@
 
 Two layouts are read. In bundles, each line of a `.json` file is a JSON object with `page_id`,
 `meter_id`, `fetched_at` and the page's unchanged text as `body`. A fleet should land bundles,
-because a file per page means billions of small files. Loose pages, as a simple download script leaves
-them, are whole bodies in files named `meter_id=<meter>/<page_id>.json`.
+because a file per page means billions of small files. Loose pages, as a simple download script
+leaves them, are whole bodies in files named `meter_id=<meter>/<page_id>.json`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,13 @@ BUNDLE_SCHEMA = "page_id bigint, meter_id bigint, fetched_at timestamp_ntz, body
 
 
 def write_bundles(pages: DataFrame, folder: str) -> None:
-    """Add bundles with each of these pages, once, to a folder. A missing body lands as empty text."""
+    """Add bundles with each of these pages, once, to a folder. A null body lands as empty text."""
     lines = pages.select("page_id", "meter_id", "fetched_at", "body").fillna("", ["body"])
     lines.dropDuplicates(["page_id"]).write.mode("append").json(folder)
 
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a folder of bundles. A damaged line is an error; a damaged body is a bad page."""
+    """The pages in a folder of bundles. A damaged line is an error, a damaged body a bad page."""
     return spark.read.schema(BUNDLE_SCHEMA).json(folder, mode="FAILFAST")
 
 

@@ -39,7 +39,7 @@ _RESPONSE = pa.schema(
         ("body", pa.string()),
     ]
 )
-_RESPONSE_DDL = "fetch_id bigint, meter_id bigint, fetched_at timestamp_ntz, url string, body string"
+_COLUMNS = "fetch_id bigint, meter_id bigint, fetched_at timestamp_ntz, url string, body string"
 _PAGES_PER_BATCH = 64
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -59,7 +59,10 @@ def https_transport(retries: int = 5, timeout: float = 60.0) -> Transport:
     client = requests.Session()
     client.auth = (os.environ[API_KEY_VARIABLE], "")
     patience = requests.adapters.Retry(
-        retries, backoff_factor=1.0, status_forcelist=(429, 500, 502, 503, 504), raise_on_status=False
+        retries,
+        backoff_factor=1.0,
+        status_forcelist=(429, 500, 502, 503, 504),
+        raise_on_status=False,
     )
     client.mount("https://", requests.adapters.HTTPAdapter(max_retries=patience))
 
@@ -109,15 +112,16 @@ class Service:
             for chunk in batched(responses, _PAGES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(chunk), _RESPONSE)
 
+        next_id = F.monotonically_increasing_id() + first_id
         return (
             requests.repartition(self.connections, "meter_id", "url")
-            .select("meter_id", "url", (F.monotonically_increasing_id() + first_id).alias("fetch_id"))
-            .mapInArrow(download, _RESPONSE_DDL)
-            .select((F.monotonically_increasing_id() + first_id).alias("page_id"), "*")
+            .select("meter_id", "url", next_id.alias("fetch_id"))
+            .mapInArrow(download, _COLUMNS)
+            .select(next_id.alias("page_id"), "*")
         )
 
     def _walk(self, get: Transport, url: str | None) -> Iterator[tuple[str, str | None]]:
-        """Stops at a repeated address, and at a link to another host, which must not see the key."""
+        """Stops at a repeated address, and before another host, which must not see the key."""
         visited = set()
         while url and url not in visited and url.startswith(self.root.rstrip("/") + "/"):
             visited.add(url)

@@ -1,15 +1,15 @@
 """A Parquet table that can be changed safely without a table format such as Iceberg or Delta.
 
-Spark's overwrite modes delete the old files before the new ones are in place, so a stop at the wrong
-moment loses data. Here every write goes to a new numbered folder and counts only once Spark has put
-its `_SUCCESS` marker there:
+Spark's overwrite modes delete the old files before the new ones are in place, so a stop at the
+wrong moment loses data. Here every write goes to a new numbered folder and counts only once Spark
+has put its `_SUCCESS` marker there:
 
     daily/00000001.replace/part=202112/...
     daily/00000002.patch.refresh.7/part=202112/...
 
 An 'append' adds rows, a 'patch' stands in for earlier rows of its partitions, and a 'replace' for
-all earlier rows. The name can also record how far a job has read its input, so rows and progress are
-committed together. Nothing is deleted, so a DataFrame keeps seeing the rows that it was created
+all earlier rows. The name can also record how far a job has read its input, so rows and progress
+are committed together. Nothing is deleted, so a DataFrame keeps seeing the rows that it was created
 from. A table has one writer at a time.
 """
 
@@ -115,7 +115,8 @@ class Table:
         months, first, last = self._span(rows)
         dated = StructType([*self.schema, StructField(_DATE, DateType())])
         bounds = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
-        return self._scan(self._paths(months), dated).where(F.col(_DATE).between(*bounds)).drop(_DATE)
+        nearby = self._scan(self._paths(months), dated)
+        return nearby.where(F.col(_DATE).between(*bounds)).drop(_DATE)
 
     def unread_by(
         self, job: str, target: "Table", partitions: Collection[str] | None = None

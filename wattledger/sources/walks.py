@@ -27,7 +27,7 @@ def walk_fetches(pages: DataFrame) -> DataFrame:
 
 
 def walk_histories(meters: DataFrame, pages: DataFrame, root: str = SERVICE_ROOT) -> DataFrame:
-    """Like `walk_fetches`, for the walk over each meter's whole history, whichever fetch answers."""
+    """Like `walk_fetches`, for each meter's whole history, whichever fetch answers."""
     url = request_url(request_path(F.col("meter_point"), F.col("meter_serial")), root)
     starts = meters.select("meter_id", url.alias("url")).where(F.col("url").isNotNull())
     return _visits(starts, _answers(pages, ["meter_id"]), ["meter_id"])

@@ -1,8 +1,8 @@
 """What the queries return, stated a second time in plain DuckDB SQL.
 
-A package keeps one `sql/<query>.sql` for each of its queries that has an exact result. The statements
-aim to be obviously right rather than fast, and the tests compare the Spark jobs with them. They read
-the input tables and the views in `shared_views.sql`.
+A package keeps one `sql/<query>.sql` for each of its queries that has an exact result. The
+statements aim to be obviously right rather than fast, and the tests compare the Spark jobs with
+them. They read the input tables and the views in `shared_views.sql`.
 """
 
 from importlib.resources import files

@@ -32,7 +32,9 @@ CURSORS = TableSpec(
 )
 
 
-def keep_running_summary(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_running_summary(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `running_summary` at the daily band totals of all staged rows so far."""
 
     def write(batch: DataFrame, _step: Step) -> None:

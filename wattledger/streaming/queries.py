@@ -16,8 +16,8 @@ from wattledger.streaming.runner import replay_table
 
 def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary kept from a stream of pages, late readings and corrections included."""
-    store = Store.scratch(spark)
-    views.follow_pages(store, replay_table(Dataset(spark, data_dir), "api_pages")).awaitTermination()
+    store, pages = Store.scratch(spark), replay_table(Dataset(spark, data_dir), "api_pages")
+    views.follow_pages(store, pages).awaitTermination()
     return store.daily.read().select(*DAY_KEY, *MEASURES)
 
 
