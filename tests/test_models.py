@@ -54,6 +54,16 @@ def test_daily_forecasts_know_weekends_but_not_the_held_out_week(spark):
     ]
 
 
+def test_next_week_follows_each_meters_latest_day(spark):
+    week = [10.0] * 5 + [4.0] * 2
+    rows = [(1, MONDAY + timedelta(n), kwh) for n, kwh in enumerate(week)] + [(2, MONDAY, 3.0)]
+    totals = frame(spark, "meter_id bigint, usage_date date, total_kwh double", rows)
+    assert rows_of(forecasts.next_days(totals)) == [
+        *[(1, MONDAY + timedelta(n), kwh) for n, kwh in enumerate(week, 7)],
+        *[(2, MONDAY + timedelta(n), 3) for n in range(1, 8)],
+    ]
+
+
 def test_fleet_forecasts_follow_the_day_but_not_the_held_out_week(spark):
     means = [float(n % 48) for n in range(336)] + [999.0] * 336
     rows = [(datetime(2021, 11, 1) + n * HALF_HOUR, kwh) for n, kwh in enumerate(means)]

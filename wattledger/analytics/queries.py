@@ -179,6 +179,12 @@ def cheapest_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.cheapest_products(data.readings(), data["tariffs"])
 
 
+def tariff_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each meter would have saved on the cheapest product instead of its own."""
+    data = Dataset(spark, data_dir)
+    return tariffs.switch_savings(data.readings(), data["meters"], data["tariffs"])
+
+
 def best_offpeak_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's heaviest four hours of the day, beside the present off-peak band."""
     return tariffs.best_offpeak_windows(Dataset(spark, data_dir).readings())

@@ -53,26 +53,36 @@ def monthly_bills(daily_costs: DataFrame) -> DataFrame:
 
 def cheapest_products(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """For each meter, the cheapest of the products that have a price for all its days."""
-    # Having no product competes too. It covers every day, and wins only if nothing else does.
-    no_product = tariffs.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("tariff_id"),
-        F.lit(0.0).alias("high_rate"),
-        F.lit(math.inf).alias("standing_charge"),
-    )
-    choices = tariffs.unionByName(no_product, allowMissingColumns=True)
-    priced = _priced(_timed(readings).repartition(*DAY_KEY), choices, "inner")
-    best = F.min(F.struct(-F.col("day_count"), comparable(F.col("cost")), "tariff_name", "cost"))
     return (
-        latest_per_key(priced, [*DAY_KEY, "tariff_name"], "tariff_id")
-        .groupBy("meter_id", "tariff_name")
-        .agg(F.count("*").alias("day_count"), F.sum("cost").alias("cost"))
+        _offers(readings, tariffs)
         .groupBy("meter_id")
-        .agg(best.alias("best"))
+        .agg(_best_offer().alias("best"))
         .select("meter_id", "best.tariff_name", "best.cost")
         .where(F.col("tariff_name").isNotNull())
     )
 
 
+def switch_savings(readings: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What the cheapest product would have saved each meter whose own prices all its days."""
+    products = meters.select("meter_id", F.col("tariff_name").alias("own_tariff"))
+    own = F.when(F.col("tariff_name") == F.col("own_tariff"), F.struct("day_count", "cost"))
+    return (
+        _offers(readings, tariffs)
+        .join(products, "meter_id")
+        .groupBy("meter_id", "own_tariff")
+        .agg(_best_offer().alias("best"), F.max(own).alias("own"))
+        .where(F.col("own.day_count") == F.col("best.day_count"))
+        .select(
+            "meter_id",
+            "own_tariff",
+            F.col("own.cost").alias("own_cost"),
+            F.col("best.tariff_name").alias("best_tariff"),
+            F.greatest(F.col("own.cost") - F.col("best.cost"), F.lit(0.0)).alias("saving"),
+            "own.day_count",
+        )
+    )
+
+
 def best_offpeak_windows(readings: DataFrame) -> DataFrame:
     """For each meter, where a window as long as the off-peak band would hold most of its use.
 
@@ -105,6 +115,32 @@ def best_offpeak_windows(readings: DataFrame) -> DataFrame:
     )
 
 
+def _offers(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """For each meter and product, how many of its days have a price and what they cost.
+
+    Having no product is an offer too, without a name. It covers every day at an endless price, so
+    it is the best only where no real product covers them all.
+    """
+    no_product = tariffs.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("tariff_id"),
+        F.lit(0.0).alias("high_rate"),
+        F.lit(math.inf).alias("standing_charge"),
+    )
+    choices = tariffs.unionByName(no_product, allowMissingColumns=True)
+    priced = _priced(_timed(readings).repartition(*DAY_KEY), choices, "inner")
+    return (
+        latest_per_key(priced, [*DAY_KEY, "tariff_name"], "tariff_id")
+        .groupBy("meter_id", "tariff_name")
+        .agg(F.count("*").alias("day_count"), F.sum("cost").alias("cost"))
+    )
+
+
+def _best_offer() -> Column:
+    """Aggregate: of the offers that cover most days, the cheapest, then the first by name."""
+    rank = [-F.col("day_count"), comparable(F.col("cost")), "tariff_name"]
+    return F.min(F.struct(*rank, "day_count", "cost"))
+
+
 def _timed(readings: DataFrame) -> DataFrame:
     """The readings that are billed, with the wall-clock date and second of their start."""
     start = F.col("start_wall")

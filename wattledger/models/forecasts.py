@@ -31,11 +31,17 @@ def forecast_slots(curve: DataFrame, wanted: DataFrame, zone: str = times.LOCAL_
     return _forecast(history, wanted.withColumns(calendar), "slot_no").drop(*calendar)
 
 
+def next_days(totals: DataFrame) -> DataFrame:
+    """The forecast for the week after each meter's latest day."""
+    week = F.sequence(F.date_add("latest", 1), F.date_add("latest", HORIZON_DAYS))
+    wanted = _latest_days(totals).select("meter_id", F.explode(week).alias("usage_date"))
+    return forecast_days(totals, wanted)
+
+
 def backtest_days(totals: DataFrame, min_history_days: int = 28) -> DataFrame:
     """Each meter's latest week beside its forecast from the days before, given enough of those."""
-    latest = totals.groupBy("meter_id").agg(F.max("usage_date").alias("latest"))
     held_out = F.datediff("latest", "usage_date") < HORIZON_DAYS
-    days = materialize(totals.join(latest, "meter_id"))
+    days = materialize(totals.join(_latest_days(totals), "meter_id"))
     history = days.where(~held_out).select(*DAY_KEY, "total_kwh")
     seasoned = history.groupBy("meter_id").count().where(F.col("count") >= min_history_days)
     wanted = days.where(held_out).join(seasoned, "meter_id", "left_semi")
@@ -51,6 +57,10 @@ def backtest_slots(curve: DataFrame) -> DataFrame:
     return forecast_slots(curve.where(~held_out), wanted)
 
 
+def _latest_days(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("meter_id").agg(F.max("usage_date").alias("latest"))
+
+
 def _forecast(history: DataFrame, wanted: DataFrame, series: str) -> DataFrame:
     """Forecast each series from its `kwh` by `usage_date`; 0 for a series without history."""
     age = F.datediff("last_date", "usage_date")

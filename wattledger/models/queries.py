@@ -23,6 +23,11 @@ def forecast_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_days(daily_totals(Dataset(spark, data_dir).days()))
 
 
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's expected use on the seven days after its latest stored one."""
+    return forecasts.next_days(daily_totals(Dataset(spark, data_dir).days()))
+
+
 def forecast_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average meter's latest week of half hours beside their forecast from the weeks before."""
     return forecasts.backtest_slots(load_curve(Dataset(spark, data_dir).readings()))

@@ -102,4 +102,4 @@ def list_failed_walks(store: Store, visits: DataFrame, keys: list[str]) -> None:
 
 
 def _visited(responses: DataFrame, visits: DataFrame) -> DataFrame:
-    return responses.join(visits.select("page_id"), "page_id", "left_semi")
+    return responses.dropDuplicates(["page_id"]).join(visits, "page_id", "left_semi")

@@ -12,8 +12,9 @@ Result = TypeVar("Result")
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    # A megabyte of Parquet holds some 100,000 readings, so even small files are worth splitting.
+    # A compressed megabyte holds some 100,000 readings, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams never drop late rows, so their state must be able to outgrow the heap.
