@@ -13,6 +13,7 @@ from wattledger.operators import keyed, sequences
 from wattledger.operators.chains import follow_chains
 from wattledger.operators.components import lowest_connected
 from wattledger.operators.neighbours import nearest_neighbours
+from wattledger.operators.outliers import clipped_means
 from wattledger.operators.ranking import with_rank_counts
 from wattledger.operators.readings import valid_readings
 
@@ -104,6 +105,17 @@ def test_ranks_with_a_large_tie(spark, random):
     ]
 
 
+@pytest.mark.parametrize("in_row_limit", [2, 4096])
+def test_outliers_go_one_after_the_other(spark, in_row_limit):
+    values = {1: [9.0, 11.0] * 20 + [30.0, 1e3, -1e5], 2: [0.1] * 7, 3: [5.0]}
+    rows = frame(spark, "key int, kwh double", [(n, kwh) for n in values for kwh in values[n]])
+    assert rows_of(clipped_means(rows, "key", "kwh", 3.0, in_row_limit)) == [
+        (1, 10, 40, 3, 3),
+        (2, pytest.approx(0.1), 7, 0, 0),
+        (3, 5, 1, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("in_row_limit", [3, 512])
 def test_chains_end_loop_and_ignore_strays(spark, in_row_limit):
     links = [("long", n, n + 1) for n in range(20)] + [("long", 50, 3)]

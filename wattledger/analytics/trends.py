@@ -3,13 +3,12 @@
 All functions take one row per meter and date, with a `total_kwh` that is not null.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.numbers import array_sum, comparable, median_of_sorted, share
+from wattledger.functions.numbers import comparable, median_of_sorted, share
 from wattledger.functions.times import month_label, month_start
+from wattledger.operators.outliers import clipped_means
 from wattledger.operators.ranking import with_rank_counts
 from wattledger.operators.sequences import BLOCK, with_trailing
 
@@ -88,53 +87,6 @@ def unusual_days(
 
 
 def typical_usage(totals: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Each meter's mean day after removing, again and again, the days too far from the mean.
-
-    A meter has one total per calendar day however often it was stored, so its totals fit in one
-    array and every pass runs there. Passes over the table would each cost a join and a shuffle.
-    """
-
-    def without_outliers(values: Column) -> Column:
-        def near(mean: Column) -> Column:
-            variance = _mean(F.transform(values, lambda value: (value - mean) * (value - mean)))
-            return _let(
-                deviations * F.sqrt(variance) + 1e-6,
-                lambda limit: F.filter(values, lambda value: F.abs(value - mean) <= limit),
-            )
-
-        return _let(_mean(values), near)
-
-    def one_pass(state: Column, _total: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            settled = F.size(kept) == F.size(state["kept"])
-            return _clipping(kept, state["passes"] + (~settled).cast("int"), settled)
-
-        clipped = _let(without_outliers(state["kept"]), outcome)
-        return F.when(state["settled"], state).otherwise(clipped)
-
-    start = _clipping(F.col("totals"), F.lit(0), F.lit(False))
-    return (
-        totals.groupBy("meter_id")
-        .agg(F.sort_array(F.collect_list("total_kwh")).alias("totals"))
-        .withColumn("final", F.aggregate("totals", start, one_pass))
-        .select(
-            "meter_id",
-            _mean(F.col("final.kept")).alias("typical_kwh"),
-            F.size("final.kept").cast("bigint").alias("kept_days"),
-            (F.size("totals") - F.size("final.kept")).cast("bigint").alias("removed_days"),
-            F.col("final.passes").alias("round_count"),
-        )
-    )
-
-
-def _clipping(kept: Column, passes: Column, settled: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
-
-
-def _mean(values: Column) -> Column:
-    return F.try_divide(array_sum(values), F.size(values))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for use inside array functions, which would repeat it per element."""
-    return F.transform(F.array(value), body)[0]
+    """Each meter's mean day after removing, again and again, the days too far from the mean."""
+    means = clipped_means(totals, "meter_id", "total_kwh", deviations)
+    return means.toDF("meter_id", "typical_kwh", "kept_days", "removed_days", "round_count")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY
+from wattledger.operators.joins import salted_join
 from wattledger.sources.folders import materialize
 
 HORIZON_DAYS = 7
@@ -41,7 +42,7 @@ def next_days(totals: DataFrame) -> DataFrame:
 def backtest_days(totals: DataFrame, min_history_days: int = 28) -> DataFrame:
     """Each meter's latest week beside its forecast from the days before, given enough of those."""
     held_out = F.datediff("latest", "usage_date") < HORIZON_DAYS
-    days = materialize(totals.join(_latest_days(totals), "meter_id"))
+    days = materialize(salted_join(totals, _latest_days(totals), "meter_id", "inner", "usage_date"))
     history = days.where(~held_out).select(*DAY_KEY, "total_kwh")
     seasoned = history.groupBy("meter_id").count().where(F.col("count") >= min_history_days)
     wanted = days.where(held_out).join(seasoned, "meter_id", "left_semi")
@@ -69,7 +70,7 @@ def _forecast(history: DataFrame, wanted: DataFrame, series: str) -> DataFrame:
     weight = relevance * F.pow(0.5, age / HALF_LIFE_DAYS)
     ends = history.groupBy(series).agg(F.max("usage_date").alias("last_date"))
     medians = (
-        history.join(ends, series)
+        salted_join(history, ends, series, "inner", spread_by="usage_date")
         .where(age < MEMORY_DAYS)
         .withColumn("is_weekend", F.explode(F.lit([False, True])))
         .withColumn("in_upper_half", _in_upper_half(weight, series, "is_weekend"))

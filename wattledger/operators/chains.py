@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import broadcast_if_few
+from wattledger.operators.joins import oversized_keys
 from wattledger.sources.folders import materialize, materialize_and_measure
 
 
@@ -22,11 +22,10 @@ def follow_chains(
     keys = list(keys)
     starts = starts.select(*keys, "node")
     links = links.where(F.col("next").isNotNull()).select(*keys, "node", "next")
-    long_chains = links.groupBy(*keys).count().where(F.col("count") > in_row_limit).select(*keys)
-    if long_chains.isEmpty():
+    long_chains = oversized_keys(links, keys, in_row_limit)
+    if long_chains is None:
         return _follow_in_row(starts, links, keys)
 
-    long_chains = broadcast_if_few(materialize(long_chains))
     short = [rows.join(long_chains, keys, "left_anti") for rows in (starts, links)]
     long = [rows.join(long_chains, keys, "left_semi") for rows in (starts, links)]
     return _follow_in_row(*short, keys).unionByName(_follow_by_doubling(*long, keys))

@@ -1,8 +1,12 @@
-"""Joins to tables that are usually small, but are counted before they are trusted to be."""
+"""Joins that stay balanced: a side is broadcast only once it has been counted, and else salted."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.sources.folders import materialize
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -11,19 +15,27 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _are_few(rows) else rows
 
 
-def join_meters(
-    rows: DataFrame, meters: DataFrame, how: str, spread_by: Column | str, salts: int = 32
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, salts: int = 16
 ) -> DataFrame:
-    """Give each row the columns of its meter, by an 'inner' or a 'left' join.
+    """An 'inner' or 'left' join that deals the rows of each key to many tasks by `spread_by`."""
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    # Spark's estimate of size overlooks the copies, so it must not be left to broadcast them.
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
 
-    A fleet too large to broadcast is joined on the meter and a salt taken from `spread_by`, so that
-    the rows of one meter go to many tasks.
-    """
+def join_meters(rows: DataFrame, meters: DataFrame, how: str, spread_by: str) -> DataFrame:
+    """Give each row the settings of its meter: by broadcast for a small fleet, else salted."""
     if _are_few(meters):
         return rows.join(F.broadcast(meters), "meter_id", how)
-    copies = meters.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(copies.hint("merge"), ["meter_id", "_salt"], how).drop("_salt")
+    return salted_join(rows, meters, "meter_id", how, spread_by)
+
+
+def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than `limit` rows, ready to be joined; None if there are none."""
+    found = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    return None if found.isEmpty() else broadcast_if_few(materialize(found))
 
 
 def _are_few(rows: DataFrame) -> bool:

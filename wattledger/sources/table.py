@@ -240,9 +240,12 @@ class Table:
         if not dated_by:
             return rows.withColumn("part", F.col(split_by) if split_by else F.lit("all"))
         day = F.col(dated_by).cast("date")
+        # Gathering rows by week keeps files few, each with a narrow range of dates. Spark splits a
+        # week that is too large for one task.
         return (
-            rows.withColumns({_DATE: day, "part": _month(day)})
-            .hint("rebalance", _DATE)
+            rows.withColumns({_DATE: day, "part": _month(day), "_week": F.trunc(day, "week")})
+            .hint("rebalance", "_week")
+            .drop("_week")
             .sortWithinPartitions("part", _DATE, "meter_id", dated_by)
         )
 
