@@ -18,7 +18,7 @@ from tests.builders import (
 )
 from tests.interruptions import run_with_stops
 from wattledger.operators.days import DAY_KEY, MEASURES
-from wattledger.plans import archive, ingest, migrations, rebuild, staged, update
+from wattledger.plans import archive, ingest, migrations, rebuild, refresh, staged, update
 from wattledger.sources import page_files
 
 NEW_YEAR = date(2022, 1, 1)
@@ -74,7 +74,7 @@ def test_update_completes_a_day_that_was_split_inside_the_offpeak_band(spark, st
 def test_cursors_follow_the_archive_forward_and_back(spark, store):
     def cursors_after(rows):
         archive.compact_archive(store, frame(spark, "raw_readings", rows))
-        return rows_of(archive.current_cursors(store))
+        return rows_of(refresh.current_cursors(store))
 
     one, two = datetime(2022, 1, 1, 1), datetime(2022, 1, 1, 2)
     assert cursors_after(raw_rows(RAMP[:2], 1) + raw_rows(RAMP[:2], 2)) == [(1, one), (2, one)]

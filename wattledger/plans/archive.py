@@ -1,38 +1,28 @@
-"""Changing the typed archive, and keeping tables of meter-days in step with it.
+"""Changing the typed archive.
 
 An upsert appends the versions that are newer than those held, so it writes as much as the batch and
-not as much as the months it touches. Each appended row says which value and date it replaced. The
-archive is therefore its own change log: a derived table remembers the last revision it has seen and
-recomputes only the days changed since, whichever job changed them and wherever that job stopped.
+not as much as the months it touches. Readers take the latest version of each reading, and
+`consolidate` drops the others from time to time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.cursors import latest_ends
-from wattledger.operators.days import DAY_KEY, summarise_days
-from wattledger.operators.keyed import insert_rows, replace_rows
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import (
-    FIRST_DAY,
     READING_COLUMNS,
     READING_KEY,
     invalid_readings,
     valid_readings,
 )
+from wattledger.plans.refresh import refresh_summary
 from wattledger.session import cached, run_together
-from wattledger.sources.store import Store
+from wattledger.sources.store import IMPORT, Store
 from wattledger.sources.table import Step, Table
 
-IMPORT, UPDATE, CORRECT, STREAM = "import", "update", "correct", "stream"
-REFRESH = "refresh"
-
-# Turns whole days of readings into the rows of a table of meter-days.
-Derive = Callable[[DataFrame], DataFrame]
-
 # Versions compare in this order, nulls first, so a fetched result outranks any imported row.
 _VERSION = {"page_id": "bigint", "item_no": "int", "reading_id": "bigint"}
 
@@ -98,85 +88,3 @@ def consolidate(store: Store) -> None:
     versions = store.archive.read()
     latest = latest_per_key(versions, READING_KEY, "revision", reach=F.max("cursor_utc"))
     store.archive.replace(latest.withColumn("cursor_utc", F.col("reach")))
-
-
-def unseen_changes(store: Store, table: Table) -> tuple[DataFrame, Step]:
-    """The archive rows that a derived table does not reflect yet, and the step that will."""
-    changes, step = store.archive.unread_by(REFRESH, table)
-    return changes.where(F.col("revision") > table.position(REFRESH)), step
-
-
-def refresh_summary(store: Store) -> None:
-    """Recompute the summary's days that fetched readings have changed since the last refresh."""
-    changes, step = unseen_changes(store, store.daily)
-    job = F.col("changed_by")
-    # The daily run answers only for the days that its new readings fall on.
-    fetched = changes.where(job != IMPORT).withColumn(
-        "replaced_date", F.when(job != UPDATE, F.col("replaced_date"))
-    )
-    days = _by_day(fetched).where(F.col("usage_date") >= FIRST_DAY)
-    _recompute(store, store.daily, days, summarise_days, step)
-
-
-def resummarise(store: Store) -> None:
-    """Recompute every day that has archived readings, for example after restoring the summary."""
-    with cached(summarise_days(store.readings())) as days:
-        store.daily.rewrite(days, lambda stored: replace_rows(stored, days, DAY_KEY))
-
-
-def must_start_over(store: Store, table: Table) -> bool:
-    """Whether a derived table is new, or the archive was rewritten since it was last refreshed."""
-    return table.position(REFRESH) < max(1, store.archive.last_replaced())
-
-
-def current_cursors(store: Store) -> DataFrame:
-    """How far the archive reaches for each meter. Reads only what it gained since the last call."""
-    table = store.archive_cursors
-    changes, step = unseen_changes(store, table)
-    if must_start_over(store, table):
-        ends = store.archive.read()
-    else:
-        ends = changes.select("meter_id", "cursor_utc").union(table.read())
-    table.replace(latest_ends(ends, "cursor_utc"), step)
-    return table.read()
-
-
-def refresh_days(store: Store, table: Table, derive: Derive) -> None:
-    """Bring a table of meter-days up to date with all readings in the archive."""
-    changes, step = unseen_changes(store, table)
-    if must_start_over(store, table):
-        table.replace(derive(_current_by_day(_by_day(store.archive.read()))), step)
-    else:
-        _recompute(store, table, _by_day(changes), derive, step)
-
-
-def _recompute(store: Store, table: Table, changes: DataFrame, derive: Derive, step: Step) -> None:
-    if table.has_taken(step):
-        return
-    with cached(changes.select(*DAY_KEY).distinct()) as days:
-        # A wall clock is less than a day away from UTC.
-        in_utc = F.explode(F.array(F.date_sub("usage_date", 1), F.date_add("usage_date", 1)))
-        nearby = store.archive.read_near(days.select(in_utc.alias("start_utc")))
-        fresh = derive(_current_by_day(_by_day(nearby).join(days, DAY_KEY, "left_semi")))
-
-        def renew(rows: DataFrame) -> DataFrame:
-            return insert_rows(rows.join(days, DAY_KEY, "left_anti"), fresh)
-
-        table.rewrite(days, renew, step)
-
-
-def _current_by_day(versions: DataFrame) -> DataFrame:
-    # A meter-day holds at most one version per reading and write, so it can be gathered safely.
-    # That one shuffle then serves the choice of versions and whatever is derived per day.
-    latest = latest_per_key(versions.repartition(*DAY_KEY), [*DAY_KEY, "start_utc"], "revision")
-    return latest.where(F.col("start_wall").cast("date") == F.col("usage_date"))
-
-
-def _by_day(versions: DataFrame) -> DataFrame:
-    """Each version under its own date, and under the date it took its reading away from, if any.
-
-    A reading moves when a newer version spells the same instant with another offset.
-    """
-    own, former = F.col("start_wall").cast("date"), F.col("replaced_date")
-    dates = F.when(former != own, F.array(own, former)).otherwise(F.array(own))
-    return versions.withColumn("usage_date", F.explode(dates))

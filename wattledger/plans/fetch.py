@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.analytics.intervals import gap_requests
 from wattledger.functions.addresses import request_url
 from wattledger.operators.cursors import next_requests
-from wattledger.plans.archive import current_cursors
 from wattledger.plans.ingest import list_failed_walks
+from wattledger.plans.refresh import current_cursors
 from wattledger.sources import walks
 from wattledger.sources.service import Service
 from wattledger.sources.store import Store

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
-from wattledger.plans.archive import IMPORT, compact_archive, upsert_readings
+from wattledger.plans.archive import compact_archive, upsert_readings
 from wattledger.sources import dataset
 from wattledger.sources.database import Database
 from wattledger.sources.single_meter import read_logged
-from wattledger.sources.store import Store
+from wattledger.sources.store import IMPORT, Store
 from wattledger.sources.table import Step, TableSpec
 
 REJECTED_DAYS = TableSpec(

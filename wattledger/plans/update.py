@@ -8,18 +8,12 @@ from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import insert_rows, update_rows
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_KEY, starting_from, valid_readings
-from wattledger.plans.archive import (
-    CORRECT,
-    UPDATE,
-    changes_to,
-    current_cursors,
-    refresh_summary,
-    upsert_readings,
-)
+from wattledger.plans.archive import changes_to, upsert_readings
 from wattledger.plans.ingest import check_in
+from wattledger.plans.refresh import current_cursors, refresh_summary
 from wattledger.session import cached
 from wattledger.sources.pages import OK
-from wattledger.sources.store import Store
+from wattledger.sources.store import CORRECT, UPDATE, Store
 
 UPDATE_UTC = "update_utc"
 

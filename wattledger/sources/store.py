@@ -15,6 +15,13 @@ _ORIGIN = "reading_id bigint, page_id bigint, item_no int"
 _AS_RECEIVED = f"""meter_id bigint not null, consumption double not null,
     start_time string not null, end_time string not null, loaded_at timestamp_ntz, {_ORIGIN}"""
 
+# The jobs that change the archive, as named in its column `changed_by`.
+IMPORT, UPDATE, CORRECT, STREAM = "import", "update", "correct", "stream"
+
+# Beside a version of a reading, a row holds:
+#   copy_count                   how many rows of its batch were this same reading
+#   cursor_utc                   the latest end among those; null if it must not move the cursor
+#   replaced_kwh, replaced_date  the value and wall-clock date of the version before, if any
 ARCHIVE = TableSpec(
     "archive",
     f"""meter_id bigint not null, start_utc timestamp_ntz not null, end_utc timestamp_ntz not null,

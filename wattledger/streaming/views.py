@@ -16,17 +16,11 @@ from wattledger.analytics.fleet import LOAD_MEASURES, WINDOW_HOURS, hourly_load,
 from wattledger.analytics.tariffs import cost_under_own_tariff
 from wattledger.operators.keyed import replace_rows
 from wattledger.operators.readings import valid_readings
-from wattledger.plans.archive import (
-    STREAM,
-    must_start_over,
-    refresh_days,
-    refresh_summary,
-    unseen_changes,
-    upsert_readings,
-)
+from wattledger.plans.archive import upsert_readings
 from wattledger.plans.ingest import check_in
+from wattledger.plans.refresh import must_start_over, refresh_days, refresh_summary, unseen_changes
 from wattledger.sources.pages import OK
-from wattledger.sources.store import Store
+from wattledger.sources.store import STREAM, Store
 from wattledger.sources.table import Step, TableSpec
 from wattledger.streaming.runner import start_stream
 
