@@ -23,7 +23,14 @@ def test_query_equals_its_statement(spark, request, name, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["account_coincident_peak", "cheapest_tariff", "monthly_bill", "tariff_cost"]
+    "name",
+    [
+        "account_coincident_peak",
+        "cheapest_tariff",
+        "incremental_fetch_stage",
+        "monthly_bill",
+        "tariff_cost",
+    ],
 )
 def test_tables_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr("wattledger.operators.joins.MAX_BROADCAST_ROWS", 0)

@@ -22,22 +22,24 @@ _MONTH_PRIOR_READINGS = 96
 def estimate_slots(known: DataFrame, wanted: DataFrame, zone: str = times.LOCAL_ZONE) -> DataFrame:
     """Add `estimated_kwh` to each wanted `meter_id` and UTC `slot`.
 
-    `known` has `meter_id`, `slot` and `consumption`, and is read several times.
+    `known` has `meter_id`, `slot` and `consumption`.
     """
-    level, weekend = F.col("level"), F.col("is_weekend")
-    levels = _with_calendar(known, zone).withColumn(
-        "level", F.log(F.greatest("consumption", F.lit(0.0)) + _FLOOR_KWH)
+    level, weekend = F.log(F.greatest("consumption", F.lit(0.0)) + _FLOOR_KWH), F.col("is_weekend")
+    cells = materialize(
+        _with_calendar(known, zone)
+        .groupBy("meter_id", "month", "slot_no", "is_weekend")
+        .agg(F.sum(level).alias("total"), F.count("*").alias("count"))
     )
-    by_time = levels.groupBy("meter_id", "slot_no").agg(
-        _tally(level).alias("all_days"),
-        _tally(F.when(weekend, level)).alias("weekends"),
-        _tally(F.when(~weekend, level)).alias("weekdays"),
+    by_time = cells.groupBy("meter_id", "slot_no").agg(
+        _tally().alias("all_days"),
+        _tally(weekend).alias("weekends"),
+        _tally(~weekend).alias("weekdays"),
     )
-    fleet = levels.groupBy("slot_no").agg(F.avg(level).alias("fleet_level"))
+    fleet = cells.groupBy("slot_no").agg((F.sum("total") / F.sum("count")).alias("fleet_level"))
     meter = Window.partitionBy("meter_id")
     by_month = (
-        levels.groupBy("meter_id", "month")
-        .agg(_tally(level).alias("own"))
+        cells.groupBy("meter_id", "month")
+        .agg(_tally().alias("own"))
         .withColumn("meter_level", F.sum("own.total").over(meter) / F.sum("own.count").over(meter))
     )
 
@@ -91,8 +93,10 @@ def _with_calendar(slots: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _tally(value: Column) -> Column:
-    return F.struct(F.sum(value).alias("total"), F.count(value).alias("count"))
+def _tally(where: Column | None = None) -> Column:
+    """Aggregate: the `total` level and the `count` of readings in all cells, or in some."""
+    weight = F.lit(1) if where is None else where.cast("int")
+    return F.struct(*[F.sum(F.col(name) * weight).alias(name) for name in ("total", "count")])
 
 
 def _leaning_mean(tally: Column, prior: Column, weight: float) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.addresses import request_path
 from wattledger.functions.times import timestamp
+from wattledger.operators.joins import join_meters
 from wattledger.operators.readings import FIRST_DAY, Clock
 
 
@@ -25,11 +26,12 @@ def next_requests(meters: DataFrame, cursors: DataFrame) -> DataFrame:
 
 def from_cursor(readings: DataFrame, cursors: DataFrame, clock: Clock = "utc") -> DataFrame:
     """The new readings: those starting from their meter's cursor, or else from the first day."""
-    is_new = F.col(f"start_{clock}") >= F.coalesce("cursor", timestamp(FIRST_DAY))
-    return readings.join(cursors, "meter_id", "left").where(is_new).drop("cursor")
+    start = f"start_{clock}"
+    is_new = F.col(start) >= F.coalesce("cursor", timestamp(FIRST_DAY))
+    return join_meters(readings, cursors, "left", start).where(is_new).drop("cursor")
 
 
 def before_cursor(readings: DataFrame, cursors: DataFrame) -> DataFrame:
     """The readings that start before their meter's UTC cursor, which an update passes over."""
     is_old = F.col("start_utc") < F.col("cursor")
-    return readings.join(cursors, "meter_id").where(is_old).drop("cursor")
+    return join_meters(readings, cursors, "inner", "start_utc").where(is_old).drop("cursor")

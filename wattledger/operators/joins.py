@@ -26,7 +26,7 @@ def salted_join(
 
 
 def join_meters(rows: DataFrame, meters: DataFrame, how: str, spread_by: str) -> DataFrame:
-    """Give each row the settings of its meter: by broadcast for a small fleet, else salted."""
+    """Give each row the columns of its meter: by broadcast for a small fleet, else salted."""
     if _are_few(meters):
         return rows.join(F.broadcast(meters), "meter_id", how)
     return salted_join(rows, meters, "meter_id", how, spread_by)

@@ -11,7 +11,7 @@ from wattledger.functions.addresses import SERVICE_ROOT
 from wattledger.operators.cursors import from_cursor, latest_ends
 from wattledger.operators.readings import valid_readings
 from wattledger.plans.staged import archive_staged
-from wattledger.session import run_together
+from wattledger.session import cached, run_together
 from wattledger.sources import walks
 from wattledger.sources.folders import materialize
 from wattledger.sources.pages import BAD_PAGE, GOOD_PAGE, OK, flatten_pages
@@ -72,10 +72,10 @@ def stage_fetches(store: Store, responses: DataFrame) -> None:
     )
 
     results, step = store.inbox.unread_by("stage", store.wall_staging, [OK])
-    cursors = latest_ends(store.end_archive.read(), "end_time")
-    new = from_cursor(valid_readings(results), cursors, "wall")
     bounds = {"start_time": F.col("start_wall"), "end_time": F.col("end_wall")}
-    store.wall_staging.append(new.withColumns(bounds), step)
+    with cached(latest_ends(store.end_archive.read(), "end_time")) as cursors:
+        new = from_cursor(valid_readings(results), cursors, "wall")
+        store.wall_staging.append(new.withColumns(bounds), step)
     archive_staged(store)
 
 

@@ -71,9 +71,9 @@ def update_utc(store: Store, pages: DataFrame) -> None:
     _absorb_staging_utc(store)
     check_in(store, pages)
     results, step = store.inbox.unread_by(UPDATE_UTC, store.staging, [OK])
-    cursors = latest_ends(valid_readings(store.raw_archive.read()), "end_utc")
-    new = from_cursor(starting_from(_last_results(results), clock="utc"), cursors)
-    store.staging.append(new, step)
+    with cached(latest_ends(valid_readings(store.raw_archive.read()), "end_utc")) as cursors:
+        new = from_cursor(starting_from(_last_results(results), clock="utc"), cursors)
+        store.staging.append(new, step)
     _absorb_staging_utc(store)
 
 
