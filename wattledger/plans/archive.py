@@ -87,4 +87,5 @@ def consolidate(store: Store) -> None:
     refresh_summary(store)
     versions = store.archive.read()
     latest = latest_per_key(versions, READING_KEY, "revision", reach=F.max("cursor_utc"))
-    store.archive.replace(latest.withColumn("cursor_utc", F.col("reach")))
+    only_versions = latest.drop("replaced_kwh", "replaced_date")
+    store.archive.replace(only_versions.withColumn("cursor_utc", F.col("reach")))

@@ -1,9 +1,10 @@
 """The store: the tables that the jobs keep, in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
-from wattledger.operators.latest import latest_per_key
+from wattledger.operators.joins import broadcast_if_few
 from wattledger.operators.readings import READING_KEY
 from wattledger.session import run_together
 from wattledger.sources import dataset, pages
@@ -143,9 +144,20 @@ class Store:
         return self.tables.setdefault(spec.name, Table(self.location, spec))
 
     def readings(self, near: DataFrame | None = None) -> DataFrame:
-        """The latest version of each reading, optionally only around the dates of some rows."""
+        """The latest version of each reading, optionally only around the dates of some rows.
+
+        Only corrected readings have several versions. While those are few, the archive is not
+        shuffled and keeps its order, so sums over meters and days shrink before their own shuffle.
+        """
         versions = self.archive.read() if near is None else self.archive.read_near(near)
-        return latest_per_key(versions, READING_KEY, "revision")
+        corrected = (
+            versions.where(F.col("replaced_kwh").isNotNull())
+            .groupBy(*READING_KEY)
+            .agg(F.max("revision").alias("latest"))
+        )
+        is_latest = F.col("revision") == F.coalesce("latest", "revision")
+        marked = versions.join(broadcast_if_few(corrected), READING_KEY, "left")
+        return marked.where(is_latest).drop("latest")
 
     def days(self, near: DataFrame | None = None) -> DataFrame:
         """The last written row of each meter-day, optionally only around the dates of some rows."""
