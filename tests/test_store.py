@@ -1,15 +1,17 @@
 """Tables, stores, scratch space and backups."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import frame, ramp_day, raw_rows, rows_of
+from tests.builders import body, frame, page_row, ramp_day, raw_rows, rows_of
 from tests.interruptions import run_with_stops
-from wattledger.plans import archive, backups
+from wattledger.plans import archive, backups, ingest, update
 from wattledger.sources.folders import scratch_folder
 from wattledger.sources.store import Store
 from wattledger.sources.table import Step
@@ -71,6 +73,43 @@ def test_reading_near_some_dates_skips_the_others(store, days):
     assert all("part=202201" in path for path in near.inputFiles())
 
 
+def test_files_are_sorted_by_date(store, days):
+    dates = [date(2022, 1, day) for day in range(1, 29)]
+    store.daily.replace(days(*[(day, 1.0) for day in reversed(dates)]))
+    (path,) = Path(store.location.path).rglob("part-*.parquet")
+    assert pq.ParquetFile(path).read()["usage_date"].to_pylist() == dates
+
+
+def test_a_store_carries_on_without_its_superseded_folders(spark, store, tmp_path):
+    halves = [page_row(1, body(ramp_day()[:24])), page_row(2, body(ramp_day()[24:]))]
+    morning = frame(spark, "api_pages", halves[:1])
+    ingest.check_in(store, morning)
+    with pytest.raises(ValueError, match="no job has taken"):
+        ingest.trim_inbox(store)
+    update.update(store, morning)
+    archive.consolidate(store)
+    ingest.trim_inbox(store)
+
+    def unneeded(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    superseded = store.superseded()
+    assert {Path(path).relative_to(store.location.path).parts[0] for path in superseded} == {
+        "archive",
+        "inbox",
+        "staging",
+    }
+    tidied = Store(spark, shutil.copytree(store.location.path, tmp_path / "tidy", ignore=unneeded))
+    update.update(tidied, frame(spark, "api_pages", halves))
+    assert rows_of(tidied.days()) == [(1, date(2022, 1, 1), 1132, 44, 1176)]
+    assert tidied.archive.read().count() == 48
+
+
+def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, str(tmp_path / "store[1]"))
+
+
 def test_scratch_space_is_the_shared_folder_of_a_cluster():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

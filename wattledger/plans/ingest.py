@@ -14,8 +14,8 @@ from wattledger.plans.staged import archive_staged
 from wattledger.session import cached, run_together
 from wattledger.sources import walks
 from wattledger.sources.folders import materialize
-from wattledger.sources.pages import BAD_PAGE, GOOD_PAGE, OK, flatten_pages
-from wattledger.sources.store import Store
+from wattledger.sources.pages import BAD_PAGE, GOOD_PAGE, OK, QUARANTINED, flatten_pages
+from wattledger.sources.store import LOAD, STAGE, STREAM, UPDATE, UPDATE_UTC, Store
 
 
 def check_in(store: Store, pages: DataFrame) -> None:
@@ -31,10 +31,28 @@ def check_in(store: Store, pages: DataFrame) -> None:
     store.inbox.append(flatten_pages(unseen))
 
 
+def trim_inbox(store: Store) -> None:
+    """Drop the inbox's good results once a job has taken them. Seen pages and quarantine stay.
+
+    Late readings and corrections among them can no longer be applied afterwards.
+    """
+    takers = {
+        LOAD: store.raw_archive,
+        STAGE: store.wall_staging,
+        STREAM: store.archive,
+        UPDATE: store.staging,
+        UPDATE_UTC: store.staging,
+    }
+    taken = max(table.position(job) for job, table in takers.items())
+    if not store.inbox.read([OK], after=taken).isEmpty():
+        raise ValueError("the inbox holds results that no job has taken yet")
+    store.inbox.replace(store.inbox.read([GOOD_PAGE, *QUARANTINED]))
+
+
 def load_pages(store: Store, pages: DataFrame) -> None:
     """Append the good results of unseen pages to the raw archive, with their times as received."""
     check_in(store, pages)
-    store.raw_archive.append(*store.inbox.unread_by("load", store.raw_archive, [OK]))
+    store.raw_archive.append(*store.inbox.unread_by(LOAD, store.raw_archive, [OK]))
 
 
 def load_history(
@@ -71,7 +89,7 @@ def stage_fetches(store: Store, responses: DataFrame) -> None:
         ],
     )
 
-    results, step = store.inbox.unread_by("stage", store.wall_staging, [OK])
+    results, step = store.inbox.unread_by(STAGE, store.wall_staging, [OK])
     bounds = {"start_time": F.col("start_wall"), "end_time": F.col("end_wall")}
     with cached(latest_ends(store.end_archive.read(), "end_time")) as cursors:
         new = from_cursor(valid_readings(results), cursors, "wall")
@@ -80,7 +98,7 @@ def stage_fetches(store: Store, responses: DataFrame) -> None:
 
 
 def page_accounts(store: Store) -> DataFrame:
-    """For each meter, how many pages and results were checked in and what became of them."""
+    """For each meter, how many pages and results the inbox holds and what became of them."""
     is_page, is_loaded = F.col("item_no") == 0, F.col("status") == OK
     return (
         store.inbox.read()

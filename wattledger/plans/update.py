@@ -13,9 +13,7 @@ from wattledger.plans.ingest import check_in
 from wattledger.plans.refresh import current_cursors, refresh_summary
 from wattledger.session import cached
 from wattledger.sources.pages import OK
-from wattledger.sources.store import CORRECT, UPDATE, Store
-
-UPDATE_UTC = "update_utc"
+from wattledger.sources.store import CORRECT, UPDATE, UPDATE_UTC, Store
 
 
 def update(store: Store, pages: DataFrame) -> None:

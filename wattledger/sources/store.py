@@ -16,8 +16,9 @@ _ORIGIN = "reading_id bigint, page_id bigint, item_no int"
 _AS_RECEIVED = f"""meter_id bigint not null, consumption double not null,
     start_time string not null, end_time string not null, loaded_at timestamp_ntz, {_ORIGIN}"""
 
-# The jobs that change the archive, as named in its column `changed_by`.
+# The jobs that change the archive, as named in its column `changed_by`, and those of older layouts.
 IMPORT, UPDATE, CORRECT, STREAM = "import", "update", "correct", "stream"
+LOAD, STAGE, UPDATE_UTC = "load", "stage", "update_utc"
 
 # Beside a version of a reading, a row holds:
 #   copy_count                   how many rows of its batch were this same reading
@@ -100,6 +101,8 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        if set(str(location)) & set("*?[]{}"):
+            raise ValueError(f"Spark would read the location {location} as a pattern")
         self.spark = spark
         self.location = Folder(spark, location)
         self.tables: dict[str, Table] = {}
