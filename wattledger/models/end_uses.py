@@ -19,6 +19,7 @@ from wattledger.functions import times
 from wattledger.functions.numbers import share, sum_where
 from wattledger.models.chargers import SOCKET_KWH, STEADY_SHARE
 from wattledger.operators.days import DAY_KEY
+from wattledger.operators.joins import join_meters, salted_join
 from wattledger.operators.readings import is_regular, with_bands
 from wattledger.sources.folders import materialize
 
@@ -47,7 +48,7 @@ def split_by_use(readings: DataFrame, meters: DataFrame) -> DataFrame:
     fitting = F.least(explained, F.greatest("total_kwh", F.lit(0.0)))
     scale = F.coalesce(share(fitting, explained), F.lit(0.0))
     shiftable = F.col("peak_charging") + F.col("peak_variable") * heating_share
-    return days.join(_seasonal_slopes(days), "meter_id").select(
+    return salted_join(days, _seasonal_slopes(days), "meter_id", "inner", "usage_date").select(
         *DAY_KEY,
         "total_kwh",
         *[(part * scale).alias(name) for name, part in parts.items()],
@@ -92,7 +93,8 @@ def _daily_parts(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
     charging = F.when(F.col("has_charger"), F.col("sustained")).otherwise(F.col("clear"))
-    return days.join(meters.select("meter_id", "has_charger"), "meter_id", "left").select(
+    answers = meters.select("meter_id", "has_charger")
+    return join_meters(days, answers, "left", spread_by="usage_date").select(
         *DAY_KEY,
         "total_kwh",
         "standby",

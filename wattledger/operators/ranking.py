@@ -5,38 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.sources.folders import materialize
+
+_SALTS = 256
+
 
 def with_rank_counts(
     rows: DataFrame, keys: Sequence[str], value: str, resolution: int = 1024
 ) -> DataFrame:
     """Add `rows_below`, `rows_above` and `group_rows`, comparing `value` within each group.
 
-    Equal values are counted together first, so ties make no skew. The distinct values fall into
-    ordered buckets on a logarithmic scale, `resolution` to each factor of e. Buckets are sorted on
-    their own, and only their sizes are added up per group. Keys and values must not be null.
+    Equal values are counted first, in salted portions, so a large tie makes no skew. The values
+    fall into ordered buckets on a logarithmic scale, `resolution` to each factor of e. Buckets are
+    sorted on their own, and only their sizes are added up per group. Keys and values must not be
+    null.
     """
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties")).withColumn("_bucket", bucket)
+    # Rows are joined back by value, and a sum that was computed twice need not come out the same.
+    salted = materialize(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    portions = (
+        salted.groupBy(*keys, value, "_salt")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution))
+    )
 
-    group = Window.partitionBy(*keys)
+    counted, group = F.sum("_rows"), Window.partitionBy(*keys)
     buckets = (
-        ties.groupBy(*keys, "_bucket")
-        .agg(F.sum("_ties").alias("_size"))
+        portions.groupBy(*keys, "_bucket")
+        .agg(counted.alias("_rows"))
         .select(
             *keys,
             "_bucket",
-            (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(group).alias("group_rows"),
+            (counted.over(group.orderBy("_bucket")) - F.col("_rows")).alias("_before"),
+            counted.over(group).alias("group_rows"),
         )
     )
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
-    not_above = F.col("_before") + F.sum("_ties").over(in_bucket)
-    counts = ties.join(buckets, [*keys, "_bucket"]).select(
+    not_above = F.col("_before") + counted.over(in_bucket)
+    equal = counted.over(in_bucket.rangeBetween(Window.currentRow, Window.currentRow))
+    counts = portions.join(buckets, [*keys, "_bucket"]).select(
         *keys,
         value,
-        (not_above - F.col("_ties")).alias("rows_below"),
+        "_salt",
+        (not_above - equal).alias("rows_below"),
         (F.col("group_rows") - not_above).alias("rows_above"),
         "group_rows",
     )
-    return rows.join(counts, [*keys, value])
+    return salted.join(counts, [*keys, value, "_salt"]).drop("_salt")
