@@ -6,7 +6,12 @@ import pytest
 
 from tests.compare import run_statement
 from wattledger.catalog import all_queries
-from wattledger.statements import with_views
+from wattledger.statements import statements
+
+EXACT = {
+    **statements("wattledger.analytics", "sql/accuracy"),
+    **statements("wattledger.models", "sql/accuracy"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,15 +26,12 @@ def result(spark, folder):
 
 @pytest.fixture(scope="module")
 def exact(folder):
-    return lambda select: run_statement(with_views(select), folder).to_pandas()
+    return lambda name: run_statement(EXACT[name], folder).to_pandas()
 
 
 @pytest.fixture(scope="module")
 def shapes(exact):
-    means = exact(
-        """SELECT meter_id, hour(start_wall) * 2 + minute(start_wall) // 30 AS slot_no,
-        avg(consumption) AS kwh FROM regular_readings GROUP BY ALL"""
-    )
+    means = exact("half_hour_means")
     days = means.pivot(index="meter_id", columns="slot_no", values="kwh").dropna()
     days = days[days.sum(axis=1) > 0]
     return days.div(days.sum(axis=1), axis=0)
@@ -53,11 +55,7 @@ def distances_between(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
 
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(result, exact):
-    groups = exact(
-        """SELECT strftime(start_wall, '%Y-%m') AS month_label,
-        if(is_offpeak, 'offpeak', 'peak') AS band,
-        list(consumption ORDER BY consumption) AS kwh FROM regular_readings GROUP BY ALL"""
-    )
+    groups = exact("sorted_consumption")
     found = matched(result("approx_consumption_quantiles"), groups, ["month_label", "band"])
     for row in found.itertuples():
         assert row.reading_count == len(row.kwh)
@@ -67,15 +65,7 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(result, exact):
 
 
 def test_reporting_meters_are_within_five_percent(result, exact):
-    counts = exact(
-        """WITH seen AS (SELECT utc_date, meter_id, count(*) AS rows FROM versions GROUP BY ALL)
-        SELECT usage_date, sum(rows) FILTER (utc_date = usage_date)::BIGINT AS rows,
-            count(DISTINCT meter_id) FILTER (utc_date = usage_date) AS true_1d,
-            count(DISTINCT meter_id) FILTER (utc_date > usage_date - 7) AS true_7d,
-            count(DISTINCT meter_id) AS true_28d
-        FROM (SELECT DISTINCT utc_date AS usage_date FROM seen)
-        JOIN seen ON utc_date BETWEEN usage_date - 27 AND usage_date GROUP BY ALL"""
-    )
+    counts = exact("exact_reporting_meters")
     days = matched(result("approx_reporting_meters"), counts, ["usage_date"])
     assert (days["row_count"] == days["rows"]).all()
     for span in (1, 7, 28):
@@ -104,53 +94,25 @@ def test_segments_are_settled_and_explain_most_of_the_variation(result, shapes):
 
 
 def test_daily_forecasts_beat_the_mean(result, exact):
-    held_out = exact(
-        """SELECT meter_id, usage_date, total_kwh AS true_kwh,
-            avg(total_kwh) FILTER (age >= 7) OVER meter AS baseline_kwh
-        FROM (
-            SELECT *, max(usage_date) OVER (PARTITION BY meter_id) - usage_date AS age
-            FROM day_totals
-        )
-        WINDOW meter AS (PARTITION BY meter_id)
-        QUALIFY age < 7 AND count(*) FILTER (age >= 7) OVER meter >= 28"""
-    )
+    held_out = exact("held_out_days")
     days = matched(result("forecast_daily_usage"), held_out, ["meter_id", "usage_date"])
     assert error_against_baseline(days, "forecast_kwh") <= 0.95
 
 
 def test_fleet_forecasts_beat_the_mean(result, exact):
-    held_out = exact(
-        """SELECT slot_start, true_kwh, avg(true_kwh) FILTER (NOT is_recent) OVER () AS baseline_kwh
-        FROM (
-            SELECT start_utc AS slot_start, avg(consumption) AS true_kwh,
-                start_utc > max(start_utc) OVER () - INTERVAL 7 DAY AS is_recent
-            FROM regular_readings GROUP BY start_utc
-        ) QUALIFY is_recent"""
-    )
+    held_out = exact("held_out_half_hours")
     slots = matched(result("forecast_fleet_load"), held_out, ["slot_start"])
     assert error_against_baseline(slots, "forecast_kwh") <= 0.5
 
 
 def test_gap_estimates_beat_the_mean(result, exact):
-    wanted = exact(
-        """WITH steps AS (
-            SELECT *, lead(start_utc) OVER (meter ORDER BY start_utc) AS next_start,
-                avg(consumption) FILTER (day(start_utc) <> 15) OVER meter AS usual_kwh
-            FROM regular_readings WINDOW meter AS (PARTITION BY meter_id)
-        )
-        SELECT meter_id, start_utc AS slot_start, consumption AS true_kwh,
-            coalesce(usual_kwh, 0) AS baseline_kwh
-        FROM steps WHERE day(start_utc) = 15
-        UNION ALL
-        SELECT meter_id, unnest(range(end_utc, next_start, INTERVAL 30 MINUTE)), NULL, NULL
-        FROM steps WHERE date_diff('minute', end_utc, next_start) / 30 BETWEEN 5 AND 336"""
-    )
+    wanted = exact("withheld_and_missing_half_hours")
     slots = matched(result("estimate_long_gaps"), wanted, ["meter_id", "slot_start"])
     assert error_against_baseline(slots, "estimated_kwh") <= 0.75
 
 
 def test_meters_with_a_charger_score_higher(result, exact):
-    listed = exact("SELECT meter_id, has_charger FROM meters SEMI JOIN readings USING (meter_id)")
+    listed = exact("charger_answers")
     scores = matched(result("detect_car_chargers"), listed, ["meter_id", "has_charger"])
     assert scores["charger_score"].between(0, 1).all()
     by_answer = scores.groupby("has_charger")["charger_score"]
@@ -159,11 +121,7 @@ def test_meters_with_a_charger_score_higher(result, exact):
 
 
 def test_uses_add_up_and_follow_chargers_and_seasons(result, exact):
-    totals = exact(
-        """SELECT meter_id, usage_date, month(usage_date) AS month, has_charger,
-            sum(consumption) AS kwh
-        FROM readings LEFT JOIN meters USING (meter_id) GROUP BY ALL"""
-    )
+    totals = exact("totals_to_split")
     days = matched(result("split_load_by_use"), totals, ["meter_id", "usage_date"])
     parts = days[["standby_kwh", "heating_kwh", "charging_kwh", "other_kwh"]]
     np.testing.assert_allclose(parts.sum(axis=1), days["kwh"], atol=1e-9)

@@ -1,23 +1,19 @@
 """What the queries return, stated a second time in plain DuckDB SQL.
 
-A package keeps one `sql/<query>.sql` for each of its queries that has an exact result. The
-statements aim to be obviously right rather than fast, and the tests compare the Spark jobs with
-them. They read the input tables and the views in `shared_views.sql`.
+A package keeps one `sql/<query>.sql` for each of its queries that has an exact result, and in
+`sql/accuracy/` the true values that its estimates are scored against. The statements aim to be
+obviously right rather than fast, and the tests compare the Spark jobs with them. They read the
+input tables and the views in `shared_views.sql`.
 """
 
 from importlib.resources import files
 
 
-def with_views(select: str) -> str:
-    """A complete statement from one that reads the shared views."""
-    views = (files("wattledger") / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{select})"
-
-
-def statements(package: str) -> dict[str, str]:
-    """The complete statement for each query of a package, by the query's name."""
+def statements(package: str, folder: str = "sql") -> dict[str, str]:
+    """The complete statement for each file in a folder of a package, by the file's name."""
+    views = (files("wattledger") / "shared_views.sql").read_text("utf-8")
     return {
-        path.name.removesuffix(".sql"): with_views(path.read_text(encoding="utf-8"))
-        for path in sorted((files(package) / "sql").iterdir(), key=lambda path: path.name)
+        path.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{path.read_text('utf-8')})"
+        for path in sorted((files(package) / folder).iterdir(), key=lambda path: path.name)
         if path.name.endswith(".sql")
     }
