@@ -1,8 +1,10 @@
 """Creating a Spark session and running work on it."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,17 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let the Python workers of a single-process session import the library from where it lies.
+
+    On a cluster the library is installed on the executors or shipped with `--py-files`.
+    """
+    if is_single_process(spark):
+        environment = spark.sparkContext.environment
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. What is lost there is recomputed."""

@@ -66,7 +66,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / application / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back, through `spark` if given.
 
     The copy outlives any executor, ends the lineage, and gives the optimizer a true size on which
@@ -74,7 +76,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
