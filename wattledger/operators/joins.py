@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.sources.folders import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 64
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -25,6 +27,29 @@ def salted_join(
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def join_by_size(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, size: str, spread_by: str
+) -> DataFrame:
+    """An 'inner' or 'left' join that salts each key in proportion to its number of rows.
+
+    `lookup` has one row per key, with that number in its column `size`. It is read twice, so it
+    should be stored. Only the `MAX_HOT_KEYS` largest keys are broadcast and salted; any other holds
+    at most that fraction of the rows. Null keys, which match nothing, are spread as well.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(
+        lookup.where(F.col(size) > ROWS_PER_SALT)
+        .orderBy(F.desc(size), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(partitions)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.when(F.col(key).isNull(), partitions).otherwise(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def join_meters(rows: DataFrame, meters: DataFrame, how: str, spread_by: str) -> DataFrame:
     """Give each row the columns of its meter: by broadcast for a small fleet, else salted."""
     if _are_few(meters):
