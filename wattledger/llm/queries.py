@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.llm.decontamination import find_leaks
+from wattledger.llm.languages import identify_languages, learn_profiles
 from wattledger.llm.license_templates import DEFAULT_TEMPLATES, NAMES
 from wattledger.llm.licenses import scan_licenses
+from wattledger.llm.near_duplicates import Similarity, group_near_duplicates
 from wattledger.llm.packing import pack_documents
 from wattledger.llm.quality import assess_quality
 from wattledger.llm.sharding import assign_shards
 from wattledger.llm.tables import read_table
 from wattledger.llm.token_counts import length_histogram
+from wattledger.llm.toxicity import score_toxicity, train_toxicity
 from wattledger.llm.urls import judge_urls, site_rule
 
 SHARDS = 24
@@ -38,6 +42,33 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link takes 85% similarity of three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(words=3, percent=85))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles that have not seen the held-out documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return identify_languages(docs, learn_profiles(docs.where(~_held_out()))).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
     return assess_quality(read_table(spark, data_dir, "documents")).drop("text_hash")
@@ -88,6 +119,19 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and the highest containment."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = F.col("leaks")
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size(leaks) > 0).alias("contaminated"),
+        F.size(leaks).cast("long").alias("n_items"),
+        F.coalesce(F.array_max(leaks["containment"]), F.lit(0.0)).alias("containment"),
+        F.array_join(leaks["item_id"].cast("array<string>"), ",").alias("items"),
+    )
+
+
 def _held_out() -> Column:
     """A fixed fifth of the documents, from which no model learns."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
