@@ -194,7 +194,7 @@ def _measure(text: Column, lang: Column, vocabularies: dict[str, list[str]]) ->
 
 def _references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's mean distributions, in which long and short texts weigh the same."""
-    bins = {"character": len(measures.CHARACTER_CLASSES), "word": rules.common_words + 1}
+    bins = {"character": len(measures.CHARACTER_CLASSES), "word": rules.common_words + 2}
 
     def mean_shares(kind: str) -> Column:
         counts, size = F.col(f"{kind}_counts"), F.col(f"{kind}_total")
