@@ -19,6 +19,8 @@ from wattledger.llm.shingles import GOLDEN
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 BUCKET_BITS = 22
+# A mean also covers this many zero vectors, so that one stray n-gram cannot decide a short text.
+NEUTRAL_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class Bag(NamedTuple):
         entries = known[arrays.spans(arrays.offsets_of(per_word)[self.tokens], sizes)]
         pairs = self.owners.repeat(sizes) << 32 | rows[self.subwords[entries]]
         pairs, counts = np.unique(pairs, return_counts=True)
-        weights = counts / np.bincount(self.owners)[pairs >> 32]
+        weights = counts / (np.bincount(self.owners)[pairs >> 32] + NEUTRAL_WORDS)
         return _Averages(self.size, pairs >> 32, pairs & 0xFFFFFFFF, weights)
 
 

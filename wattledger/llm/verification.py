@@ -56,10 +56,10 @@ def confirm_links(members: DataFrame, percent: int) -> DataFrame:
     if not measured["unsettled"]:
         return links
     crowds = compared.where(F.col("shingles").isNotNull()).withColumnRenamed("node", "doc_id")
-    return links.unionByName(_remaining_links(materialize(_linkable(crowds, percent)), percent))
+    return links.unionByName(_remaining_links(materialize(linkable(crowds, percent)), percent))
 
 
-def _linkable(crowds: DataFrame, percent: int) -> DataFrame:
+def linkable(crowds: DataFrame, percent: int) -> DataFrame:
     """Leave out documents that would fall short even if one partner held all that they share."""
     crowds = crowds.withColumn("set_id", F.xxhash64("doc_id", "shingles"))
     own = (
