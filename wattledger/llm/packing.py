@@ -62,7 +62,7 @@ def pack_documents(
     if not 1 <= context <= MAX_CONTEXT:
         raise ValueError(f"the context must be 1 to {MAX_CONTEXT} tokens")
     cut = _cut_documents(docs, SharedTokenizer(docs.sparkSession, tokenizer_path), context, end_id)
-    pieces = materialize(cut.withColumn("serial", F.monotonically_increasing_id()), None, "zstd")
+    pieces = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
 
     histogram = dict(pieces.groupBy("length").count().collect())
     allowance = max_padding * sum(length * count for length, count in histogram.items())

@@ -15,8 +15,9 @@ from wattledger.llm.arrays import python_texts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level BPE splits a text before merging, and the bytes that it spells as themselves.
-_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text before merging, and the bytes that it spells as themselves. The
+# choices that need no look-ahead form one group, which the matcher then tries in a single step.
+_SPLIT_PATTERN = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
