@@ -123,3 +123,17 @@ def test_heating_is_the_use_that_follows_the_season(spark, readings_of):
     split = end_uses.split_by_use(readings_of({1: history}), frame(spark, "meters", []))
     by_month = dict(rows_of(split.groupBy(F.month("usage_date")).avg("heating_kwh")))
     assert by_month[1] == pytest.approx(6, rel=0.1) and by_month[7] < 0.3
+
+
+def test_history_older_than_twelve_weeks_still_counts(spark):
+    rows = [(1, MONDAY - timedelta(age), 5.0) for age in range(84, 300)] + [(1, MONDAY, 1.0)]
+    totals = frame(spark, "meter_id bigint, usage_date date, total_kwh double", rows)
+    assert rows_of(forecasts.next_days(totals), "forecast_kwh") == [(5,)] * 7
+
+
+def test_clustering_goes_on_until_the_meters_have_settled(spark):
+    points = np.random.default_rng(2).uniform(size=(200, 2))
+    rows = frame(spark, "meter_id bigint, shape array<double>", enumerate(points.tolist()))
+    numbers = np.array(rows_of(shapes.segments(rows, settled=0.99, steps=1), "meter_id", "cluster_no"))[:, 1]
+    means = np.stack([points[numbers == number].mean(0) for number in range(6)])
+    assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(1) == numbers) >= 0.99

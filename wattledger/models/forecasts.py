@@ -1,8 +1,8 @@
 """Week-ahead forecasts of each meter's days and of the average meter's half hours.
 
-A forecast is a weighted median of recent values. A value's weight halves every three weeks, and is
-smaller if it comes from the other type of day, weekday or weekend. Being a median, it is not pulled
-away by a spike, a zeroed day or the odd night of car charging.
+A forecast is a weighted median of all earlier values. A value's weight halves every three weeks, and
+is smaller if it comes from the other type of day, weekday or weekend. Being a median, it is not
+pulled away by a spike, a zeroed day or the odd night of car charging.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,6 @@ from wattledger.operators.joins import salted_join
 from wattledger.sources.folders import materialize
 
 HORIZON_DAYS = 7
-MEMORY_DAYS = 84
 HALF_LIFE_DAYS = 21
 OTHER_DAY_TYPE_WEIGHT = 0.2
 
@@ -71,7 +70,6 @@ def _forecast(history: DataFrame, wanted: DataFrame, series: str) -> DataFrame:
     ends = history.groupBy(series).agg(F.max("usage_date").alias("last_date"))
     medians = (
         salted_join(history, ends, series, "inner", spread_by="usage_date")
-        .where(age < MEMORY_DAYS)
         .withColumn("is_weekend", F.explode(F.lit([False, True])))
         .withColumn("in_upper_half", _in_upper_half(weight, series, "is_weekend"))
         .where("in_upper_half")

@@ -30,24 +30,43 @@ def load_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def segments(shapes: DataFrame, count: int = 6, seed: int = 1) -> DataFrame:
-    """Each meter's `cluster_no` by k-means, and its `distance` from that cluster's mean shape."""
+def segments(
+    shapes: DataFrame, count: int = 6, seed: int = 1, settled: float = 0.95, steps: int = 100
+) -> DataFrame:
+    """Each meter's `cluster_no` by k-means, and its `distance` from that cluster's mean shape.
+
+    At least the share `settled` of the meters have no nearer mean. Until that holds, the fit is
+    repeated with twice as many `steps`; a fit that converges without it is an error.
+    """
     shapes, measured = materialize_and_measure(shapes, meters=F.count("*"))
+    if not measured["meters"]:
+        return shapes.select("meter_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    if measured["meters"]:
+    while True:
         # The default solver fails where there are fewer distinct shapes than clusters.
-        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, solver="row")
-        members = k_means.setPredictionCol("cluster_no").fit(vectors).transform(vectors)
-    else:
-        members = vectors.withColumn("cluster_no", F.lit(0))
+        k_means = KMeans(k=count, seed=seed, maxIter=steps, tol=1e-5, solver="row")
+        model = k_means.setPredictionCol("cluster_no").fit(vectors)
+        members, found = materialize_and_measure(
+            _with_distances(model.transform(vectors)), settled=F.count_if("is_settled")
+        )
+        if found["settled"] >= settled * measured["meters"]:
+            return members.drop("is_settled")
+        if model.summary.numIter < steps:
+            raise ArithmeticError(f"only {found['settled']} meters are nearest their own mean")
+        steps *= 2
 
-    centres = members.groupBy("cluster_no").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    )
-    distance = euclidean_distance(F.col("shape"), F.col("centre"))
-    # There are at most `count` centres.
-    return members.join(F.broadcast(centres), "cluster_no").select(
-        "meter_id", "cluster_no", distance.alias("distance")
+
+def _with_distances(members: DataFrame) -> DataFrame:
+    """Each meter's distance from its cluster's mean, and whether no other mean is nearer."""
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = members.groupBy("cluster_no").agg(mean.alias("centre"))
+    by_number = centres.agg(F.map_from_entries(F.collect_list(F.struct("cluster_no", "centre"))))
+    distances = F.transform_values("centres", lambda _, x: euclidean_distance(F.col("shape"), x))
+    own, least = F.col("distances")[F.col("cluster_no")], F.array_min(F.map_values("distances"))
+    return (
+        members.withColumn("centres", by_number.scalar())
+        .withColumn("distances", distances)
+        .select("meter_id", "cluster_no", own.alias("distance"), (own <= least + 1e-12).alias("is_settled"))
     )
 
 

@@ -43,19 +43,15 @@ def nearest_neighbours(
 def _leaves(points: DataFrame, trees: int, smallest: int, largest: int) -> DataFrame:
     """Each point once per tree, with the `cell` of its leaf."""
     points, measured = materialize_and_measure(points.select("id", "vector"), size=F.count("*"))
-    if measured["size"] <= largest:
-        return points.withColumn("cell", F.lit(0))
-
-    crowded = points.withColumns(
+    cells = points.withColumns(
         {"cell": F.explode(F.sequence(F.lit(1), F.lit(trees))), "size": F.lit(measured["size"])}
     )
-    leaves = crowded.limit(0)
+    leaves, is_crowded = cells.limit(0), F.col("size") > largest
     while measured["size"] > largest:
-        cells = _without_slivers(materialize(_split(crowded, largest)), smallest)
-        cells, measured = materialize_and_measure(cells, size=F.max("size"))
-        leaves = leaves.unionByName(cells.where(F.col("size") <= largest))
-        crowded = cells.where(F.col("size") > largest)
-    return leaves
+        leaves = leaves.unionByName(cells.where(~is_crowded))
+        parts = _without_slivers(materialize(_split(cells.where(is_crowded), largest)), smallest)
+        cells, measured = materialize_and_measure(parts, size=F.max("size"))
+    return leaves.unionByName(cells)
 
 
 def _split(points: DataFrame, largest: int) -> DataFrame:
