@@ -1,5 +1,6 @@
 """The general operators against brute force, with blocks so small that their edges matter."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -12,6 +13,7 @@ from wattledger.analytics.history import reading_revisions
 from wattledger.operators import keyed, sequences
 from wattledger.operators.chains import follow_chains
 from wattledger.operators.components import lowest_connected
+from wattledger.operators.joins import join_by_size
 from wattledger.operators.neighbours import nearest_neighbours
 from wattledger.operators.outliers import clipped_means
 from wattledger.operators.ranking import with_rank_counts
@@ -42,6 +44,17 @@ def test_insert_update_replace_and_merge(spark):
     ]
 
 
+def test_a_hot_key_and_null_keys_are_spread_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(9000).selectExpr("id", "case id % 3 when 0 then 0 when 1 then id end as key")
+    joined = join_by_size(rows, rows.groupBy("key").count(), "key", "left", "count", "id")
+    assert rows_of(joined, "id", "count") == [(n, [3000, 1, None][n % 3]) for n in range(9000)]
+    tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "count")))
+    assert max(tasks.values()) < 900
+
+
 def test_ranges_expand_across_chunks(spark):
     spans = frame(spark, "first bigint, last bigint", [(-4, 5), (9, 9)])
     expanded = sequences.expand_range(spans, "n", F.col("first"), F.col("last"), chunk=3)

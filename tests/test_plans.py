@@ -1,5 +1,7 @@
 """The shape of the plans, which decides how the queries behave on large tables."""
 
+import re
+
 import pytest
 
 from wattledger.analytics import queries
@@ -43,7 +45,9 @@ def test_each_time_is_parsed_once(plan_of, name):
     assert plan_of(name).count("RLIKE") == 2
 
 
-@pytest.mark.parametrize("name", ["range_total", "month_daily_totals", "year_daily_totals"])
+@pytest.mark.parametrize(
+    "name", ["range_total", "month_daily_totals", "year_daily_totals", "daily_summary", "tariff_cost"]
+)
 def test_periods_reach_the_scan(plan_of, name):
     assert "GreaterThanOrEqual(start_time," in plan_of(name)
 
@@ -51,3 +55,9 @@ def test_periods_reach_the_scan(plan_of, name):
 @pytest.mark.parametrize("name", ["monthly_report", "weekly_report", "year_daily_offpeak"])
 def test_simple_sums_shuffle_once(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["tariff_cost", "monthly_bill", "cheapest_tariff"])
+def test_readings_are_summed_per_day_before_any_join(plan_of, name):
+    below_the_joins = plan_of(name).rsplit("Join", 1)[1]
+    assert re.search(r"HashAggregate\(keys=\[meter_id#\w+, usage_date#\w+\]", below_the_joins)

@@ -4,8 +4,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.builders import frame, half_hours, meter_row, raw_rows, reading, rows_of
-from wattledger.analytics import demand, history, intervals, quality, tariffs, trends
+from tests.builders import frame, half_hours, meter_row, raw_rows, reading, rows_of, write_tables
+from wattledger.analytics import demand, history, intervals, quality, queries, tariffs, trends
 from wattledger.operators.readings import current_readings, valid_readings
 
 
@@ -28,6 +28,17 @@ def totals_of(spark):
     return lambda days: frame(spark, schema, [(1, *day) for day in days.items()])
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """The rows of a named query over the given input tables."""
+    return lambda query, **tables: rows_of(query(spark, write_tables(tmp_path, **tables)))
+
+
+def stored(*days: tuple) -> list[tuple]:
+    """Rows of `stored_days` with rising ids, from meter, date, off-peak and total use."""
+    return [(n, meter, day, None, *kwh) for n, (meter, day, *kwh) in enumerate(days)]
+
+
 def test_a_long_reading_overlaps_all_that_it_reaches_and_hides_their_gap(readings_of):
     spans = [(at(0), 120), (at(0, 30), 30), (at(1, 45), 30), (at(2, 15), 15), (at(3), 30)]
     readings = readings_of([reading(1.0, f"{start.isoformat()}Z", n) for start, n in spans])
@@ -116,3 +127,119 @@ def test_exactly_twice_or_half_the_usual_is_not_unusual(totals_of):
     totals = totals_of({date(2022, 1, day): kwh for day, kwh in enumerate(values, 1)})
     unusual = rows_of(trends.unusual_days(totals), "total_kwh", "direction")
     assert unusual == [(4.9, "low"), (20.1, "high")]
+
+
+def test_a_reading_that_ends_in_9999_overlaps_all_later_ones(readings_of):
+    endless = (1.0, "2022-01-01T00:00:00Z", "9999-12-31T00:00:00Z")
+    readings = readings_of([endless, *[reading(1.0, f"{year}-06-01T00:00:00Z") for year in (2022, 9999)]])
+    assert rows_of(intervals.overlapping_pairs(readings)) == [(0, 1, 0, 1800), (0, 2, 0, 1800)]
+
+
+@pytest.mark.parametrize("max_stretches", [1, tariffs.MAX_STRETCHES])
+def test_a_bill_spans_a_price_change_and_a_day_without_a_price(report, monkeypatch, max_stretches):
+    monkeypatch.setattr(tariffs, "MAX_STRETCHES", max_stretches)
+    use = [value for day in (1, 2, 3) for value in half_hours(f"2022-01-0{day}T23:00:00Z", [4, 8])]
+    versions = [
+        (1, "Night", 0.5, 0.25, "23:30:00", "05:00:00", None, date(2022, 1, 2), 1.0),
+        (2, "Night", 1.0, None, None, None, date(2022, 1, 2), date(2022, 1, 2), None),
+    ]
+    tables = {"raw_readings": raw_rows(use), "meters": [meter_row(1, "Night")], "tariffs": versions}
+    assert report(queries.monthly_bill, **tables) == [(1, "2022-01", 2, 1, 36, 5 + 12)]
+
+
+def test_an_account_counts_each_meter_once_per_period(report):
+    december, january = date(2021, 12, 31), date(2022, 1, 1)
+    days = stored((1, december, 9, 9), (1, december, 1, 4), (1, january, 2, 4), (2, january, 1, 8), (3, january, 5, 5))
+    assert report(queries.account_rollup, stored_days=days, meters=[meter_row(1), meter_row(2)]) == [
+        *[(1, period, 1, None, 1, 4, 0.25) for period in ("2021", "2021-12")],
+        *[(1, period, 2, None, 3, 12, 0.25) for period in ("2022", "2022-01")],
+        (1, "all", 2, None, 4, 16, 0.25),
+    ]
+
+
+def test_a_row_may_have_several_faults(report):
+    noon = "2022-01-01T12:00:00Z"
+    # The last time is corrupted on purpose.
+    rows = raw_rows([reading(1.0, noon), reading(-1.0, "2022-01-01T13:00:00+01:00", 0), (-1.0, noon, "")])
+    found = report(queries.reading_quality_report, raw_readings=rows, meters=[meter_row(2)])
+    assert found == [(1, 3, 1, 1, 1, 1, 1), (2, 0, 0, 0, 0, 0, 0)]
+
+
+def test_summer_time_moves_use_and_odd_lengths_escape_the_bands(report):
+    values = [(1.0, "00:30", 30), (2.0, "05:00", 30), (4.0, "23:15", 30), (8.0, "04:00", 20 * 60)]
+    rows = raw_rows(reading(kwh, f"2021-06-01T{at}:00+01:00", n) for kwh, at, n in values)
+    assert report(queries.clock_and_band_audit, raw_readings=rows) == [(1, 1 + 8, 2 + 8, 1, 4, 8)]
+
+
+def test_each_kind_of_disagreement_between_summary_and_archive(report):
+    days = [date(2022, 1, day) for day in (1, 2, 3, 4)]
+    rows = raw_rows(reading(2.0, f"{day}T12:00:00Z") for day in days[:3])
+    summary = stored((1, days[0], 0, 9), (1, days[0], 0, 2.0004), (1, days[1], 0, None), (1, days[3], 0, 1))
+    assert report(queries.reconcile_summary, raw_readings=rows, stored_days=summary) == [
+        (1, days[0], 2, 2.0004, 2, "equal"),
+        (1, days[1], 1, None, 2, "differs"),
+        (1, days[2], 0, None, 2, "not_stored"),
+        (1, days[3], 1, 1, None, "no_readings"),
+    ]
+
+
+def test_only_the_first_arrival_of_a_reading_counts_as_its_delay(report):
+    first, second = half_hours("2022-01-01T00:00:00Z", [1, 1])
+    day = timedelta(days=1)
+    arrivals = [(1, first, at(0, 29) + day), (1, first, at(0) + 9 * day), (1, second, at(0)), (2, first, at(0, 30) + day), (3, first, at(9) + day)]
+    rows = [(n, meter, *values, loaded) for n, (meter, values, loaded) in enumerate(arrivals)]
+    assert report(queries.arrival_delay_report, raw_readings=rows) == [(0, 2, 1, 0.5), (1, 2, 2, 1)]
+
+
+def test_a_profile_keeps_weekends_apart(report):
+    use = {2: 7.0, 3: 1.0, 4: 2.0, 5: 4.0, 6: 13.0}
+    rows = raw_rows(reading(kwh, f"2022-01-0{day}T01:30:00Z") for day, kwh in use.items())
+    assert report(queries.load_profile, raw_readings=rows) == [
+        (1, "weekday", 3, 4, 5, 3),
+        (1, "weekend", 3, 1, 7, 7),
+    ]
+
+
+def test_the_lowest_id_tops_a_half_hour_in_a_tie(report):
+    use = {3: 5.0, 2: 5.0, 1: -1.0}
+    rows = [raw_rows([reading(kwh, "2022-01-01T01:00:00+01:00")], n, n)[0] for n, kwh in use.items()]
+    assert report(queries.fleet_load_curve, raw_readings=rows) == [(at(0), 3, 9, 3, 2)]
+
+
+def test_a_meter_with_under_a_thousandth_of_the_rows_is_not_heavy(report):
+    one = [reading(1.0, "2022-01-01T00:00:00Z")]
+    rows = raw_rows(one * 1994, 1) + raw_rows(one * 5, 2, 3000) + raw_rows(one, 3, 4000)
+    assert report(queries.approx_heavy_meters, raw_readings=rows) == [(1, 1994), (2, 5)]
+
+
+def test_a_session_runs_past_midnight_and_needs_two_half_hours(report):
+    rows = raw_rows(half_hours("2021-12-31T23:30:00Z", [1.5, 2, 3, 1.4, 9]))
+    found = report(queries.high_load_sessions, raw_readings=rows)
+    assert found == [(1, datetime(2021, 12, 31, 23, 30), at(1), 6.5, 3)]
+
+
+def test_twelve_equal_readings_are_stuck_and_eleven_are_not(report):
+    rows = raw_rows(half_hours("2022-01-01T00:00:00Z", [0] * 12 + [2] * 11))
+    assert report(queries.stuck_meter_runs, raw_readings=rows) == [(1, at(0), at(6), 12, 0)]
+
+
+def test_ties_share_a_rank_and_leave_a_gap(report):
+    first, second = date(2022, 1, 1), date(2022, 1, 2)
+    days = stored((1, first, 0, 0.1), (1, second, 0, 0.2), (2, first, 0, 0.3), (3, first, 0, 0.1), (4, first, 0, 9))
+    assert [row[1:] for row in report(queries.monthly_usage_ranking, stored_days=days)] == [
+        (1, 0.3, 2, 0.25),
+        (2, 0.3, 2, 0.25),
+        (3, 0.1, 4, 0),
+        (4, 9, 1, 0.75),
+    ]
+
+
+def test_meters_are_linked_through_a_chain_and_a_serial_that_a_third_share(spark, tmp_path):
+    settings = {n: (f"P{n}", " unknown" if n % 3 == 0 else f"S{n}") for n in range(3, 903)}
+    settings |= {0: ("p4 ", "S5"), 1: ("S7", ""), 2: (None, "")}
+    folder = write_tables(tmp_path, meters=[(n, 1, *x, None, None) for n, x in settings.items()])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert rows_of(queries.linked_meter_groups(session, folder)) == [
+        (n, 0, 3) if n in (0, 4, 5) else (n, 3, 300) if n % 3 == 0 else (n, n, 1) for n in range(903)
+    ]

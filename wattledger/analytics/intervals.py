@@ -8,6 +8,7 @@ from wattledger.functions.times import DAY_SECONDS, SLOT_SECONDS, from_epoch_sec
 from wattledger.operators.readings import forward_readings, regular_readings
 from wattledger.operators.sequences import (
     by_covered_block,
+    expand_range,
     overlapped,
     uncovered_stretches,
     with_trailing,
@@ -55,7 +56,8 @@ def overlapping_pairs(readings: DataFrame) -> DataFrame:
     """The pairs of a meter's readings that share some time, and so count energy twice.
 
     One ordered pass finds the few readings that overlap at all. Each of these then meets only those
-    that start in a half hour it covers, so the work follows the number of true overlaps.
+    that start in a half hour it covers, so the work follows the number of true overlaps. Half hours
+    are listed only for the blocks in which a reading starts, however far away an end lies.
     """
     spans = forward_readings(readings).select("meter_id", "reading_id", "start", "end")
     spans = materialize(overlapped(spans, ["meter_id"], _BLOCK_SECONDS))
@@ -66,8 +68,12 @@ def overlapping_pairs(readings: DataFrame) -> DataFrame:
         F.col("start").alias("later_start"),
         F.col("end").alias("later_end"),
     )
+    occupied = spans.select("meter_id", F.floor(F.col("start") / _BLOCK_SECONDS).alias("block"))
+    pieces = by_covered_block(spans, "block", _BLOCK_SECONDS).join(occupied, occupied.columns, "semi")
+    opens = F.col("block") * _BLOCK_SECONDS
+    first, last = F.greatest("start", opens), F.least("end", opens + _BLOCK_SECONDS) - 1
     return (
-        by_covered_block(spans, "slot", SLOT_SECONDS)
+        expand_range(pieces, "slot", F.floor(first / SLOT_SECONDS), F.floor(last / SLOT_SECONDS))
         .join(later, ["meter_id", "slot"])
         .where((F.col("start") < F.col("later_start")) & (F.col("later_start") < F.col("end")))
         .select(

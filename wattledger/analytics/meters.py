@@ -6,32 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.components import lowest_connected
+from wattledger.operators.joins import join_by_size
+from wattledger.sources.folders import materialize
 
 
 def linked_groups(meters: DataFrame) -> DataFrame:
     """Group the meters joined by any chain of shared supply points or serial numbers.
 
     Each meter is linked only to the lowest meter with the same value, so a value shared by many
-    meters makes as many edges, not their square.
+    meters makes as many edges, not their square. Such values and large groups are salted.
     """
     identities = [
         F.struct(F.lit(name).alias("kind"), _normalised(name).alias("value"))
         for name in ("meter_point", "meter_serial")
     ]
-    values = meters.select("meter_id", F.inline(F.array(*identities))).where(F.col("value") != "")
-    shared = (
-        values.groupBy("kind", "value")
+    values = meters.select("meter_id", F.explode(F.array(*identities)).alias("identity")).where(
+        F.col("identity.value") != ""
+    )
+    shared = materialize(
+        values.groupBy("identity")
         .agg(F.min("meter_id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    roots = lowest_connected(values.join(shared, ["kind", "value"]), "meter_id", "lowest")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
-    return (
-        meters.join(roots.withColumnRenamed("node", "meter_id"), "meter_id", "left")
-        .select("meter_id", F.coalesce("root", "meter_id").alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .select("meter_id", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+    edges = join_by_size(values, shared, "identity", "inner", size="holders", spread_by="meter_id")
+    roots = lowest_connected(edges, "meter_id", "lowest").withColumnRenamed("node", "meter_id")
+    sizes = materialize(roots.groupBy(F.col("root").alias("group_id")).count())
+    members = meters.join(roots, "meter_id", "left").select(
+        "meter_id", F.coalesce("root", "meter_id").alias("group_id")
     )
+    sized = join_by_size(members, sizes, "group_id", "left", size="count", spread_by="meter_id")
+    return sized.select("meter_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
 
 
 def _normalised(name: str) -> Column:

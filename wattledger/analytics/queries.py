@@ -18,6 +18,7 @@ from wattledger.analytics import (
 from wattledger.operators.cursors import latest_ends, next_requests
 from wattledger.operators.days import daily_totals, staged_measure, summarise_days
 from wattledger.operators.readings import (
+    FIRST_DAY,
     calendar_bounds,
     starting_between,
     starting_from,
@@ -35,7 +36,7 @@ _STAGED = ["staged_id", "meter_id", "consumption", "start_wall", "end_wall"]
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's peak, off-peak and total use per local day, each reading counted once."""
-    return summarise_days(Dataset(spark, data_dir).readings())
+    return summarise_days(Dataset(spark, data_dir).readings(FIRST_DAY))
 
 
 def daily_offpeak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,26 +164,26 @@ def linked_meter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's day priced under every tariff valid on it."""
     data = Dataset(spark, data_dir)
-    return tariffs.cost_under_every_tariff(data.readings(), data["tariffs"])
+    return tariffs.cost_under_every_tariff(data.readings(FIRST_DAY), data["tariffs"])
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly bill under its own product, across price changes."""
     data = Dataset(spark, data_dir)
-    days = tariffs.cost_under_own_tariff(data.readings(), data["meters"], data["tariffs"])
+    days = tariffs.cost_under_own_tariff(data.readings(FIRST_DAY), data["meters"], data["tariffs"])
     return tariffs.monthly_bills(days)
 
 
 def cheapest_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product that would have cost each meter least over its history."""
     data = Dataset(spark, data_dir)
-    return tariffs.cheapest_products(data.readings(), data["tariffs"])
+    return tariffs.cheapest_products(data.readings(FIRST_DAY), data["tariffs"])
 
 
 def tariff_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each meter would have saved on the cheapest product instead of its own."""
     data = Dataset(spark, data_dir)
-    return tariffs.switch_savings(data.readings(), data["meters"], data["tariffs"])
+    return tariffs.switch_savings(data.readings(FIRST_DAY), data["meters"], data["tariffs"])
 
 
 def best_offpeak_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """What the use costs: under every tariff, under a meter's own, and at best.
 
-The tariffs are counted, and broadcast if they are few; beyond that they meet the readings in a
-shuffled join. Either way a day's readings are together before they are repeated for each tariff, so
-no shuffle of readings is multiplied by the number of tariffs.
+Readings are first reduced to one row per meter and day, which holds the use inside and outside each
+cheap band. Only those rows meet meters and tariffs, which are broadcast if they are few.
 """
 
 import math
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,21 @@ from wattledger.operators.readings import FIRST_DAY, starting_from
 _PERIOD_DAYS = 32
 _LAST_PERIOD = date(2060, 1, 1)
 
+# Bands on the half hour make no more stretches than this. With more, a day lists its readings.
+MAX_STRETCHES = 48
+
 
 def cost_under_every_tariff(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each meter's day priced under every tariff version that is valid on it."""
-    priced = _priced(_timed(readings).repartition(*DAY_KEY), tariffs, "inner")
+    priced = _priced(_days(readings, tariffs), tariffs, "inner")
     return priced.select(*DAY_KEY, "tariff_id", "low_kwh", "high_kwh", "cost")
 
 
 def cost_under_own_tariff(readings: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each meter's day priced under the newest valid version of its product; null without one."""
     products = meters.select("meter_id", F.col("tariff_name").alias("product"))
-    timed = join_meters(_timed(readings), products, "left", spread_by="usage_date")
-    priced = _priced(timed, tariffs, "left", F.col("product") == F.col("tariff_name"))
+    days = join_meters(_days(readings, tariffs), products, "left", spread_by="usage_date")
+    priced = _priced(days, tariffs, "left", F.col("product") == F.col("tariff_name"))
     costs = priced.select(*DAY_KEY, "total_kwh", "tariff_id", "cost")
     return latest_per_key(costs, DAY_KEY, F.zeroifnull("tariff_id"))
 
@@ -127,7 +130,7 @@ def _offers(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
         F.lit(math.inf).alias("standing_charge"),
     )
     choices = tariffs.unionByName(no_product, allowMissingColumns=True)
-    priced = _priced(_timed(readings).repartition(*DAY_KEY), choices, "inner")
+    priced = _priced(_days(readings, choices), choices, "inner")
     return (
         latest_per_key(priced, [*DAY_KEY, "tariff_name"], "tariff_id")
         .groupBy("meter_id", "tariff_name")
@@ -141,32 +144,50 @@ def _best_offer() -> Column:
     return F.min(F.struct(*rank, "day_count", "cost"))
 
 
-def _timed(readings: DataFrame) -> DataFrame:
-    """The readings that are billed, with the wall-clock date and second of their start."""
-    start = F.col("start_wall")
-    return starting_from(readings).select(
+def _days(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each billed meter-day with its `total_kwh` and its use as `parts`, each a `second` and `kwh`.
+
+    The edges of all bands cut the day into stretches. No band divides a stretch, so its readings
+    are summed under its first second.
+    """
+    start, second, kwh = F.col("start_wall"), F.col("second"), F.col("kwh")
+    timed = starting_from(readings).select(
         "meter_id",
         start.cast("date").alias("usage_date"),
         times.second_of_day(start).alias("second"),
         F.col("consumption").alias("kwh"),
     )
-
-
-def _priced(timed: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
+    clocks = F.array(F.lit(0), *[parse_clock_seconds(F.col(x)) for x in ("band_start", "band_end")])
+    found = tariffs.select(F.explode(clocks)).dropna().distinct().take(MAX_STRETCHES + 1)
+    if len(found) > MAX_STRETCHES:
+        parts = F.collect_list(F.struct(second, kwh))
+    else:
+        edges = sorted({0, times.DAY_SECONDS, *(edge for (edge,) in found)})
+        sums = {a: sum_where((second >= a) & (second < b), kwh) for a, b in pairwise(edges)}
+        parts = F.array(*[F.struct(F.lit(a).alias("second"), x.alias("kwh")) for a, x in sums.items()])
+    return timed.groupBy(*DAY_KEY).agg(F.sum(kwh).alias("total_kwh"), parts.alias("parts"))
+
+
+def _priced(days: DataFrame, tariffs: DataFrame, how: str, *conditions: Column) -> DataFrame:
     """Each day under each version that applies: its use in and outside the band, and its cost."""
-    day, kwh = F.col("usage_date"), F.col("kwh")
+    day = F.col("usage_date")
     applies = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
     matches = [_period(day) == F.col("period"), applies, *conditions]
-    is_cheap = in_band(F.col("second"), F.col("cheap_from"), F.col("cheap_until"))
-    rate = F.when(is_cheap, F.col("low_rate")).otherwise(F.col("high_rate"))
+
+    def use(cheap: bool) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            is_cheap = in_band(part["second"], F.col("cheap_from"), F.col("cheap_until"))
+            return F.when(is_cheap == cheap, total + part["kwh"]).otherwise(total)
+
+        return F.aggregate("parts", F.lit(0.0), add)
+
+    energy = F.col("low_kwh") * F.col("low_rate") + F.col("high_kwh") * F.col("high_rate")
     return (
-        timed.join(broadcast_if_few(_rates(tariffs)), matches, how)
-        .groupBy(*DAY_KEY, "tariff_id", "tariff_name")
-        .agg(
-            sum_where(is_cheap, kwh).alias("low_kwh"),
-            sum_where(~is_cheap, kwh).alias("high_kwh"),
-            F.sum(kwh).alias("total_kwh"),
-            (F.sum(kwh * rate) + F.max("standing_charge")).alias("cost"),
+        days.join(broadcast_if_few(_rates(tariffs)), matches, how)
+        .withColumns({"low_kwh": use(cheap=True), "high_kwh": use(cheap=False)})
+        .select(
+            *(*DAY_KEY, "tariff_id", "tariff_name", "low_kwh", "high_kwh", "total_kwh"),
+            (energy + F.col("standing_charge")).alias("cost"),
         )
     )
 

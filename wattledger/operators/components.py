@@ -2,13 +2,15 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of edges never grows, long chains shrink geometrically, and
-a node's neighbours are only ever reduced to their minimum, never gathered.
+a node's neighbours are only ever reduced to their minimum, never gathered. Joins on a node are
+salted by its number of edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.sources.folders import materialize_and_measure
+from wattledger.operators.joins import join_by_size
+from wattledger.sources.folders import materialize, materialize_and_measure
 
 
 def lowest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -21,7 +23,7 @@ def lowest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
     previous = None
     while state["edges"] and state != previous:
         previous = state
-        edges, state = _store(_small_star(_large_star(edges)))
+        edges, state = _store(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -33,13 +35,15 @@ def _store(edges: DataFrame) -> tuple[DataFrame, dict]:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    linked = edges.join(lowest.withColumnRenamed("high", "low"), "low", "left")
-    return linked.select("high", F.coalesce("lowest", "low").alias("low"))
+    neighbours = edges.select("low", F.col("low").alias("other")).union(edges.select("high", "low"))
+    nodes = neighbours.groupBy("low").agg(F.min("other").alias("lowest"), F.count("*").alias("edges"))
+    linked = join_by_size(edges, materialize(nodes), "low", "inner", size="edges", spread_by="high")
+    return linked.select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    nodes = edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("edges"))
+    linked = join_by_size(edges, materialize(nodes), "high", "inner", size="edges", spread_by="low")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+    return linked.select(moved.alias("high"), F.col("lowest").alias("low"))

@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.sources.folders import materialize
+from wattledger.sources.folders import materialize_and_measure
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 64
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few. More are shuffled as usual."""
-    return F.broadcast(rows) if _are_few(rows) else rows
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few. Unless `count` is given, that takes a job."""
+    return F.broadcast(rows) if _are_few(rows, count) else rows
+
+
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, and mark them for broadcast if they turn out to be few."""
+    stored, measured = materialize_and_measure(rows, count=F.count("*"))
+    return broadcast_if_few(stored, measured["count"])
 
 
 def salted_join(
@@ -50,18 +56,25 @@ def join_by_size(
     return joined.drop("_salt")
 
 
-def join_meters(rows: DataFrame, meters: DataFrame, how: str, spread_by: str) -> DataFrame:
+def join_meters(
+    rows: DataFrame, meters: DataFrame, how: str, spread_by: str, count: int | None = None
+) -> DataFrame:
     """Give each row the columns of its meter: by broadcast for a small fleet, else salted."""
-    if _are_few(meters):
+    if _are_few(meters, count):
         return rows.join(F.broadcast(meters), "meter_id", how)
     return salted_join(rows, meters, "meter_id", how, spread_by)
 
 
 def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than `limit` rows, ready to be joined; None if there are none."""
-    found = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    return None if found.isEmpty() else broadcast_if_few(materialize(found))
+    found, measured = materialize_and_measure(
+        rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys), count=F.count("*")
+    )
+    return broadcast_if_few(found, measured["count"]) if measured["count"] else None
 
 
-def _are_few(rows: DataFrame) -> bool:
-    return rows.count() <= MAX_BROADCAST_ROWS
+def _are_few(rows: DataFrame, count: int | None) -> bool:
+    """Counting stops at the limit, so a large table is not scanned for it."""
+    if count is None:
+        return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
+    return count <= MAX_BROADCAST_ROWS

@@ -103,6 +103,22 @@ def overlapped(intervals: DataFrame, keys: Sequence[str], block_width: int) -> D
     return pieces.where("_shares").select(*intervals.columns).distinct()
 
 
+def clear_of(
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], length: int, per_block: int = 2048
+) -> DataFrame:
+    """The rows, each `length` long from `start`, that share no time with an interval of their key.
+
+    With every interval [`start`, `end`) begun one length earlier, only a row's start matters.
+    """
+    width, own = length * per_block, F.struct(*rows.columns).alias("_row")
+    widened = intervals.select(*keys, (F.col("start") - length + 1).alias("start"), "end")
+    points = rows.select(*keys, "start", own, F.floor(F.col("start") / width).alias(BLOCK))
+    timeline = by_covered_block(widened, BLOCK, width).unionByName(points, allowMissingColumns=True)
+    reached = F.max("end").over(Window.partitionBy(*keys, BLOCK).orderBy("start"))
+    is_clear = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.col("_row").isNotNull()
+    return timeline.withColumn("_clear", is_clear).where("_clear").select("_row.*")
+
+
 def uncovered_stretches(intervals: DataFrame, keys: Sequence[str], block_width: int) -> DataFrame:
     """The maximal stretches between a key's intervals [`start`, `end`) that none of them covers.
 

@@ -1,5 +1,7 @@
 """The input tables: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.days import current_days
@@ -52,9 +54,13 @@ class Dataset:
         """Every archived row with valid times, on both clocks; repeated readings stay."""
         return valid_readings(self["raw_readings"])
 
-    def readings(self) -> DataFrame:
-        """The latest version of each reading."""
-        return current_readings(self["raw_readings"])
+    def readings(self, since: date | None = None) -> DataFrame:
+        """The latest version of each reading. Those well before `since` are skipped in the scan."""
+        raw = self["raw_readings"]
+        if since:
+            # Two spellings of one instant are less than two days apart.
+            raw = raw.where(raw["start_time"] >= (since - timedelta(days=2)).isoformat())
+        return current_readings(raw)
 
     def days(self) -> DataFrame:
         """The latest stored summary row of each meter and date."""
