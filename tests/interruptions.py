@@ -14,25 +14,15 @@ def run_with_stops(job: Callable[[], object]) -> int:
     It is stopped the first time it writes to each table, with the files in place but not yet marked
     as finished, and the first time it is about to empty one.
     """
-    save, clear, stopped_at = Table._save, Table.clear, set()
+    finish, stopped_at = Table._finish, set()
 
-    def stop_once(place: tuple, before: Callable[[], object] = lambda: None) -> None:
-        if place not in stopped_at:
+    def failing_finish(table, batch):
+        if (place := (table.spec.name, batch.mode)) not in stopped_at:
             stopped_at.add(place)
-            before()
             raise RuntimeError(STOP)
+        finish(table, batch)
 
-    def failing_save(table, writer, write):
-        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        path = (table.folder / write.name).path
-        stop_once((table.spec.name, write.mode), lambda: unmarked.mode("append").parquet(path))
-        save(table, writer, write)
-
-    def failing_clear(table):
-        stop_once((table.spec.name, "clear"))
-        clear(table)
-
-    with patch.object(Table, "_save", failing_save), patch.object(Table, "clear", failing_clear):
+    with patch.object(Table, "_finish", failing_finish):
         while True:
             try:
                 job()

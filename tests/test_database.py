@@ -1,12 +1,14 @@
 """JDBC tables, against the in-process Derby that ships with Spark."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import frame, ramp_day, rows_of
-from wattledger.plans import migrations
+from tests.builders import frame, ramp_day, rows_of, staged_rows
+from tests.interruptions import run_with_stops
+from wattledger.plans import cursors, exchange, staged
 from wattledger.sources.database import SETTINGS, Database
 
 
@@ -33,6 +35,50 @@ def test_ids_values_and_clock_change_hours_survive(spark, database, machine_in_l
     readings = frame(spark, "staged_readings", rows)
     database.create_table("readings", readings, required=readings.columns)
     assert rows_of(database.read_table("readings", readings.schema, "staged_id")) == rows
+    assert dict(spark.read.jdbc(database.url, "readings").dtypes)["end_time"] == "timestamp"
+
+
+def test_a_table_that_exists_takes_new_rows_once_even_if_tasks_repeat(spark, database):
+    schema, save = "id int, note string, seen timestamp_ntz", Database._save
+    rows = [(1, None, None), (2, "é", datetime(2022, 1, 1)), (2, "é", datetime(2022, 1, 1))]
+
+    def save_twice(*args, **options):
+        for _ in range(1 + (options.get("mode") == "append")):
+            save(*args, **options)
+
+    database.replace_rows("report", frame(spark, schema, [(9, "yesterday", None)]))
+    with patch.object(Database, "_save", save_twice):
+        database.replace_rows("report", report := frame(spark, schema, rows))
+    assert rows_of(database.read_table("report", report.schema, "id")) == rows
+
+
+def test_a_published_summary_is_changed_in_place(spark, database):
+    first, second, third = (date(2022, 1, day) for day in (1, 2, 3))
+    untouched = [(3, 1, second, 1, 1, 2), (4, 1, second, None, 1, 2), (5, 1, None, 1, 1, 2)]
+    stored = [(1, 1, first, 1, 1, 2), (2, 1, first, None, 1, 2), *untouched]
+    database.create_table("daily", frame(spark, "stored_days", stored))
+    days = frame(spark, "stored_days", [(0, 1, first, 7, 2, 9), (0, 1, third, 4, 0, 4)])
+
+    exchange.publish_summary(database, days)
+    *kept, (new_id, *inserted) = published = rows_of(exchange.published_summary(database))
+    assert kept == [(2, 1, first, 7, 2, 9), *untouched]
+    assert new_id > 5 and inserted == [1, third, 4, 0, 4]
+    exchange.publish_summary(database, days)
+    assert rows_of(exchange.published_summary(database)) == published
+
+
+def test_an_installation_is_taken_over_once_and_carries_on(spark, database, store):
+    waiting = staged_rows(ramp_day()[:2])
+    archived = [(n, meter, kwh, end) for n, meter, kwh, _, end in waiting]
+    database.create_table("wall_staging", frame(spark, "staged_readings", waiting))
+    database.create_table("end_archive", frame(spark, "end_readings", archived))
+    database.create_table("daily", frame(spark, "stored_days", [(1, 1, None, 1, 1, 2)]))
+
+    run_with_stops(lambda: exchange.import_installation(store, database))
+    exchange.import_installation(store, database)
+    staged.archive_staged(store)
+    assert (rows_of(store.wall_staging.read()), rows_of(store.end_archive.read())) == (waiting, archived)
+    assert rows_of(cursors.end_cursors(store).rows) == [(1, datetime(2022, 1, 1, 1))]
 
 
 def test_required_columns_refuse_nulls(spark, database):
@@ -68,7 +114,7 @@ def test_a_loggers_history_joins_a_store_once(spark, database, store):
     database.create_table("sData", summary)
 
     for _ in range(2):
-        migrations.import_logged(store, database, 7, ["raw_archive", "end_archive", "daily"])
+        exchange.import_logged(store, database, 7, ["raw_archive", "end_archive", "daily"])
     assert rows_of(store.raw_archive.read(), "consumption", "start_time", "end_time") == ramp_day()
     assert rows_of(store.end_archive.read())[0] == (0, 7, 1, datetime(2022, 1, 1, 0, 30))
     assert rows_of(store.days()) == [(7, date(2021, 12, 31), 5, None, 6)]

@@ -1,6 +1,7 @@
 """The batch jobs: what they leave in a store, after stops and after running twice."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -17,8 +18,18 @@ from tests.builders import (
     staged_rows,
 )
 from tests.interruptions import run_with_stops
+from wattledger.functions.bands import Bands
 from wattledger.operators.days import DAY_KEY, MEASURES
-from wattledger.plans import archive, ingest, migrations, rebuild, refresh, staged, update
+from wattledger.plans import (
+    archive,
+    cursors,
+    ingest,
+    migrations,
+    rebuild,
+    retention,
+    staged,
+    update,
+)
 from wattledger.sources import page_files
 
 NEW_YEAR = date(2022, 1, 1)
@@ -74,7 +85,7 @@ def test_update_completes_a_day_that_was_split_inside_the_offpeak_band(spark, st
 def test_cursors_follow_the_archive_forward_and_back(spark, store):
     def cursors_after(rows):
         archive.compact_archive(store, frame(spark, "raw_readings", rows))
-        return rows_of(refresh.current_cursors(store))
+        return rows_of(cursors.current_cursors(store).rows)
 
     one, two = datetime(2022, 1, 1, 1), datetime(2022, 1, 1, 2)
     assert cursors_after(raw_rows(RAMP[:2], 1) + raw_rows(RAMP[:2], 2)) == [(1, one), (2, one)]
@@ -212,3 +223,53 @@ def test_migration_sets_aside_what_it_cannot_place(spark, store, with_summary):
     assert rows_of(store.archive.read(), "start_utc") == [(datetime(2021, 5, 31, 23, 30),)]
     waiting = store.table(migrations.RECOVERED_ARCHIVE).read(["ambiguous", "nonexistent"])
     assert rows_of(waiting, "archive_id", "status") == [(1, "ambiguous"), (2, "nonexistent")]
+
+
+def test_a_repeated_update_writes_nothing_and_a_late_reading_one_day(spark, store):
+    pages = pages_of(spark, body(RAMP[1:] + ramp_day("2022-01-02") + ramp_day("2022-01-03")))
+    update.update(store, pages)
+    files = sorted(Path(store.location.path).rglob("*"))
+    update.update(store, pages)
+    assert sorted(Path(store.location.path).rglob("*")) == files
+
+    before = store.daily.version()
+    update.apply_late_corrections(store, pages_of(spark, body(RAMP[:1]), first_id=2))
+    assert rows_of(store.daily.read(after=before), *DAY_KEY, *MEASURES) == [WHOLE_DAY]
+
+
+def test_reloading_from_a_date_restates_under_another_band(spark, store, with_summary):
+    second = ramp_day("2022-01-02")
+    archive.compact_archive(store, frame(spark, "raw_readings", raw_rows(second[40:])))
+    pages, bands = pages_of(spark, body(RAMP + second[:40])), Bands.offpeak("23:30-01:00")
+    update.update(store, pages)
+
+    run_with_stops(lambda: update.reload_from(store, pages, date(2022, 1, 2), bands))
+    written = [table.live() for table in store.tables.values()]
+    update.reload_from(store, pages, date(2022, 1, 2), bands)
+    assert [table.live() for table in store.tables.values()] == written
+    restated = (1, date(2022, 1, 2), 1125, 51, 1176)
+    assert summary_rows(store) == [(1, NEW_YEAR, 5, 1, 6), restated, OTHER_METER]
+
+
+def test_expiry_loses_neither_energy_nor_cursors(spark, store):
+    respelled = [reading(7.0, "2022-01-02T00:30:00+01:00"), reading(50.0, "2022-01-01T23:30:00Z")]
+    rows = raw_rows([*RAMP, *respelled, BAD_RESULTS[1]]) + raw_rows(reversed(respelled), 2, 100)
+    store.raw_archive.append(frame(spark, "raw_readings", rows))
+    assert stop_and_repeat(lambda: retention.expire_readings(store, date(2022, 1, 2))) == 2
+    assert rows_of(retention.retention_accounts(store)) == [
+        (1, 50, 1, 1, 1178, 0, datetime(2022, 1, 2)),
+        (2, 0, 2, 0, 0, 7, datetime(2022, 1, 2)),
+    ]
+
+
+def test_end_only_readings_fill_only_what_the_older_archive_leaves_open(spark, store):
+    raw = raw_rows([RAMP[0], reading(5.0, "2022-01-01T00:45:00Z", 15)])
+    ends = [(n, 1, 9.0 + n, datetime.fromisoformat(RAMP[slot][2][:19])) for n, slot in enumerate([0, 1, 2, 2])]
+    for _ in range(2):
+        migrations.merge_archives(store, frame(spark, "raw_readings", raw), frame(spark, "end_readings", ends))
+    merged = store.table(migrations.MERGED_ARCHIVE).read()
+    assert rows_of(merged, "consumption", "origin", "disputed_kwh") == [
+        (1, "raw_readings", 9),
+        (5, "raw_readings", None),
+        (12, "end_readings", None),
+    ]

@@ -62,6 +62,23 @@ def test_a_broken_walk_does_not_move_the_cursor(store, meters):
     ]
 
 
+def test_a_stopped_fetch_keeps_its_finished_slices(spark, store, monkeypatch):
+    monkeypatch.setattr(fetch, "WALKS_PER_SLICE", 4)
+    meters = frame(spark, "meters", [meter_row(n) for n in range(8)])
+    service = answering({history_url(n, FROM_THE_START): body(RAMP[:1]) for n in range(8)})
+
+    def first_slice_only(*args):
+        if not store.responses.is_blank():
+            raise InterruptedError
+        return service.fetch(*args)
+
+    with pytest.raises(InterruptedError):
+        fetch.fetch_new(store, meters, Mock(root=service.root, fetch=first_slice_only))
+    assert 0 < store.responses.size() < 8
+    assert rows_of(fetch.fetch_new(store, meters, service), "meter_id") == [(n,) for n in range(8)]
+    assert store.responses.read().select("page_id").distinct().count() == 8
+
+
 def test_gaps_are_fetched_again(spark, store, meters):
     archive.compact_archive(store, frame(spark, "raw_readings", raw_rows(RAMP[:2] + RAMP[4:])))
     gap = "?period_from=2022-01-01T01%3A00%3A00Z&period_to=2022-01-01T02%3A00%3A00Z"

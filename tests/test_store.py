@@ -3,16 +3,16 @@
 import shutil
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import body, frame, page_row, ramp_day, raw_rows, rows_of
+from tests.builders import body, frame, page_row, ramp_day, raw_rows, rows_of, staged_rows
 from tests.interruptions import run_with_stops
-from wattledger.plans import archive, backups, ingest, update
-from wattledger.sources.folders import scratch_folder
+from wattledger.plans import archive, backups, ingest, staged, update
+from wattledger.sources.folders import Folder, scratch_folder
 from wattledger.sources.store import Store
 from wattledger.sources.table import Step
 
@@ -57,22 +57,41 @@ def test_a_step_is_taken_once(store, days):
     assert totals_in(store.daily.read()) == [(JANUARY, 1), (JANUARY, 2)]
 
 
-def test_a_rewrite_touches_only_its_months(store, days):
+def test_a_rewrite_writes_only_its_keys(store, days):
     store.daily.replace(days((None, 0.0), (JANUARY, 1.0), (FEBRUARY, 2.0)))
     before = store.daily.read()
     store.daily.rewrite(days((FEBRUARY, 0.0)), lambda rows: rows.limit(0))
     assert totals_in(store.daily.read()) == [(None, 0), (JANUARY, 1)]
     assert before.count() == 3
-    assert [Path(path).name for path in store.superseded()] == ["part=202202"]
+    assert [batch.rows for batch in store.daily.batches()] == [3, 1]
+
+
+def test_a_put_replaces_earlier_rows_of_its_keys_but_not_later_ones(store, days):
+    store.daily.append(days((JANUARY, 1.0), (JANUARY, 2.0), (FEBRUARY, 3.0)))
+    store.daily.put(days((JANUARY, 4.0)))
+    store.daily.append(days((JANUARY, 5.0)))
+    assert totals_in(store.daily.read()) == [(JANUARY, 4), (JANUARY, 5), (FEBRUARY, 3)]
 
 
 def test_reading_near_some_dates_skips_the_others(store, days):
-    store.daily.replace(days((JANUARY, 1.0), (date(2022, 1, 11), 2.0), (FEBRUARY, 3.0)))
-    near = store.daily.read_near(days((JANUARY, 0.0)))
-    assert totals_in(near) == [(JANUARY, 1)]
+    first, between, last = (date(2022, 1, day) for day in (10, 11, 12))
+    store.daily.replace(days((first, 1.0), (between, 2.0), (last, 3.0)))
+    store.daily.append(days((FEBRUARY, 4.0)))
+    near = store.daily.read_near(days((first, 0.0), (last, 0.0)))
+    assert totals_in(near) == [(first, 1), (last, 3)]
     assert all("part=202201" in path for path in near.inputFiles())
 
 
+def test_a_long_history_of_writes_is_listed_once(spark, store, days):
+    for position in range(1, 51):
+        store.daily.record(Step("job", position))
+    daily = Store(spark, store.location.path).daily
+    with patch.object(Folder, "glob", autospec=True, side_effect=Folder.glob) as listings:
+        daily.put(days((JANUARY, 1.0)), Step("job", 51))
+        assert (daily.position("job"), totals_in(daily.read())) == (51, [(JANUARY, 1)])
+    assert listings.call_count == 1
+
+
 def test_files_are_sorted_by_date(store, days):
     dates = [date(2022, 1, day) for day in range(1, 29)]
     store.daily.replace(days(*[(day, 1.0) for day in reversed(dates)]))
@@ -96,6 +115,7 @@ def test_a_store_carries_on_without_its_superseded_folders(spark, store, tmp_pat
     superseded = store.superseded()
     assert {Path(path).relative_to(store.location.path).parts[0] for path in superseded} == {
         "archive",
+        "daily",
         "inbox",
         "staging",
     }
@@ -157,6 +177,55 @@ def test_a_restored_archive_takes_further_corrections(spark, store, tmp_path):
         correct(store, kwh)
     backups.backup(store, str(tmp_path / "copies"))
     other = Store(spark, str(tmp_path / "other"))
-    backups.restore(other, str(tmp_path / "copies"), ["archive"])
+    backups.roll_back(other, str(tmp_path / "copies"))
     correct(other, 4)
     assert rows_of(other.readings(), "consumption") == [(4,)]
+
+
+def test_pages_taken_after_a_backup_are_taken_again(spark, store):
+    morning, evening = (
+        frame(spark, "api_pages", [page_row(n, body(half))])
+        for n, half in enumerate([ramp_day()[:24], ramp_day()[24:]])
+    )
+    update.update(store, morning)
+    copy = backups.backup(store)
+    update.update(store, evening)
+
+    files = sorted(Path(copy.folder.path).rglob("*"))
+    with patch.object(Folder, "touch", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        backups.roll_back(store)
+    assert totals_in(Store(spark, store.location.path).days()) == [(date(2022, 1, 1), 1176)]
+    backups.roll_back(store)
+    assert totals_in(store.days()) == [(date(2022, 1, 1), 300)]
+    assert sorted(Path(copy.folder.path).rglob("*")) == files
+
+    update.update(store, morning.union(evening))
+    assert store.archive.read().count() == 48
+    assert totals_in(store.days()) == [(date(2022, 1, 1), 1176)]
+
+
+def test_rows_archived_before_a_backup_are_not_archived_again(spark, store):
+    store.wall_staging.append(frame(spark, "staged_readings", staged_rows(ramp_day())))
+    staged.archive_staged(store)
+    backups.backup(store)
+    with pytest.raises(ValueError, match="whole store"):
+        backups.restore(store, tables=["wall_staging", "end_archive"])
+    backups.roll_back(store)
+    staged.archive_staged(store)
+    assert store.end_archive.read().count() == 48
+
+
+def test_a_trimmed_page_can_still_bring_its_corrections(spark, store):
+    day = ramp_day()
+    archive.compact_archive(store, frame(spark, "raw_readings", raw_rows(day[1:])))
+    late = frame(spark, "api_pages", [page_row(1, body([day[0], (12.0, *day[1][1:])]))])
+    update.update(store, late)
+    ingest.trim_inbox(store)
+    assert store.inbox.read(["ok"]).isEmpty()
+    assert update.apply_late_corrections(store, late).count() == 2
+
+    # Corrections are now a job in use, so a trim waits for them.
+    later = frame(spark, "api_pages", [page_row(2, body([(13.0, *day[2][1:])]))])
+    update.update(store, later)
+    ingest.trim_inbox(store)
+    assert rows_of(update.apply_late_corrections(store, later.limit(0)), "new_kwh") == [(13,)]

@@ -109,7 +109,7 @@ def test_cursors_never_move_back(spark, store, landing):
         raw.add(rows)
         run_with_stops(lambda: aggregates.keep_cursors(store, raw.stream).awaitTermination())
     meters = frame(spark, "meters", [meter_row(4)])
-    found = aggregates.freshness(store.table(aggregates.CURSORS).read(), meters)
+    found = aggregates.freshness(store.table(aggregates.LATEST_ARRIVALS).read(), meters)
     assert rows_of(found, "meter_id", "is_silent") == [(1, False), (2, False), (3, True), (4, True)]
 
 

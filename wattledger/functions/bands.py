@@ -1,7 +1,7 @@
 """The peak and off-peak bands of the day."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 CLOCK_PATTERN = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
-def in_band(time: Column, start: Column, end: Column) -> Column:
+def in_band(clock: Column, start: Column, end: Column) -> Column:
     """Whether a time of day is in [start, end). The band wraps midnight if it ends first."""
-    return F.when(start <= end, (time >= start) & (time < end)).otherwise(
-        (time >= start) | (time < end)
+    return F.when(start <= end, (clock >= start) & (clock < end)).otherwise(
+        (clock >= start) | (clock < end)
     )
 
 
@@ -41,6 +41,13 @@ class Bands:
         if self.offpeak_start > self.offpeak_end and self.peak_end is not None:
             raise ValueError("an off-peak band that wraps midnight needs peak_end=None")
 
+    @classmethod
+    def offpeak(cls, span: str) -> "Bands":
+        """The bands in which a span such as '23:30-05:30' is off-peak and all else is peak."""
+        start, end = map(time.fromisoformat, span.split("-"))
+        edges = [timedelta(hours=x.hour, minutes=x.minute, seconds=x.second) for x in (start, end)]
+        return cls(*edges, peak_end=None)
+
     def is_offpeak(self, start: Column) -> Column:
         """Whether a reading that starts at this time of day is off-peak."""
         return in_band(start, F.lit(self.offpeak_start), F.lit(self.offpeak_end))

@@ -9,6 +9,11 @@ def comparable(value: Column) -> Column:
     return F.round(value, 6)
 
 
+def same_sum(left: Column, right: Column) -> Column:
+    """Whether two sums differ by no more than the order of adding can explain."""
+    return F.abs(left - right) <= 1e-12 * F.greatest(F.abs(left), F.lit(1e3))
+
+
 def share(part: Column, whole: Column) -> Column:
     """`part / whole`; null unless the whole is positive."""
     return F.when(whole > 0, F.try_divide(part, whole))

@@ -58,6 +58,12 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(timestamp(date(1970, 1, 1)), moment)
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the same clock."""
+    seconds = (moment - timestamp(date(1970, 1, 1))).cast("decimal(18,6)")
+    return (seconds * 10**6).cast("bigint")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The inverse of `epoch_seconds`."""
     return timestamp(date(1970, 1, 1)) + duration(seconds=1) * seconds

@@ -1,5 +1,7 @@
 """Cursors: how far each meter's readings have been fetched."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from wattledger.operators.joins import join_meters
 from wattledger.operators.readings import FIRST_DAY, Clock
 
 
+class Cursors(NamedTuple):
+    """Each `meter_id` with its `cursor`, and at most how many there are."""
+
+    rows: DataFrame
+    size: int
+
+
 def latest_ends(archive: DataFrame, end: str) -> DataFrame:
     """Each meter's `cursor`: the greatest value of its column `end`."""
     return archive.groupBy("meter_id").agg(F.max(end).alias("cursor"))
@@ -24,14 +33,14 @@ def next_requests(meters: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
-def from_cursor(readings: DataFrame, cursors: DataFrame, clock: Clock = "utc") -> DataFrame:
+def from_cursor(readings: DataFrame, cursors: Cursors, clock: Clock = "utc") -> DataFrame:
     """The new readings: those starting from their meter's cursor, or else from the first day."""
     start = f"start_{clock}"
-    is_new = F.col(start) >= F.coalesce("cursor", timestamp(FIRST_DAY))
-    return join_meters(readings, cursors, "left", start).where(is_new).drop("cursor")
+    joined = join_meters(readings, cursors.rows, "left", start, cursors.size)
+    return joined.where(F.col(start) >= F.coalesce("cursor", timestamp(FIRST_DAY))).drop("cursor")
 
 
-def before_cursor(readings: DataFrame, cursors: DataFrame) -> DataFrame:
+def before_cursor(readings: DataFrame, cursors: Cursors) -> DataFrame:
     """The readings that start before their meter's UTC cursor, which an update passes over."""
-    is_old = F.col("start_utc") < F.col("cursor")
-    return join_meters(readings, cursors, "inner", "start_utc").where(is_old).drop("cursor")
+    joined = join_meters(readings, cursors.rows, "inner", "start_utc", cursors.size)
+    return joined.where(F.col("start_utc") < F.col("cursor")).drop("cursor")

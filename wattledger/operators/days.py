@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.bands import STANDARD_BANDS, Bands
+from wattledger.functions.numbers import same_sum
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import FIRST_DAY, Clock, starting_from, wall_readings, with_bands
 
@@ -62,6 +63,17 @@ def current_days(stored: DataFrame, order: Sequence[Column | str] = ("row_id",))
     return latest_per_key(stored.where(F.col("usage_date").isNotNull()), DAY_KEY, *order)
 
 
+def changed_days(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days that are not yet stored as a single row with the same figures."""
+    held = stored.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("_rows"), *[F.max(name).alias(f"_{name}") for name in MEASURES]
+    )
+    is_stored = F.col("_rows") == 1
+    for name in MEASURES:
+        is_stored &= same_sum(F.col(name), F.col(f"_{name}"))
+    return days.join(held, DAY_KEY, "left").where(~is_stored.eqNullSafe(True)).select(*days.columns)
+
+
 def daily_totals(days: DataFrame) -> DataFrame:
     """The days that have a total, with that total alone."""
     return days.where(F.col("total_kwh").isNotNull()).select(*DAY_KEY, "total_kwh")

@@ -5,8 +5,7 @@ not as much as the months it touches. Readers take the latest version of each re
 `consolidate` drops the others from time to time.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,42 +26,48 @@ from wattledger.sources.table import Step, Table
 _VERSION = {"page_id": "bigint", "item_no": "int", "reading_id": "bigint"}
 
 
-@contextmanager
-def changes_to(archive: Table, versions: DataFrame, job: str) -> Iterator[DataFrame]:
-    """The rows to append so that the archive holds the newest of its own versions and these.
+def newest_versions(versions: DataFrame, *carried: str) -> DataFrame:
+    """One row per reading, with the `copy_count` and the latest end `cursor_utc` of its versions.
 
     `versions` are typed readings with a `reading_id`, or with `page_id` and `item_no`.
     """
     given = [name for name in _VERSION if name in versions.columns]
-    absent = {name: F.lit(None).cast(kind) for name, kind in _VERSION.items() if name not in given}
-    newest = latest_per_key(
-        versions.select(*READING_COLUMNS, *given),
+    return latest_per_key(
+        versions.select(*READING_COLUMNS, *given, *carried),
         READING_KEY,
         *given,
         copy_count=F.count("*"),
         cursor_utc=F.max("end_utc"),
-    ).withColumns({**absent, "changed_by": F.lit(job)})
-
-    if archive.is_blank():
-        yield newest.withColumn("replaced_kwh", F.lit(None).cast("double"))
-        return
-    with cached(newest):
-        rivals = archive.read_near(newest).join(newest, READING_KEY, "left_semi")
-        held = latest_per_key(rivals, READING_KEY, "revision").select(
-            *READING_KEY,
-            F.struct(*_VERSION).alias("held_version"),
-            F.col("consumption").alias("replaced_kwh"),
-            F.col("start_wall").cast("date").alias("replaced_date"),
-        )
-        is_newer = F.col("held_version").isNull() | (F.struct(*_VERSION) > F.col("held_version"))
-        yield newest.join(held, READING_KEY, "left").where(is_newer).drop("held_version")
+    )
+
+
+def as_changes(archive: Table, newest: DataFrame, job: str) -> DataFrame:
+    """`newest_versions` as archive rows: with what each would replace, and whether it `is_newer`."""
+    absent = {x: F.lit(None).cast(kind) for x, kind in _VERSION.items() if x not in newest.columns}
+    rivals = archive.read_near(newest).join(newest, READING_KEY, "left_semi")
+    held = latest_per_key(rivals, READING_KEY, "revision").select(
+        *READING_KEY,
+        F.struct(*_VERSION).alias("held_version"),
+        F.col("consumption").alias("replaced_kwh"),
+        F.col("start_wall").cast("date").alias("replaced_date"),
+    )
+    is_newer = F.col("held_version").isNull() | (F.struct(*_VERSION) > F.col("held_version"))
+    changes = newest.withColumns({**absent, "changed_by": F.lit(job)})
+    return changes.join(held, READING_KEY, "left").withColumn("is_newer", is_newer)
 
 
 def upsert_readings(store: Store, versions: DataFrame, job: str, step: Step | None = None) -> None:
     """Add new readings and newer versions to the archive. Repeating an upsert adds nothing."""
-    if not store.archive.has_taken(step):
-        with changes_to(store.archive, versions, job) as changes:
-            store.archive.append(changes, step)
+    archive = store.archive
+    if not archive.has_taken(step):
+        with (nullcontext if archive.is_blank() else cached)(newest_versions(versions)) as newest:
+            archive.append(as_changes(archive, newest, job).where("is_newer"), step)
+
+
+def reject_invalid(store: Store, raw: DataFrame) -> None:
+    """Add the archive rows without valid times to `rejected_readings`, unless they are there."""
+    rejected = store.rejected_readings
+    rejected.append(invalid_readings(raw).subtract(rejected.read().select(*raw.columns)))
 
 
 def compact_archive(store: Store, raw: DataFrame) -> None:
@@ -71,21 +76,22 @@ def compact_archive(store: Store, raw: DataFrame) -> None:
     Rows without valid times go to `rejected_readings`. `raw` is only read, and the summary is not
     recomputed.
     """
-    rejected = store.rejected_readings
-    unseen = invalid_readings(raw).subtract(rejected.read().select(*raw.columns))
     run_together(
         store.spark,
         [
             lambda: upsert_readings(store, valid_readings(raw), IMPORT),
-            lambda: rejected.append(unseen),
+            lambda: reject_invalid(store, raw),
         ],
     )
 
 
 def consolidate(store: Store) -> None:
-    """Rewrite the archive without replaced versions, in few large files."""
+    """Rewrite the archive and the keyed tables without replaced rows, each as one batch."""
     refresh_summary(store)
     versions = store.archive.read()
     latest = latest_per_key(versions, READING_KEY, "revision", reach=F.max("cursor_utc"))
     only_versions = latest.drop("replaced_kwh", "replaced_date")
     store.archive.replace(only_versions.withColumn("cursor_utc", F.col("reach")))
+    for table in store.tables.values():
+        if table.spec.key and not table.is_blank():
+            table.replace(table.read())

@@ -1,7 +1,7 @@
-"""Time-stamped copies of a store's tables, and recovery from them.
+"""Time-stamped copies of a store, and recovery from them.
 
-A backup is a folder of plain Parquet tables. Its marker file is written last, so a backup that was
-interrupted is never taken for a whole one.
+A backup is a folder of plain Parquet tables, with the record of how far each job had come. Its
+marker file is written last, so a backup that was interrupted is never taken for a whole one.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,21 +10,20 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.session import run_together
+from wattledger.sources import layout
 from wattledger.sources.folders import Folder
-from wattledger.sources.store import Store
+from wattledger.sources.store import FINISHED_MARKER, RESTORED, STREAM_PROGRESS, Store
+from wattledger.sources.table import Table
 
 # A backup is named after the time it was taken, day first.
 NAME_FORMAT = "backup%d-%m-%Y_%H_%M_%S"
-FINISHED_MARKER = "_FINISHED"
 
-# The tables that a backup holds, as far as the store uses them.
-TABLES = [
-    *("archive", "staging", "daily", "tariff", "meters"),
-    *("raw_archive", "end_archive", "wall_staging", "daily_ymd"),
-]
+# The tables that no job reads step by step, and that can therefore be restored on their own.
+SEPARATE_TABLES = ["daily", "daily_ymd", "tariff", "meters"]
+
+_PROGRESS = "_progress"
 
 
 @dataclass(frozen=True)
@@ -40,18 +39,30 @@ class Backup:
 
 
 def backup(store: Store, location: str | None = None, taken_at: datetime | None = None) -> Backup:
-    """Copy the store's tables into a new backup, by default under `<store>/backups`."""
-    tables = {name: store.tables[name].read() for name in TABLES if store.tables[name].version()}
-    return write_backup(tables, _location(store, location), taken_at or datetime.now(UTC))
-
-
-def write_backup(tables: Mapping[str, DataFrame], location: Folder, taken_at: datetime) -> Backup:
-    """Copy tables unchanged into a new folder. An existing folder is never written to."""
+    """Copy the whole store into a new backup, by default under `<store>/backups`."""
+    used = {name: table for name, table in store.tables.items() if table.version()}
+    progress = {name: table.markers for name, table in used.items()}
+    return write_backup(
+        {name: table.scan(table.live()) for name, table in used.items()},
+        _location(store, location),
+        taken_at or datetime.now(UTC),
+        progress | {STREAM_PROGRESS: store.folder / STREAM_PROGRESS},
+    )
+
+
+def write_backup(
+    tables: Mapping[str, DataFrame],
+    location: Folder,
+    taken_at: datetime,
+    progress: Mapping[str, Folder] | None = None,
+) -> Backup:
+    """Copy tables, and any records of progress, into a new folder. None is ever written twice."""
     folder = location / taken_at.strftime(NAME_FORMAT)
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")
     copies = [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()]
-    run_together(location.spark, copies)
+    records = [partial(x.copy_to, folder / _PROGRESS / name) for name, x in (progress or {}).items()]
+    run_together(location.spark, copies + records)
     folder.touch(FINISHED_MARKER)
     return Backup(folder, taken_at)
 
@@ -67,19 +78,55 @@ def finished_backups(location: Folder) -> list[Backup]:
     return sorted(backups, key=lambda found: found.taken_at)
 
 
+def roll_back(store: Store, location: str | None = None) -> Backup:
+    """Return the whole store to the latest finished backup, and return that backup.
+
+    Tables, cursors, seen pages and the progress of jobs and streams go back together, so whatever
+    arrived later is simply taken again. All is copied to a new folder that counts only once it is
+    complete; until then the store is unchanged, and a stopped run can be repeated.
+    """
+    latest = _latest(store, location)
+    progress = latest.folder / _PROGRESS
+    if not progress.exists():
+        raise ValueError(f"{latest.folder.path} holds single tables, not a whole store")
+    attempts = [int(name.removeprefix(RESTORED)) for (name,) in store.location.glob(f"{RESTORED}*")]
+    folder = store.location / f"{RESTORED}{max(attempts, default=0) + 1:06d}"
+
+    def bring_back(table: Table) -> None:
+        rows = latest.read(table.spec.name).sortWithinPartitions("batch", "part", "_position")
+        rows.write.partitionBy("batch", "part").parquet(table.folder.path)
+        (progress / table.spec.name).copy_to(table.markers)
+        for batch in table.live():
+            table.folder_of(batch.number).create()
+
+    tables = [Table(folder, spec) for spec in layout.TABLES if (progress / spec.name).exists()]
+    run_together(store.spark, [partial(bring_back, table) for table in tables])
+    (progress / STREAM_PROGRESS).copy_to(folder / STREAM_PROGRESS)
+    folder.touch(FINISHED_MARKER)
+    store.find_tables()
+    return latest
+
+
 def restore(
     store: Store, location: str | None = None, tables: Iterable[str] = ("daily",)
 ) -> Backup:
-    """Replace tables by their copies in the latest finished backup, and return that backup."""
+    """Replace some of `SEPARATE_TABLES` by their copies in the latest finished backup."""
+    if tied := set(tables) - set(SEPARATE_TABLES):
+        raise ValueError(f"{min(tied)} can only be restored together with the whole store")
+    latest = _latest(store, location)
+    for table, copy in {store.tables[name]: latest.read(name) for name in tables}.items():
+        if "revision" in copy.columns:
+            # The rows keep their order, but must rank below every later write to this store.
+            newest = copy.agg({"revision": "max"}).first()[0] or 0
+            copy = copy.withColumn("revision", copy["revision"] - newest)
+        table.replace(copy.drop("_emptied"))
+    return latest
+
+
+def _latest(store: Store, location: str | None) -> Backup:
     folder = _location(store, location)
-    backups = finished_backups(folder)
-    if not backups:
+    if not (backups := finished_backups(folder)):
         raise FileNotFoundError(f"no finished backup in {folder.path}")
-    copies = {store.tables[name]: backups[-1].read(name) for name in tables}
-    for table, copy in copies.items():
-        if "revision" in copy.columns:
-            table.skip_past(copy.agg(F.max("revision")).first()[0] or 0)
-        table.replace(copy)
     return backups[-1]
 
 

@@ -1,35 +1,57 @@
 """Calling the live service and recording its answers in the store's `responses` table."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.analytics.intervals import gap_requests
 from wattledger.functions.addresses import request_url
+from wattledger.functions.times import timestamp
 from wattledger.operators.cursors import next_requests
+from wattledger.plans.cursors import current_cursors
 from wattledger.plans.ingest import list_failed_walks
-from wattledger.plans.refresh import current_cursors
 from wattledger.sources import walks
+from wattledger.sources.folders import materialize, materialize_and_measure
 from wattledger.sources.service import Service
 from wattledger.sources.store import Store
+from wattledger.sources.table import Step
+
+# Responses are recorded after this many walks, which bounds what a stop or a lost task repeats.
+WALKS_PER_SLICE = 20_000
+
+_FETCH_NEW = "fetch"
 
 
 def fetch_new(
-    store: Store, meters: DataFrame, service: Service, lookback: timedelta = timedelta()
+    store: Store,
+    meters: DataFrame,
+    service: Service,
+    lookback: timedelta = timedelta(),
+    since: date | None = None,
 ) -> DataFrame:
     """Fetch each meter's pages since its cursor in the archive, and return those of whole walks.
 
     Pages come newest first, so loading part of a walk would move the cursor past readings that
     never arrived. Such a meter is listed in `failed_walks` and is asked again by the next run.
+    What a stopped run has recorded is not asked for again.
 
     With a `lookback`, the fetch starts that much earlier, to bring late readings and corrections.
+    With `since`, it covers that date on any clock, whatever the cursor says.
     """
-    wanted = next_requests(meters, current_cursors(store))
-    since = F.col("period_from") - F.lit(lookback)
-    url = request_url(F.col("request_path"), service.root, period_from=since)
-    pages = fetch_urls(store, wanted.select("meter_id", url.alias("url")), service)
-    list_failed_walks(store, walks.walk_fetches(pages), walks.FETCH_KEY)
+    start = timestamp(since - timedelta(days=1)) if since else F.col("period_from")
+    url = request_url(F.col("request_path"), service.root, period_from=start - F.lit(lookback))
+    wanted = next_requests(meters, current_cursors(store).rows).select("meter_id", url.alias("url"))
+
+    finished = store.failed_walks.position(_FETCH_NEW)
+    answered = store.responses.read(after=finished)
+    fetch_urls(store, wanted.join(answered, wanted.columns, "left_anti"), service)
+
+    recorded = store.responses.read(after=finished)
+    own_walks = materialize(recorded.join(wanted, wanted.columns).select(*walks.FETCH_KEY))
+    pages = recorded.join(own_walks, walks.FETCH_KEY, "left_semi")
+    step = Step(_FETCH_NEW, store.responses.version())
+    list_failed_walks(store, walks.walk_fetches(pages), walks.FETCH_KEY, step)
     return pages.join(store.failed_walks.read(), walks.FETCH_KEY, "left_anti")
 
 
@@ -50,7 +72,14 @@ def fetch_gaps(store: Store, meters: DataFrame, service: Service) -> DataFrame:
 
 def fetch_urls(store: Store, requests: DataFrame, service: Service) -> DataFrame:
     """Walk from each `meter_id` and `url`, record the responses and return the recorded copy."""
-    before = store.responses.version()
-    last_id = store.responses.read().agg(F.max(F.greatest("page_id", "fetch_id"))).first()[0] or 0
-    store.responses.append(service.fetch(requests.where(F.col("url").isNotNull()), last_id + 1))
-    return store.responses.read(after=before)
+    responses = store.responses
+    before = responses.version()
+    requests, measured = materialize_and_measure(
+        requests.where(F.col("url").isNotNull()), walks=F.count("*")
+    )
+    slices = -(-measured["walks"] // WALKS_PER_SLICE)
+    for number in range(slices):
+        last_id = max((batch.high for batch in responses.batches()), default=0)
+        in_slice = F.pmod(F.xxhash64("meter_id", "url"), slices) == number
+        responses.append(service.fetch(requests.where(in_slice), last_id + 1))
+    return responses.read(after=before)

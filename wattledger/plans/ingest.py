@@ -1,58 +1,113 @@
 """Bringing pages into a store.
 
-Every page passes through the inbox, where it is checked once and its results are filed by status.
-Jobs take the good results from there, and each remembers how far it has read.
+Every page passes through the inbox, where it is checked and parsed once and its results are filed
+by status. Jobs take the good results from there, and each remembers how far it has read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.addresses import SERVICE_ROOT
-from wattledger.operators.cursors import from_cursor, latest_ends
-from wattledger.operators.readings import valid_readings
+from wattledger.operators.cursors import from_cursor
+from wattledger.operators.joins import stored_lookup
+from wattledger.plans.cursors import end_cursors
 from wattledger.plans.staged import archive_staged
-from wattledger.session import cached, run_together
+from wattledger.session import run_together
 from wattledger.sources import walks
 from wattledger.sources.folders import materialize
-from wattledger.sources.pages import BAD_PAGE, GOOD_PAGE, OK, QUARANTINED, flatten_pages
-from wattledger.sources.store import LOAD, STAGE, STREAM, UPDATE, UPDATE_UTC, Store
+from wattledger.sources.pages import BAD_PAGE, GOOD_PAGE, OK, flatten_pages
+from wattledger.sources.store import CORRECT, LOAD, STAGE, STREAM, UPDATE, UPDATE_UTC, Store
+from wattledger.sources.table import Step, Table
+
+# The status of a good page whose good results have left the inbox.
+TRIMMED_PAGE = "trimmed_page"
+# A delivery of up to this many pages is shuffled whole, which spreads its parsing over all cores.
+SMALL_DELIVERY = 20_000
+
+# Where each job takes the inbox's results.
+_TARGETS = {
+    LOAD: "raw_archive",
+    STAGE: "wall_staging",
+    UPDATE: "staging",
+    UPDATE_UTC: "staging",
+    CORRECT: "archive",
+    STREAM: "archive",
+}
+
+
+def check_in(store: Store, pages: DataFrame, only: DataFrame | None = None) -> None:
+    """File the pages that the store has not seen: good results apart from the quarantine.
 
+    A page delivered twice counts once, and `only` may list the ids that count at all. Results,
+    quarantine and the record of seen pages are one write, so they cannot disagree after a stop.
+    """
+    if (unseen := unseen_pages(store.inbox, pages, only)) is not None:
+        store.inbox.append(flatten_pages(unseen))
 
-def check_in(store: Store, pages: DataFrame) -> None:
-    """File the pages that the store has not seen: good results apart from the quarantine.
 
-    A page delivered twice counts once. Results, quarantine and the record of seen pages are
-    partitions of one write, so they cannot disagree after a stop.
+def unseen_pages(inbox: Table, pages: DataFrame, only: DataFrame | None) -> DataFrame | None:
+    """One row for each page that is new to the inbox; None if there is none.
+
+    Which those are is worked out from the ids alone. Of a large delivery, only the bodies of
+    repeated pages are shuffled, as long as the ids to leave out are few enough to broadcast.
     """
-    # Page ids mostly rise, so this bound spares the join nearly all of the inbox's history.
-    lowest = pages.select(F.min("page_id")).scalar()
-    seen = store.inbox.read([GOOD_PAGE, BAD_PAGE]).where(F.col("page_id") >= lowest)
-    unseen = pages.dropDuplicates(["page_id"]).join(seen, "page_id", "left_anti")
-    store.inbox.append(flatten_pages(unseen))
+    count, low, high = pages.agg(F.count("*"), F.min("page_id"), F.max("page_id")).first()
+    if not count:
+        return None
+    seen = inbox.read_between(low, high, F.col("part").isin(GOOD_PAGE, BAD_PAGE, TRIMMED_PAGE))
 
+    def wanted(rows: DataFrame) -> DataFrame:
+        return _among(rows.join(seen, "page_id", "left_anti"), only)
 
-def trim_inbox(store: Store) -> None:
-    """Drop the inbox's good results once a job has taken them. Seen pages and quarantine stay.
+    # Page ids mostly rise, and then no page can have been seen.
+    if any(low <= batch.high for batch in inbox.live()) and wanted(pages).isEmpty():
+        return None
+    if count <= SMALL_DELIVERY:
+        return wanted(pages.dropDuplicates(["page_id"]))
 
-    Late readings and corrections among them can no longer be applied afterwards.
+    ids, is_single = materialize(pages.groupBy("page_id").count()), F.col("count") == 1
+    others = stored_lookup(ids.join(wanted(ids).where(is_single), "page_id", "left_anti"))
+    repeated = pages.join(stored_lookup(wanted(ids).where(~is_single)), "page_id", "left_semi")
+    return pages.join(others, "page_id", "left_anti").union(repeated.dropDuplicates(["page_id"]))
+
+
+def unread_results(store: Store, job: str, pages: DataFrame) -> tuple[DataFrame, Step]:
+    """The inbox's good results that `job` has yet to take, and the step that will record them.
+
+    A job that first runs after a trim also gets what was trimmed from the given pages.
     """
-    takers = {
-        LOAD: store.raw_archive,
-        STAGE: store.wall_staging,
-        STREAM: store.archive,
-        UPDATE: store.staging,
-        UPDATE_UTC: store.staging,
-    }
-    taken = max(table.position(job) for job, table in takers.items())
-    if not store.inbox.read([OK], after=taken).isEmpty():
+    target = store.tables[_TARGETS[job]]
+    results, step = store.inbox.unread_by(job, target, [OK])
+    return results if target.position(job) else with_trimmed(store, results, pages), step
+
+
+def with_trimmed(store: Store, results: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the good results of those of the pages that were trimmed, by parsing them again."""
+    if not store.inbox.last_replaced():
+        return results
+    trimmed = pages.join(store.inbox.read([TRIMMED_PAGE]), "page_id", "left_semi")
+    again = flatten_pages(trimmed.dropDuplicates(["page_id"])).where(F.col("status") == OK)
+    return again.unionByName(results.drop("revision"))
+
+
+def trim_inbox(store: Store) -> None:
+    """Drop the good results that every job in use has taken. Seen pages and quarantine stay."""
+    positions = [store.tables[table].position(job) for job, table in _TARGETS.items()]
+    if not any(positions) and not store.inbox.is_blank():
         raise ValueError("the inbox holds results that no job has taken yet")
-    store.inbox.replace(store.inbox.read([GOOD_PAGE, *QUARANTINED]))
+    is_taken = F.col("revision") <= min(filter(None, positions), default=0)
+    status = F.col("status")
+    store.inbox.replace(
+        store.inbox.read()
+        .where(~is_taken | (status != OK))
+        .withColumn("status", F.when(is_taken & (status == GOOD_PAGE), TRIMMED_PAGE).otherwise(status))
+    )
 
 
-def load_pages(store: Store, pages: DataFrame) -> None:
+def load_pages(store: Store, pages: DataFrame, only: DataFrame | None = None) -> None:
     """Append the good results of unseen pages to the raw archive, with their times as received."""
-    check_in(store, pages)
-    store.raw_archive.append(*store.inbox.unread_by(LOAD, store.raw_archive, [OK]))
+    check_in(store, pages, only)
+    store.raw_archive.append(*unread_results(store, LOAD, _among(pages, only)))
 
 
 def load_history(
@@ -66,7 +121,7 @@ def load_history(
     run_together(
         store.spark,
         [
-            lambda: load_pages(store, _visited(responses, visits)),
+            lambda: load_pages(store, responses, visits),
             lambda: list_failed_walks(store, visits, ["meter_id"]),
         ],
     )
@@ -81,19 +136,18 @@ def stage_fetches(store: Store, responses: DataFrame) -> None:
     archive_staged(store)
 
     visits = materialize(walks.walk_fetches(responses))
-    run_together(
+    cursors, *_ = run_together(
         store.spark,
         [
-            lambda: check_in(store, _visited(responses, visits)),
+            lambda: end_cursors(store),
+            lambda: check_in(store, responses, visits),
             lambda: list_failed_walks(store, visits, walks.FETCH_KEY),
         ],
     )
 
-    results, step = store.inbox.unread_by(STAGE, store.wall_staging, [OK])
+    results, step = unread_results(store, STAGE, _among(responses, visits))
     bounds = {"start_time": F.col("start_wall"), "end_time": F.col("end_wall")}
-    with cached(latest_ends(store.end_archive.read(), "end_time")) as cursors:
-        new = from_cursor(valid_readings(results), cursors, "wall")
-        store.wall_staging.append(new.withColumns(bounds), step)
+    store.wall_staging.append(from_cursor(results, cursors, "wall").withColumns(bounds), step)
     archive_staged(store)
 
 
@@ -113,11 +167,13 @@ def page_accounts(store: Store) -> DataFrame:
     )
 
 
-def list_failed_walks(store: Store, visits: DataFrame, keys: list[str]) -> None:
+def list_failed_walks(
+    store: Store, visits: DataFrame, keys: list[str], step: Step | None = None
+) -> None:
     """Make `failed_walks` the walks among these visits that did not reach their last page."""
     outcomes = walks.walk_outcomes(visits, keys)
-    store.failed_walks.replace(outcomes.where(F.col("outcome") != walks.COMPLETE))
+    store.failed_walks.replace(outcomes.where(F.col("outcome") != walks.COMPLETE), step)
 
 
-def _visited(responses: DataFrame, visits: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["page_id"]).join(visits, "page_id", "left_semi")
+def _among(pages: DataFrame, only: DataFrame | None) -> DataFrame:
+    return pages if only is None else pages.join(only, "page_id", "left_semi")

@@ -1,40 +1,20 @@
 """One-off moves from the older layouts to the current ones."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
-from wattledger.plans.archive import compact_archive, upsert_readings
-from wattledger.sources import dataset
-from wattledger.sources.database import Database
-from wattledger.sources.single_meter import read_logged
+from wattledger.operators.latest import latest_per_key
+from wattledger.operators.readings import READING_COLUMNS, READING_KEY, valid_readings
+from wattledger.operators.sequences import clear_of
+from wattledger.plans.archive import compact_archive, newest_versions, reject_invalid, upsert_readings
+from wattledger.session import run_together
+from wattledger.sources.folders import materialize
+from wattledger.sources.layout import MERGED_ARCHIVE, RECOVERED_ARCHIVE, REJECTED_DAYS
 from wattledger.sources.store import IMPORT, Store
-from wattledger.sources.table import Step, TableSpec
-
-REJECTED_DAYS = TableSpec(
-    "rejected_days",
-    f"""origin string not null, row_id bigint, meter_id bigint not null, year_no int, month_no int,
-    day_no int, {dataset.MEASURES}""",
-)
-# Partition 'ok' is the archive with both bounds; the other two wait to be fetched again.
-RECOVERED_ARCHIVE = TableSpec(
-    "recovered_archive",
-    """archive_id bigint, meter_id bigint not null, consumption double not null,
-    start_utc timestamp_ntz, end_utc timestamp_ntz, start_wall timestamp_ntz,
-    end_wall timestamp_ntz not null, status string not null""",
-    split_by="status",
-)
-RECOVERED, AMBIGUOUS, NONEXISTENT = "ok", "ambiguous", "nonexistent"
 
-
-def import_logged(store: Store, database: Database, meter_id: int, tables: Iterable[str]) -> None:
-    """Add the rows of a single-meter logger's database to tables of a store, once per meter."""
-    for name in tables:
-        table = store.tables[name]
-        table.append(read_logged(database, table, meter_id), Step(f"logger{meter_id}", 1))
+RECOVERED, AMBIGUOUS, NONEXISTENT = "ok", "ambiguous", "nonexistent"
 
 
 def migrate_store(store: Store) -> None:
@@ -42,10 +22,9 @@ def migrate_store(store: Store) -> None:
     if not store.raw_archive.is_blank():
         compact_archive(store, store.raw_archive.read())
     if not store.end_archive.is_blank():
-        migrate_end_only_archive(store, store.end_archive.read())
-        recovered = store.table(RECOVERED_ARCHIVE).read([RECOVERED])
-        versions = recovered.withColumn("reading_id", F.zeroifnull("archive_id"))
-        upsert_readings(store, versions, IMPORT)
+        merge_archives(store, store.raw_archive.read(), store.end_archive.read())
+        added = store.table(MERGED_ARCHIVE).read().where(F.col("origin") == "end_readings")
+        upsert_readings(store, added, IMPORT)
     if not store.daily_ymd.is_blank():
         migrate_ymd_summary(store, store.daily_ymd.read(), store.daily.read())
 
@@ -102,3 +81,39 @@ def migrate_end_only_archive(
 ) -> None:
     """Write `recovered_archive`, with the rows that need a new fetch set aside by status."""
     store.table(RECOVERED_ARCHIVE).replace(recover_bounds(end_readings, zone))
+
+
+def merge_archives(
+    store: Store, raw: DataFrame, end_readings: DataFrame, zone: str = times.LOCAL_ZONE
+) -> None:
+    """Write `merged_archive`: every raw reading, and the end-only ones that fill its gaps.
+
+    Where both hold the same half hour with different values, the raw one stays and has the other
+    as `disputed_kwh`. Rows without a certain time go to `rejected_readings` or stay in
+    `recovered_archive`. Neither source is changed.
+    """
+    old, *_ = run_together(
+        store.spark,
+        [
+            lambda: materialize(newest_versions(valid_readings(raw)).select(*READING_COLUMNS)),
+            lambda: reject_invalid(store, raw),
+            lambda: migrate_end_only_archive(store, end_readings, zone),
+        ],
+    )
+    recovered = store.table(RECOVERED_ARCHIVE).read([RECOVERED])
+    versions = recovered.select(*READING_COLUMNS, F.zeroifnull("archive_id").alias("reading_id"))
+    later = materialize(latest_per_key(versions, READING_KEY, "reading_id"))
+
+    same_bounds = [*READING_KEY, "end_utc"]
+    rivals = later.select(*same_bounds, F.col("consumption").alias("rival_kwh"))
+    kept = old.join(rivals, same_bounds, "left").withColumns(
+        {"origin": F.lit("raw_readings"), "disputed_kwh": F.nullif("rival_kwh", "consumption")}
+    )
+
+    bounds = {bound: times.epoch_micros(F.col(f"{bound}_utc")) for bound in ("start", "end")}
+    candidates = later.join(old, READING_KEY, "left_anti").withColumns(bounds)
+    covering = old.where(F.col("end_utc") > F.col("start_utc")).withColumns(bounds)
+    added = clear_of(candidates, covering, ["meter_id"], times.SLOT_SECONDS * 10**6)
+    store.table(MERGED_ARCHIVE).replace(
+        kept.unionByName(added.withColumn("origin", F.lit("end_readings")), allowMissingColumns=True)
+    )

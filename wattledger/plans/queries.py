@@ -4,20 +4,32 @@ Each function copies the tables that its job changes into a scratch store, runs
 returns the outcome as read back from that store. The input folder is only read.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.analytics.usage import monthly_totals
+from wattledger.functions.bands import Bands
+from wattledger.functions.times import timestamp
 from wattledger.operators.days import DAY_KEY, MEASURES, YMD_KEY
 from wattledger.operators.readings import READING_KEY
-from wattledger.plans import archive, backups, ingest, migrations, rebuild, staged, update
+from wattledger.plans import (
+    archive,
+    backups,
+    ingest,
+    migrations,
+    rebuild,
+    retention,
+    staged,
+    update,
+)
 from wattledger.session import run_together
 from wattledger.sources.database import Database
 from wattledger.sources.dataset import Dataset
 from wattledger.sources.folders import scratch_folder
+from wattledger.sources.layout import MERGED_ARCHIVE, RECOVERED_ARCHIVE
 from wattledger.sources.pages import OK, QUARANTINED
 from wattledger.sources.store import Store
 
@@ -135,6 +147,56 @@ def apply_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return update.apply_late_corrections(_typed_store(data), data["api_pages"])
 
 
+def backfill_from_date(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = date(2021, 7, 1),
+    offpeak: Bands = Bands.offpeak("23:30-05:30"),
+) -> DataFrame:
+    """Every day after loading the pages again from a date and restating it under another band."""
+    data = Dataset(spark, data_dir)
+    store = _typed_store(data, daily="stored_days")
+    restated = update.reload_from(store, data["api_pages"], since, offpeak)
+    marks = restated.select(*DAY_KEY, F.lit(True).alias("is_restated"))
+    return store.days().join(marks, DAY_KEY, "left").fillna(False, ["is_restated"])
+
+
+def recover_store(
+    spark: SparkSession, data_dir: str, taken_at: datetime = datetime(2022, 2, 1)
+) -> DataFrame:
+    """A recovery drill: update, back up, update, roll back, and catch up from the later pages.
+
+    Returns each day's total at the end, and as it was just after rolling back.
+    """
+    data = Dataset(spark, data_dir)
+    store, pages = _typed_store(data), data["api_pages"]
+    is_early = F.col("fetched_at") < timestamp(taken_at)
+    update.update(store, pages.where(is_early))
+    backups.backup(store, taken_at=taken_at)
+    update.update(store, pages.where(~is_early))
+    backups.roll_back(store)
+    restored = store.days().select(*DAY_KEY, F.col("total_kwh").alias("restored_kwh"))
+    update.update(store, pages.where(~is_early))
+    return store.days().select(*DAY_KEY, "total_kwh").join(restored, DAY_KEY, "left")
+
+
+def expire_old_readings(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2021, 10, 1)
+) -> DataFrame:
+    """What each meter has left in the raw archive, and in daily totals, after old readings expire."""
+    store = _store_with(Dataset(spark, data_dir), raw_archive="raw_readings")
+    retention.expire_readings(store, cutoff)
+    return retention.retention_accounts(store)
+
+
+def merge_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per meter from the raw and the end-only archive, showing where they disagree."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    migrations.merge_archives(store, data["raw_readings"], data["end_readings"])
+    merged = store.table(MERGED_ARCHIVE).read()
+    return merged.select(*READING_KEY, "end_utc", "consumption", "origin", "disputed_kwh")
+
+
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive rewritten with one typed row per reading, and how many rows each one merges."""
     store = Store.scratch(spark)
@@ -177,7 +239,7 @@ def migrate_end_only_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-only archive with UTC bounds wherever its local end time names one instant."""
     store = Store.scratch(spark)
     migrations.migrate_end_only_archive(store, Dataset(spark, data_dir)["end_readings"])
-    recovered = store.table(migrations.RECOVERED_ARCHIVE).read()
+    recovered = store.table(RECOVERED_ARCHIVE).read()
     return recovered.drop("start_wall", "end_wall")
 
 

@@ -1,4 +1,4 @@
-"""Keeping the summary, the cursors and other derived tables in step with the archive.
+"""Keeping the summary and other derived tables in step with the archive.
 
 Every row of the archive carries the revision that added it and the date that it replaced. A derived
 table remembers the last revision it has seen and recomputes only the days changed since, whichever
@@ -6,17 +6,19 @@ job changed them and wherever that job stopped.
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.cursors import latest_ends
-from wattledger.operators.days import DAY_KEY, summarise_days
-from wattledger.operators.keyed import insert_rows, replace_rows
+from wattledger.functions.bands import STANDARD_BANDS, Bands
+from wattledger.operators.days import DAY_KEY, changed_days, summarise_days
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import FIRST_DAY
 from wattledger.session import cached
-from wattledger.sources.store import IMPORT, UPDATE, Store
+from wattledger.sources.folders import materialize
+from wattledger.sources.store import IMPORT, RELOAD, UPDATE, Store, latest_versions
 from wattledger.sources.table import Step, Table
 
 REFRESH = "refresh"
@@ -25,28 +27,25 @@ REFRESH = "refresh"
 Derive = Callable[[DataFrame], DataFrame]
 
 
-def unseen_changes(store: Store, table: Table) -> tuple[DataFrame, Step]:
-    """The archive rows that a derived table does not reflect yet, and the step that will."""
-    changes, step = store.archive.unread_by(REFRESH, table)
-    return changes.where(F.col("revision") > table.position(REFRESH)), step
-
-
-def refresh_summary(store: Store) -> None:
+def refresh_summary(store: Store, bands: Bands = STANDARD_BANDS) -> None:
     """Recompute the summary's days that fetched readings have changed since the last refresh."""
-    changes, step = unseen_changes(store, store.daily)
+    changes, step = store.archive.unread_by(REFRESH, store.daily)
     job = F.col("changed_by")
     # The daily run answers only for the days that its new readings fall on.
-    fetched = changes.where(job != IMPORT).withColumn(
+    fetched = changes.where(~job.isin(IMPORT, RELOAD)).withColumn(
         "replaced_date", F.when(job != UPDATE, F.col("replaced_date"))
     )
     days = _by_day(fetched).where(F.col("usage_date") >= FIRST_DAY)
-    _recompute(store, store.daily, days, summarise_days, step)
+    _recompute(store, store.daily, days, partial(summarise_days, bands=bands), step)
 
 
-def resummarise(store: Store) -> None:
-    """Recompute every day that has archived readings, for example after restoring the summary."""
-    with cached(summarise_days(store.readings())) as days:
-        store.daily.rewrite(days, lambda stored: replace_rows(stored, days, DAY_KEY))
+def resummarise(store: Store, since: date = FIRST_DAY, bands: Bands = STANDARD_BANDS) -> DataFrame:
+    """Recompute and return every day from `since` that has readings. Only changes are written."""
+    first, last = ((day - date(1970, 1, 1)).days for day in (since - timedelta(days=1), date.max))
+    readings = latest_versions(store.archive.read_between(first, last))
+    days = materialize(summarise_days(readings, bands=bands, since=since))
+    store.daily.put(changed_days(days, store.daily.read_between(first, last)))
+    return days
 
 
 def must_start_over(store: Store, table: Table) -> bool:
@@ -54,21 +53,9 @@ def must_start_over(store: Store, table: Table) -> bool:
     return table.position(REFRESH) < max(1, store.archive.last_replaced())
 
 
-def current_cursors(store: Store) -> DataFrame:
-    """How far the archive reaches for each meter. Reads only what it gained since the last call."""
-    table = store.archive_cursors
-    changes, step = unseen_changes(store, table)
-    if must_start_over(store, table):
-        ends = store.archive.read()
-    else:
-        ends = changes.select("meter_id", "cursor_utc").union(table.read())
-    table.replace(latest_ends(ends, "cursor_utc"), step)
-    return table.read()
-
-
 def refresh_days(store: Store, table: Table, derive: Derive) -> None:
     """Bring a table of meter-days up to date with all readings in the archive."""
-    changes, step = unseen_changes(store, table)
+    changes, step = store.archive.unread_by(REFRESH, table)
     if must_start_over(store, table):
         table.replace(derive(_current_by_day(_by_day(store.archive.read()))), step)
     else:
@@ -78,16 +65,12 @@ def refresh_days(store: Store, table: Table, derive: Derive) -> None:
 def _recompute(store: Store, table: Table, changes: DataFrame, derive: Derive, step: Step) -> None:
     if table.has_taken(step):
         return
-    with cached(changes.select(*DAY_KEY).distinct()) as days:
+    with cached(changes.select(*DAY_KEY).distinct()) as touched:
         # A wall clock is less than a day away from UTC.
-        in_utc = F.explode(F.array(F.date_sub("usage_date", 1), F.date_add("usage_date", 1)))
-        nearby = store.archive.read_near(days.select(in_utc.alias("start_utc")))
-        fresh = derive(_current_by_day(_by_day(nearby).join(days, DAY_KEY, "left_semi")))
-
-        def renew(rows: DataFrame) -> DataFrame:
-            return insert_rows(rows.join(days, DAY_KEY, "left_anti"), fresh)
-
-        table.rewrite(days, renew, step)
+        in_utc = F.explode(F.array(*[F.date_add("usage_date", days) for days in (-1, 0, 1)]))
+        nearby = store.archive.read_near(touched.select(in_utc.alias("start_utc")))
+        versions = _by_day(nearby).join(touched, DAY_KEY, "left_semi")
+        table.put(derive(_current_by_day(versions)), step, touched)
 
 
 def _current_by_day(versions: DataFrame) -> DataFrame:

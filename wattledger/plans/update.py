@@ -1,58 +1,93 @@
 """The daily runs: from each meter's cursor through staging and the archive to the summary."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.cursors import before_cursor, from_cursor, latest_ends
+from wattledger.functions.bands import STANDARD_BANDS, Bands
+from wattledger.operators.cursors import before_cursor, from_cursor
 from wattledger.operators.days import DAY_KEY, summarise_days
 from wattledger.operators.keyed import insert_rows, update_rows
-from wattledger.operators.latest import latest_per_key
-from wattledger.operators.readings import READING_KEY, starting_from, valid_readings
-from wattledger.plans.archive import changes_to, upsert_readings
-from wattledger.plans.ingest import check_in
-from wattledger.plans.refresh import current_cursors, refresh_summary
-from wattledger.session import cached
+from wattledger.operators.readings import READING_KEY, starting_from
+from wattledger.plans.archive import as_changes, newest_versions, upsert_readings
+from wattledger.plans.cursors import current_cursors, raw_cursors
+from wattledger.plans.ingest import check_in, unread_results, with_trimmed
+from wattledger.plans.refresh import refresh_summary, resummarise
+from wattledger.session import cached, run_together
 from wattledger.sources.pages import OK
-from wattledger.sources.store import CORRECT, UPDATE, UPDATE_UTC, Store
+from wattledger.sources.store import CORRECT, RELOAD, UPDATE, UPDATE_UTC, Store
+
+_AS_RECEIVED = ["start_time", "end_time", "loaded_at"]
 
 
-def update(store: Store, pages: DataFrame) -> None:
+def update(store: Store, pages: DataFrame, bands: Bands = STANDARD_BANDS) -> None:
     """Archive the results since each meter's cursor and recompute the days that they fall on.
 
     Days are recomputed from the whole archive, so a day that arrives in several runs adds up. A
-    batch that a stopped run left in staging is finished first.
+    batch that a stopped run left in staging is finished first. Without new pages, no row is written.
     """
-    _absorb_staging(store)
+    _absorb_staging(store, bands)
     check_in(store, pages)
-    results, step = store.inbox.unread_by(UPDATE, store.staging, [OK])
-    store.staging.append(from_cursor(_last_results(results), current_cursors(store)), step)
-    _absorb_staging(store)
+    results, step = unread_results(store, UPDATE, pages)
+    if not store.staging.has_taken(step):
+        # Folding repeats first keeps the join to the cursors even.
+        newest = newest_versions(results, *_AS_RECEIVED)
+        store.staging.append(from_cursor(newest, current_cursors(store)), step)
+        _absorb_staging(store, bands)
 
 
-def _absorb_staging(store: Store) -> None:
+def _absorb_staging(store: Store, bands: Bands) -> None:
     if store.staging.is_blank():
         return
     staged, step = store.staging.unread_by(UPDATE, store.archive)
-    upsert_readings(store, valid_readings(staged), UPDATE, step)
-    refresh_summary(store)
+    if not store.archive.has_taken(step):
+        # What a later run brings outranks what is held, whatever its page.
+        store.archive.append(as_changes(store.archive, staged, UPDATE), step)
+    refresh_summary(store, bands)
     store.staging.clear()
 
 
-def apply_late_corrections(store: Store, pages: DataFrame) -> DataFrame:
+def reload_from(
+    store: Store, pages: DataFrame, since: date, bands: Bands = STANDARD_BANDS
+) -> DataFrame:
+    """Archive the results dated from `since`, whatever the cursors say, and restate those days.
+
+    Pages count even if they were taken before. Every day from `since` on that has readings is
+    recomputed under `bands`, and those days are returned. Earlier days stay, and no cursor moves
+    back.
+    """
+    _absorb_staging(store, STANDARD_BANDS)
+    refresh_summary(store)
+    check_in(store, pages)
+    filed = store.inbox.read([OK]).join(pages, "page_id", "left_semi")
+    upsert_readings(store, starting_from(with_trimmed(store, filed, pages), since), RELOAD)
+    return resummarise(store, since, bands)
+
+
+def apply_late_corrections(
+    store: Store, pages: DataFrame, bands: Bands = STANDARD_BANDS
+) -> DataFrame:
     """Apply the results before each meter's cursor that add a reading or change its value.
 
     Returns the changes that this call made. They never move a cursor, so they can neither hide
     readings from the next update nor give a second call anything to do.
     """
-    check_in(store, pages)
-    before = store.archive.version()
-    results, step = store.inbox.unread_by(CORRECT, store.archive, [OK])
-    late = before_cursor(_last_results(results), current_cursors(store))
-    differs = ~F.col("consumption").eqNullSafe(F.col("replaced_kwh"))
-    with changes_to(store.archive, late, CORRECT) as changes:
-        store.archive.append(changes.where(differs).drop("cursor_utc"), step)
-    refresh_summary(store)
-    return store.archive.read(after=before).select(
+    archive = store.archive
+    cursors, _ = run_together(
+        store.spark, [lambda: current_cursors(store), lambda: check_in(store, pages)]
+    )
+    before = archive.version()
+    unread, step = store.inbox.unread_by(CORRECT, archive, [OK])
+    # Trimmed pages can be handed in at any time, and bring no step of their own.
+    if not archive.has_taken(step) or store.inbox.last_replaced():
+        results = newest_versions(with_trimmed(store, unread, pages))
+        differs = ~F.col("consumption").eqNullSafe(F.col("replaced_kwh"))
+        with cached(before_cursor(results, cursors)) as late:
+            changes = as_changes(archive, late, CORRECT).where(F.col("is_newer") & differs)
+            archive.append(changes.drop("cursor_utc"), None if archive.has_taken(step) else step)
+    refresh_summary(store, bands)
+    return archive.read(after=before).select(
         *READING_KEY,
         F.when(F.col("replaced_kwh").isNull(), "late").otherwise("corrected").alias("change_kind"),
         F.col("replaced_kwh").alias("old_kwh"),
@@ -68,16 +103,11 @@ def update_utc(store: Store, pages: DataFrame) -> None:
     """
     _absorb_staging_utc(store)
     check_in(store, pages)
-    results, step = store.inbox.unread_by(UPDATE_UTC, store.staging, [OK])
-    with cached(latest_ends(valid_readings(store.raw_archive.read()), "end_utc")) as cursors:
-        new = from_cursor(starting_from(_last_results(results), clock="utc"), cursors)
-        store.staging.append(new, step)
-    _absorb_staging_utc(store)
-
-
-def _last_results(results: DataFrame) -> DataFrame:
-    """The last result for each reading. Folding repeats first keeps the join to cursors even."""
-    return latest_per_key(valid_readings(results), READING_KEY, "page_id", "item_no")
+    results, step = unread_results(store, UPDATE_UTC, pages)
+    if not store.staging.has_taken(step):
+        newest = starting_from(newest_versions(results, *_AS_RECEIVED), clock="utc")
+        store.staging.append(from_cursor(newest, raw_cursors(store)), step)
+        _absorb_staging_utc(store)
 
 
 def _absorb_staging_utc(store: Store) -> None:
@@ -86,7 +116,7 @@ def _absorb_staging_utc(store: Store) -> None:
     store.raw_archive.append(*store.staging.unread_by(UPDATE_UTC, store.raw_archive))
 
     staged, step = store.staging.unread_by(UPDATE_UTC, store.daily)
-    sums = summarise_days(valid_readings(staged), clock="utc", empty_band=None)
+    sums = summarise_days(staged, clock="utc", empty_band=None)
 
     def fold(days: DataFrame) -> DataFrame:
         updated = update_rows(days, sums.drop("offpeak_kwh"), DAY_KEY)

@@ -2,34 +2,68 @@
 
 The connection comes from the session's settings:
 
-    spark.wattledger.jdbc.url          for example jdbc:mariadb://host/energy
+    spark.wattledger.jdbc.url           for example jdbc:mariadb://host/energy
     spark.wattledger.jdbc.user
     spark.wattledger.jdbc.password
-    spark.wattledger.jdbc.connections  how many may be open at once (8)
+    spark.wattledger.jdbc.connections   how many may be open at once (8)
+    spark.wattledger.jdbc.table.<name>  what the store's table <name> is called there (the same)
 
-Wall-clock times travel as text. A JDBC timestamp passes through the JVM's default zone, which moves
-the hour that a clock change skips and merges the two copies of the hour that it repeats.
+Rows are written in two steps. Executors load them in parallel into a table made for the purpose,
+and one transaction moves them into place. So a stop leaves the target as it was, and a task that
+commits, is lost and runs again doubles nothing.
+
+Wall-clock times are stored in native date-time columns, but travel as text, converted by the
+database. A JDBC timestamp would pass through the JVM's default zone, which moves the hour that a
+clock change skips.
 """
 
 import os
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from wattledger.session import is_single_process
+from wattledger.sources.folders import materialize
 
 SETTINGS = "spark.wattledger.jdbc"
+INSERT, UPDATE, DELETE = 1, 2, 3
 
 # SQLSTATE prefixes: connection failed, login refused, and Derby's "database not found".
 _UNREACHABLE = ("08", "28", "XJ004")
 
 
+@dataclass(frozen=True)
+class _Dialect:
+    """How a database quotes a name, and converts a date-time to text and back."""
+
+    quoted: str = '"{0}"'
+    to_text: str = "CAST({0} AS VARCHAR(32))"
+    from_text: str = "CAST({0} AS TIMESTAMP)"
+
+
+# Derby's casts go through the JVM's zone too, but its date parts do not. Built from parts, a time
+# cannot have a fraction of a second, so within that zone's skipped hour Derby refuses one.
+_DERBY = _Dialect(
+    to_text="SUBSTR(CHAR(10000 + YEAR({0})), 2, 4) || '-' || TRIM(CHAR(MONTH({0}))) || '-'"
+    " || TRIM(CHAR(DAY({0}))) || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))"
+    " || SUBSTR(CAST({0} AS VARCHAR(32)), 17)",
+    from_text="CASE WHEN SUBSTR(CHAR(TIMESTAMP({0})), 1, 19) = SUBSTR({0}, 1, 19)"
+    " THEN TIMESTAMP({0}) ELSE TIMESTAMP(DATE(SUBSTR({0}, 1, 10)), TIME(SUBSTR({0}, 12))) END",
+)
+_MYSQL = _Dialect("`{0}`", "CAST({0} AS CHAR)", "CAST({0} AS DATETIME(6))")
+_SQLITE = _Dialect(from_text="{0}")
+_DIALECTS = {"derby": _DERBY, "mariadb": _MYSQL, "mysql": _MYSQL, "sqlite": _SQLITE}
+
+# Stands in for a null text or time while it is staged.
+_STAND_IN = "2000-01-01 00:00:00"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that all executors can connect to."""
@@ -57,44 +91,137 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
+    def name_of(self, table: str) -> str:
+        """What a table of the store is called in the database."""
+        return self.spark.conf.get(f"{SETTINGS}.table.{table}", table)
+
     def create_table(self, name: str, rows: DataFrame, required: Collection[str] = ()) -> None:
         """Write rows to a new table whose `required` columns are NOT NULL."""
-        columns = [_outgoing(column, column.name in required) for column in rows.schema]
-        text_types = ", ".join(f"`{column}` varchar(32)" for column in _wall_clocks(rows.schema))
-        writer = rows.select(*columns).write.format("jdbc").options(**self._options(name))
-        if text_types:
-            writer = writer.option("createTableColumnTypes", text_types)
-        with self._clear_errors():
-            writer.options(numPartitions=self.connections, batchsize=10_000).save()
+        checked = rows.select(*[_refusing_nulls(x) if x.name in required else x.name for x in rows.schema])
+        self._save(checked.limit(0), name)
+        self._fill(name, checked)
+
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Make these the rows of a table, which is created if need be and otherwise kept."""
+        self._save(rows.limit(0), name, mode="ignore")
+        self._fill(name, rows)
+
+    def change_rows(self, name: str, changes: DataFrame, key: str, updated: Collection[str]) -> None:
+        """Apply each row's `action`: INSERT it, or UPDATE some columns of or DELETE its `key`."""
+        action, key = self._quoted("action"), self._quoted(key)
+        with self._staged(changes) as stage:
+            # A row may have been staged twice, and MAX picks its one value.
+            values = ", ".join(
+                f"{x} = (SELECT MAX(s.{x}) FROM {stage} s WHERE s.{key} = {name}.{key})"
+                for x in map(self._quoted, updated)
+            )
+            chosen = f"{key} IN (SELECT {key} FROM {stage} WHERE {action} = {{}})"
+            self._execute(f"CREATE INDEX {stage}_key ON {stage} ({key})")
+            self._execute(
+                f"DELETE FROM {name} WHERE {chosen.format(DELETE)}",
+                f"UPDATE {name} SET {values} WHERE {chosen.format(UPDATE)}",
+                self._insertion(name, changes.drop("action"), f"{stage} WHERE {action} = {INSERT}"),
+            )
+
+    def count_rows(self, name: str) -> int:
+        """The size of a table, as the database counts it."""
+        return self._load(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
 
     def read_table(self, name: str, schema: StructType, key: str) -> DataFrame:
-        """Read the columns of `schema`, in parallel over ranges of the unique integer `key`.
+        """Read the columns of `schema`, in parallel over ranges of the integer `key`."""
+        stored = {column.name.lower(): column for column in self._load(name).schema}
+        if missing := [wanted for wanted in schema.names if wanted.lower() not in stored]:
+            raise ValueError(f"the table {name} has no column {missing[0]}")
+
+        def source(wanted: str) -> str:
+            column = stored[wanted.lower()]
+            is_time = isinstance(column.dataType, TimestampType | TimestampNTZType)
+            return (self._dialect.to_text if is_time else "{0}").format(self._quoted(column.name))
+
+        bounds = f"(SELECT MIN({source(key)}) AS low, MAX({source(key)}) AS high FROM {name}) bounds"
+        low, high = self._load(bounds).first()
+        selected = ", ".join(f"{source(wanted)} AS {self._quoted(wanted)}" for wanted in schema.names)
+        rows = self._load(
+            f"(SELECT {selected} FROM {name}) wanted",
+            partitionColumn=key,
+            lowerBound=low or 0,
+            upperBound=high or 0,
+            numPartitions=self.connections,
+            fetchsize=10_000,
+        )
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        with self._staged(rows) as stage:
+            self._execute(f"DELETE FROM {name}", self._insertion(name, rows, stage))
 
-        A task that commits and is then lost writes its rows again when it is retried, so rows with
-        the same key are returned once.
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Load rows into a new table, which is dropped at the end of the block.
+
+        Each row gets a `serial` that survives retries. Texts and times come with a flag for null,
+        because Derby refuses the type that Spark gives to a null text.
         """
-        quote = "`" if self.url.startswith(("jdbc:mariadb", "jdbc:mysql")) else '"'
-        quoted = f"{quote}{key}{quote}"
-        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}) bounds"
-        as_text = ", ".join(f"`{column}` string" for column in _wall_clocks(schema))
+        stage = f"wattledger_{uuid.uuid4().hex}"
+        texts = [column.name for column in rows.schema if _travels_as_text(column)]
+        flags = {f"{name}_is_null": F.col(name).isNull().cast("int") for name in texts}
+        as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit(_STAND_IN)) for name in texts}
+        serial = {"serial": F.monotonically_increasing_id()}
+        rows = materialize(rows.withColumns(as_text | flags | serial))
+
+        widths = rows.select([F.max(F.octet_length(x)) for x in texts]).first() if texts else []
+        types = [f"`{name}` varchar({max(width or 0, 32)})" for name, width in zip(texts, widths)]
+        self._save(rows.limit(0), stage, createTableColumnTypes=", ".join([*types, "serial long"]))
+        try:
+            self._save(rows, stage, mode="append")
+            yield stage
+        finally:
+            self._execute(f"DROP TABLE {stage}")
+
+    def _insertion(self, name: str, rows: DataFrame, staged: str) -> str:
+        def value(column: StructField) -> str:
+            own, flag = self._quoted(column.name), self._quoted(f"{column.name}_is_null")
+            if isinstance(column.dataType, TimestampNTZType):
+                own = self._dialect.from_text.format(own)
+            return f"CASE WHEN {flag} = 0 THEN {own} END" if _travels_as_text(column) else own
+
+        columns, values = ", ".join(map(self._quoted, rows.columns)), ", ".join(map(value, rows.schema))
+        return f"INSERT INTO {name} ({columns}) SELECT {values} FROM (SELECT DISTINCT * FROM {staged}) s"
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        manager = self.spark._jvm.java.sql.DriverManager
         with self._clear_errors():
-            low, high = self.spark.read.format("jdbc").load(**self._options(bounds)).first()
-            rows = self.spark.read.format("jdbc").load(
-                **self._options(name),
-                customSchema=as_text,
-                partitionColumn=key,
-                lowerBound=low or 0,
-                upperBound=high or 0,
-                numPartitions=self.connections,
-                fetchsize=10_000,
-            )
-        typed = [F.col(column.name).cast(column.dataType) for column in schema]
-        return rows.select(*typed).dropDuplicates([key])
+            connection = manager.getConnection(self.url, self.user, self.password)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _load(self, table: str, **options: object) -> DataFrame:
+        with self._clear_errors():
+            return self.spark.read.format("jdbc").load(**self._options(table), **options)
+
+    def _save(self, rows: DataFrame, table: str, **options: str) -> None:
+        writer = rows.write.format("jdbc").options(numPartitions=self.connections, batchsize=10_000)
+        with self._clear_errors():
+            writer.save(**self._options(table), **options)
 
     def _options(self, table: str) -> dict[str, str]:
         options = {"url": self.url, "dbtable": table, "user": self.user, "password": self.password}
         return {name: value for name, value in options.items() if value is not None}
 
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _Dialect())
+
+    def _quoted(self, name: str) -> str:
+        return self._dialect.quoted.format(name)
+
     @contextmanager
     def _clear_errors(self) -> Iterator[None]:
         try:
@@ -112,15 +239,13 @@ class Database:
             ) from error
 
 
-def _wall_clocks(schema: StructType) -> list[str]:
-    return [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
+def _travels_as_text(column: StructField) -> bool:
+    return isinstance(column.dataType, StringType | TimestampNTZType)
 
 
-def _outgoing(column: StructField, required: bool) -> Column:
-    kind = "string" if isinstance(column.dataType, TimestampNTZType) else column.dataType
-    value = F.col(column.name).cast(kind)
-    if required:
-        # Spark declares NOT NULL only for what it can prove is never null. The last value gives it
-        # that proof, and is never reached because the error comes first.
-        value = F.coalesce(value, F.raise_error(f"{column.name} is null"), F.lit(0).cast(kind))
-    return value.alias(column.name)
+def _refusing_nulls(column: StructField) -> Column:
+    # Spark declares NOT NULL only for what it can prove is never null. The last value gives it
+    # that proof, and is never reached because the error comes first.
+    stand_in = F.lit(_STAND_IN if _travels_as_text(column) else 0)
+    error = F.raise_error(f"{column.name} is null")
+    return F.coalesce(column.name, error, stand_in.cast(column.dataType)).alias(column.name)

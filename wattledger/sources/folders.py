@@ -42,11 +42,24 @@ class Folder:
         """The entries that match a pattern, each as its path parts below this folder."""
         file_system, path = (self / pattern)._resolve()
         depth = pattern.count("/") + 1
-        matches = file_system.globStatus(path) or []
-        return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._hadoop("fs.FileUtil").stat2Paths(file_system.globStatus(path))
+        if not matches:
+            return []
+        # One call for all names, since each call into the JVM takes a round trip.
+        names = self.spark._jvm.scala.Predef.genericWrapArray(matches).mkString("\0")
+        return sorted(tuple(name.split("/")[-depth:]) for name in names.split("\0"))
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a folder of small files, if it exists, to a path that does not."""
+        if self.exists():
+            settings = self.spark._jsc.hadoopConfiguration()
+            self._hadoop("fs.FileUtil").copy(*self._resolve(), *target._resolve(), False, settings)
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -66,9 +79,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / application / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back, through `spark` if given.
 
     The copy outlives any executor, ends the lineage, and gives the optimizer a true size on which
@@ -76,7 +87,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

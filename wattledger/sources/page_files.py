@@ -6,10 +6,12 @@ because a file per page means billions of small files. Loose pages, as a simple
 leaves them, are whole bodies in files named `meter_id=<meter>/<page_id>.json`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import from_epoch_seconds
+from wattledger.sources.folders import materialize
 
 BUNDLE_SCHEMA = "page_id bigint, meter_id bigint, fetched_at timestamp_ntz, body string"
 
@@ -26,13 +28,23 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_loose_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a folder with one file per page. Spark passes over files of zero bytes."""
-    files = spark.read.schema("value string, meter_id bigint").text(
-        folder, wholetext=True, pathGlobFilter="*.json"
+    """The pages in a folder with one file per page. A file of zero bytes has an empty body."""
+    files = spark.read.schema("value string").text(
+        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
-    return files.select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("page_id"),
-        "meter_id",
+    contents = files.select(
+        *_ids_in(F.col("_metadata.file_path")),
         from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    # Spark lists an empty file, but gives it no task and so no row.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(*_ids_in(F.col("path"))).subtract(contents.select("page_id", "meter_id"))
+    blank = materialize(empty).withColumn("body", F.lit(""))
+    return contents.unionByName(blank, allowMissingColumns=True)
+
+
+def _ids_in(path: Column) -> list[Column]:
+    groups = {"page_id": 2, "meter_id": 1}
+    pattern = r"meter_id=([^/]+)/([^/.]+)\.json$"
+    return [F.regexp_extract(path, pattern, n).cast("bigint").alias(x) for x, n in groups.items()]

@@ -6,10 +6,10 @@ and then cast to the declared schema. That keeps the JSON type of every value, s
 told from a real one, and one odd element does not take the rest of its page with it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import parse_wall_clock
+from wattledger.operators.readings import has_valid_times, with_clocks
 
 PAGE_SCHEMA = "struct<count: variant, next: string, results: array<variant>>"
 RESULT_SCHEMA = "struct<consumption: variant, interval_start: string, interval_end: string>"
@@ -21,14 +21,28 @@ QUARANTINED = [BAD_PAGE, BAD_CONSUMPTION, BAD_TIME]
 _END_OF_BODY = "wattledger: end of body"
 
 
+# Spark's JSON parser refuses very long strings and names. None that long can be a time or an
+# address, so this pattern cuts them short, between two characters or escapes.
+_LONGEST_STRING = 16_384
+_CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_LONG_STRING = rf'"({_CHARACTER}{{0,{_LONGEST_STRING}}}+){_CHARACTER}*+("?)'
+# A parsed body may take 128 MiB, which only a text of at least this many bytes can exceed.
+_SURELY_FITS = 8 << 20
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated JSON key count. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `is_good`, and for good pages `results`, `next_url` and `declared_count`.
 
-    A page is good if its `body` is a JSON object with a `results` array.
+    A page is good if its `body` is a JSON object with a `results` array. A good page that is too
+    large for Spark to hold is an error, never a bad page. Calls `accept_repeated_keys`.
     """
-    # Spark stops reading after the first JSON value. With a marker behind the body, text that
-    # trails the object makes the page bad instead of going unnoticed.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
+    accept_repeated_keys(pages.sparkSession)
+    wrapped = _parse_wrapped(F.col("body"))
     is_whole = F.try_variant_get("_json", "$[1]", "string") == _END_OF_BODY
     is_good = F.col("_page.results").isNotNull()
     count = F.col("_page.count")
@@ -50,7 +64,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row for each page, with `item_no` 0, and one for each of its results, from 1.
 
     `status` is 'good_page' or 'bad_page' for the page itself, and 'ok', 'bad_consumption' or
-    'bad_time' for a result. What is bad keeps its JSON in `text`.
+    'bad_time' for a result. What is bad keeps its JSON in `text`. Times come as received and on
+    both clocks.
     """
     own_row = F.array(F.lit(None).cast("variant"))
     own_and_results = F.coalesce(F.concat(own_row, "results"), own_row)
@@ -63,26 +78,27 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         F.posexplode_outer(own_and_results).alias("item_no", "item"),
     )
 
-    start, end = F.col("result.interval_start"), F.col("result.interval_end")
+    results = items.withColumn("result", F.try_variant_get("item", "$", RESULT_SCHEMA)).withColumns(
+        {
+            "consumption": _json_number(F.col("result.consumption")),
+            "start_time": F.col("result.interval_start"),
+            "end_time": F.col("result.interval_end"),
+        }
+    )
     status = (
         F.when(~F.col("is_good"), BAD_PAGE)
         .when(F.col("item_no") == 0, GOOD_PAGE)
         .when(F.col("consumption").isNull(), BAD_CONSUMPTION)
-        .when(parse_wall_clock(start).isNull() | parse_wall_clock(end).isNull(), BAD_TIME)
+        .when(~has_valid_times(), BAD_TIME)
         .otherwise(OK)
     )
     is_bad_result = F.col("status").isin(BAD_CONSUMPTION, BAD_TIME)
     return (
-        items.withColumn("result", F.try_variant_get("item", "$", RESULT_SCHEMA))
-        .withColumn("consumption", _json_number(F.col("result.consumption")))
+        with_clocks(results)
         .withColumn("status", status)
         .select(
-            "page_id",
-            "item_no",
-            "meter_id",
-            "consumption",
-            start.alias("start_time"),
-            end.alias("end_time"),
+            *("page_id", "item_no", "meter_id", "consumption", "start_time", "end_time"),
+            *("start_utc", "end_utc", "start_wall", "end_wall"),
             F.col("fetched_at").alias("loaded_at"),
             "status",
             F.when(is_bad_result, F.to_json("item")).otherwise(F.col("bad_body")).alias("text"),
@@ -90,6 +106,25 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _parse_wrapped(body: Column) -> Column:
+    """The variant `[body, marker]`, or null if the body is not JSON.
+
+    Spark stops reading after the first JSON value. With a marker behind the body, text that trails
+    the object makes the page bad instead of going unnoticed.
+    """
+
+    def wrap(text: Column) -> Column:
+        return F.concat(F.lit("["), text, F.lit(f',"{_END_OF_BODY}"]'))
+
+    size, shortened = F.octet_length(body), wrap(F.regexp_replace(body, _LONG_STRING, '"$1$2'))
+    is_valid = (size > _SURELY_FITS) & (F.json_array_length(shortened) == 2)
+    return F.coalesce(
+        F.try_parse_json(wrap(body)),
+        F.when(size > _LONGEST_STRING, F.try_parse_json(shortened)),
+        F.when(is_valid, F.raise_error("a page is too large to parse; ask for a smaller page size")),
+    )
+
+
 def _json_number(value: Column) -> Column:
     """A variant as a double, if its JSON text is a finite number."""
     return F.when(F.to_json(value).rlike(r"^-?\d"), value.try_cast("double"))

@@ -7,97 +7,23 @@ from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.operators.joins import broadcast_if_few
 from wattledger.operators.readings import READING_KEY
 from wattledger.session import run_together
-from wattledger.sources import dataset, pages
-from wattledger.sources.folders import Folder, scratch_folder
-from wattledger.sources.table import WRITE_PATTERN, Table, TableSpec
-
-# Where a reading came from: an imported archive row, or a position in a fetched page.
-_ORIGIN = "reading_id bigint, page_id bigint, item_no int"
-_AS_RECEIVED = f"""meter_id bigint not null, consumption double not null,
-    start_time string not null, end_time string not null, loaded_at timestamp_ntz, {_ORIGIN}"""
+from wattledger.sources import layout, pages
+from wattledger.sources.folders import Folder, materialize_and_measure, scratch_folder
+from wattledger.sources.table import Table
 
 # The jobs that change the archive, as named in its column `changed_by`, and those of older layouts.
-IMPORT, UPDATE, CORRECT, STREAM = "import", "update", "correct", "stream"
+IMPORT, UPDATE, CORRECT, RELOAD, STREAM = "import", "update", "correct", "reload", "stream"
 LOAD, STAGE, UPDATE_UTC = "load", "stage", "update_utc"
 
-# Beside a version of a reading, a row holds:
-#   copy_count                   how many rows of its batch were this same reading
-#   cursor_utc                   the latest end among those; null if it must not move the cursor
-#   replaced_kwh, replaced_date  the value and wall-clock date of the version before, if any
-ARCHIVE = TableSpec(
-    "archive",
-    f"""meter_id bigint not null, start_utc timestamp_ntz not null, end_utc timestamp_ntz not null,
-    start_wall timestamp_ntz not null, end_wall timestamp_ntz not null, consumption double not null,
-    {_ORIGIN}, copy_count bigint not null, cursor_utc timestamp_ntz, replaced_kwh double,
-    replaced_date date, changed_by string not null, revision int not null""",
-    dated_by="start_utc",
-)
-STAGING = TableSpec("staging", _AS_RECEIVED)
-DAILY = TableSpec(
-    "daily",
-    f"""row_id bigint, meter_id bigint not null, usage_date date, {dataset.MEASURES},
-    origin string, revision int not null""",
-    dated_by="usage_date",
-)
-TARIFF = TableSpec("tariff", dataset.SCHEMAS["tariffs"])
-
-METERS = TableSpec("meters", dataset.SCHEMAS["meters"])
-ARCHIVE_CURSORS = TableSpec("archive_cursors", "meter_id bigint not null, cursor timestamp_ntz")
-RESPONSES = TableSpec("responses", dataset.SCHEMAS["api_pages"])
-INBOX = TableSpec(
-    "inbox",
-    """page_id bigint not null, item_no int not null, meter_id bigint not null, consumption double,
-    start_time string, end_time string, loaded_at timestamp_ntz, status string not null,
-    text string""",
-    split_by="status",
-)
-FAILED_WALKS = TableSpec(
-    "failed_walks",
-    """meter_id bigint not null, fetch_id bigint, outcome string not null,
-    page_count bigint not null, failed_url string""",
-)
-REJECTED_READINGS = TableSpec("rejected_readings", _AS_RECEIVED)
-
-RAW_ARCHIVE = TableSpec("raw_archive", _AS_RECEIVED)
-WALL_STAGING = TableSpec(
-    "wall_staging",
-    """staged_id bigint, meter_id bigint not null, consumption double not null,
-    start_time timestamp_ntz not null, end_time timestamp_ntz not null""",
-)
-END_ARCHIVE = TableSpec(
-    "end_archive",
-    """archive_id bigint, meter_id bigint not null, consumption double not null,
-    end_time timestamp_ntz not null""",
-)
-DAILY_YMD = TableSpec(
-    "daily_ymd",
-    f"""row_id bigint, meter_id bigint not null, year_no int not null, month_no int not null,
-    day_no int not null, {dataset.MEASURES}""",
-)
+FINISHED_MARKER = "_FINISHED"
+STREAM_PROGRESS = "stream_progress"
+RESTORED = "restored-"
 
 
 class Store:
-    """The tables under one location. A table that was never written reads as empty.
-
-    The daily run uses four:
-        archive            typed readings; a correction is added as a new version of its reading
-        staging            new readings, times as received, that wait to be summarised
-        daily              peak, off-peak and total use per meter and day
-        tariff             price versions
-
-    Fetching and checking use:
-        meters             the meters to ask for, with their supply points and serial numbers
-        archive_cursors    how far the archive reaches for each meter
-        responses          the service's answers, unchanged
-        inbox              every page and result with its status; the bad ones are the quarantine
-        failed_walks       walks of the last load that did not reach their last page
-        rejected_readings  archive rows without valid times
-
-    Installations that keep an older layout use:
-        raw_archive        readings with their times as received, repeats included
-        wall_staging       staged readings with the offsets dropped
-        end_archive        readings with a wall-clock end and no start
-        daily_ymd          the summary keyed by integer year, month and day
+    """The tables of `layout` under one location. A table that was never written reads as empty.
+
+    They lie in its `folder`: the location itself, or the last finished `restored-<n>` below it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -105,21 +31,26 @@ class Store:
             raise ValueError(f"Spark would read the location {location} as a pattern")
         self.spark = spark
         self.location = Folder(spark, location)
-        self.tables: dict[str, Table] = {}
-        self.archive = self.table(ARCHIVE)
-        self.staging = self.table(STAGING)
-        self.daily = self.table(DAILY)
-        self.tariff = self.table(TARIFF)
-        self.meters = self.table(METERS)
-        self.archive_cursors = self.table(ARCHIVE_CURSORS)
-        self.responses = self.table(RESPONSES)
-        self.inbox = self.table(INBOX)
-        self.failed_walks = self.table(FAILED_WALKS)
-        self.rejected_readings = self.table(REJECTED_READINGS)
-        self.raw_archive = self.table(RAW_ARCHIVE)
-        self.wall_staging = self.table(WALL_STAGING)
-        self.end_archive = self.table(END_ARCHIVE)
-        self.daily_ymd = self.table(DAILY_YMD)
+        self.find_tables()
+
+    def find_tables(self) -> None:
+        """Look up where the tables lie, which changes when the store is rolled back."""
+        restored = self.location.glob(f"{RESTORED}*/{FINISHED_MARKER}")
+        self.folder = self.location / restored[-1][0] if restored else self.location
+        self.tables = {spec.name: Table(self.folder, spec) for spec in layout.TABLES}
+        self.archive = self.table(layout.ARCHIVE)
+        self.staging = self.table(layout.STAGING)
+        self.daily = self.table(layout.DAILY)
+        self.tariff = self.table(layout.TARIFF)
+        self.meters = self.table(layout.METERS)
+        self.responses = self.table(layout.RESPONSES)
+        self.inbox = self.table(layout.INBOX)
+        self.failed_walks = self.table(layout.FAILED_WALKS)
+        self.rejected_readings = self.table(layout.REJECTED_READINGS)
+        self.raw_archive = self.table(layout.RAW_ARCHIVE)
+        self.wall_staging = self.table(layout.WALL_STAGING)
+        self.end_archive = self.table(layout.END_ARCHIVE)
+        self.daily_ymd = self.table(layout.DAILY_YMD)
         self.core_tables = [self.archive, self.staging, self.daily, self.tariff]
 
     @classmethod
@@ -142,28 +73,16 @@ class Store:
         """An empty store in shared scratch space, for trying a job without touching live tables."""
         return cls(spark, scratch_folder(spark, "store").path)
 
-    def table(self, spec: TableSpec) -> Table:
-        """The table of this store with the given name and layout."""
-        return self.tables.setdefault(spec.name, Table(self.location, spec))
+    def table(self, spec: layout.TableSpec) -> Table:
+        """One of the store's tables."""
+        return self.tables[spec.name]
 
     def readings(self, near: DataFrame | None = None) -> DataFrame:
-        """The latest version of each reading, optionally only around the dates of some rows.
-
-        Only corrected readings have several versions. While those are few, the archive is not
-        shuffled and keeps its order, so sums over meters and days shrink before their own shuffle.
-        """
-        versions = self.archive.read() if near is None else self.archive.read_near(near)
-        corrected = (
-            versions.where(F.col("replaced_kwh").isNotNull())
-            .groupBy(*READING_KEY)
-            .agg(F.max("revision").alias("latest"))
-        )
-        is_latest = F.col("revision") == F.coalesce("latest", "revision")
-        marked = versions.join(broadcast_if_few(corrected), READING_KEY, "left")
-        return marked.where(is_latest).drop("latest")
+        """The latest version of each reading, optionally only on the UTC dates of some rows."""
+        return latest_versions(self.archive.read() if near is None else self.archive.read_near(near))
 
     def days(self, near: DataFrame | None = None) -> DataFrame:
-        """The last written row of each meter-day, optionally only around the dates of some rows."""
+        """The last written row of each meter-day, optionally only on the dates of some rows."""
         stored = self.daily.read() if near is None else self.daily.read_near(near)
         return current_days(stored, ["revision", "row_id"]).select(*DAY_KEY, *MEASURES)
 
@@ -172,7 +91,26 @@ class Store:
         return self.inbox.read(pages.QUARANTINED)
 
     def superseded(self) -> list[str]:
-        """The folders of all tables, those kept by streams included, that no new read needs."""
-        names = sorted({name for name, _ in self.location.glob(f"*/{WRITE_PATTERN}")})
-        tables = [Table(self.location, TableSpec(name, schema="")) for name in names]
-        return [path for table in tables for path in table.superseded()]
+        """The folders that no new read needs, for a retention job to remove while no job runs."""
+        paths = []
+        for table in self.tables.values():
+            needed = {f"batch={batch.number}" for batch in [*table.live(), *table.batches()[-1:]]}
+            folders = [table.folder / name for (name,) in table.folder.glob("batch=*")]
+            paths += [folder.path for folder in folders if folder.name not in needed]
+        return paths
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Those rows of the archive that no correction has replaced.
+
+    Only corrected readings have several versions. While those are few, the archive is not shuffled
+    and keeps its order, so sums over meters and days shrink before their own shuffle.
+    """
+    corrected, measured = materialize_and_measure(
+        versions.where(F.col("replaced_kwh").isNotNull())
+        .groupBy(*READING_KEY)
+        .agg(F.max("revision").alias("latest")),
+        keys=F.count("*"),
+    )
+    marked = versions.join(broadcast_if_few(corrected, measured["keys"]), READING_KEY, "left")
+    return marked.where(F.col("revision") == F.coalesce("latest", "revision")).drop("latest")

@@ -1,53 +1,35 @@
-"""A Parquet table that can be changed safely without a table format such as Iceberg or Delta.
+"""A table that grows by batches of Parquet files, so that a stopped job never damages it.
 
-Spark's overwrite modes delete the old files before the new ones are in place, so a stop at the
-wrong moment loses data. Here every write goes to a new numbered folder and counts only once Spark
-has put its `_SUCCESS` marker there:
+Spark's overwrite modes delete the old files before the new ones are in place. Here each write goes
+to a new folder, and counts once an empty marker file says that it has finished:
 
-    daily/00000001.replace/part=202112/...
-    daily/00000002.patch.refresh.7/part=202112/...
+    daily/batch=7/part=202112/...
+    daily/_finished/7.put.2635.18990.18992.refresh.12
 
-An 'append' adds rows, a 'patch' stands in for earlier rows of its partitions, and a 'replace' for
-all earlier rows. The name can also record how far a job has read its input, so rows and progress
-are committed together. Nothing is deleted, so a DataFrame keeps seeing the rows that it was created
-from. A table has one writer at a time.
+The marker's name holds the fields of `Batch`, among them how far the writing job had read its
+input, so rows and progress are committed together. Nothing is deleted, and a table has one writer
+at a time.
 """
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from wattledger.sources.folders import Folder
+from wattledger.sources.layout import TableSpec
 
 log = logging.getLogger(__name__)
 
-APPEND, PATCH, REPLACE = "append", "patch", "replace"
-WRITE_PATTERN = "[0-9]*.{append,patch,replace}*"
+APPEND, PUT, REPLACE = "append", "put", "replace"
 
-# Dated tables also store each row's date, because Spark skips Parquet row groups by a date but not
-# by a timestamp without a zone.
-_DATE = "_date"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """The name, columns and layout of a table.
-
-    A table is partitioned by the month of the column `dated_by` and sorted by date and meter, or
-    partitioned by the values of `split_by`, or not at all. A column named `revision` is filled with
-    the number of the write that first stored the row.
-    """
-
-    name: str
-    schema: str
-    dated_by: str | None = None
-    split_by: str | None = None
+# Beside the declared columns: the row's day number or id, by which Spark skips Parquet row groups;
+# whether the row only says that its key was emptied; and the two levels of folders.
+_STORED = "_position bigint, _emptied boolean, batch int, part string"
 
 
 class Step(NamedTuple):
@@ -57,19 +39,27 @@ class Step(NamedTuple):
     position: int
 
 
-class _Write(NamedTuple):
+class Batch(NamedTuple):
+    """A finished write: its number of rows, their `low` and `high` day or id, and its step."""
+
     number: int
     mode: str
-    step: Step | None
+    rows: int = 0
+    low: int = 0
+    high: int = 0
+    job: str = ""
+    position: int = 0
 
     @property
     def name(self) -> str:
-        return ".".join(map(str, [f"{self.number:08d}", self.mode, *(self.step or ())]))
+        """The name of its marker."""
+        return ".".join(map(str, self))
 
     @classmethod
-    def parse(cls, name: str) -> "_Write":
-        number, mode, *step = name.split(".")
-        return cls(int(number), mode, Step(step[0], int(step[1])) if step else None)
+    def parse(cls, name: str) -> "Batch":
+        """The inverse of `name`."""
+        number, mode, rows, low, high, job, position = name.split(".")
+        return cls(int(number), mode, int(rows), int(low), int(high), job, int(position))
 
 
 class Table:
@@ -78,45 +68,69 @@ class Table:
     def __init__(self, location: Folder, spec: TableSpec):
         self.spark = location.spark
         self.folder = location / spec.name
+        self.markers = self.folder / "_finished"
         self.spec = spec
+        self._known: list[Batch] = []
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.spec.schema)
 
+    def batches(self) -> list[Batch]:
+        """The finished writes in order. They are listed again only if another has been begun."""
+        if not self._known or self.folder_of(self._known[-1].number + 1).exists():
+            self._known = sorted(Batch.parse(name) for (name,) in self.markers.glob("*"))
+        return self._known
+
     def version(self) -> int:
         """The number of the last finished write; 0 if the table was never written."""
-        return max((write.number for write in self._finished()), default=0)
+        return max((batch.number for batch in self.batches()), default=0)
 
     def last_replaced(self) -> int:
         """The number of the last finished write that replaced all rows; 0 if none did."""
-        return max((write.number for write in self._finished() if write.mode == REPLACE), default=0)
+        return max((batch.number for batch in self.batches() if batch.mode == REPLACE), default=0)
 
     def position(self, job: str) -> int:
         """How far `job` had read its input when it last wrote here; 0 if it never did."""
-        steps = [write.step for write in self._finished() if write.step]
-        return max((step.position for step in steps if step.job == job), default=0)
+        return max((batch.position for batch in self.batches() if batch.job == job), default=0)
 
     def has_taken(self, step: Step | None) -> bool:
         """Whether this step, or a later one of its job, is already in the table."""
         return step is not None and step.position <= self.position(step.job)
 
+    def live(self, after: int = 0) -> list[Batch]:
+        """The batches that hold the current rows, or those written after a version."""
+        first = max(self.last_replaced(), after + 1)
+        return [batch for batch in self.batches() if batch.number >= first and batch.rows]
+
+    def size(self) -> int:
+        """At most how many rows the table has. Runs no job."""
+        return sum(batch.rows for batch in self.live())
+
     def is_blank(self) -> bool:
-        """Whether no data was written since the table was created or cleared. Runs no job."""
-        return not self._paths()
+        """Whether no row was written since the table was created or cleared. Runs no job."""
+        return not self.live()
 
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
-        """The current rows; only those in `partitions`, or written after a version, if given."""
-        return self._scan(self._paths(partitions, after), self.schema)
+        """The current rows; only those in `partitions`, or first stored after a version, if given."""
+        wanted = [] if partitions is None else [F.col("part").isin(*partitions)]
+        if after and "revision" in self.schema.names:
+            wanted.append(F.col("revision") > after)
+        return self.scan(self.live(after), *wanted).select(*self.schema.names)
+
+    def read_between(self, low: int, high: int, *conditions: Column) -> DataFrame:
+        """The current rows whose day number or id lies in a range. Other batches are not opened."""
+        batches = [batch for batch in self.live() if batch.low <= high and low <= batch.high]
+        rows = self.scan(batches, F.col("_position").between(low, high), *conditions)
+        return rows.select(*self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows in the months of these rows, from their first date to their last."""
-        months, first, last = self._span(rows)
-        dated = StructType([*self.schema, StructField(_DATE, DateType())])
-        bounds = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
-        nearby = self._scan(self._paths(months), dated)
-        return nearby.where(F.col(_DATE).between(*bounds)).drop(_DATE)
+        """The current rows on the dates of these rows. The calendar bounds what is collected."""
+        dates = [] if self.is_blank() else rows.select(*self._place()).distinct().collect()
+        days, months = zip(*dates) if dates else ([0], [])
+        is_wanted = F.expr(f"_position in ({','.join(map(str, days))})")
+        return self.read_between(min(days), max(days), is_wanted, F.col("part").isin(set(months)))
 
     def unread_by(
         self, job: str, target: "Table", partitions: Collection[str] | None = None
@@ -124,15 +138,32 @@ class Table:
         """The rows that `job` has yet to bring to `target`, and the step that will record them."""
         return self.read(partitions, after=target.position(job)), Step(job, self.version())
 
+    def scan(self, batches: Sequence[Batch], *conditions: Column) -> DataFrame:
+        """The stored rows of some batches, but for those whose key a later one has put anew."""
+        rows = self._files(batches, conditions)
+        if puts := [batch for batch in batches if batch.mode == PUT]:
+            key = list(self.spec.key)
+            last = self._files(puts, conditions).groupBy(key).agg(F.max("batch").alias("_last"))
+            is_current = F.col("batch") >= F.zeroifnull("_last")
+            rows = rows.where(~F.col("_emptied")).join(last, key, "left").where(is_current)
+        return rows.drop("_last")
+
     def create(self) -> None:
-        """Create the table without rows, unless it exists."""
+        """Create the table as one file with its schema and no rows, unless it exists."""
         if not self.version():
-            self._save(self.read().write, self._next_write(REPLACE, None))
+            number = self._next_number()
+            self.read().write.parquet((self.folder_of(number) / "part=0").path)
+            self._finish(Batch(number, REPLACE))
 
     def clear(self) -> None:
         """Leave the table without rows."""
         if not self.is_blank():
-            (self.folder / self._next_write(REPLACE, None).name).touch("_SUCCESS")
+            self._finish(Batch(self._next_number(), REPLACE))
+
+    def record(self, step: Step) -> None:
+        """Take a step that brings no rows."""
+        if not self.has_taken(step):
+            self._finish(Batch(self._next_number(), APPEND, 0, 0, 0, *step))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows."""
@@ -142,127 +173,86 @@ class Table:
         """Make these rows the whole table."""
         self._write(REPLACE, rows, step)
 
+    def put(self, rows: DataFrame, step: Step | None = None, keys: DataFrame | None = None) -> None:
+        """Add rows in place of all earlier rows with their keys, and with any of `keys`."""
+        if keys is not None:
+            emptied = keys.select(*self.spec.key, F.lit(True).alias("_emptied"))
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        self._write(PUT, rows, step)
+
     def rewrite(
-        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], step: Step | None = None
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], step: Step | None = None
     ) -> None:
-        """Pass the months that the rows of `near` belong to through `change`.
-
-        Other months are neither read nor written, so `change` must return no rows for them.
-        """
+        """Pass the rows with these keys through `change`. No other row is written."""
         if not self.has_taken(step):
-            months, _, _ = self._span(near)
-            self._write(PATCH, change(self.read(months)), step, months)
-
-    def skip_past(self, number: int) -> None:
-        """Number later writes above `number`, to outrank revisions brought from another store."""
-        if self._next_write(APPEND, None).number <= number:
-            (self.folder / _Write(number, APPEND, None).name).create()
-
-    def superseded(self) -> list[str]:
-        """Folders that no new read needs, for a retention job to remove while no job is running."""
-        finished, live = self._finished(), self._live()
-        keeps_progress = {write.step.job: write for write in finished if write.step}.values()
-        paths = []
-        for (name,) in self.folder.glob(WRITE_PATTERN):
-            write = _Write.parse(name)
-            if write in live or write in keeps_progress:
-                needed = live.get(write, ())
-                paths += [f"{name}/{part}" for part in self._parts(write) if part not in needed]
-            else:
-                paths.append(name)
-        return [(self.folder / path).path for path in paths]
-
-    def _finished(self) -> list[_Write]:
-        return [_Write.parse(name) for name, _ in self.folder.glob(f"{WRITE_PATTERN}/_SUCCESS")]
-
-    def _parts(self, write: _Write) -> list[str]:
-        return [part for (part,) in (self.folder / write.name).glob("part=*")]
-
-    def _live(self, after: int = 0) -> dict[_Write, list[str]]:
-        """The writes since the last 'replace', each with the partition folders that still count."""
-        live, patched = {}, set()
-        for write in reversed(self._finished()):
-            if write.number <= after:
-                break
-            parts = self._parts(write)
-            live[write] = [part for part in parts if part not in patched]
-            if write.mode == REPLACE:
-                break
-            if write.mode == PATCH:
-                patched.update(parts)
-        return live
-
-    def _paths(self, partitions: Collection[str] | None = None, after: int = 0) -> list[str]:
-        return [
-            (self.folder / write.name / part).path
-            for write, parts in self._live(after).items()
-            for part in parts
-            if partitions is None or part.removeprefix("part=") in partitions
-        ]
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        # Unlike an empty local DataFrame, this is known to be empty when joins are planned.
-        nulls = [f"cast(null as {field.dataType.simpleString()}) {field.name}" for field in schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
-
-    def _span(self, rows: DataFrame) -> tuple[list[str], int | None, int | None]:
-        """The months of these rows, and their first and last date in days since 1970."""
-        day = F.col(self.spec.dated_by).cast("date")
-        number = F.unix_date(day)
-        months = rows.groupBy(_month(day)).agg(F.min(number), F.max(number)).collect()
-        return (
-            [str(month) for month, _, _ in months],
-            min((first for _, first, _ in months), default=None),
-            max((last for _, _, last in months), default=None),
-        )
-
-    def _next_write(self, mode: str, step: Step | None) -> _Write:
+            held = self.read_near(keys).join(keys, list(self.spec.key), "left_semi")
+            self.put(change(held), step, keys)
+
+    def folder_of(self, number: int) -> Folder:
+        """Where a batch's files lie."""
+        return self.folder / f"batch={number}"
+
+    def _files(self, batches: Sequence[Batch], conditions: Sequence[Column]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.schema}, {_STORED}")
+        if not batches:
+            # With the limit, this is known to be empty when joins are planned.
+            return reader.parquet().limit(0)
+        paths = [self.folder_of(batch.number).path for batch in batches]
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        for condition in conditions:
+            rows = rows.where(condition)
+        return rows
+
+    def _place(self) -> list[Column]:
+        """A row's position and partition. A date's partition is its month, or 0 if it is null."""
+        spec = self.spec
+        position = F.col(spec.ranged_by) if spec.ranged_by else F.lit(0)
+        part = F.col(spec.split_by) if spec.split_by else F.lit(0)
+        if spec.dated_by:
+            day = F.col(spec.dated_by).try_cast("date")
+            position, part = F.unix_date(day), F.zeroifnull(F.year(day) * 100 + F.month(day))
+        return [position.cast("bigint").alias("_position"), part.cast("string").alias("part")]
+
+    def _next_number(self) -> int:
         """Numbers of unfinished writes are not used again, so their files can never reappear."""
-        numbers = [_Write.parse(name).number for (name,) in self.folder.glob(WRITE_PATTERN)]
-        return _Write(max(numbers, default=0) + 1, mode, step)
+        number = self.version() + 1
+        while self.folder_of(number).exists():
+            number += 1
+        return number
 
-    def _write(
-        self, mode: str, rows: DataFrame, step: Step | None, partitions: Collection[str] = ()
-    ) -> None:
+    def _write(self, mode: str, rows: DataFrame, step: Step | None) -> None:
         if self.has_taken(step):
             return
-        write = self._next_write(mode, step)
-        rows = rows.select(*[self._column(rows, field, write) for field in self.schema])
-        # A patched partition that ends up without rows still needs its folder, to hide the old one.
-        for label in partitions:
-            (self.folder / write.name / f"part={label}").create()
-        self._save(self._laid_out(rows).write.partitionBy("part"), write)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        dated_by, split_by = self.spec.dated_by, self.spec.split_by
-        if not dated_by:
-            return rows.withColumn("part", F.col(split_by) if split_by else F.lit("all"))
-        day = F.col(dated_by).cast("date")
-        # Gathering rows by week keeps files few, each with a narrow range of dates. Spark splits a
-        # week that is too large for one task.
-        return (
-            rows.withColumns({_DATE: day, "part": _month(day), "_week": F.trunc(day, "week")})
-            .hint("rebalance", "_week")
-            .drop("_week")
-            .sortWithinPartitions("part", _DATE, "meter_id", dated_by)
-        )
-
-    def _save(self, writer: DataFrameWriter, write: _Write) -> None:
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("append").parquet((self.folder / write.name).path)
-        log.info("%s: finished write %s", self.folder.path, write.name)
-
-    def _column(self, rows: DataFrame, field: StructField, write: _Write) -> Column:
-        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
-        if field.name == "revision":
-            value = F.coalesce(value, F.lit(write.number))
-        elif not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} is null"))
-        return value.cast(field.dataType).alias(field.name)
-
-
-def _month(day: Column) -> Column:
-    """The partition of a date, as `yyyyMM`; 0 for a row without one."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+        number, given = self._next_number(), rows.columns
+        emptied = F.col("_emptied").isNotNull() if "_emptied" in given else F.lit(False)
+
+        def checked(field: StructField) -> Column:
+            value = F.col(field.name) if field.name in given else F.lit(None)
+            if field.name == "revision":
+                value = F.coalesce(value, F.lit(number))
+            elif not field.nullable:
+                error = F.raise_error(f"{self.spec.name}.{field.name} is null")
+                value = F.coalesce(value, F.when(~emptied, error))
+            return value.cast(field.dataType).alias(field.name)
+
+        rows = rows.select(*map(checked, self.schema), emptied.alias("_emptied"))
+        rows = rows.select("*", *self._place())
+        if self.spec.dated_by:
+            # Gathering rows by week keeps files few, each with a narrow range of dates. Spark
+            # splits a week that is too large for one task.
+            by_week = rows.withColumn("_week", F.expr("_position div 7")).hint("rebalance", "_week")
+            rows = by_week.drop("_week").sortWithinPartitions("part", "_position", "meter_id")
+
+        extent = Observation()
+        bounds = [F.zeroifnull(bound("_position")) for bound in (F.min, F.max)]
+        observed = rows.observe(extent, F.array(F.count("*"), *bounds).alias("rows"))
+        observed.write.partitionBy("part").parquet(self.folder_of(number).path)
+        batch = Batch(number, mode, *extent.get["rows"], *(step or ()))
+        if batch.rows or step or mode == REPLACE:
+            self._finish(batch)
+
+    def _finish(self, batch: Batch) -> None:
+        self.folder_of(batch.number).create()
+        self.markers.touch(batch.name)
+        self._known = [*self._known, batch]
+        log.info("%s: finished batch %s", self.folder.path, batch.name)

@@ -1,7 +1,8 @@
-"""Running aggregates that Spark keeps as streaming state, written out as they change.
+"""Running aggregates of a stream, of which each batch writes only the rows that it changes.
 
-There is no watermark, because a reading can arrive months late and must still count. The state is
-one row per meter-day or per meter, far smaller than the readings themselves.
+There is no watermark, because a reading can arrive months late and must still count. So only what
+the size of the fleet bounds is kept as streaming state. Sums per day, which would pile up there for
+ever, are added to those in their table instead.
 """
 
 from datetime import timedelta
@@ -10,55 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.operators.days import DAY_KEY, summarise_days
-from wattledger.operators.keyed import merge_rows, replace_rows
+from wattledger.operators.days import DAY_KEY, MEASURES, summarise_days
 from wattledger.operators.readings import valid_readings, wall_readings
 from wattledger.session import cached
-from wattledger.sources import dataset
+from wattledger.sources.layout import LATEST_ARRIVALS, RUNNING_SUMMARY
 from wattledger.sources.store import Store
-from wattledger.sources.table import Step, TableSpec
+from wattledger.sources.table import Step
 from wattledger.streaming.runner import start_stream
 
-RUNNING_SUMMARY = TableSpec(
-    "running_summary",
-    f"""meter_id bigint not null, usage_date date not null, {dataset.MEASURES},
-    reading_count bigint not null""",
-    dated_by="usage_date",
-)
-CURSORS = TableSpec(
-    "cursors",
-    """meter_id bigint not null, latest_end_utc timestamp_ntz not null,
-    last_loaded_at timestamp_ntz not null""",
-)
-
 
 def keep_running_summary(
     store: Store, staged: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `running_summary` at the daily band totals of all staged rows so far."""
+    summary = store.table(RUNNING_SUMMARY)
+    totals = [F.sum(name).alias(name) for name in (*MEASURES, "reading_count")]
 
-    def write(batch: DataFrame, _step: Step) -> None:
-        with cached(batch) as changed:
-            summary.rewrite(changed, lambda days: replace_rows(days, changed, DAY_KEY))
+    def add(batch: DataFrame, step: Step) -> None:
+        with cached(summarise_days(wall_readings(batch), with_count=True)) as gains:
+            held = summary.read_near(gains).join(gains, DAY_KEY, "left_semi")
+            summary.put(held.unionByName(gains).groupBy(*DAY_KEY).agg(*totals), step)
 
-    summary = store.table(RUNNING_SUMMARY)
-    totals = summarise_days(wall_readings(staged), with_count=True)
-    return start_stream(totals, store, RUNNING_SUMMARY.name, write, every)
+    return start_stream(staged, store, RUNNING_SUMMARY.name, add, every)
 
 
 def keep_cursors(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `cursors` at each meter's latest end and latest arrival."""
-
-    def write(batch: DataFrame, _step: Step) -> None:
-        cursors.replace(merge_rows(cursors.read(), batch, ["meter_id"]))
-
-    cursors = store.table(CURSORS)
+    cursors = store.table(LATEST_ARRIVALS)
     latest = (
         valid_readings(raw)
         .groupBy("meter_id")
         .agg(F.max("end_utc").alias("latest_end_utc"), F.max("loaded_at").alias("last_loaded_at"))
     )
-    return start_stream(latest, store, CURSORS.name, write, every)
+    # A batch that is delivered again must be computed again, to rebuild the state.
+    return start_stream(latest, store, cursors.spec.name, lambda rows, _: cursors.put(rows), every)
 
 
 def freshness(

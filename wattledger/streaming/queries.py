@@ -7,9 +7,9 @@ up, and returns the table that it kept.
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.days import DAY_KEY, MEASURES
+from wattledger.sources import layout
 from wattledger.sources.dataset import Dataset
 from wattledger.sources.store import Store
-from wattledger.sources.table import TableSpec
 from wattledger.streaming import aggregates, repeats, views
 from wattledger.streaming.runner import replay_table
 
@@ -25,40 +25,40 @@ def stream_staged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily band totals over a stream of staged readings."""
     store, staged = Store.scratch(spark), replay_table(Dataset(spark, data_dir), "staged_readings")
     aggregates.keep_running_summary(store, staged).awaitTermination()
-    return store.table(aggregates.RUNNING_SUMMARY).read()
+    return store.table(layout.RUNNING_SUMMARY).read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of a stream of archive rows, passed on once."""
     store, raw = Store.scratch(spark), replay_table(Dataset(spark, data_dir), "raw_readings")
     repeats.drop_repeats(store, raw).awaitTermination()
-    return store.table(repeats.DISTINCT_READINGS).read()
+    return store.table(layout.DISTINCT_READINGS).read()
 
 
 def stream_meter_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's cursor kept from a stream of archive rows, and whether it has fallen silent."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     aggregates.keep_cursors(store, replay_table(data, "raw_readings")).awaitTermination()
-    return aggregates.freshness(store.table(aggregates.CURSORS).read(), data["meters"])
+    return aggregates.freshness(store.table(layout.LATEST_ARRIVALS).read(), data["meters"])
 
 
 def stream_fleet_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The use of all meters over sliding four-hour windows, kept current through corrections."""
-    return _followed(Dataset(spark, data_dir), views.fleet_load(), views.SLIDING_LOAD)
+    return _followed(Dataset(spark, data_dir), views.fleet_load(), layout.SLIDING_LOAD)
 
 
 def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily cost under its own tariff, kept current as readings arrive."""
     data = Dataset(spark, data_dir)
-    return _followed(data, views.daily_costs(data["meters"], data["tariffs"]), views.DAILY_COSTS)
+    return _followed(data, views.daily_costs(data["meters"], data["tariffs"]), layout.DAILY_COSTS)
 
 
 def stream_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each day on which a meter reaches 30 kWh, revised as corrections arrive."""
-    return _followed(Dataset(spark, data_dir), views.usage_alerts(), views.ALERTS)
+    return _followed(Dataset(spark, data_dir), views.usage_alerts(), layout.ALERTS)
 
 
-def _followed(data: Dataset, view: views.View, table: TableSpec) -> DataFrame:
+def _followed(data: Dataset, view: views.View, table: layout.TableSpec) -> DataFrame:
     store = Store.scratch(data.spark)
     views.follow_readings(store, replay_table(data, "raw_readings"), [view]).awaitTermination()
     return store.table(table).read()

@@ -10,17 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.readings import invalid_readings, valid_readings
 from wattledger.session import cached, run_together
+from wattledger.sources.layout import DISTINCT_READINGS
 from wattledger.sources.store import Store
-from wattledger.sources.table import Step, TableSpec
+from wattledger.sources.table import Step
 from wattledger.streaming.runner import start_stream
 
-DISTINCT_READINGS = TableSpec(
-    "distinct_readings",
-    """meter_id bigint not null, start_utc timestamp_ntz not null, end_utc timestamp_ntz not null,
-    consumption double not null""",
-    dated_by="start_utc",
-)
-
 
 def drop_repeats(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append unseen readings to `distinct_readings`, and invalid rows to `rejected_readings`."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.sources.dataset import SCHEMAS, Dataset
 from wattledger.sources.folders import scratch_folder
-from wattledger.sources.store import Store
+from wattledger.sources.store import STREAM_PROGRESS, Store
 from wattledger.sources.table import Step
 
 MAX_FILES_PER_BATCH = 10_000
@@ -53,7 +53,7 @@ def start_stream(
     """
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (store.location / "stream_progress" / job).path)
+        .option("checkpointLocation", (store.folder / STREAM_PROGRESS / job).path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: on_batch(batch, Step(job, number + 1)))
         .start()

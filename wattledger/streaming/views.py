@@ -17,37 +17,16 @@ from wattledger.analytics.tariffs import cost_under_own_tariff
 from wattledger.operators.keyed import replace_rows
 from wattledger.operators.readings import valid_readings
 from wattledger.plans.archive import upsert_readings
-from wattledger.plans.ingest import check_in
-from wattledger.plans.refresh import must_start_over, refresh_days, refresh_summary, unseen_changes
-from wattledger.sources.pages import OK
+from wattledger.plans.ingest import check_in, unread_results
+from wattledger.plans.refresh import REFRESH, must_start_over, refresh_days, refresh_summary
+from wattledger.sources.layout import ALERTS, DAILY_COSTS, HOURLY_LOAD, SLIDING_LOAD
 from wattledger.sources.store import STREAM, Store
-from wattledger.sources.table import Step, TableSpec
+from wattledger.sources.table import Step
 from wattledger.streaming.runner import start_stream
 
 # Brings one table of the store up to date with the archive.
 View = Callable[[Store], None]
 
-DAILY_COSTS = TableSpec(
-    "daily_costs",
-    """meter_id bigint not null, usage_date date not null, total_kwh double not null,
-    tariff_id bigint, cost double""",
-    dated_by="usage_date",
-)
-ALERTS = TableSpec(
-    "alerts",
-    """meter_id bigint not null, usage_date date not null, crossed_start_utc timestamp_ntz not null,
-    running_kwh double not null""",
-    dated_by="usage_date",
-)
-
-# These have one row per hour whatever the size of the fleet, so they need no partitions.
-_LOAD = "reading_count bigint not null, total_kwh double not null"
-HOURLY_LOAD = TableSpec("hourly_load", f"start_utc timestamp_ntz not null, {_LOAD}")
-SLIDING_LOAD = TableSpec(
-    "sliding_load",
-    f"window_start timestamp_ntz not null, window_end timestamp_ntz not null, {_LOAD}",
-)
-
 # A sum that once held a larger value has lost digits which subtracting it would not bring back.
 _SUBTRACTABLE_KWH = 1e4
 
@@ -59,8 +38,8 @@ def follow_pages(
 
     def write(batch: DataFrame, _step: Step) -> None:
         check_in(store, batch)
-        results, step = store.inbox.unread_by(STREAM, store.archive, [OK])
-        upsert_readings(store, valid_readings(results), STREAM, step)
+        results, step = unread_results(store, STREAM, batch)
+        upsert_readings(store, results, STREAM, step)
         for refresh in refreshers:
             refresh(store)
 
@@ -101,7 +80,7 @@ def fleet_load(hours: int = WINDOW_HOURS) -> View:
 
     def refresh(store: Store) -> None:
         hourly = store.table(HOURLY_LOAD)
-        changes, step = unseen_changes(store, hourly)
+        changes, step = store.archive.unread_by(REFRESH, hourly)
         if must_start_over(store, hourly):
             hourly.replace(hourly_load(store.readings()), step)
         else:
