@@ -1,4 +1,4 @@
-"""Counts that describe one text, as column expressions whose cost is in proportion to its length."""
+"""Counts that describe one text, as column expressions whose cost follows its length."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,10 +30,9 @@ def without_letters(text: Column) -> Column:
 def character_classes(n_chars: Column, word_chars: Column, rest: Column) -> Column:
     """The count of each of `CHARACTER_CLASSES`, where `rest` is the text `without_letters`."""
     letters, spaces = word_chars - F.length(rest), n_chars - word_chars
-    return let(
-        F.array(*[F.regexp_count(rest, F.lit(pattern)) for pattern in _RARER_CLASSES]),
-        lambda rarer: F.concat(F.array(letters, spaces), rarer, F.array(F.length(rest) - total(rarer))),
-    )
+    rarer = F.array(*[F.regexp_count(rest, F.lit(pattern)) for pattern in _RARER_CLASSES])
+    with_symbols = let(rarer, lambda x: F.concat(x, F.array(F.length(rest) - total(x))))
+    return F.concat(F.array(letters, spaces), with_symbols)
 
 
 def letterless_words(text: Column) -> Column:
@@ -49,15 +48,25 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a run of `window` words that the text holds more than once."""
-    runs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - window + 1),
-        lambda first: F.concat_ws(" ", F.slice(words, first, window)),
-    )
+    """How many words lie in a run of `window` words that the text holds more than once.
+
+    Runs are compared by 64-bit hashes, each made from those of two runs half as long.
+    """
+
+    def lengthened(hashes: Column, by: int) -> Column:
+        def combine(x: Column) -> Column:
+            earlier, later = (F.slice(x, first, F.size(x) - by) for first in (1, by + 1))
+            return F.zip_with(earlier, later, lambda a, b: F.xxhash64(a, b))
+
+        return let(hashes, combine)
+
+    runs, length = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while by := min(length, window - length):
+        runs, length = lengthened(runs, by), length + by
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(window)))
-        return total(gaps)
+        to_next = F.transform(starts, lambda start, n: F.get(starts, n + 1) - start)
+        return total(F.transform(to_next, lambda gap: F.least(gap, F.lit(window))))
 
     def count(found: Column) -> Column:
         all_differ = F.size(F.array_distinct(found)) == F.size(found)
@@ -76,7 +85,7 @@ def _repeated_positions(values: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(entry: Column, n: Column) -> Column:
-            return entry["value"].isin(F.get(ordered, n - 1)["value"], F.get(ordered, n + 1)["value"])
+            return entry["value"].isin([F.get(ordered, n + side)["value"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["position"])
 
