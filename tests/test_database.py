@@ -77,7 +77,8 @@ def test_an_installation_is_taken_over_once_and_carries_on(spark, database, stor
     run_with_stops(lambda: exchange.import_installation(store, database))
     exchange.import_installation(store, database)
     staged.archive_staged(store)
-    assert (rows_of(store.wall_staging.read()), rows_of(store.end_archive.read())) == (waiting, archived)
+    assert rows_of(store.wall_staging.read()) == waiting
+    assert rows_of(store.end_archive.read()) == archived
     assert rows_of(cursors.end_cursors(store).rows) == [(1, datetime(2022, 1, 1, 1))]
 
 

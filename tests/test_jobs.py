@@ -263,10 +263,11 @@ def test_expiry_loses_neither_energy_nor_cursors(spark, store):
 
 
 def test_end_only_readings_fill_only_what_the_older_archive_leaves_open(spark, store):
-    raw = raw_rows([RAMP[0], reading(5.0, "2022-01-01T00:45:00Z", 15)])
-    ends = [(n, 1, 9.0 + n, datetime.fromisoformat(RAMP[slot][2][:19])) for n, slot in enumerate([0, 1, 2, 2])]
+    raw = frame(spark, "raw_readings", raw_rows([RAMP[0], reading(5, "2022-01-01T00:45:00Z", 15)]))
+    later = staged_rows(RAMP[:3] + RAMP[2:3], first_id=9)
+    ends = frame(spark, "end_readings", [(n, 1, n, end) for n, *_, end in later])
     for _ in range(2):
-        migrations.merge_archives(store, frame(spark, "raw_readings", raw), frame(spark, "end_readings", ends))
+        migrations.merge_archives(store, raw, ends)
     merged = store.table(migrations.MERGED_ARCHIVE).read()
     assert rows_of(merged, "consumption", "origin", "disputed_kwh") == [
         (1, "raw_readings", 9),

@@ -134,6 +134,7 @@ def test_history_older_than_twelve_weeks_still_counts(spark):
 def test_clustering_goes_on_until_the_meters_have_settled(spark):
     points = np.random.default_rng(2).uniform(size=(200, 2))
     rows = frame(spark, "meter_id bigint, shape array<double>", enumerate(points.tolist()))
-    numbers = np.array(rows_of(shapes.segments(rows, settled=0.99, steps=1), "meter_id", "cluster_no"))[:, 1]
+    found = shapes.segments(rows, settled=0.99, steps=1)
+    numbers = np.array([number for _, number in rows_of(found, "meter_id", "cluster_no")])
     means = np.stack([points[numbers == number].mean(0) for number in range(6)])
     assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(1) == numbers) >= 0.99

@@ -48,7 +48,8 @@ def test_a_hot_key_and_null_keys_are_spread_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "40")
-    rows = session.range(9000).selectExpr("id", "case id % 3 when 0 then 0 when 1 then id end as key")
+    key = "case id % 3 when 0 then 0 when 1 then id end as key"
+    rows = session.range(9000).selectExpr("id", key)
     joined = join_by_size(rows, rows.groupBy("key").count(), "key", "left", "count", "id")
     assert rows_of(joined, "id", "count") == [(n, [3000, 1, None][n % 3]) for n in range(9000)]
     tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "count")))

@@ -20,7 +20,8 @@ def plain(spark):
 
 def statuses(spark, *bodies):
     pages = frame(spark, "api_pages", [page_row(n, text) for n, text in enumerate(bodies)])
-    return rows_of(flatten_pages(pages).where("status != 'good_page'"), "page_id", "status", "consumption")
+    found = flatten_pages(pages).where("status != 'good_page'")
+    return rows_of(found, "page_id", "status", "consumption")
 
 
 def test_the_last_of_a_repeated_key_counts(plain):
@@ -43,7 +44,8 @@ def test_a_repeated_key_does_not_end_a_walk(plain, tmp_path):
         page_row(3, body(RAMP[2:3]), query="?page=3"),
     ]
     store = Store(plain, str(tmp_path))
-    ingest.load_history(store, frame(plain, "meters", [meter_row(1)]), frame(plain, "api_pages", pages))
+    meters = frame(plain, "meters", [meter_row(1)])
+    ingest.load_history(store, meters, frame(plain, "api_pages", pages))
     assert rows_of(store.raw_archive.read(), "consumption") == [(1,), (2,), (3,)]
 
 
@@ -52,7 +54,8 @@ def test_a_huge_string_or_name_does_not_make_a_page_bad(spark):
         "id as page_id",
         "id as meter_id",
         "null as fetched_at",
-        f"""concat('{{"', repeat('n', if(id = 1, 60000, 1)), '": "', repeat('x', if(id = 1, 1, 21000000)),
+        f"""concat('{{"', repeat('n', if(id = 1, 60000, 1)),
+            '": "', repeat('x', if(id = 1, 1, 21000000)),
             if(id = 2, '', '", {GOOD[1:]}')) as body""",
     )
     found = rows_of(flatten_pages(pages).where("status != 'good_page'"), "page_id", "status")
@@ -72,7 +75,7 @@ def test_of_a_large_delivery_only_repeated_bodies_are_shuffled(spark, store, mon
     monkeypatch.setattr(ingest, "SMALL_DELIVERY", 0)
     ingest.check_in(store, frame(spark, "api_pages", [page_row(1, GOOD)]))
     pages = frame(spark, "api_pages", [page_row(n, GOOD) for n in (1, 1, 2, 3, 3, 4)])
-    unseen = ingest.unseen_pages(store.inbox, pages, only=pages.where("page_id < 4").select("page_id"))
+    unseen = ingest.unseen_pages(store.inbox, pages, pages.where("page_id < 4").select("page_id"))
 
     unseen.explain()
     plan = capsys.readouterr().out

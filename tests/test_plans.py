@@ -46,7 +46,8 @@ def test_each_time_is_parsed_once(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["range_total", "month_daily_totals", "year_daily_totals", "daily_summary", "tariff_cost"]
+    "name",
+    ["range_total", "month_daily_totals", "year_daily_totals", "daily_summary", "tariff_cost"],
 )
 def test_periods_reach_the_scan(plan_of, name):
     assert "GreaterThanOrEqual(start_time," in plan_of(name)

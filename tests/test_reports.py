@@ -131,7 +131,8 @@ def test_exactly_twice_or_half_the_usual_is_not_unusual(totals_of):
 
 def test_a_reading_that_ends_in_9999_overlaps_all_later_ones(readings_of):
     endless = (1.0, "2022-01-01T00:00:00Z", "9999-12-31T00:00:00Z")
-    readings = readings_of([endless, *[reading(1.0, f"{year}-06-01T00:00:00Z") for year in (2022, 9999)]])
+    later = [reading(1.0, f"{year}-06-01T00:00:00Z") for year in (2022, 9999)]
+    readings = readings_of([endless, *later])
     assert rows_of(intervals.overlapping_pairs(readings)) == [(0, 1, 0, 1800), (0, 2, 0, 1800)]
 
 
@@ -149,8 +150,10 @@ def test_a_bill_spans_a_price_change_and_a_day_without_a_price(report, monkeypat
 
 def test_an_account_counts_each_meter_once_per_period(report):
     december, january = date(2021, 12, 31), date(2022, 1, 1)
-    days = stored((1, december, 9, 9), (1, december, 1, 4), (1, january, 2, 4), (2, january, 1, 8), (3, january, 5, 5))
-    assert report(queries.account_rollup, stored_days=days, meters=[meter_row(1), meter_row(2)]) == [
+    days = [(1, december, 9, 9), (1, december, 1, 4)]
+    days += [(1, january, 2, 4), (2, january, 1, 8), (3, january, 5, 5)]
+    meters = [meter_row(1), meter_row(2)]
+    assert report(queries.account_rollup, stored_days=stored(*days), meters=meters) == [
         *[(1, period, 1, None, 1, 4, 0.25) for period in ("2021", "2021-12")],
         *[(1, period, 2, None, 3, 12, 0.25) for period in ("2022", "2022-01")],
         (1, "all", 2, None, 4, 16, 0.25),
@@ -160,7 +163,8 @@ def test_an_account_counts_each_meter_once_per_period(report):
 def test_a_row_may_have_several_faults(report):
     noon = "2022-01-01T12:00:00Z"
     # The last time is corrupted on purpose.
-    rows = raw_rows([reading(1.0, noon), reading(-1.0, "2022-01-01T13:00:00+01:00", 0), (-1.0, noon, "")])
+    again = reading(-1.0, "2022-01-01T13:00:00+01:00", 0)
+    rows = raw_rows([reading(1.0, noon), again, (-1.0, noon, "")])
     found = report(queries.reading_quality_report, raw_readings=rows, meters=[meter_row(2)])
     assert found == [(1, 3, 1, 1, 1, 1, 1), (2, 0, 0, 0, 0, 0, 0)]
 
@@ -174,7 +178,8 @@ def test_summer_time_moves_use_and_odd_lengths_escape_the_bands(report):
 def test_each_kind_of_disagreement_between_summary_and_archive(report):
     days = [date(2022, 1, day) for day in (1, 2, 3, 4)]
     rows = raw_rows(reading(2.0, f"{day}T12:00:00Z") for day in days[:3])
-    summary = stored((1, days[0], 0, 9), (1, days[0], 0, 2.0004), (1, days[1], 0, None), (1, days[3], 0, 1))
+    totals = [(0, 9), (0, 2.0004), (1, None), (3, 1)]
+    summary = stored(*[(1, days[n], 0, kwh) for n, kwh in totals])
     assert report(queries.reconcile_summary, raw_readings=rows, stored_days=summary) == [
         (1, days[0], 2, 2.0004, 2, "equal"),
         (1, days[1], 1, None, 2, "differs"),
@@ -186,7 +191,8 @@ def test_each_kind_of_disagreement_between_summary_and_archive(report):
 def test_only_the_first_arrival_of_a_reading_counts_as_its_delay(report):
     first, second = half_hours("2022-01-01T00:00:00Z", [1, 1])
     day = timedelta(days=1)
-    arrivals = [(1, first, at(0, 29) + day), (1, first, at(0) + 9 * day), (1, second, at(0)), (2, first, at(0, 30) + day), (3, first, at(9) + day)]
+    arrivals = [(1, first, at(0, 29) + day), (1, first, at(0) + 9 * day), (1, second, at(0))]
+    arrivals += [(2, first, at(0, 30) + day), (3, first, at(9) + day)]
     rows = [(n, meter, *values, loaded) for n, (meter, values, loaded) in enumerate(arrivals)]
     assert report(queries.arrival_delay_report, raw_readings=rows) == [(0, 2, 1, 0.5), (1, 2, 2, 1)]
 
@@ -202,7 +208,8 @@ def test_a_profile_keeps_weekends_apart(report):
 
 def test_the_lowest_id_tops_a_half_hour_in_a_tie(report):
     use = {3: 5.0, 2: 5.0, 1: -1.0}
-    rows = [raw_rows([reading(kwh, "2022-01-01T01:00:00+01:00")], n, n)[0] for n, kwh in use.items()]
+    start = "2022-01-01T01:00:00+01:00"
+    rows = [raw_rows([reading(kwh, start)], n, n)[0] for n, kwh in use.items()]
     assert report(queries.fleet_load_curve, raw_readings=rows) == [(at(0), 3, 9, 3, 2)]
 
 
@@ -225,7 +232,8 @@ def test_twelve_equal_readings_are_stuck_and_eleven_are_not(report):
 
 def test_ties_share_a_rank_and_leave_a_gap(report):
     first, second = date(2022, 1, 1), date(2022, 1, 2)
-    days = stored((1, first, 0, 0.1), (1, second, 0, 0.2), (2, first, 0, 0.3), (3, first, 0, 0.1), (4, first, 0, 9))
+    totals = [(1, first, 0.1), (1, second, 0.2), (2, first, 0.3), (3, first, 0.1), (4, first, 9)]
+    days = stored(*[(meter, day, 0, kwh) for meter, day, kwh in totals])
     assert [row[1:] for row in report(queries.monthly_usage_ranking, stored_days=days)] == [
         (1, 0.3, 2, 0.25),
         (2, 0.3, 2, 0.25),
@@ -240,6 +248,6 @@ def test_meters_are_linked_through_a_chain_and_a_serial_that_a_third_share(spark
     folder = write_tables(tmp_path, meters=[(n, 1, *x, None, None) for n, x in settings.items()])
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    assert rows_of(queries.linked_meter_groups(session, folder)) == [
-        (n, 0, 3) if n in (0, 4, 5) else (n, 3, 300) if n % 3 == 0 else (n, n, 1) for n in range(903)
-    ]
+    groups = dict.fromkeys(range(3, 903, 3), (3, 300)) | dict.fromkeys([0, 4, 5], (0, 3))
+    found = rows_of(queries.linked_meter_groups(session, folder))
+    assert found == [(n, *groups.get(n, (n, 1))) for n in range(903)]

@@ -192,7 +192,7 @@ def test_pages_taken_after_a_backup_are_taken_again(spark, store):
     update.update(store, evening)
 
     files = sorted(Path(copy.folder.path).rglob("*"))
-    with patch.object(Folder, "touch", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with patch.object(Folder, "touch", side_effect=OSError), pytest.raises(OSError):
         backups.roll_back(store)
     assert totals_in(Store(spark, store.location.path).days()) == [(date(2022, 1, 1), 1176)]
     backups.roll_back(store)

@@ -69,7 +69,8 @@ def overlapping_pairs(readings: DataFrame) -> DataFrame:
         F.col("end").alias("later_end"),
     )
     occupied = spans.select("meter_id", F.floor(F.col("start") / _BLOCK_SECONDS).alias("block"))
-    pieces = by_covered_block(spans, "block", _BLOCK_SECONDS).join(occupied, occupied.columns, "semi")
+    pieces = by_covered_block(spans, "block", _BLOCK_SECONDS)
+    pieces = pieces.join(occupied, ["meter_id", "block"], "left_semi")
     opens = F.col("block") * _BLOCK_SECONDS
     first, last = F.greatest("start", opens), F.least("end", opens + _BLOCK_SECONDS) - 1
     return (

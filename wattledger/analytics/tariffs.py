@@ -164,7 +164,7 @@ def _days(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     else:
         edges = sorted({0, times.DAY_SECONDS, *(edge for (edge,) in found)})
         sums = {a: sum_where((second >= a) & (second < b), kwh) for a, b in pairwise(edges)}
-        parts = F.array(*[F.struct(F.lit(a).alias("second"), x.alias("kwh")) for a, x in sums.items()])
+        parts = F.array(*[F.struct(F.lit(a).alias("second"), sums[a].alias("kwh")) for a in sums])
     return timed.groupBy(*DAY_KEY).agg(F.sum(kwh).alias("total_kwh"), parts.alias("parts"))
 
 

@@ -1,7 +1,7 @@
 """Week-ahead forecasts of each meter's days and of the average meter's half hours.
 
-A forecast is a weighted median of all earlier values. A value's weight halves every three weeks, and
-is smaller if it comes from the other type of day, weekday or weekend. Being a median, it is not
+A forecast is a weighted median of all earlier values. A value's weight halves every three weeks,
+and is smaller if it comes from the other type of day, weekday or weekend. Being a median, it is not
 pulled away by a spike, a zeroed day or the odd night of car charging.
 """
 

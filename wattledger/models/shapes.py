@@ -66,7 +66,8 @@ def _with_distances(members: DataFrame) -> DataFrame:
     return (
         members.withColumn("centres", by_number.scalar())
         .withColumn("distances", distances)
-        .select("meter_id", "cluster_no", own.alias("distance"), (own <= least + 1e-12).alias("is_settled"))
+        .withColumns({"distance": own, "is_settled": own <= least + 1e-12})
+        .select("meter_id", "cluster_no", "distance", "is_settled")
     )
 
 

@@ -36,7 +36,8 @@ def _store(edges: DataFrame) -> tuple[DataFrame, dict]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour."""
     neighbours = edges.select("low", F.col("low").alias("other")).union(edges.select("high", "low"))
-    nodes = neighbours.groupBy("low").agg(F.min("other").alias("lowest"), F.count("*").alias("edges"))
+    lowest, count = F.min("other").alias("lowest"), F.count("*").alias("edges")
+    nodes = neighbours.groupBy("low").agg(lowest, count)
     linked = join_by_size(edges, materialize(nodes), "low", "inner", size="edges", spread_by="high")
     return linked.select("high", F.col("lowest").alias("low"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sources.folders import materialize_and_measure
@@ -43,17 +43,17 @@ def join_by_size(
     at most that fraction of the rows. Null keys, which match nothing, are spread as well.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(
-        lookup.where(F.col(size) > ROWS_PER_SALT)
-        .orderBy(F.desc(size), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(partitions)).alias("_salts"))
-    )
+    wanted = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(partitions))
+    largest = lookup.where(wanted > 1).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(largest.select(key, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.when(F.col(key).isNull(), partitions).otherwise(1))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how)
-    return joined.drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def join_meters(

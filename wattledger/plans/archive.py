@@ -42,7 +42,7 @@ def newest_versions(versions: DataFrame, *carried: str) -> DataFrame:
 
 
 def as_changes(archive: Table, newest: DataFrame, job: str) -> DataFrame:
-    """`newest_versions` as archive rows: with what each would replace, and whether it `is_newer`."""
+    """`newest_versions` as archive rows, with what each replaces and whether it `is_newer`."""
     absent = {x: F.lit(None).cast(kind) for x, kind in _VERSION.items() if x not in newest.columns}
     rivals = archive.read_near(newest).join(newest, READING_KEY, "left_semi")
     held = latest_per_key(rivals, READING_KEY, "revision").select(

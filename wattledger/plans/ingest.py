@@ -97,11 +97,9 @@ def trim_inbox(store: Store) -> None:
         raise ValueError("the inbox holds results that no job has taken yet")
     is_taken = F.col("revision") <= min(filter(None, positions), default=0)
     status = F.col("status")
-    store.inbox.replace(
-        store.inbox.read()
-        .where(~is_taken | (status != OK))
-        .withColumn("status", F.when(is_taken & (status == GOOD_PAGE), TRIMMED_PAGE).otherwise(status))
-    )
+    kept = store.inbox.read().where(~is_taken | (status != OK))
+    marked = F.when(is_taken & (status == GOOD_PAGE), TRIMMED_PAGE).otherwise(status)
+    store.inbox.replace(kept.withColumn("status", marked))
 
 
 def load_pages(store: Store, pages: DataFrame, only: DataFrame | None = None) -> None:

@@ -8,7 +8,12 @@ from wattledger.operators.days import DAY_KEY, MEASURES, current_days
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_COLUMNS, READING_KEY, valid_readings
 from wattledger.operators.sequences import clear_of
-from wattledger.plans.archive import compact_archive, newest_versions, reject_invalid, upsert_readings
+from wattledger.plans.archive import (
+    compact_archive,
+    newest_versions,
+    reject_invalid,
+    upsert_readings,
+)
 from wattledger.session import run_together
 from wattledger.sources.folders import materialize
 from wattledger.sources.layout import MERGED_ARCHIVE, RECOVERED_ARCHIVE, REJECTED_DAYS
@@ -114,6 +119,5 @@ def merge_archives(
     candidates = later.join(old, READING_KEY, "left_anti").withColumns(bounds)
     covering = old.where(F.col("end_utc") > F.col("start_utc")).withColumns(bounds)
     added = clear_of(candidates, covering, ["meter_id"], times.SLOT_SECONDS * 10**6)
-    store.table(MERGED_ARCHIVE).replace(
-        kept.unionByName(added.withColumn("origin", F.lit("end_readings")), allowMissingColumns=True)
-    )
+    added = added.withColumn("origin", F.lit("end_readings"))
+    store.table(MERGED_ARCHIVE).replace(kept.unionByName(added, allowMissingColumns=True))

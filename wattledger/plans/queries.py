@@ -183,7 +183,7 @@ def recover_store(
 def expire_old_readings(
     spark: SparkSession, data_dir: str, cutoff: date = date(2021, 10, 1)
 ) -> DataFrame:
-    """What each meter has left in the raw archive, and in daily totals, after old readings expire."""
+    """What each meter has left, as readings and as daily totals, after old readings expire."""
     store = _store_with(Dataset(spark, data_dir), raw_archive="raw_readings")
     retention.expire_readings(store, cutoff)
     return retention.retention_accounts(store)

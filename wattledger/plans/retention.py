@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.times import timestamp
 from wattledger.operators.days import DAY_KEY
 from wattledger.operators.joins import join_by_size
-from wattledger.operators.readings import (
-    READING_COLUMNS,
-    READING_KEY,
-    has_valid_times,
-    valid_readings,
-    with_clocks,
-)
+from wattledger.operators.readings import READING_KEY, has_valid_times, valid_readings, with_clocks
 from wattledger.plans.archive import newest_versions
 from wattledger.plans.cursors import raw_cursors
 from wattledger.sources import layout
@@ -63,15 +57,17 @@ def retention_accounts(store: Store) -> DataFrame:
         F.count("*").alias("expired_days"),
         F.sum("total_kwh").alias("expired_kwh"),
     )
-    readings = newest_versions(valid_readings(rows)).select(*READING_COLUMNS)
+    readings = newest_versions(valid_readings(rows))
+    kept = readings.groupBy("meter_id").agg(F.sum("consumption").alias("kept_kwh"))
+    amounts = ["removed_rows", "kept_rows", "expired_days", "expired_kwh", "kept_kwh"]
     return (
         rows.groupBy("meter_id")
         .agg(F.count("*").alias("kept_rows"))
-        .join(readings.groupBy("meter_id").agg(F.sum("consumption").alias("kept_kwh")), "meter_id", "left")
+        .join(kept, "meter_id", "left")
         .join(expired, "meter_id", "full")
-        .join(raw_cursors(store).rows.withColumnRenamed("cursor", "cursor_utc"), "meter_id", "left")
-        .select(*"meter_id removed_rows kept_rows expired_days expired_kwh kept_kwh cursor_utc".split())
-        .fillna(0, ["removed_rows", "kept_rows", "expired_days", "expired_kwh", "kept_kwh"])
+        .join(raw_cursors(store).rows, "meter_id", "left")
+        .select("meter_id", *amounts, F.col("cursor").alias("cursor_utc"))
+        .fillna(0, amounts)
     )
 
 
@@ -86,9 +82,9 @@ def _without(rows: DataFrame, expiring: DataFrame, cutoff: date) -> DataFrame:
     opens, closes = (timestamp(cutoff + timedelta(days=days)) for days in (-1, 1))
     is_close = has_valid_times() & F.col("start_utc").between(opens, closes)
     reading = F.struct(*READING_KEY).alias("reading")
-    typed = with_clocks(rows)
+    typed, draw = with_clocks(rows), F.xxhash64(*rows.columns).alias("draw")
     close = join_by_size(
-        typed.where(is_close).select(*rows.columns, reading, F.xxhash64(*rows.columns).alias("draw")),
+        typed.where(is_close).select(*rows.columns, reading, draw),
         expiring.where(is_close).select(reading, "copy_count"),
         "reading",
         "left",

@@ -25,7 +25,7 @@ def update(store: Store, pages: DataFrame, bands: Bands = STANDARD_BANDS) -> Non
     """Archive the results since each meter's cursor and recompute the days that they fall on.
 
     Days are recomputed from the whole archive, so a day that arrives in several runs adds up. A
-    batch that a stopped run left in staging is finished first. Without new pages, no row is written.
+    batch that a stopped run left in staging is finished first. Known pages cause no write.
     """
     _absorb_staging(store, bands)
     check_in(store, pages)

@@ -49,8 +49,8 @@ def make_importable(spark: SparkSession) -> None:
     On a cluster the library is installed on the executors or shipped with `--py-files`.
     """
     if is_single_process(spark):
-        environment = spark.sparkContext.environment
-        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+        environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 

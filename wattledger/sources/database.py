@@ -97,7 +97,8 @@ class Database:
 
     def create_table(self, name: str, rows: DataFrame, required: Collection[str] = ()) -> None:
         """Write rows to a new table whose `required` columns are NOT NULL."""
-        checked = rows.select(*[_refusing_nulls(x) if x.name in required else x.name for x in rows.schema])
+        checks = {column: _refusing_nulls(rows.schema[column]) for column in required}
+        checked = rows.withColumns(checks)
         self._save(checked.limit(0), name)
         self._fill(name, checked)
 
@@ -106,7 +107,7 @@ class Database:
         self._save(rows.limit(0), name, mode="ignore")
         self._fill(name, rows)
 
-    def change_rows(self, name: str, changes: DataFrame, key: str, updated: Collection[str]) -> None:
+    def change_rows(self, name: str, changes: DataFrame, key: str, updated: list[str]) -> None:
         """Apply each row's `action`: INSERT it, or UPDATE some columns of or DELETE its `key`."""
         action, key = self._quoted("action"), self._quoted(key)
         with self._staged(changes) as stage:
@@ -138,9 +139,9 @@ class Database:
             is_time = isinstance(column.dataType, TimestampType | TimestampNTZType)
             return (self._dialect.to_text if is_time else "{0}").format(self._quoted(column.name))
 
-        bounds = f"(SELECT MIN({source(key)}) AS low, MAX({source(key)}) AS high FROM {name}) bounds"
-        low, high = self._load(bounds).first()
-        selected = ", ".join(f"{source(wanted)} AS {self._quoted(wanted)}" for wanted in schema.names)
+        bounds = f"SELECT MIN({source(key)}) AS low, MAX({source(key)}) AS high FROM {name}"
+        low, high = self._load(f"({bounds}) bounds").first()
+        selected = ", ".join(f"{source(x)} AS {self._quoted(x)}" for x in schema.names)
         rows = self._load(
             f"(SELECT {selected} FROM {name}) wanted",
             partitionColumn=key,
@@ -185,8 +186,10 @@ class Database:
                 own = self._dialect.from_text.format(own)
             return f"CASE WHEN {flag} = 0 THEN {own} END" if _travels_as_text(column) else own
 
-        columns, values = ", ".join(map(self._quoted, rows.columns)), ", ".join(map(value, rows.schema))
-        return f"INSERT INTO {name} ({columns}) SELECT {values} FROM (SELECT DISTINCT * FROM {staged}) s"
+        return (
+            f"INSERT INTO {name} ({', '.join(map(self._quoted, rows.columns))}) "
+            f"SELECT {', '.join(map(value, rows.schema))} FROM (SELECT DISTINCT * FROM {staged}) s"
+        )
 
     def _execute(self, *statements: str) -> None:
         """Run statements as one transaction."""

@@ -121,7 +121,7 @@ def _parse_wrapped(body: Column) -> Column:
     return F.coalesce(
         F.try_parse_json(wrap(body)),
         F.when(size > _LONGEST_STRING, F.try_parse_json(shortened)),
-        F.when(is_valid, F.raise_error("a page is too large to parse; ask for a smaller page size")),
+        F.when(is_valid, F.raise_error("a page is too large to parse; ask for smaller pages")),
     )
 
 

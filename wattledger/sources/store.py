@@ -79,7 +79,8 @@ class Store:
 
     def readings(self, near: DataFrame | None = None) -> DataFrame:
         """The latest version of each reading, optionally only on the UTC dates of some rows."""
-        return latest_versions(self.archive.read() if near is None else self.archive.read_near(near))
+        versions = self.archive.read() if near is None else self.archive.read_near(near)
+        return latest_versions(versions)
 
     def days(self, near: DataFrame | None = None) -> DataFrame:
         """The last written row of each meter-day, optionally only on the dates of some rows."""

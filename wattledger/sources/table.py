@@ -113,7 +113,7 @@ class Table:
         return not self.live()
 
     def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
-        """The current rows; only those in `partitions`, or first stored after a version, if given."""
+        """The current rows; only those in `partitions`, or first stored after a version."""
         wanted = [] if partitions is None else [F.col("part").isin(*partitions)]
         if after and "revision" in self.schema.names:
             wanted.append(F.col("revision") > after)
