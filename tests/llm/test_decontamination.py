@@ -25,7 +25,8 @@ def test_leaks_equal_those_of_exact_containment(spark, random, monkeypatch, bloc
     rows = [*enumerate(items), (4, items[4]), (90, None), (91, ""), (92, "?!")]
 
     docs = with_clashes(documents(spark, texts), "leaks")
-    found = rows_of(find_leaks(docs, frame(spark, "item_id bigint, text string", rows)), "doc_id", "leaks")
+    benchmark = frame(spark, "item_id bigint, text string", rows)
+    found = rows_of(find_leaks(docs, benchmark), "doc_id", "leaks")
     for (_, leaks), held in zip(found, map(shingles, texts), strict=True):
         shares = {n: len(own & held) / len(own) for n, own in enumerate(map(shingles, items))}
         assert leaks == [{"item_id": n, "containment": x} for n, x in shares.items() if x >= 0.8]

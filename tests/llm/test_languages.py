@@ -56,7 +56,8 @@ def test_the_whole_text_decides_and_not_its_beginning_or_label(spark, random, pr
 
 def test_unknown_scripts_and_texts_without_letters_go(spark, random, profiles):
     known = [prose(random, 30, lang) for lang in LANGUAGES]
-    docs = with_clashes(documents(spark, [*known, "αβγ δεζ ηθι", "123", None]), "document", "lang_pred")
+    texts = [*known, "αβγ δεζ ηθι", "123", None]
+    docs = with_clashes(documents(spark, texts), "document", "lang_pred")
     assert rows_of(drop_unidentified(docs, profiles)) == rows_of(docs)[:3]
 
 

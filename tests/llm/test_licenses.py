@@ -13,7 +13,7 @@ MIT_NOTICE = NOTICES[0].text
 
 
 def test_every_template_is_found_at_its_place_in_one_long_file(spark, random):
-    parts = [prose(random, 2000) + "\n// " + template.text.upper() for template in DEFAULT_TEMPLATES]
+    parts = [f"{prose(random, 2000)}\n// {template.text.upper()}" for template in DEFAULT_TEMPLATES]
     ((matches,),) = rows_of(scan_licenses(documents(spark, [" ".join(parts)])), "license_matches")
     assert {match["template"] for match in matches} == set(range(len(DEFAULT_TEMPLATES)))
     assert matches[0] == {"start": 2000, "template": 0, "label": "mit", "score": 1}
@@ -26,7 +26,7 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
         MIT_NOTICE.replace("free of charge", "for a charge"): [],
         "Permission is hereby granted, free of charge, to park here.": [],
         "Wir kommen mit der license; general and public license.": [],
-        "SPDX-License-Identifier: BSD-3-Clause\nAll rights reserved.": ["all-rights-reserved", "bsd"],
+        "SPDX-License-Identifier: BSD-3-Clause\nCC BY-NC": ["bsd", "cc-by-nc"],
         **dict.fromkeys(ODD_TEXTS, []),
     }
     files = with_clashes(documents(spark, expected), "licenses", "word", "count")

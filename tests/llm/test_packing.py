@@ -50,13 +50,15 @@ def test_every_length_is_used_exactly_as_demanded(demand):
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark, random, encode):
-    texts = [*ODD_TEXTS, " a" * 63, prose(random, 5000), *[prose(random, n % 50) for n in range(400)]]
+    texts = [*ODD_TEXTS, " a" * 63, prose(random, 5000)]
+    texts += [prose(random, n % 50) for n in range(400)]
     docs = with_clashes(documents(spark, texts), "length", "ids", "rank")
     pieces = pack_documents(docs, context=64).cache()
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 64 and sum(lengths) > 0.99 * 64 * len(lengths)
 
-    sequences = {n: ids_in(ids) for n, ids in rows_of(assemble_sequences(pieces, 64), "sequence_id", "ids")}
+    assembled = rows_of(assemble_sequences(pieces, 64), "sequence_id", "ids")
+    sequences = {n: ids_in(ids) for n, ids in assembled}
     read = defaultdict(list)
     for doc, start, length, tokens, sequence, offset, ids in rows_of(pieces):
         assert start == len(read[doc, tokens])

@@ -11,10 +11,10 @@ from wattledger.llm.quality import assess_quality, drop_low_quality, jensen_shan
 
 
 def test_distances_of_equal_overlapping_and_disjoint_histograms(spark):
-    rows = [(1, [2, 2], [0.5, 0.5]), (2, [4, 0], [0.5, 0.5]), (3, [4, 0], [0, 1]), (4, [0, 0], [0, 1])]
-    pairs = frame(spark, "n int, counts array<double>, shares array<double>", rows)
-    found = rows_of(pairs.select("n", jensen_shannon(F.col("counts").cast("array<int>"), F.col("shares"))))
-    assert found == [(1, 0), (2, pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3)))), (3, 1), (4, None)]
+    rows = [([2, 2], [0.5, 0.5]), ([4, 0], [0.5, 0.5]), ([4, 0], [0.0, 1.0]), ([0, 0], [0.0, 1.0])]
+    pairs = spark.createDataFrame(rows, ["counts", "shares"])
+    found = rows_of(pairs.select(jensen_shannon(F.col("counts"), F.col("shares"))))
+    assert found == [(None,), (0,), (pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3))),), (1,)]
 
 
 def test_base_counts_and_limits(spark):

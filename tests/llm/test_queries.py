@@ -29,8 +29,8 @@ UNSTATED = [
     queries.token_histogram,
     queries.benchmark_leaks,
 ]
-FRAGMENTS = [*"MIT mit- License general public Apache a # É K".split(), " ", " ", "\n", "\r\n", "a b " * 5]
-URL_PARTS = "http :// :// . / / ? # @ :80 NET net example.net example.com org /en/ /de/ /fr/ é".split()
+FRAGMENTS = "MIT,mit-,License,general,public,Apache,a,#,É,\u212a, , ,\n,\r\n,a b a b ".split(",")
+URL_PARTS = "http :// . / / ? # @ :80 NET net example.net example.com org /en/ /de/ /fr/ é".split()
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,8 @@ def odd_dir(tmp_path_factory):
     """Texts and addresses jumbled on purpose, with nulls in every column but the ids."""
     random = Random(5)
     texts = ODD_TEXTS + ["".join(random.choices(FRAGMENTS, k=n % 90)) for n in range(300)]
-    urls = [None, *["x://" * (n % 3) + "".join(random.choices(URL_PARTS, k=n % 7)) for n in range(2000)]]
+    urls = ["x://" * (n % 3) + "".join(random.choices(URL_PARTS, k=n % 7)) for n in range(2000)]
+    urls.append(None)
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=[((n - 9) * 2**53 + 1, text, None, None, None) for n, text in enumerate(texts)],
@@ -67,7 +68,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.balanced_shards, queries.quality_verdicts, queries.license_labels])
+@pytest.mark.parametrize(
+    "query", [queries.balanced_shards, queries.quality_verdicts, queries.license_labels]
+)
 def test_built_in_functions_suffice(spark, sample_dir, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-python-here")
     assert len(query(spark, sample_dir).collect()) == 200

@@ -24,7 +24,8 @@ def test_cuts_fall_at_equal_shares_of_the_bytes(spark):
 def test_odd_rows_each_get_one_slot(spark):
     ids = [None, None, -(2**63), 7, 7, 7, 2**63 - 1, 2**63 - 2]
     rows = [(n, text) for n in ids for text in ODD_TEXTS]
-    docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "SIZE", "block", "document")
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    docs = with_clashes(docs, "SIZE", "block", "document")
     assigned = assign_shards(docs, 24)
     assert assigned.columns == [*docs.drop("size").columns, "size", "shard", "slot"]
 

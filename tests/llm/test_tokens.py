@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from wattledger.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from wattledger.llm.tokenizer import DEFAULT_FILE, Encoder
 
-FRAGMENTS = st.text(max_size=4) | st.sampled_from([" ", "  ", "\n", "\u00a0", "'s", "'ll", "the", "7"])
+FRAGMENTS = st.text(max_size=4) | st.sampled_from([" ", "\n", "\u00a0", "'s", "'ll", "the", "7"])
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,8 @@ def test_the_histogram_answers_as_the_documents_would(spark, random, encode):
         return [n for n in lengths if n > limit]
 
     assert rows_of(histogram) == [
-        (n, count, len(longer(n)), sum(longer(n)), (100 - len(longer(n))) / 100, kept(n), 100, sum(lengths))
+        (n, count, len(longer(n)), sum(longer(n)), (100 - len(longer(n))) / 100, kept(n))
+        + (100, sum(lengths))
         for n, count in Counter(lengths).items()
     ]
     limits = [0, 1, 50, 77, lengths[-1], 10**9]

@@ -34,7 +34,8 @@ def model(examples):
 
 
 def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, random, model):
-    toxic = [rude(random, word) for word in [*INSULTS, "GRUMBLEWORTS", "snarfbuckett", "dunderplonq"]]
+    misspelt = ["GRUMBLEWORTS", "snarfbuckett", "dunderplonq"]
+    toxic = [rude(random, word) for word in INSULTS + misspelt]
     texts = [*toxic, *[prose(random, n) for n in (5, 40, 100_000)], *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts), "toxicity")
     scores = [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "toxicity")]
@@ -50,7 +51,8 @@ def test_a_score_is_the_softmax_of_the_mean_word_vector(model):
     words = ["grumbl", *["ut"] * 20, "bucket", "grumbl"]
     mean = sum(map(vector, words)) / (len(words) + NEUTRAL_WORDS)
     odds = np.exp(mean @ model.output + model.bias)
-    np.testing.assert_allclose(model.probabilities(pa.array([" ".join(words)]))[0], odds / odds.sum())
+    (found,) = model.probabilities(pa.array([" ".join(words)]))
+    np.testing.assert_allclose(found, odds / odds.sum())
 
 
 def test_the_sample_keeps_to_its_bounds_however_the_rows_are_partitioned(examples):

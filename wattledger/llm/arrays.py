@@ -37,7 +37,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of non-null texts end to end, and the offsets at which each starts or ends."""
+    """The UTF-8 bytes of non-null texts end to end, and the offsets between them."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -33,7 +33,9 @@ _LEAKS = "array<struct<item_id: long, containment: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80
+) -> DataFrame:
     """Add `leaks`: each benchmark `item_id` whose `containment` in the text reaches `percent`.
 
     Case and punctuation are ignored. An item of fewer than `words` words is found only in a text
@@ -45,7 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: i
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
-        leaks = _search(items.where(F.pmod(F.hash("item_id", "text"), blocks) == block), words, percent)
+        in_block = F.pmod(F.hash("item_id", "text"), blocks) == block
+        leaks = _search(items.where(in_block), words, percent)
         if block:
             docs, leaks = materialize(docs), F.concat("leaks", leaks)
         docs = with_fields(docs, F.struct(F.sort_array(leaks).alias("leaks")))
@@ -100,7 +103,8 @@ class _Index:
         _, size_classes = np.frexp(self.sizes)
         for size_class in np.unique(size_classes[self.sizes > 0]):
             members = np.flatnonzero(size_classes == size_class)
-            sizes = np.minimum(self.may_lack[members].max() + 1 + _SPARE_VALUES, self.sizes[members])
+            sketch_size = self.may_lack[members].max() + 1 + _SPARE_VALUES
+            sizes = np.minimum(sketch_size, self.sizes[members])
             values = self.shingles[spans(self.starts[members], sizes)]
             order = values.argsort()
             self.partitions.append(_Partition(values[order], members.repeat(sizes)[order]))
@@ -118,6 +122,7 @@ class _Index:
             items, shared = np.unique(hits, return_counts=True)
             for item in items[self.sketch_sizes[items] - shared <= self.may_lack[items]]:
                 own = self.shingles[self.starts[item] :][: self.sizes[item]]
-                held = np.count_nonzero(shingles.take(shingles.searchsorted(own), mode="clip") == own)
+                nearest = shingles.take(shingles.searchsorted(own), mode="clip")
+                held = np.count_nonzero(nearest == own)
                 if len(own) - held <= self.may_lack[item]:
                     yield self.ids[item].as_py(), held / len(own)

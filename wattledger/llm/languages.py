@@ -152,7 +152,8 @@ class _RankTable:
         out_of_place = np.abs(arrays.spans(0, sizes).repeat(end - first) - self.ranks[entries])
         cells = owners[top].repeat(end - first) * len(self.names) + self.languages[entries]
         savings = np.maximum(self.penalty - out_of_place, 0)
-        saved = np.bincount(cells, savings, len(texts) * len(self.names)).reshape(-1, len(self.names))
+        saved = np.bincount(cells, savings, len(texts) * len(self.names))
+        saved = saved.reshape(-1, len(self.names))
 
         best = np.where(sizes > 0, saved.argmax(1), len(self.names) - 1)
         return arrays.records(

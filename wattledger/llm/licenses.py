@@ -63,9 +63,10 @@ def scan_licenses(
 def inverse_frequencies(files: DataFrame, vocabulary: Iterable[str]) -> dict[str, float]:
     """The smoothed IDF of each of the words, counted over all files."""
     vocabulary = sorted(vocabulary)
+    held = F.array_intersect(_file_words(), constant(vocabulary, "array<string>"))
     # The empty word, which every file is given, counts the files in the same pass.
-    held = F.array_append(F.array_intersect(_file_words(), constant(vocabulary, "array<string>")), "")
-    counts = dict(files.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    words = files.select(F.explode(F.array_append(held, "")).alias("word"))
+    counts = dict(words.groupBy("word").count().collect())
     return {w: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
@@ -81,7 +82,7 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[s
     """Each template's rarest words with their positions. Among equals, key words come first."""
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        words, keys = _template_words(template.text), _template_words(" ".join(template.key_phrases))
+        words, keys = map(_template_words, [template.text, " ".join(template.key_phrases)])
         rarest = sorted(range(len(words)), key=lambda n: (-idf[words[n]], words[n] not in keys))
         for position in rarest[:INDEXED_WORDS]:
             postings[words[position]].append({"template": number, "position": position})
@@ -134,7 +135,9 @@ def _verify(words: Column, vote: Column, table: Column) -> Column:
     template = table[vote["template"]]
     first = F.greatest(vote["start"] - template["slack"], F.lit(0))
     end = vote["start"] + template["length"] + template["slack"]
-    passage = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, end - first), " "), F.lit(" "))
+    # Unlike `slice`, this does not copy all of the file's words for each match.
+    nearby = F.transform(F.sequence(first, end - 1), lambda at: F.get(words, at))
+    passage = F.concat(F.lit(" "), F.array_join(nearby, " "), F.lit(" "))
 
     def weight(entries: Column) -> Column:
         return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["idf"])

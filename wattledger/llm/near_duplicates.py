@@ -93,7 +93,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `n_shingles`, `buckets` and `fingerprint`, which is null if it cannot be linked."""
+    """Each row's `n_shingles`, `buckets` and `fingerprint`, null if it cannot be linked."""
     banding = Banding.for_threshold(similarity.percent / 100, similarity.miss_rate)
 
     def sketch(texts: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.llm.arrays import text_slices
 from wattledger.llm.columns import constant, edges_reached
@@ -24,8 +25,9 @@ ID_BYTES = 4
 # The linear program keeps a square matrix with a row for each length below the context.
 MAX_CONTEXT = 8192
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PIECE_TYPES = [pa.int64()] * 4 + [pa.binary()]
+_PIECES = pa.schema(
+    dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
+)
 
 
 class _Place(NamedTuple):
@@ -120,12 +122,11 @@ def _cut_documents(
                         piece = data[start * ID_BYTES : (start + context) * ID_BYTES]
                         rows.append((doc_id, start, len(piece) // ID_BYTES, tokens, piece))
                 if rows:
-                    columns = list(map(pa.array, zip(*rows), _PIECE_TYPES))
-                    yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+                    yield pa.record_batch(list(zip(*rows)), _PIECES)
 
     make_importable(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int], context: int) -> DataFrame:
@@ -179,8 +180,9 @@ def _place(ranked: DataFrame, places: list[_Place], context: int) -> DataFrame:
         return F.struct(skip.cast("long").alias("skip"), take.alias("take"))
 
     skip, take = F.col("skip"), F.col("take")
+    place_number = edges_reached(F.col("rank"), first_ranks[1:], "long")
     return (
-        ranked.withColumn("place", F.get(table, edges_reached(F.col("rank"), first_ranks[1:], "long")))
+        ranked.withColumn("place", F.get(table, place_number))
         .withColumn("position", place["position"] + row * context + column * length)
         .select("*", F.inline(F.array(part(F.lit(0), head), part(head, length - head))))
         .where(take > 0)

@@ -76,8 +76,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows of `docs`, unchanged, that `assess_quality` keeps."""
     rejected = assess_quality(docs, rules).where(~F.col("kept"))
     keys = rejected.select("doc_id", "text_hash").distinct()
-    same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"])
-    return docs.join(keys, same_row, "left_anti")
+    same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
+    return docs.join(keys, same_id & (F.xxhash64(docs["text"]) == keys["text_hash"]), "left_anti")
 
 
 def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, list[str]]:
@@ -202,8 +202,9 @@ def _references(texts: DataFrame, rules: QualityRules) -> DataFrame:
         # Rounding hides the order in which the shares were added up.
         return F.array_compact(F.array(*[F.round(x, 9) for x in means])).alias(f"{kind}_shares")
 
+    totals = {f"{kind}_total": measures.total(F.col(f"{kind}_counts")) for kind in bins}
     return (
-        texts.withColumns({f"{kind}_total": measures.total(F.col(f"{kind}_counts")) for kind in bins})
+        texts.withColumns(totals)
         .groupBy("reference_lang")
         .agg(F.count("*").alias("texts"), *map(mean_shares, bins))
         .where(F.col("texts") >= rules.min_reference_texts)

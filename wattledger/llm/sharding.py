@@ -36,7 +36,8 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFr
     shard = F.call_function("div", twice_middle * shards, F.lit(2 * (measured["bytes"] or 1)))
 
     def lay_out(rows: DataFrame) -> DataFrame:
-        rows = with_sums_before(rows.withColumn("block", block), ["doc_id", "size"], amounts, offsets)
+        rows = rows.withColumn("block", block)
+        rows = with_sums_before(rows, ["doc_id", "size"], amounts, offsets)
         return rows.withColumn("shard", shard.cast("int"))
 
     firsts = lay_out(sizes).groupBy("shard").agg(F.min("rows_before").alias("first_row"))

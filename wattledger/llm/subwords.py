@@ -127,7 +127,7 @@ class SubwordModel:
     def fit(
         cls, texts: pa.Array, labels: np.ndarray, classes: int, training: Training = Training()
     ) -> "SubwordModel":
-        """Train embeddings and softmax together. Without examples, all classes are equally likely."""
+        """Train embeddings and softmax together. Without examples, the classes are even."""
         bags = [Bag.of(part) for part in arrays.text_slices(texts)]
         rows = _choose_subwords(bags, labels, classes, training)
         averages = _Averages.stack([bag.averages(rows) for bag in bags])
@@ -137,7 +137,8 @@ class SubwordModel:
             np.random.default_rng(training.seed).normal(size=(training.dimensions, classes)),
             np.zeros(classes),
         )
-        optimizers = [_Adam(x, training.learning_rate) for x in (model.embeddings, model.output, model.bias)]
+        parameters = model.embeddings, model.output, model.bias
+        optimizers = [_Adam(values, training.learning_rate) for values in parameters]
         for _ in range(training.steps):
             errors = (model._softmax(averages) - np.eye(classes)[labels]) / max(len(labels), 1)
             by_row = averages.transposed(len(model.embeddings)).times(errors)

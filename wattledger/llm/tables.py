@@ -1,4 +1,4 @@
-"""The corpus tables: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""The corpus tables: a folder with a Parquet file or folder per table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -44,7 +44,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
         documents=F.sum(documents),
         tokens=F.sum(documents * length),
     )
-    all_documents, all_tokens = (F.lit(totals[name]).cast("long") for name in ("documents", "tokens"))
+    all_documents, all_tokens = (F.lit(totals[x]).cast("long") for x in ("documents", "tokens"))
     suffixes = with_sums_before(
         counts.withColumn("block", -F.floor(F.log1p(length) * _BLOCKS_PER_E)),
         [length.desc()],
@@ -76,7 +76,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each `context_limit`, the `cut_documents`, the `truncated_tokens` left and the `lost_tokens`.
+    """For each `context_limit`: the `cut_documents`, `truncated_tokens` left and `lost_tokens`.
 
     A limit need not occur as a length: the suffix sums of the nearest length below it apply.
     """

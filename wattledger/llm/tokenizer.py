@@ -71,7 +71,7 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _plain_byte_bpe(definition: dict) -> tiktoken.Encoding | None:
-    """The same tokenizer in `tiktoken`, if it is byte-level BPE with ids in the order of merging."""
+    """The same tokenizer in `tiktoken`, if it is byte-level BPE with ids in merging order."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]
     if (
@@ -91,4 +91,4 @@ def _plain_byte_bpe(definition: dict) -> tiktoken.Encoding | None:
     if not ids.keys() >= set(tokens) or any(ids[a] >= ids[b] for a, b in zip(merged, merged[1:])):
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
-    return tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

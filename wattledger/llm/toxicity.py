@@ -44,7 +44,8 @@ def train_toxicity(
     )
 
     fitting, spent = [], Counter()
-    for key, label, size in sorted(sample.select("draw", "toxic", F.octet_length("text")).collect()):
+    sizes = sample.select("draw", "toxic", F.octet_length("text")).collect()
+    for key, label, size in sorted(sizes):
         if spent[label] + size <= bytes_per_class:
             spent[label] += size
             fitting.append(key)

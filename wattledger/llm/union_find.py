@@ -62,7 +62,7 @@ def _inner_nodes(forest: DataFrame) -> DataFrame:
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of links into stars. A last node's link is held over, since more may follow."""
+    """Turn each batch of links into stars. The last node is held over, since more may follow."""
     held = np.empty((2, 0), np.int64)
     for batch in batches:
         links = np.hstack([held, [batch["node"].to_numpy(), batch["root"].to_numpy()]])

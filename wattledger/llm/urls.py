@@ -61,10 +61,11 @@ def judge_urls(
     is judged on its own, repeated or not, and nothing is shuffled.
     """
     spark, url = pages.sparkSession, F.coalesce("url", F.lit(""))
-    host, path, query = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", n) for n in (1, 2, 3))
+    host, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     host = ascii_lower(host)
     canonical = F.when(url.contains("://"), canonical_url(host, path, query)).otherwise("")
-    site = _first_match(spark, sorted(sites, key=lambda rule: -len(rule.name)))(F.concat(host, path))
+    longest_first = sorted(sites, key=lambda rule: -len(rule.name))
+    site = _first_match(spark, longest_first)(F.concat(host, path))
     glob = _first_match(spark, rules)(canonical)
     added = {
         "host": host,
