@@ -15,6 +15,9 @@ from wattledger.llm.globs import GlobSet, escape
 # The masks take 64 bytes per byte of pattern, and every task gets a copy.
 MAX_PATTERN_BYTES = 200_000
 
+# Host, path and query.
+_URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+
 
 class Rule(NamedTuple):
     """A verdict, 'allow' or 'block', for the addresses that match any of the glob patterns."""
