@@ -14,6 +14,7 @@ REPORTS = [name for name, query in all_queries().items() if query.__module__ ==
 def plan_of(spark, sample_dir, capsys, monkeypatch):
     """The plan that Spark picks when no table is small enough to broadcast."""
     monkeypatch.setattr("wattledger.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("wattledger.operators.joins.MAX_HOT_KEYS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
