@@ -29,7 +29,9 @@ class Training:
 
     A subword gets a vector only if it is spread over the classes unevenly enough: its
     log-likelihood ratio (G) must reach `min_evidence`, and the `max_subwords` strongest count. The
-    others stay zero, or the many rare ones would learn the examples by heart.
+    others stay zero, or the many rare ones would learn the examples by heart. A subword learns at
+    the full rate only if it is `telling_odds` times as frequent in one class as in another, so that
+    an ordinary word, repeated over and over, does not decide a text.
     """
 
     dimensions: int = 8
@@ -37,6 +39,7 @@ class Training:
     learning_rate: float = 0.1
     min_evidence: float = 20.0
     max_subwords: int = 50_000
+    telling_odds: float = 20.0
     seed: int = 0
 
 
@@ -129,7 +132,7 @@ class SubwordModel:
     ) -> "SubwordModel":
         """Train embeddings and softmax together. Without examples, the classes are even."""
         bags = [Bag.of(part) for part in arrays.text_slices(texts)]
-        rows = _choose_subwords(bags, labels, classes, training)
+        rows, paces = _choose_subwords(bags, labels, classes, training)
         averages = _Averages.stack([bag.averages(rows) for bag in bags])
         model = cls(
             rows,
@@ -138,7 +141,8 @@ class SubwordModel:
             np.zeros(classes),
         )
         parameters = model.embeddings, model.output, model.bias
-        optimizers = [_Adam(values, training.learning_rate) for values in parameters]
+        rates = [training.learning_rate * pace for pace in (paces[:, None], 1, 1)]
+        optimizers = list(map(_Adam, parameters, rates))
         for _ in range(training.steps):
             errors = (model._softmax(averages) - np.eye(classes)[labels]) / max(len(labels), 1)
             by_row = averages.transposed(len(model.embeddings)).times(errors)
@@ -153,7 +157,7 @@ class _Adam:
 
     DECAYS = (0.9, 0.99)
 
-    def __init__(self, parameters: np.ndarray, rate: float):
+    def __init__(self, parameters: np.ndarray, rate: float | np.ndarray):
         self.parameters, self.rate, self.steps = parameters, rate, 0
         self.moments = np.zeros((2, *parameters.shape))
 
@@ -168,7 +172,8 @@ class _Adam:
 
 def _choose_subwords(
     bags: Sequence[Bag], labels: np.ndarray, classes: int, training: Training
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each hashed subword, and for each row its share of the learning rate."""
     counts = np.zeros((classes, 1 << BUCKET_BITS), np.int32)
     for bag, first in zip(bags, arrays.offsets_of([bag.size for bag in bags])):
         for label, count in enumerate(counts):
@@ -177,14 +182,15 @@ def _choose_subwords(
 
     seen = np.flatnonzero(counts.any(0))
     counts = counts[:, seen]
-    expected = np.outer(counts.sum(1), counts.sum(0)) / max(counts.sum(), 1)
-    ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    evidence = 2 * (counts * np.log(ratios)).sum(0)
+    shares = (counts.sum(1, keepdims=True) + 1) / (counts.sum() + classes)
+    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(0)))).sum(0)
     strongest = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    chosen = seen[strongest[evidence[strongest] >= training.min_evidence]]
+    chosen = strongest[evidence[strongest] >= training.min_evidence]
+
     rows = np.full(1 << BUCKET_BITS, -1, np.int32)
-    rows[chosen] = np.arange(len(chosen))
-    return rows
+    rows[seen[chosen]] = np.arange(len(chosen))
+    log_odds = np.ptp(np.log1p(counts[:, chosen] / shares), axis=0)
+    return rows, np.minimum(log_odds / np.log(training.telling_odds), 1) ** 2
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
