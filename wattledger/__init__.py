@@ -1,3 +1,3 @@
 """Electricity-meter readings on Spark: ingestion, daily summaries, tariffs and analytics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
