@@ -2,17 +2,22 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input
 tables. All but the last return those documents that pass, with their columns unchanged.
+
+As a script, this writes the padded sequences: `python corpus_pipeline.py <tables> <new folder>`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.decontamination import drop_contaminated
 from wattledger.llm.languages import drop_unidentified, learn_profiles
 from wattledger.llm.near_duplicates import drop_near_duplicates
-from wattledger.llm.packing import pack_documents
+from wattledger.llm.packing import assemble_sequences, pack_documents
 from wattledger.llm.quality import drop_low_quality
 from wattledger.llm.tables import read_table
+from wattledger.session import build_session
 from wattledger.sources.folders import materialize
 
 
@@ -56,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.out)

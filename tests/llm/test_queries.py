@@ -12,6 +12,7 @@ from tests.builders import rows_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, write_corpus
 from wattledger.llm import queries
+from wattledger.llm.__main__ import main
 from wattledger.llm.statements import statement
 from wattledger.llm.tables import SCHEMAS
 
@@ -89,6 +90,11 @@ def test_checksums_are_those_of_the_texts_and_ids(spark, tmp_path, encode):
     ]
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 50
+
+
 def test_held_out_languages_are_right(spark, large_dir):
     found = queries.language_predictions(spark, large_dir).toPandas()
     found = found.merge(pd.read_parquet(f"{large_dir}/documents.parquet"))
