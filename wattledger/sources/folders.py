@@ -28,6 +28,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes stored under this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         file_system, path = self._resolve()
@@ -79,6 +84,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / application / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def in_few_files(rows: DataFrame, partitions_per_file: int = 16) -> DataFrame:
+    """Let each task write several partitions of a narrow aggregate, while all cores have work."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = max(partitions // partitions_per_file, 2 * spark.sparkContext.defaultParallelism)
+    return rows.coalesce(files)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back, through `spark` if given.
 

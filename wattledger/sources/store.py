@@ -93,7 +93,11 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The folders that no new read needs, for a retention job to remove while no job runs."""
-        paths = []
+        # What lay here before the store was last rolled back.
+        earlier = [name for (name,) in self.location.glob(f"{RESTORED}*")]
+        if self.folder is not self.location:
+            earlier += [name for name in self.tables if (self.location / name).exists()]
+        paths = [(self.location / name).path for name in earlier if name != self.folder.name]
         for table in self.tables.values():
             needed = {f"batch={batch.number}" for batch in [*table.live(), *table.batches()[-1:]]}
             folders = [table.folder / name for (name,) in table.folder.glob("batch=*")]
