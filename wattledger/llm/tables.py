@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.sources.folders import Folder
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -9,7 +11,20 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Text takes much work per byte, so even a megabyte of it is worth a task of its own.
+_BYTES_PER_TASK = 1 << 20
+_SMALL_TABLE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table with its declared columns. Any others that it has are not read."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    """A table with its declared columns. Any others that it has are not read.
+
+    A small table of documents in too few files to keep all cores busy is dealt out to them.
+    """
+    location = Folder(spark, folder) / f"{table}.parquet"
+    rows = spark.read.schema(SCHEMAS[table]).parquet(location.path)
+    if table == "documents" and (size := location.size()) <= _SMALL_TABLE_BYTES:
+        tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+        if len(rows.inputFiles()) < tasks:
+            return rows.repartition(tasks, "doc_id")
+    return rows
