@@ -61,8 +61,9 @@ def write_backup(
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")
     copies = [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()]
-    for name, record in (progress or {}).items():
-        copies.append(partial(record.copy_to, folder / _PROGRESS / name))
+    if progress is not None:
+        (records := folder / _PROGRESS).create()
+        copies += [partial(record.copy_to, records / name) for name, record in progress.items()]
     run_together(location.spark, copies)
     folder.touch(FINISHED_MARKER)
     return Backup(folder, taken_at)
