@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import offsets_of, spans
+from wattledger.llm.arrays import lists, offsets_of, spans
 from wattledger.llm.union_find import DisjointSets
 from wattledger.operators.joins import join_by_size
 from wattledger.sources.folders import materialize, materialize_and_measure
@@ -48,7 +48,8 @@ def confirm_links(members: DataFrame, percent: int) -> DataFrame:
     compared, measured = materialize_and_measure(
         dealt.groupBy("pool", "tile").applyInArrow(
             lambda tile: _compare_with_anchors(tile, percent),
-            "pool long, smallest long, node long, root long, settled boolean, shingles array<long>",
+            """pool long, smallest long, node long, root long, settled boolean,
+            shingles array<long>, novel array<long>""",
         ),
         unsettled=F.count_if(~F.col("settled") & F.col("shingles").isNotNull()),
     )
@@ -60,10 +61,14 @@ def confirm_links(members: DataFrame, percent: int) -> DataFrame:
 
 
 def linkable(crowds: DataFrame, percent: int) -> DataFrame:
-    """Leave out documents that would fall short even if one partner held all that they share."""
+    """Leave out documents that would fall short even if one partner held all that they share.
+
+    Only `novel` shingles, which no anchor holds, can be a document's own. What a crowd has in
+    common is therefore never counted.
+    """
     crowds = crowds.withColumn("set_id", F.xxhash64("doc_id", "shingles"))
     own = (
-        crowds.select("pool", "set_id", F.explode("shingles").alias("shingle"))
+        crowds.select("pool", "set_id", F.explode("novel").alias("shingle"))
         .groupBy("pool", "shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
         .where(F.col("holders") == 1)
@@ -128,6 +133,7 @@ def _compare_with_anchors(rows: pa.Table, percent: int) -> pa.Table:
             **tile.forest(),
             "settled": (tile.sets.roots == tile.sets.roots[hub]) & is_anchor[hub],
             "shingles": tile.rows["shingles"].take(needed),
+            "novel": tile.shingles_beyond(is_anchor).take(needed),
         }
     )
 
@@ -150,13 +156,13 @@ class _Tile:
         self.sets = DisjointSets(len(rows))
         shingles = self.rows["shingles"].combine_chunks()
         self._sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        self._distinct, self._all_codes, holders = np.unique(
+            shingles.flatten(), return_inverse=True, return_counts=True
+        )
 
         # A shingle that only one document holds is in no intersection.
-        _, codes, holders = np.unique(shingles.flatten(), return_inverse=True, return_counts=True)
-        is_shared = holders[codes] > 1
-        self._codes, self._marks = codes[is_shared], np.zeros(len(holders), bool)
-        self._starts = offsets_of(is_shared)[offsets_of(self._sizes)]
-        self._shared = np.diff(self._starts)
+        self._codes, self._shared = self._only(holders > 1)
+        self._starts, self._marks = offsets_of(self._shared), np.zeros(len(holders), bool)
 
     def column(self, name: str) -> np.ndarray:
         """A column of the rows."""
@@ -167,6 +173,13 @@ class _Tile:
         ids = self.column("doc_id")
         return {"node": ids, "root": ids[self.sets.roots]}
 
+    def shingles_beyond(self, chosen: np.ndarray) -> pa.Array:
+        """For each document, the shingles that none of the chosen documents holds."""
+        is_beyond = np.ones(len(self._distinct), bool)
+        is_beyond[self._all_codes[chosen.repeat(self._sizes)]] = False
+        codes, sizes = self._only(is_beyond)
+        return lists(self._distinct[codes], sizes)
+
     def link_within(self, docs: np.ndarray) -> None:
         """Unite all similar documents among these."""
         for n, doc in enumerate(docs[:-1]):
@@ -177,12 +190,18 @@ class _Tile:
         for doc in docs:
             self._link(doc, partners)
 
+    def _only(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted codes of all documents end to end, and how many each has."""
+        stays = wanted[self._all_codes]
+        return self._all_codes[stays], np.diff(offsets_of(stays)[offsets_of(self._sizes)])
+
     def _link(self, doc: int, partners: np.ndarray) -> None:
         partners = partners[self.sets.roots[partners] != self.sets.roots[doc]]
         at_best = np.minimum(self._shared[doc], self._shared[partners])
         partners = partners[self._suffices(at_best, doc, partners)]
         if len(partners):
-            own, sizes = self._codes[self._starts[doc] : self._starts[doc + 1]], self._shared[partners]
+            own = self._codes[self._starts[doc] : self._starts[doc + 1]]
+            sizes = self._shared[partners]
             self._marks[own] = True
             held = self._marks[self._codes[spans(self._starts[partners], sizes)]]
             self._marks[own] = False
