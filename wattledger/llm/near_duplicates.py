@@ -22,7 +22,7 @@ from wattledger.llm.superminhash import Banding
 from wattledger.llm.union_find import connected_roots
 from wattledger.llm.verification import blocks_needed, confirm_links
 from wattledger.operators.joins import join_by_size
-from wattledger.sources.folders import materialize
+from wattledger.sources.folders import in_few_files, materialize
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     sketches = materialize(_sketch(texts, similarity))
-    originals = materialize(
+    originals = _store_aggregate(
         sketches.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "n_shingles", "buckets")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
@@ -117,12 +117,12 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _leaders(originals: DataFrame) -> DataFrame:
     """Each document that shares a bucket, with the `leaders`: the lowest id in each such bucket."""
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = materialize(
+    shared = _store_aggregate(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
-    return materialize(
+    return _store_aggregate(
         join_by_size(entries, shared, "bucket", "inner", size="documents", spread_by="doc_id")
         .groupBy("doc_id", "n_shingles")
         .agg(F.collect_set("leader").alias("leaders"))
@@ -137,15 +137,15 @@ def _pools(candidates: DataFrame) -> DataFrame:
     """
     led = candidates.withColumn("leader", F.explode("leaders"))
     own_lowest = F.when(F.col("doc_id") == F.col("leader"), F.array_min("leaders"))
-    leaders = materialize(
+    leaders = _store_aggregate(
         led.groupBy("leader").agg(F.min(own_lowest).alias("pool"), F.count("*").alias("documents"))
     )
-    members = materialize(
+    members = _store_aggregate(
         join_by_size(led, leaders, "leader", "inner", size="documents", spread_by="doc_id")
         .select("pool", "doc_id", "n_shingles")
         .distinct()
     )
-    pools = materialize(
+    pools = _store_aggregate(
         members.groupBy("pool").agg(
             F.count("*").alias("documents"),
             F.min("n_shingles").alias("smallest"),
@@ -168,3 +168,7 @@ def _with_shingles(members: DataFrame, texts: DataFrame, words: int) -> DataFram
         .select("doc_id", "pools", shingles.alias("shingles"))
         .select("doc_id", "shingles", F.inline("pools"))
     )
+
+
+def _store_aggregate(rows: DataFrame) -> DataFrame:
+    return materialize(in_few_files(rows))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.joins import join_by_size
 from wattledger.session import make_importable
-from wattledger.sources.folders import materialize, materialize_and_measure
+from wattledger.sources.folders import in_few_files, materialize, materialize_and_measure
 
 
 class DisjointSets:
@@ -38,7 +38,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         forest = materialize(by_node.mapInArrow(_unite, "node long, root long"))
-        inner, measured = materialize_and_measure(_inner_nodes(forest), nodes=F.count("*"))
+        inner = in_few_files(_inner_nodes(forest))
+        inner, measured = materialize_and_measure(inner, nodes=F.count("*"))
         if not measured["nodes"]:
             return forest
         moved = join_by_size(forest, inner, "root", "left", size="children", spread_by="node")
