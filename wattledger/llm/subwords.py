@@ -131,9 +131,10 @@ class SubwordModel:
         cls, texts: pa.Array, labels: np.ndarray, classes: int, training: Training = Training()
     ) -> "SubwordModel":
         """Train embeddings and softmax together. Without examples, the classes are even."""
-        bags = [Bag.of(part) for part in arrays.text_slices(texts)]
-        rows, paces = _choose_subwords(bags, labels, classes, training)
-        averages = _Averages.stack([bag.averages(rows) for bag in bags])
+        # Bags are some ten times the size of their texts, so they are made twice rather than kept.
+        parts = list(arrays.text_slices(texts))
+        rows, paces = _choose_subwords(parts, labels, classes, training)
+        averages = _Averages.stack([Bag.of(part).averages(rows) for part in parts])
         model = cls(
             rows,
             np.zeros((rows.max() + 1, training.dimensions)),
@@ -171,18 +172,20 @@ class _Adam:
 
 
 def _choose_subwords(
-    bags: Sequence[Bag], labels: np.ndarray, classes: int, training: Training
+    parts: Sequence[pa.Array], labels: np.ndarray, classes: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The row of each hashed subword, and for each row its share of the learning rate."""
     counts = np.zeros((classes, 1 << BUCKET_BITS), np.int32)
-    for bag, first in zip(bags, arrays.offsets_of([bag.size for bag in bags])):
+    for bag, first in zip(map(Bag.of, parts), arrays.offsets_of([len(part) for part in parts])):
         for label, count in enumerate(counts):
             usage = bag.usage(labels[first : first + bag.size] == label)
             np.add.at(count, bag.subwords, usage.astype(np.int32))
 
-    seen = np.flatnonzero(counts.any(0))
-    counts = counts[:, seen]
     shares = (counts.sum(1, keepdims=True) + 1) / (counts.sum() + classes)
+    # A rarer subword would lack the evidence even if it occurred only in the smallest class.
+    enough = max(training.min_evidence / (-2 * np.log(shares.min())), 1)
+    seen = np.flatnonzero(counts.sum(0, np.int32) >= enough)
+    counts = counts[:, seen]
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(0)))).sum(0)
     strongest = np.argsort(-evidence, kind="stable")[: training.max_subwords]
     chosen = strongest[evidence[strongest] >= training.min_evidence]
