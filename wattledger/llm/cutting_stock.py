@@ -19,12 +19,12 @@ _PIVOTS_PER_PRICING = 64
 
 
 def plan_patterns(
-    demand: Mapping[int, int], capacity: int, tolerance: float = 0.002
+    demand: Mapping[int, int], capacity: int, tolerance: float = 0.002, spare_bins: int = 1
 ) -> Counter[Pattern]:
     """How many bins to fill with each pattern, so that each length is used exactly as demanded.
 
-    The relaxed program is solved to within `tolerance` of its optimum, or one bin. Its counts are
-    rounded down, then up wherever the demand allows, and the rest is packed longest first.
+    The relaxed program is solved to within `tolerance` of its optimum, or `spare_bins`. Its counts
+    are rounded down, then up wherever the demand allows, and the rest is packed longest first.
     """
     if not all(0 < length <= capacity for length in demand):
         raise ValueError("every length must be positive and fit the capacity")
@@ -36,7 +36,7 @@ def plan_patterns(
         plan[pattern] += bins
         left.subtract({length: bins * n for length, n in copies.items()})
 
-    relaxed = solve_relaxed(left, capacity, tolerance) if left else {}
+    relaxed = solve_relaxed(left, capacity, tolerance, spare_bins) if left else {}
     for pattern, bins in relaxed.items():
         take(pattern, int(bins))
     for pattern in sorted(relaxed, key=lambda pattern: -(relaxed[pattern] % 1)):
@@ -48,18 +48,19 @@ def plan_patterns(
 
 
 def solve_relaxed(
-    demand: Mapping[int, int], capacity: int, tolerance: float
+    demand: Mapping[int, int], capacity: int, tolerance: float, spare_bins: int = 1
 ) -> dict[Pattern, float]:
     """The fractional number of bins for each pattern that the linear program uses."""
     program = _Program(demand, capacity)
-    floor = program.lengths @ program.demand / capacity
+    floor = (program.lengths * program.demand).sum() / capacity
     while True:
         bins = program.bins.sum()
         prices = np.maximum(program.prices, 0)
         columns = _best_fillings(program.lengths, prices, capacity)
         # Prices scaled so that no pattern is worth more than a bin bound the optimum from below.
-        floor = max(floor, prices @ program.demand / np.append(prices, 0)[columns].sum(1).max())
-        if bins - floor <= max(tolerance * bins, 1 - _EPSILON) or not program.improve(columns):
+        dearest = np.append(prices, 0)[columns].sum(1).max()
+        floor = max(floor, (prices * program.demand).sum() / dearest)
+        if bins - floor <= max(tolerance * bins, spare_bins) or not program.improve(columns):
             return program.solution()
 
 
@@ -67,6 +68,7 @@ class _Program:
     """A revised simplex for: use the fewest bins such that the patterns meet the demand exactly.
 
     A column lists the rows of a pattern's lengths, and may be filled up with the number of rows.
+    BLAS and LAPACK are not used: their thread pool can hang in a process that has forked a JVM.
     """
 
     def __init__(self, demand: Mapping[int, int], capacity: int):
@@ -74,15 +76,21 @@ class _Program:
         # Slightly uneven demands leave no ties, so every pivot gains and none can repeat.
         jitter = np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
         self.demand = np.array([demand[length] for length in self.lengths], float) + jitter
-        self.basis = [
-            np.searchsorted(self.lengths, pattern) for pattern in self._greedy_patterns(capacity)
-        ]
-        matrix = np.stack([np.bincount(rows, minlength=len(demand)) for rows in self.basis], 1)
-        self.inverse = np.linalg.inv(matrix)
-        self.bins = np.maximum(self.inverse @ self.demand, 0)
+        self.basis = []
+        matrix, self.inverse = np.zeros((2, len(demand), len(demand)))
+        # No later pattern holds a length that has run out, so the inverse follows by substitution.
+        for column, (pattern, spent) in enumerate(self._greedy_patterns(capacity)):
+            self.basis.append(np.searchsorted(self.lengths, pattern))
+            row = np.searchsorted(self.lengths, spent)
+            earlier = np.flatnonzero(matrix[row])
+            matrix[:, column] = np.bincount(self.basis[-1], minlength=len(demand))
+            self.inverse[column, row] = 1
+            self.inverse[column] -= _combine(matrix[row, earlier], self.inverse[earlier])
+            self.inverse[column] /= matrix[row, column]
+        self.bins = np.maximum(_combine(self.demand, self.inverse.T), 0)
         self.prices = self.inverse.sum(0)
 
-    def _greedy_patterns(self, capacity: int) -> Iterator[Pattern]:
+    def _greedy_patterns(self, capacity: int) -> Iterator[tuple[Pattern, int]]:
         """A feasible first basis: each pattern is used until one of its lengths runs out."""
         left = dict(zip(self.lengths.tolist(), self.demand.tolist()))
         while left:
@@ -92,7 +100,7 @@ class _Program:
             for length, n in copies.items():
                 left[length] -= bins * n
             del left[spent]
-            yield pattern
+            yield pattern, spent
 
     def improve(self, columns: np.ndarray) -> bool:
         """Bring the most valuable of the columns into the basis; False if none is worth a bin.
@@ -108,14 +116,15 @@ class _Program:
             if gains[best] <= _EPSILON:
                 break
             rows = columns[best][columns[best] < len(self.lengths)]
-            direction = self.inverse[:, rows].sum(1) - right[:pivots, rows].sum(1) @ left[:pivots]
+            pending = _combine(right[:pivots, rows].sum(1), left[:pivots])
+            direction = self.inverse[:, rows].sum(1) - pending
             leaving = self._exchange(rows, direction)
-            current_row = self.inverse[leaving] - left[:pivots, leaving] @ right[:pivots]
+            current_row = self.inverse[leaving] - _combine(left[:pivots, leaving], right[:pivots])
             left[pivots], right[pivots] = direction, current_row / direction[leaving]
             left[pivots, leaving] -= 1
             self.prices -= gains[best] * right[pivots]
             pivots += 1
-        self.inverse -= left[:pivots].T @ right[:pivots]
+        self.inverse -= np.einsum("ki,kj->ij", left[:pivots], right[:pivots])
         return pivots > 0
 
     def _exchange(self, rows: np.ndarray, direction: np.ndarray) -> int:
@@ -136,6 +145,10 @@ class _Program:
         }
 
 
+def _combine(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.einsum("k,kj->j", weights, rows)
+
+
 def _best_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each length, the most valuable pattern that holds it, from one unbounded knapsack."""
     nothing = len(lengths)

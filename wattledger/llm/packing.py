@@ -69,7 +69,8 @@ def pack_documents(
     histogram = dict(pieces.groupBy("length").count().collect())
     allowance = max_padding * sum(length * count for length, count in histogram.items())
     histogram.pop(context, None)
-    plan = plan_patterns(histogram, context)
+    # In a small corpus, saving the last few sequences would take most of the time.
+    plan = plan_patterns(histogram, context, spare_bins=3)
 
     length = F.col("length")
     full = pieces.where(length == context).withColumns(
