@@ -1,6 +1,7 @@
 """Token ids and counts against the `tokenizers` library."""
 
 import math
+import sys
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from wattledger.llm.token_counts import length_histogram, length_quantiles, trun
 from wattledger.llm.tokenizer import DEFAULT_FILE, Encoder
 
 FRAGMENTS = st.text(max_size=4) | st.sampled_from([" ", "\n", "\u00a0", "'s", "'ll", "the", "7"])
+WHITE_SPACE = [char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()]
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +30,18 @@ def test_the_fast_encoder_gives_the_same_ids(encoder, encode, text):
     assert encoder.encode(text).tolist() == encode(text)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(st.lists(FRAGMENTS).map("".join)))
+@example(texts=["a" + " " * 1_100_000 + "end", "", "a <|unused|> <|endoftext|> a", "it", "'s"])
+@example(texts=[f"a{space}{space} {space}  b {space} " for space in WHITE_SPACE])
+def test_texts_that_share_words_get_the_ids_they_would_alone(encoder, encode, texts):
+    assert encoder.encode_all(texts).to_pylist() == [encode(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_work_too(tokenizer_dir):
     path, text = tokenizer_dir / "word_bpe_49k.json", "Mixed CASE,  and   spaces"
     expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
-    assert Encoder(path.read_text("utf-8")).encode(text).tolist() == expected
+    assert Encoder(path.read_text("utf-8")).encode_all([text]).to_pylist() == [expected]
 
 
 def test_the_histogram_answers_as_the_documents_would(spark, random, encode):

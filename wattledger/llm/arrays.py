@@ -16,22 +16,25 @@ SLICE_ROWS = 2048
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], schema: str
+    spark: SparkSession,
+    compute: Callable[[pa.Array], pa.Array],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to the texts of each batch, slice by slice."""
     make_importable(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, schema)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about `SLICE_BYTES` each. Null becomes the empty text."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about `slice_bytes` each. Null becomes the empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     weights = pc.binary_length(texts).to_numpy() + SLICE_BYTES // SLICE_ROWS
-    firsts = run_starts((np.cumsum(weights) - weights) // SLICE_BYTES).tolist() or [0]
+    firsts = run_starts((np.cumsum(weights) - weights) // slice_bytes).tolist() or [0]
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
 

@@ -17,7 +17,7 @@ from wattledger.llm.arrays import text_slices
 from wattledger.llm.columns import constant, edges_reached
 from wattledger.llm.cutting_stock import Pattern, plan_patterns
 from wattledger.llm.prefix_sums import block_count, with_sums_before
-from wattledger.llm.tokenizer import SharedTokenizer
+from wattledger.llm.tokenizer import ENCODING_BYTES, SharedTokenizer
 from wattledger.session import make_importable
 from wattledger.sources.folders import materialize
 
@@ -115,10 +115,11 @@ def _cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], ENCODING_BYTES):
                 rows = []
                 for ids, doc_id in zip(tokenizer.encode(texts), doc_ids):
-                    data, tokens = ids.astype("<u4").tobytes() + ending, len(ids) + 1
+                    data = ids.values.to_numpy().astype("<u4").tobytes() + ending
+                    tokens = len(data) // ID_BYTES
                     for start in range(0, tokens, context):
                         piece = data[start * ID_BYTES : (start + context) * ID_BYTES]
                         rows.append((doc_id, start, len(piece) // ID_BYTES, tokens, piece))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import text_function
 from wattledger.llm.columns import constant
 from wattledger.llm.prefix_sums import with_sums_before
-from wattledger.llm.tokenizer import SharedTokenizer
+from wattledger.llm.tokenizer import ENCODING_BYTES, SharedTokenizer
 from wattledger.sources.folders import materialize_and_measure
 
 # Lengths are summed in this many blocks per factor of e, which is under 3,000 for any length.
@@ -22,9 +22,10 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(ids) for ids in tokenizer.encode(texts)], pa.int64())
+        return tokenizer.encode(texts).value_lengths().cast(pa.int64())
 
-    return docs.withColumn("n_tokens", text_function(docs.sparkSession, count, "long")("text"))
+    n_tokens = text_function(docs.sparkSession, count, "long", ENCODING_BYTES)
+    return docs.withColumn("n_tokens", n_tokens("text"))
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

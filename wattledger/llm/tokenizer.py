@@ -11,15 +11,21 @@ import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
-from wattledger.llm.arrays import python_texts
+from wattledger.llm.arrays import lists, offsets_of, python_texts, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+# How much text to encode at once. The more it is, the more of its words are repeats.
+ENCODING_BYTES = 4 << 20
 
 # How byte-level BPE splits a text before merging, and the bytes that it spells as themselves. The
 # choices that need no look-ahead form one group, which the matcher then tries in a single step.
 _SPLIT_PATTERN = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Whether a byte cannot be the last of a white-space character, of which U+3000 is the highest.
+_ENDS_WORD = np.ones(256, bool)
+_ENDS_WORD[[char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]] = False
+
 
 class SharedTokenizer:
     """A tokenizer that can be sent to tasks. Only the submitting machine needs its file.
@@ -32,20 +38,29 @@ class SharedTokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE
         self._definition = spark.sparkContext.broadcast(file.read_text("utf-8"))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The unsigned 32-bit ids of each whole text."""
-        encoder = _encoder(self._definition.value)
-        return [encoder.encode(text) for text in python_texts(texts)]
+        return _encoder(self._definition.value).encode_all(python_texts(texts))
 
 
 class Encoder:
     """Gives the ids of `tokenizers`, through the much faster `tiktoken` where the two agree."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._fast = _plain_byte_bpe(json.loads(definition))
+        self._definition, parsed = definition, json.loads(definition)
+        self._fast = _plain_byte_bpe(parsed)
+        self._token_bytes = _token_lengths(parsed["model"]["vocab"]) if self._fast else None
         self._general = None
 
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. Byte-level BPE merges each of their distinct words only once."""
+        if not self._fast:
+            return pa.array([self.encode(text) for text in texts], pa.list_(pa.uint32()))
+        words, first_words = _split_words(pa.array(texts, pa.large_string()))
+        coded = words.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
         if self._fast:
@@ -56,6 +71,14 @@ class Encoder:
                 pass
         return np.array(self._tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Neighbours that cannot merge are encoded in one call, and told apart by their lengths."""
+        data, offsets = text_bytes(words)
+        borders = offsets[1:-1]
+        runs = np.split(data, borders[~_separates(data, borders)])
+        ids = np.concatenate([self.encode(run.tobytes().decode()) for run in runs])
+        return lists(ids, np.diff(offsets_of(self._token_bytes[ids]).searchsorted(offsets)))
+
     def _tokenizer(self) -> tokenizers.Tokenizer:
         if self._general is None:
             self._general = tokenizers.Tokenizer.from_str(self._definition)
@@ -65,6 +88,30 @@ class Encoder:
         return self._general
 
 
+def _separates(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a space follows a word there. The split pattern neither spans nor looks across it."""
+    return (data[places] == ord(" ")) & _ENDS_WORD[data[places - 1]]
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Parts of the texts whose ids, end to end, are theirs, and where each text's parts begin."""
+    data, offsets = text_bytes(texts)
+    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = _separates(data, spaces)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, cuts.searchsorted(offsets)
+
+
+def _token_lengths(vocabulary: dict[str, int]) -> np.ndarray:
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return lengths
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
@@ -91,4 +138,8 @@ def _plain_byte_bpe(definition: dict) -> tiktoken.Encoding | None:
     if not ids.keys() >= set(tokens) or any(ids[a] >= ids[b] for a, b in zip(merged, merged[1:])):
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
-    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Without any special token, the search for them stops at every byte. This one is never allowed.
+    unused = {"<|unused|>": max(ids.values()) + 1}
+    return tiktoken.Encoding(
+        "", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=unused
+    )
