@@ -4,6 +4,8 @@ Every page passes through the inbox, where it is checked and parsed once and its
 by status. Jobs take the good results from there, and each remembers how far it has read.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,20 @@ _TARGETS = {
 }
 
 
-def check_in(store: Store, pages: DataFrame, only: DataFrame | None = None) -> None:
+def check_in(
+    store: Store,
+    pages: DataFrame,
+    only: DataFrame | None = None,
+    meanwhile: Sequence[Callable[[], object]] = (),
+) -> None:
     """File the pages that the store has not seen: good results apart from the quarantine.
 
     A page delivered twice counts once, and `only` may list the ids that count at all. Results,
     quarantine and the record of seen pages are one write, so they cannot disagree after a stop.
+    The actions in `meanwhile` run beside that write, and not at all if no page is new.
     """
     if (unseen := unseen_pages(store.inbox, pages, only)) is not None:
-        store.inbox.append(flatten_pages(unseen))
+        run_together(store.spark, [lambda: store.inbox.append(flatten_pages(unseen)), *meanwhile])
 
 
 def unseen_pages(inbox: Table, pages: DataFrame, only: DataFrame | None) -> DataFrame | None:

@@ -28,7 +28,7 @@ def update(store: Store, pages: DataFrame, bands: Bands = STANDARD_BANDS) -> Non
     batch that a stopped run left in staging is finished first. Known pages cause no write.
     """
     _absorb_staging(store, bands)
-    check_in(store, pages)
+    check_in(store, pages, meanwhile=[lambda: current_cursors(store)])
     results, step = unread_results(store, UPDATE, pages)
     if not store.staging.has_taken(step):
         # Folding repeats first keeps the join to the cursors even.
@@ -102,7 +102,7 @@ def update_utc(store: Store, pages: DataFrame) -> None:
     rows of the batch's days take its total and peak. A store uses either this run or `update`.
     """
     _absorb_staging_utc(store)
-    check_in(store, pages)
+    check_in(store, pages, meanwhile=[lambda: raw_cursors(store)])
     results, step = unread_results(store, UPDATE_UTC, pages)
     if not store.staging.has_taken(step):
         newest = starting_from(newest_versions(results, *_AS_RECEIVED), clock="utc")

@@ -224,18 +224,19 @@ class Table:
         if self.has_taken(step):
             return
         number, given = self._next_number(), rows.columns
-        emptied = F.col("_emptied").isNotNull() if "_emptied" in given else F.lit(False)
+        emptied = "isnotnull(_emptied)" if "_emptied" in given else "false"
 
-        def checked(field: StructField) -> Column:
-            value = F.col(field.name) if field.name in given else F.lit(None)
+        # As SQL, a column takes one call into the JVM instead of dozens, at every write.
+        def checked(field: StructField) -> str:
+            value = f"`{field.name}`" if field.name in given else "null"
             if field.name == "revision":
-                value = F.coalesce(value, F.lit(number))
+                value = f"coalesce({value}, {number})"
             elif not field.nullable:
-                error = F.raise_error(f"{self.spec.name}.{field.name} is null")
-                value = F.coalesce(value, F.when(~emptied, error))
-            return value.cast(field.dataType).alias(field.name)
+                error = f"raise_error('{self.spec.name}.{field.name} is null')"
+                value = f"coalesce({value}, if({emptied}, null, {error}))"
+            return f"cast({value} as {field.dataType.simpleString()}) as `{field.name}`"
 
-        rows = rows.select(*map(checked, self.schema), emptied.alias("_emptied"))
+        rows = rows.selectExpr(*map(checked, self.schema), f"{emptied} as _emptied")
         rows = rows.select("*", *self._place())
         if self.spec.dated_by:
             # Gathering rows by week keeps files few, each with a narrow range of dates. Spark
