@@ -17,7 +17,8 @@ CHARACTER_CLASSES = ["letter", "space", "capital", "digit", "punctuation", "symb
 
 def split_words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character spares the pattern matcher a match for every word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def without_letters(text: Column) -> Column:
