@@ -24,6 +24,14 @@ READING_COLUMNS = [*READING_KEY, "end_utc", "start_wall", "end_wall", "consumpti
 # Summaries begin on this day, and so does the first fetch of a meter.
 FIRST_DAY = date(2021, 1, 1)
 
+# The times of a reading that can be given as a distance, each with the time it is measured from.
+_MEASURED_FROM = {
+    "end_utc": "start_utc",
+    "start_wall": "start_utc",
+    "end_wall": "end_utc",
+    "cursor_utc": "start_utc",
+}
+
 
 def with_clocks(rows: DataFrame) -> DataFrame:
     """Parse the texts `start_time` and `end_time`; a bound is null if its text is not valid."""
@@ -69,6 +77,22 @@ def current_readings(raw: DataFrame) -> DataFrame:
     return latest_per_key(versions, READING_KEY, "reading_id")
 
 
+def with_relative_times(readings: DataFrame) -> DataFrame:
+    """Turn all times but `start_utc` into distances, for the length of a shuffle.
+
+    Nearly all readings share those distances, so they compress to almost nothing.
+    """
+    given = {name: base for name, base in _MEASURED_FROM.items() if name in readings.columns}
+    return readings.withColumns({name: F.expr(f"{name} - {base}") for name, base in given.items()})
+
+
+def with_absolute_times(readings: DataFrame) -> DataFrame:
+    """The inverse of `with_relative_times`."""
+    for name in [name for name in _MEASURED_FROM if name in readings.columns]:
+        readings = readings.withColumn(name, F.expr(f"{_MEASURED_FROM[name]} + {name}"))
+    return readings
+
+
 def wall_readings(staged: DataFrame) -> DataFrame:
     """Rows whose `start_time` and `end_time` are wall-clock timestamps, as typed readings."""
     return staged.withColumnsRenamed({"start_time": "start_wall", "end_time": "end_wall"})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.session import run_together
 from wattledger.sources import layout
-from wattledger.sources.folders import Folder
+from wattledger.sources.folders import COMPRESSION, Folder
 from wattledger.sources.store import FINISHED_MARKER, RESTORED, STREAM_PROGRESS, Store
 from wattledger.sources.table import Table
 
@@ -60,7 +60,10 @@ def write_backup(
     folder = location / taken_at.strftime(NAME_FORMAT)
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")
-    copies = [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()]
+    copies = [
+        partial(rows.write.parquet, (folder / name).path, compression=COMPRESSION)
+        for name, rows in tables.items()
+    ]
     if progress is not None:
         (records := folder / _PROGRESS).create()
         copies += [partial(record.copy_to, records / name) for name, record in progress.items()]
@@ -96,7 +99,7 @@ def roll_back(store: Store, location: str | None = None) -> Backup:
 
     def bring_back(table: Table) -> None:
         rows = latest.read(table.spec.name).sortWithinPartitions("batch", "part", "_position")
-        rows.write.partitionBy("batch", "part").parquet(table.folder.path)
+        rows.write.partitionBy("batch", "part").parquet(table.folder.path, compression=COMPRESSION)
         (progress / table.spec.name).copy_to(table.markers)
         for batch in table.live():
             table.folder_of(batch.number).create()

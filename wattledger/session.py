@@ -1,6 +1,7 @@
 """Creating a Spark session and running work on it."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# About this many readings can be folded or sorted in a few hundred megabytes.
+ROWS_PER_TASK = 1 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +41,33 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fit_tasks(spark: SparkSession, rows: int) -> None:
+    """Give a table of about this many readings more tasks as it grows, and not larger ones.
+
+    Spark sizes tasks by compressed bytes, and a reading takes some forty times those in memory. It
+    offers these settings only for a whole session, so they are left alone for a small table and
+    never changed towards larger tasks.
+    """
+    if rows <= 4 * ROWS_PER_TASK:
+        return
+    bytes_per_row = {
+        "spark.sql.files.maxPartitionBytes": 8,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16,
+    }
+    for name, width in bytes_per_row.items():
+        spark.conf.set(name, min(_as_bytes(spark.conf.get(name)), width * ROWS_PER_TASK))
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if rows // ROWS_PER_TASK > int(partitions):
+        spark.conf.set(initial, rows // ROWS_PER_TASK)
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattledger.session import is_single_process
 
+# For the tables of a store and their backups, which are kept for long and copied whole.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder, reached through Hadoop's file-system API with the session's settings."""

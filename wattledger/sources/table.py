@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wattledger.sources.folders import Folder
+from wattledger.operators.readings import with_absolute_times, with_relative_times
+from wattledger.session import fit_tasks
+from wattledger.sources.folders import COMPRESSION, Folder
 from wattledger.sources.layout import TableSpec
 
 log = logging.getLogger(__name__)
@@ -130,7 +132,8 @@ class Table:
         dates = [] if self.is_blank() else rows.select(*self._place()).distinct().collect()
         days, months = zip(*dates) if dates else ([0], [])
         is_wanted = F.expr(f"_position in ({','.join(map(str, days))})")
-        return self.read_between(min(days), max(days), is_wanted, F.col("part").isin(set(months)))
+        in_months = F.col("part").isin(set(map(str, months)))
+        return self.read_between(min(days), max(days), is_wanted, in_months)
 
     def unread_by(
         self, job: str, target: "Table", partitions: Collection[str] | None = None
@@ -197,6 +200,7 @@ class Table:
         if not batches:
             # With the limit, this is known to be empty when joins are planned.
             return reader.parquet().limit(0)
+        fit_tasks(self.spark, sum(batch.rows for batch in batches))
         paths = [self.folder_of(batch.number).path for batch in batches]
         rows = reader.option("basePath", self.folder.path).parquet(*paths)
         for condition in conditions:
@@ -211,7 +215,18 @@ class Table:
         if spec.dated_by:
             day = F.col(spec.dated_by).try_cast("date")
             position, part = F.unix_date(day), F.zeroifnull(F.year(day) * 100 + F.month(day))
-        return [position.cast("bigint").alias("_position"), part.cast("string").alias("part")]
+        return [position.cast("bigint").alias("_position"), part.alias("part")]
+
+    def _in_date_order(self, rows: DataFrame) -> DataFrame:
+        """Gathering rows by week keeps files few, each with a narrow range of dates.
+
+        Spark splits a week that is too large for one task.
+        """
+        are_readings = self.spec.dated_by == "start_utc"
+        sent = with_relative_times(rows) if are_readings else rows
+        by_week = sent.withColumn("_week", F.expr("_position div 7")).hint("rebalance", "_week")
+        gathered = (with_absolute_times(by_week) if are_readings else by_week).drop("_week")
+        return gathered.sortWithinPartitions("part", "_position", "meter_id", self.spec.dated_by)
 
     def _next_number(self) -> int:
         """Numbers of unfinished writes are not used again, so their files can never reappear."""
@@ -239,15 +254,13 @@ class Table:
         rows = rows.selectExpr(*map(checked, self.schema), f"{emptied} as _emptied")
         rows = rows.select("*", *self._place())
         if self.spec.dated_by:
-            # Gathering rows by week keeps files few, each with a narrow range of dates. Spark
-            # splits a week that is too large for one task.
-            by_week = rows.withColumn("_week", F.expr("_position div 7")).hint("rebalance", "_week")
-            rows = by_week.drop("_week").sortWithinPartitions("part", "_position", "meter_id")
+            rows = self._in_date_order(rows)
 
         extent = Observation()
         bounds = [F.zeroifnull(bound("_position")) for bound in (F.min, F.max)]
         observed = rows.observe(extent, F.array(F.count("*"), *bounds).alias("rows"))
-        observed.write.partitionBy("part").parquet(self.folder_of(number).path)
+        writer = observed.write.partitionBy("part")
+        writer.parquet(self.folder_of(number).path, compression=COMPRESSION)
         batch = Batch(number, mode, *extent.get["rows"], *(step or ()))
         if batch.rows or step or mode == REPLACE:
             self._finish(batch)
