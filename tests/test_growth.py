@@ -83,3 +83,21 @@ def test_archive_backup_and_restored_copy_are_packed_in_order(store, raw):
     for file in map(pq.ParquetFile, paths):
         assert file.read()["reading_id"].to_pylist() == list(range(1, 97))
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stuck_meter_runs",
+    ],
+)
+def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name):
+    values = [n // 20 % 5 for n in range(4000)]
+    folder = write_tables(tmp_path, raw_readings=raw_rows(half_hours(RAMP[0][1], values)))
+    report = all_queries()[name]
+    with patch("wattledger.session.ROWS_PER_TASK", 250):
+        found = report(session, folder)
+    readings = current_readings(read_input(session, "raw_readings", f"{folder}/raw_readings.*"))
+    sizes = rows_of(readings.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) <= (500,)
+    assert_same_rows(found, report(spark, folder).toArrow())

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.days import current_days
 from wattledger.operators.readings import current_readings, valid_readings
+from wattledger.session import fit_tasks
+from wattledger.sources.folders import Folder
+
+# What a row of `raw_readings` takes in well compressed Parquet.
+_READING_BYTES = 4
 
 MEASURES = "peak_kwh double, offpeak_kwh double, total_kwh double"
 
@@ -44,7 +49,10 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_input(self.spark, table, self.path(table))
+        rows = read_input(self.spark, table, self.path(table))
+        if table == "raw_readings":
+            fit_tasks(self.spark, Folder(self.spark, self.path(table)).size() // _READING_BYTES)
+        return rows
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
