@@ -101,3 +101,20 @@ def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name
     sizes = rows_of(readings.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) <= (500,)
     assert_same_rows(found, report(spark, folder).toArrow())
+
+
+@pytest.mark.parametrize("words, most", [(1, 1000), (1 << 19, 40)])
+def test_a_sieve_loses_no_match_however_small_it_is(session, words, most):
+    rows, wanted = session.range(1000), range(0, 1000, 25)
+    with patch.object(joins, "SIEVE_WORDS", words):
+        likely, rest = map(rows_of, joins.sieve(rows, session.range(0, 1000, 25), "id"))
+    assert sorted(likely + rest) == rows_of(rows)
+    assert set(zip(wanted)) <= set(likely) and len(likely) <= most
+
+
+def test_merging_joins_only_the_readings_near_end_only_ones(session, store, raw, last_write):
+    ends = [(1, 1, 9.0, datetime(2022, 1, 1, 0, 30)), (2, 1, 7.0, datetime(2022, 1, 2, 0, 30))]
+    migrations.merge_archives(store, raw(TWO_METERS), frame(session, "end_readings", ends))
+    assert sieves_in(last_write()) == 3
+    merged = store.table(MERGED_ARCHIVE).read()
+    assert rows_of(merged.selectExpr("count(*)", "sum(disputed_kwh)")) == [(97, 9)]

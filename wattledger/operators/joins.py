@@ -10,6 +10,7 @@ from wattledger.sources.folders import materialize_and_measure
 MAX_BROADCAST_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 64
+SIEVE_WORDS = 1 << 19
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
@@ -23,6 +24,26 @@ def stored_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, measured["count"])
 
 
+def sieve(rows: DataFrame, others: DataFrame, *key: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be among `others` and the rest.
+
+    Only the first part then needs an exact join. Each key of `others` sets one bit in a broadcast
+    table of at most `SIEVE_WORDS` rows, so more keys only let more strangers into the first part.
+    The key must have the same types on both sides.
+    """
+    mark = F.xxhash64(*key)
+    word, bit = F.pmod(mark, F.lit(SIEVE_WORDS)), F.shiftrightunsigned(mark, 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    words = F.broadcast(others.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
+def sieve_readings(readings: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`sieve` by meter and UTC date, which takes far fewer bits than one for each reading."""
+    return sieve(readings, others, F.expr("bigint(meter_id)"), F.expr("date(start_utc)"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, salts: int = 16
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import sieve
+
 # The column that holds the number of a row's block while the work is under way.
 BLOCK = "_block"
 
@@ -109,11 +111,14 @@ def clear_of(
     """The rows, each `length` long from `start`, that share no time with an interval of their key.
 
     With every interval [`start`, `end`) begun one length earlier, only a row's start matters.
+    Intervals in blocks without a row are mostly left out before the shuffle.
     """
     width, own = length * per_block, F.struct(*rows.columns).alias("_row")
     widened = intervals.select(*keys, (F.col("start") - length + 1).alias("start"), "end")
     points = rows.select(*keys, "start", own, F.floor(F.col("start") / width).alias(BLOCK))
-    timeline = by_covered_block(widened, BLOCK, width).unionByName(points, allowMissingColumns=True)
+    block = [F.col(name).try_cast(points.schema[name].dataType) for name in (*keys, BLOCK)]
+    nearby, _ = sieve(by_covered_block(widened, BLOCK, width), points, *block)
+    timeline = nearby.unionByName(points, allowMissingColumns=True)
     reached = F.max("end").over(Window.partitionBy(*keys, BLOCK).orderBy("start"))
     is_clear = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.col("_row").isNotNull()
     return timeline.withColumn("_clear", is_clear).where("_clear").select("_row.*")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
+from wattledger.operators.joins import sieve_readings
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import READING_COLUMNS, READING_KEY, valid_readings
 from wattledger.operators.sequences import clear_of
@@ -111,12 +112,14 @@ def merge_archives(
 
     same_bounds = [*READING_KEY, "end_utc"]
     rivals = later.select(*same_bounds, F.col("consumption").alias("rival_kwh"))
-    kept = old.join(rivals, same_bounds, "left").withColumns(
+    contested, alone = sieve_readings(old, later)
+    compared = contested.join(rivals, same_bounds, "left")
+    kept = compared.unionByName(alone, allowMissingColumns=True).withColumns(
         {"origin": F.lit("raw_readings"), "disputed_kwh": F.nullif("rival_kwh", "consumption")}
     )
 
     bounds = {bound: times.epoch_micros(F.col(f"{bound}_utc")) for bound in ("start", "end")}
-    candidates = later.join(old, READING_KEY, "left_anti").withColumns(bounds)
+    candidates = materialize(later.join(contested, READING_KEY, "left_anti")).withColumns(bounds)
     covering = old.where(F.col("end_utc") > F.col("start_utc")).withColumns(bounds)
     added = clear_of(candidates, covering, ["meter_id"], times.SLOT_SECONDS * 10**6)
     added = added.withColumn("origin", F.lit("end_readings"))
