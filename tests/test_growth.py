@@ -118,3 +118,12 @@ def test_merging_joins_only_the_readings_near_end_only_ones(session, store, raw,
     assert sieves_in(last_write()) == 3
     merged = store.table(MERGED_ARCHIVE).read()
     assert rows_of(merged.selectExpr("count(*)", "sum(disputed_kwh)")) == [(97, 9)]
+
+
+def test_days_without_corrections_bypass_the_join_to_many_corrections(store, raw, plan_of):
+    for rows in (TWO_METERS, CORRECTION):
+        archive.compact_archive(store, raw(rows))
+    with patch.object(joins, "MAX_BROADCAST_ROWS", 0):
+        readings = store.readings()
+    assert sieves_in(plan_of(readings)) == 2
+    assert rows_of(readings.groupBy("meter_id").sum("consumption")) == [(1, 1186), (2, 1176)]

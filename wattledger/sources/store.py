@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators import joins
 from wattledger.operators.days import DAY_KEY, MEASURES, current_days
-from wattledger.operators.joins import broadcast_if_few
 from wattledger.operators.readings import READING_KEY
 from wattledger.session import run_together
 from wattledger.sources import layout, pages
@@ -109,7 +109,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """Those rows of the archive that no correction has replaced.
 
     Only corrected readings have several versions. While those are few, the archive is not shuffled
-    and keeps its order, so sums over meters and days shrink before their own shuffle.
+    and keeps its order, so sums over meters and days shrink before their own shuffle. Once they are
+    many, that still holds for the meter-days without a correction.
     """
     corrected, measured = materialize_and_measure(
         versions.where(F.col("replaced_kwh").isNotNull())
@@ -117,5 +118,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         .agg(F.max("revision").alias("latest")),
         keys=F.count("*"),
     )
-    marked = versions.join(broadcast_if_few(corrected, measured["keys"]), READING_KEY, "left")
-    return marked.where(F.col("revision") == F.coalesce("latest", "revision")).drop("latest")
+
+    def current(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+        marked = rows.join(revisions, READING_KEY, "left")
+        return marked.where(F.col("revision") == F.coalesce("latest", "revision")).drop("latest")
+
+    if measured["keys"] <= joins.MAX_BROADCAST_ROWS:
+        return current(versions, F.broadcast(corrected))
+    in_doubt, uncorrected = joins.sieve_readings(versions, corrected)
+    return current(in_doubt, corrected).unionByName(uncorrected)
