@@ -127,3 +127,11 @@ def test_days_without_corrections_bypass_the_join_to_many_corrections(store, raw
         readings = store.readings()
     assert sieves_in(plan_of(readings)) == 2
     assert rows_of(readings.groupBy("meter_id").sum("consumption")) == [(1, 1186), (2, 1176)]
+
+
+def test_a_refresh_shuffles_only_the_touched_days(store, raw, last_write):
+    archive.compact_archive(store, raw(TWO_METERS))
+    archive.upsert_readings(store, valid_readings(raw(CORRECTION)), CORRECT)
+    refresh.refresh_summary(store)
+    assert sieves_in(last_write()) == 1
+    assert rows_of(store.days()) == [(1, date(2022, 1, 1), 1142, 44, 1186)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.bands import STANDARD_BANDS, Bands
 from wattledger.operators.days import DAY_KEY, changed_days, summarise_days
+from wattledger.operators.joins import sieve
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import FIRST_DAY
 from wattledger.session import cached
@@ -69,7 +70,8 @@ def _recompute(store: Store, table: Table, changes: DataFrame, derive: Derive, s
         # A wall clock is less than a day away from UTC.
         in_utc = F.explode(F.array(*[F.date_add("usage_date", days) for days in (-1, 0, 1)]))
         nearby = store.archive.read_near(touched.select(in_utc.alias("start_utc")))
-        versions = _by_day(nearby).join(touched, DAY_KEY, "left_semi")
+        likely, _ = sieve(_by_day(nearby), touched, *DAY_KEY)
+        versions = likely.join(touched, DAY_KEY, "left_semi")
         table.put(derive(_current_by_day(versions)), step, touched)
 
 
