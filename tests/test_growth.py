@@ -135,3 +135,12 @@ def test_a_refresh_shuffles_only_the_touched_days(store, raw, last_write):
     refresh.refresh_summary(store)
     assert sieves_in(last_write()) == 1
     assert rows_of(store.days()) == [(1, date(2022, 1, 1), 1142, 44, 1186)]
+
+
+def test_corrections_meet_only_the_archive_rows_of_their_own_days(store, raw, plan_of):
+    archive.compact_archive(store, raw(TWO_METERS))
+    newest = archive.newest_versions(valid_readings(raw(CORRECTION)))
+    changes = archive.as_changes(store.archive, newest, CORRECT)
+    plan = plan_of(changes)
+    assert sieves_in(plan) == 1 and plan.count("SortMergeJoin") == 1
+    assert rows_of(changes, "meter_id", "replaced_kwh", "is_newer") == [(1, 1, True)]

@@ -10,6 +10,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import sieve_readings
 from wattledger.operators.latest import latest_per_key
 from wattledger.operators.readings import (
     READING_COLUMNS,
@@ -44,7 +45,7 @@ def newest_versions(versions: DataFrame, *carried: str) -> DataFrame:
 def as_changes(archive: Table, newest: DataFrame, job: str) -> DataFrame:
     """`newest_versions` as archive rows, with what each replaces and whether it `is_newer`."""
     absent = {x: F.lit(None).cast(kind) for x, kind in _VERSION.items() if x not in newest.columns}
-    rivals = archive.read_near(newest).join(newest, READING_KEY, "left_semi")
+    rivals, _ = sieve_readings(archive.read_near(newest), newest)
     held = latest_per_key(rivals, READING_KEY, "revision").select(
         *READING_KEY,
         F.struct(*_VERSION).alias("held_version"),
