@@ -144,3 +144,22 @@ def test_corrections_meet_only_the_archive_rows_of_their_own_days(store, raw, pl
     plan = plan_of(changes)
     assert sieves_in(plan) == 1 and plan.count("SortMergeJoin") == 1
     assert rows_of(changes, "meter_id", "replaced_kwh", "is_newer") == [(1, 1, True)]
+
+
+def test_times_are_folded_as_distances_and_come_back_exactly(store, raw, plan_of):
+    # The offsets and the lengths are made up for the test.
+    longest = (1.0, "2022-01-01T00:00:00Z", "9999-12-31T23:59:59Z")
+    backwards = (2.0, "2022-01-01T05:45:00+05:45", "1600-01-01T00:00:01-2359")
+    rows = raw(raw_rows([longest, backwards]))
+    plan = plan_of(archive.newest_versions(valid_readings(rows)))
+    assert plan.count("partial_max_by") == 4 and " - start_utc" in plan
+
+    archive.compact_archive(store, rows)
+    assert rows_of(store.archive.read(), "start_wall", "end_wall", "end_utc", "cursor_utc") == [
+        (
+            datetime(2022, 1, 1, 5, 45),
+            datetime(1600, 1, 1, 0, 0, 1),
+            datetime(1600, 1, 1, 23, 59, 1),
+            datetime(9999, 12, 31, 23, 59, 59),
+        )
+    ]

@@ -19,6 +19,9 @@ def latest_per_key(
     groups, further = rows.groupBy(*keys), [value.alias(name) for name, value in extras.items()]
     if len(version) == 1:
         # Column by column, Spark prunes the unused ones and keeps the rest in a hash aggregate.
-        return groups.agg(*[F.max_by(name, *version).alias(name) for name in values], *further)
+        latest = {name: F.max_by(name, *version) for name in values}
+        if isinstance(version[0], str) and version[0] in latest:
+            latest[version[0]] = F.max(*version)
+        return groups.agg(*[value.alias(name) for name, value in latest.items()], *further)
     latest = F.max_by(F.struct(*values), F.struct(*version)).alias("latest")
     return groups.agg(latest, *further).select(*keys, "latest.*", *extras)

@@ -17,6 +17,8 @@ from wattledger.operators.readings import (
     READING_KEY,
     invalid_readings,
     valid_readings,
+    with_absolute_times,
+    with_relative_times,
 )
 from wattledger.plans.refresh import refresh_summary
 from wattledger.session import cached, run_together
@@ -33,13 +35,14 @@ def newest_versions(versions: DataFrame, *carried: str) -> DataFrame:
     `versions` are typed readings with a `reading_id`, or with `page_id` and `item_no`.
     """
     given = [name for name in _VERSION if name in versions.columns]
-    return latest_per_key(
-        versions.select(*READING_COLUMNS, *given, *carried),
+    newest = latest_per_key(
+        with_relative_times(versions.select(*READING_COLUMNS, *given, *carried)),
         READING_KEY,
         *given,
         copy_count=F.count("*"),
         cursor_utc=F.max("end_utc"),
     )
+    return with_absolute_times(newest)
 
 
 def as_changes(archive: Table, newest: DataFrame, job: str) -> DataFrame:
