@@ -163,3 +163,22 @@ def test_times_are_folded_as_distances_and_come_back_exactly(store, raw, plan_of
             datetime(9999, 12, 31, 23, 59, 59),
         )
     ]
+
+
+def test_expiry_parses_no_row_that_is_long_after_the_cutoff(store, raw, last_write):
+    store.raw_archive.replace(raw(raw_rows(RAMP + ramp_day("2022-01-04"))))
+    retention.expire_readings(store, date(2022, 1, 2))
+    plan = last_write()
+    assert ">= 2022-01-04" in plan and ">= 2021-12-31" in plan
+    assert store.raw_archive.read().count() == 48
+
+
+def test_kept_readings_are_sorted_only_once_fetched_ones_are_among_them(store, raw, plan_of):
+    store.raw_archive.replace(raw(raw_rows(RAMP)))
+    accounts = retention.retention_accounts(store)
+    assert "SortAggregate" not in plan_of(accounts)
+    assert rows_of(accounts, "kept_kwh") == [(1176,)]
+
+    fetched = raw(raw_rows([reading(11.0, RAMP[0][1])])).withColumnRenamed("reading_id", "page_id")
+    store.raw_archive.append(fetched)
+    assert rows_of(retention.retention_accounts(store), "kept_kwh") == [(1186,)]

@@ -28,8 +28,9 @@ def expire_readings(store: Store, cutoff: date) -> None:
     archive, totals = store.raw_archive, store.table(layout.EXPIRED_DAYS)
     # A wall clock is less than a day away from UTC, so two spellings are less than two days apart.
     early = archive.read().where(F.col("start_time") < (cutoff + timedelta(days=2)).isoformat())
+    old = _newest(early).where(F.col("start_wall") < timestamp(cutoff))
     expiring, measured = materialize_and_measure(
-        newest_versions(valid_readings(early)).where(F.col("start_wall") < timestamp(cutoff)),
+        old.select(*READING_KEY, "start_wall", "consumption", "copy_count", "cursor_utc"),
         readings=F.count("*"),
     )
     if not measured["readings"]:
@@ -57,8 +58,7 @@ def retention_accounts(store: Store) -> DataFrame:
         F.count("*").alias("expired_days"),
         F.sum("total_kwh").alias("expired_kwh"),
     )
-    readings = newest_versions(valid_readings(rows))
-    kept = readings.groupBy("meter_id").agg(F.sum("consumption").alias("kept_kwh"))
+    kept = _newest(rows).groupBy("meter_id").agg(F.sum("consumption").alias("kept_kwh"))
     amounts = ["removed_rows", "kept_rows", "expired_days", "expired_kwh", "kept_kwh"]
     return (
         rows.groupBy("meter_id")
@@ -71,6 +71,14 @@ def retention_accounts(store: Store) -> DataFrame:
     )
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """`newest_versions` of archive rows. Where ids alone order them, that takes no sort."""
+    is_imported = F.expr("reading_id is not null and page_id is null and item_no is null")
+    if rows.where(~is_imported).isEmpty():
+        rows = rows.drop("page_id", "item_no")
+    return newest_versions(valid_readings(rows))
+
+
 def _counted_totals(store: Store) -> DataFrame:
     """Leaves out what a run wrote that was stopped before it removed the rows."""
     totals = store.table(layout.EXPIRED_DAYS).read()
@@ -78,18 +86,25 @@ def _counted_totals(store: Store) -> DataFrame:
 
 
 def _without(rows: DataFrame, expiring: DataFrame, cutoff: date) -> DataFrame:
-    """Only within a day of the cutoff can a reading's versions disagree, and need to be joined."""
+    """Only within a day of the cutoff can a reading's versions disagree, and need to be joined.
+
+    Rows written two days or more after it stay whether their times are valid or not, unparsed.
+    """
     opens, closes = (timestamp(cutoff + timedelta(days=days)) for days in (-1, 1))
-    is_close = has_valid_times() & F.col("start_utc").between(opens, closes)
+    first, after = ((cutoff + timedelta(days=days)).isoformat() for days in (-2, 2))
+    written, is_close = F.col("start_time"), F.col("start_utc").between(opens, closes)
     reading = F.struct(*READING_KEY).alias("reading")
-    typed, draw = with_clocks(rows), F.xxhash64(*rows.columns).alias("draw")
+    around = valid_readings(rows.where((written >= first) & (written < after)))
+    draw = F.xxhash64(*rows.columns).alias("draw")
     close = join_by_size(
-        typed.where(is_close).select(*rows.columns, reading, draw),
+        around.where(is_close).select(*rows.columns, reading, draw),
         expiring.where(is_close).select(reading, "copy_count"),
         "reading",
         "left",
         size="copy_count",
         spread_by="draw",
     )
-    far = typed.where(~has_valid_times() | (F.col("start_utc") > closes))
-    return far.select(*rows.columns).union(close.where("copy_count is null").select(*rows.columns))
+    early = with_clocks(rows.where(written < after))
+    far = early.where(~has_valid_times() | (F.col("start_utc") > closes)).select(*rows.columns)
+    spared = close.where("copy_count is null").select(*rows.columns)
+    return rows.where(written >= after).union(far).union(spared)
