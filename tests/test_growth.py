@@ -89,6 +89,7 @@ def test_archive_backup_and_restored_copy_are_packed_in_order(store, raw):
     "name",
     [
         "stuck_meter_runs",
+        "approx_consumption_quantiles",
     ],
 )
 def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name):
