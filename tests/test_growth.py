@@ -91,6 +91,7 @@ def test_archive_backup_and_restored_copy_are_packed_in_order(store, raw):
         "stuck_meter_runs",
         "approx_consumption_quantiles",
         "clock_and_band_audit",
+        "high_load_sessions",
     ],
 )
 def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name):
