@@ -95,6 +95,7 @@ def test_archive_backup_and_restored_copy_are_packed_in_order(store, raw):
         "load_profile",
         "reading_quality_report",
         "standby_load",
+        "daily_summary",
     ],
 )
 def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name):
