@@ -8,13 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, half_hours, ramp_day, raw_rows, reading, rows_of, write_tables
+from tests.builders import (
+    arrow_table,
+    frame,
+    half_hours,
+    ramp_day,
+    raw_rows,
+    reading,
+    rows_of,
+    write_tables,
+)
 from tests.compare import assert_same_rows
 from wattledger.catalog import all_queries
 from wattledger.operators import joins
 from wattledger.operators.readings import current_readings, valid_readings
 from wattledger.plans import archive, backups, migrations, refresh, retention
-from wattledger.sources.dataset import read_input
+from wattledger.sources.dataset import Dataset, read_input
 from wattledger.sources.layout import MERGED_ARCHIVE
 from wattledger.sources.store import CORRECT, Store
 from wattledger.sources.table import Table
@@ -64,6 +73,10 @@ def sieves_in(plan):
     return sum("BroadcastHashJoin" in line and "_bits" in line for line in plan.splitlines())
 
 
+def rows_per_task(rows):
+    return [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
 def test_a_large_store_is_read_in_small_splits_but_never_in_larger_ones(session, store, raw):
     archive.compact_archive(store, raw(TWO_METERS))
     assert session.conf.get(SPLIT_SIZE, None) is None
@@ -110,6 +123,36 @@ def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name
     assert_same_rows(found, report(spark, folder).toArrow())
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_consumption_quantiles",
+    ],
+)
+def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path, plan_of, name):
+    first = half_hours(RAMP[0][1], [9.0] * 1999)
+    corrected = half_hours(RAMP[0][1], [n // 20 % 5 for n in range(2001)])
+    folder = write_tables(tmp_path, raw_readings=raw_rows(first + corrected))
+    report = all_queries()[name]
+    with patch("wattledger.session.ROWS_PER_TASK", 500):
+        found, raw = report(session, folder), Dataset(session, folder)["raw_readings"]
+    assert rows_per_task(raw) == [2000, 2000]
+    assert plan_of(found).count("% 2) = ") >= 2
+    assert_same_rows(found, report(spark, folder).toArrow())
+
+
+def test_only_crowded_files_are_shared_and_every_row_comes_once(session, tmp_path):
+    rows = raw_rows(half_hours(RAMP[0][1], range(2500))) * 2
+    table = tmp_path / "raw_readings.parquet"
+    table.mkdir()
+    for name, part in {"large": rows[:4500], "small": rows[4500:], "empty": []}.items():
+        pq.write_table(arrow_table("raw_readings", part), table / f"{name}.parquet")
+    with patch("wattledger.session.ROWS_PER_TASK", 500):
+        raw = Dataset(session, tmp_path)["raw_readings"]
+    assert rows_per_task(raw) == [500, 1500, 1500, 1500]
+    assert rows_of(raw) == sorted(rows)
+
+
 @pytest.mark.parametrize("words, most", [(1, 1000), (1 << 19, 40)])
 def test_a_sieve_loses_no_match_however_small_it_is(session, words, most):
     rows, wanted = session.range(1000), range(0, 1000, 25)

@@ -1,15 +1,18 @@
 """Creating a Spark session and running work on it."""
 
+import math
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -48,7 +51,7 @@ def fit_tasks(spark: SparkSession, rows: int) -> None:
     offers these settings only for a whole session, so they are left alone for a small table and
     never changed towards larger tasks.
     """
-    if rows <= 4 * ROWS_PER_TASK:
+    if _tasks_needed(rows) <= 1:
         return
     bytes_per_row = {
         "spark.sql.files.maxPartitionBytes": 8,
@@ -63,6 +66,39 @@ def fit_tasks(spark: SparkSession, rows: int) -> None:
         spark.conf.set(initial, rows // ROWS_PER_TASK)
 
 
+def fit_scan(scan: DataFrame, expected_rows: int) -> DataFrame:
+    """The rows of a Parquet scan, in tasks of a bounded size however the files were written.
+
+    No setting splits a row group, and one of 128 MB holds over thirty million readings. So the rows
+    of each task are counted, which reads no column. Where they are too many, several tasks read the
+    same split and take its rows in turn. A shuffle would not do, as it buffers a task's rows too.
+    """
+    if _tasks_needed(expected_rows) <= 1:
+        return scan
+    fit_tasks(scan.sparkSession, expected_rows)
+    file_size = F.col("_metadata.file_size")
+    tasks = (
+        scan.select(F.spark_partition_id().alias("task"), file_size)
+        .groupBy("task")
+        .agg(F.count("*").alias("rows"), F.min("file_size").alias("file_size"))
+        .collect()
+    )
+    fit_tasks(scan.sparkSession, sum(task.rows for task in tasks))
+    crowded = [task for task in tasks if _tasks_needed(task.rows) > 1]
+    if not crowded:
+        return scan
+    turns = _tasks_needed(max(task.rows for task in crowded))
+    is_shared = file_size >= min(task.file_size for task in crowded)
+    turn = F.col("_metadata.row_index") % turns
+    shares = [scan.where(is_shared & (turn == n)) for n in range(turns)]
+    return reduce(lambda a, b: a.union(b), shares, scan.where(~is_shared))
+
+
+def _tasks_needed(rows: int) -> int:
+    """The fewest tasks for these rows, if each may take four times the usual number."""
+    return math.ceil(rows / (4 * ROWS_PER_TASK))
+
+
 def _as_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

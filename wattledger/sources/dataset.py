@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.days import current_days
 from wattledger.operators.readings import current_readings, valid_readings
-from wattledger.session import fit_tasks
+from wattledger.session import fit_scan
 from wattledger.sources.folders import Folder
 
 # What a row of `raw_readings` takes in well compressed Parquet.
@@ -51,7 +51,7 @@ class Dataset:
     def __getitem__(self, table: str) -> DataFrame:
         rows = read_input(self.spark, table, self.path(table))
         if table == "raw_readings":
-            fit_tasks(self.spark, Folder(self.spark, self.path(table)).size() // _READING_BYTES)
+            return fit_scan(rows, Folder(self.spark, self.path(table)).size() // _READING_BYTES)
         return rows
 
     def path(self, table: str) -> str:
