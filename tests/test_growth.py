@@ -132,6 +132,7 @@ def test_a_longer_archive_is_folded_in_more_tasks(spark, session, tmp_path, name
         "reading_quality_report",
         "daily_summary",
         "standby_load",
+        "load_profile",
     ],
 )
 def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path, plan_of, name):
