@@ -1,5 +1,6 @@
 """As tables grow, tasks keep their size and only the rows that matter are shuffled."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -23,6 +24,7 @@ from wattledger.catalog import all_queries
 from wattledger.operators import joins
 from wattledger.operators.readings import current_readings, valid_readings
 from wattledger.plans import archive, backups, migrations, refresh, retention
+from wattledger.session import ROWS_PER_TASK, fit_tasks
 from wattledger.sources.dataset import Dataset, read_input
 from wattledger.sources.layout import MERGED_ARCHIVE
 from wattledger.sources.store import CORRECT, Store
@@ -147,6 +149,35 @@ def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path,
     assert_same_rows(found, report(spark, folder).toArrow())
 
 
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clock_and_band_audit",
+    ],
+)
+def test_shuffles_grow_without_adaptive_coalescing(spark, session, tmp_path, plan_of, name, switch):
+    session.conf.set(f"spark.sql.adaptive.{switch}", "false")
+    values = [n // 20 % 5 for n in range(4000)]
+    folder = write_tables(tmp_path, raw_readings=raw_rows(half_hours(RAMP[0][1], values)))
+    report = all_queries()[name]
+    with patch("wattledger.session.ROWS_PER_TASK", 250):
+        found = report(session, folder)
+    partitions = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(found))
+    assert min(map(int, partitions)) >= 4000 // 250
+    assert max(rows_per_task(Dataset(session, folder).readings())) <= 500
+    assert_same_rows(found, report(spark, folder).toArrow())
+
+
+def test_shuffle_partitions_are_raised_only_where_they_count_and_never_lowered(session):
+    fit_tasks(session, 600 * ROWS_PER_TASK)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "4"
+    session.conf.set("spark.sql.adaptive.enabled", "FALSE")
+    for tasks in (600, 10):
+        fit_tasks(session, tasks * ROWS_PER_TASK)
+        assert session.conf.get("spark.sql.shuffle.partitions") == "600"
+
+
 def test_only_crowded_files_are_shared_and_every_row_comes_once(session, tmp_path):
     rows = raw_rows(half_hours(RAMP[0][1], range(2500))) * 2
     table = tmp_path / "raw_readings.parquet"

@@ -60,10 +60,10 @@ def fit_tasks(spark: SparkSession, rows: int) -> None:
     }
     for name, width in bytes_per_row.items():
         spark.conf.set(name, min(_as_bytes(spark.conf.get(name)), width * ROWS_PER_TASK))
-    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    partitions = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    setting = _partitions_setting(spark)
+    partitions = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
     if rows // ROWS_PER_TASK > int(partitions):
-        spark.conf.set(initial, rows // ROWS_PER_TASK)
+        spark.conf.set(setting, rows // ROWS_PER_TASK)
 
 
 def fit_scan(scan: DataFrame, expected_rows: int) -> DataFrame:
@@ -94,6 +94,14 @@ def fit_scan(scan: DataFrame, expected_rows: int) -> DataFrame:
     return reduce(lambda a, b: a.union(b), shares, scan.where(~is_shared))
 
 
+def _partitions_setting(spark: SparkSession) -> str:
+    """The setting that sizes shuffles. Spark heeds the initial number only while it coalesces."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(spark.conf.get(name).strip().lower() == "true" for name in switches):
+        return "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return "spark.sql.shuffle.partitions"
+
+
 def _tasks_needed(rows: int) -> int:
     """The fewest tasks for these rows, if each may take four times the usual number."""
     return math.ceil(rows / (4 * ROWS_PER_TASK))
