@@ -155,6 +155,7 @@ def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path,
     [
         "clock_and_band_audit",
         "high_load_sessions",
+        "load_profile",
     ],
 )
 def test_shuffles_grow_without_adaptive_coalescing(spark, session, tmp_path, plan_of, name, switch):
