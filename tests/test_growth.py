@@ -157,6 +157,7 @@ def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path,
         "high_load_sessions",
         "load_profile",
         "reading_quality_report",
+        "standby_load",
     ],
 )
 def test_shuffles_grow_without_adaptive_coalescing(spark, session, tmp_path, plan_of, name, switch):
