@@ -158,6 +158,7 @@ def test_a_large_row_group_is_folded_in_several_tasks(spark, session, tmp_path,
         "load_profile",
         "reading_quality_report",
         "standby_load",
+        "daily_summary",
     ],
 )
 def test_shuffles_grow_without_adaptive_coalescing(spark, session, tmp_path, plan_of, name, switch):
